@@ -1,0 +1,16 @@
+"""What the line parsers share."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The status of a line that passes validation.
+LOADED = "loaded"
+
+
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression that later filters test.
+
+    Spark copies an ordinary column's expression into every predicate that mentions it, so a line
+    would be split several times over. A generator of one element is evaluated once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
