@@ -21,6 +21,11 @@ def mean_of(vectors: Column | str, size: int = VECTOR_SIZE) -> Column:
     return F.array(*(F.avg(F.get(vectors, i)) for i in range(size)))
 
 
+def sum_of(vectors: Column | str, size: int = VECTOR_SIZE) -> Column:
+    """Aggregate: the element-wise sum."""
+    return F.array(*(F.sum(F.get(vectors, i)) for i in range(size)))
+
+
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The squared Euclidean distance."""
     squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))

@@ -25,6 +25,18 @@ def feature_lines(labels: DataFrame) -> DataFrame:
     return labels.select(F.concat_ws(SEPARATOR, "device_no", features).alias("line"))
 
 
+def label_level(value: Column) -> Column:
+    """A label as a category: counts and amounts fall into bands that double in width.
+
+    Everything else, including codes with leading zeros, is a category as it stands.
+    """
+    amount = value.try_cast("double")
+    band = (F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1))).cast("string")
+    is_quantity = value.rlike(r"\A-?(0|[1-9][0-9]{0,17})(\.[0-9]+)?\z")
+    # No label holds a comma, so a band cannot be mistaken for a code.
+    return F.when(is_quantity, F.concat(F.lit(SEPARATOR), band)).otherwise(value)
+
+
 def user_profiles(pairs: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Per user, the ``mean_vector`` of their ``n_products`` products that have a vector."""
     return (

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.scratch import ScratchTable
+from orderloom.plans.shapes import every_part
 from orderloom.plans.sizing import fits_broadcast
 
 ROWS_PER_SALT_SETTING = "spark.orderloom.rowsPerSalt"
@@ -92,7 +93,7 @@ class LookupJoiner:
         # The partition number spreads even identical rows and, unlike a random number, is the
         # same when a task is run again.
         row_salt = F.pmod(F.spark_partition_id(), F.col("_salts"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        every_salt = every_part("_salts")
         rows = self._with_salt_count(self._rows).withColumn("_salt", row_salt).drop("_salts")
         lookup = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
         return rows.join(lookup, [*self._keys, "_salt"], how).drop("_salt")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import pin_order
 
+MAX_WINDOW_ROWS = 1_000_000
+
 # monotonically_increasing_id() keeps the row's place within its partition in the low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
@@ -50,6 +52,23 @@ def rank_globally(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return with_position(pin_order(sort_globally(rows, order)), name)
 
 
+def rank_in_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], max_group_rows: int
+) -> DataFrame:
+    """All rows, numbered from 1 within their group in a column ``rank``.
+
+    A window is used only if the caller's bound on a group's rows fits one task. Otherwise the
+    ranks are differences of positions in one global order.
+    """
+    if max_group_rows <= MAX_WINDOW_ROWS:
+        in_group = Window.partitionBy(group).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(in_group))
+    numbered = rank_globally(rows, [group, *order], "_position")
+    starts = numbered.groupBy(group).agg(F.min("_position").alias("_start"))
+    rank = (F.col("_position") - F.col("_start") + 1).cast("int")
+    return join_lookup(numbered, starts, group).select(*rows.columns, rank.alias("rank"))
+
+
 def totals_at_or_above(rows: DataFrame, level: str, amounts: Sequence[str]) -> DataFrame:
     """For each distinct positive ``level``, the sums of ``amounts`` from that level upwards.
 

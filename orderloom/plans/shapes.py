@@ -18,6 +18,16 @@ def part_of(stacked: DataFrame, label: str, name: str) -> DataFrame:
     return stacked.where(F.col(label) == name).drop(label)
 
 
+def own_part(value: str, n_parts: str) -> Column:
+    """Which of a group's parts, numbered from 0, a row belongs to by the hash of ``value``."""
+    return F.pmod(F.xxhash64(value), F.col(n_parts))
+
+
+def every_part(n_parts: str) -> Column:
+    """Generator: the row once for each of its group's parts."""
+    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
+
+
 def summarize(
     rows: DataFrame, label: str, lines: Mapping[str | int, Mapping[str, Column]]
 ) -> DataFrame:

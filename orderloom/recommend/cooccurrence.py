@@ -21,6 +21,7 @@ from orderloom.operators.history import products_per_user
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import materialize
+from orderloom.plans.shapes import every_part, own_part
 from orderloom.plans.sizing import measured
 
 # Baskets with more products than this are wide.
@@ -56,8 +57,7 @@ def _count_in_baskets(pairs: DataFrame, wide: DataFrame, slice_size: int) -> Dat
     """
     n_slices = F.coalesce(F.ceil(F.col("n_products") / slice_size), F.lit(1))
     sized = join_lookup(pairs, wide, "user_no", "left").withColumn("n_slices", n_slices)
-    own_slice = F.pmod(F.xxhash64("product_code"), "n_slices")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    own_slice, every_slice = own_part("product_code", "n_slices"), every_part("n_slices")
     left = sized.select("user_no", "product_code", own_slice.alias("slice"))
     right = sized.select(
         "user_no", F.col("product_code").alias("neighbour_code"), every_slice.alias("slice")

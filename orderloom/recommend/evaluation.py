@@ -10,6 +10,7 @@ from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_prod
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.shapes import stack, summarize
 from orderloom.plans.sizing import measured
+from orderloom.recommend.popularity import by_popularity
 from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
@@ -26,7 +27,7 @@ def candidate_hit_rate(
     members = _mark_test_pairs(members, TEST_ROWS.read(spark, data))
     members = join_lookup(members, popularity, "product_code", "left")
 
-    in_list = Window.partitionBy("line_id").orderBy(F.desc_nulls_last("n_users"), "product_code")
+    in_list = Window.partitionBy("line_id").orderBy(*by_popularity())
     judged = (
         members.withColumn("place", F.row_number().over(in_list))
         .where("is_test_pair")

@@ -1,6 +1,6 @@
 """The popularity baseline: what any learned recommender has to beat."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.history import distinct_pairs, keep_listed, users_per_product
@@ -20,6 +20,16 @@ def popular_unseen_products(spark: SparkSession, data: Locations, *, k: int = 10
     return most_popular_unseen(distinct_users(TEST_ROWS.read(spark, data)), listed, k)
 
 
+def by_popularity() -> list[Column | str]:
+    """The order of products: most users first, ties to the smallest code."""
+    return [F.desc_nulls_last("n_users"), "product_code"]
+
+
+def best_sellers(pairs: DataFrame, n: int) -> list[str]:
+    """The codes of the ``n`` most popular products."""
+    return [row.product_code for row in users_per_product(pairs).orderBy(by_popularity()).take(n)]
+
+
 def most_popular_unseen(users: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     """For each user, the ``k`` products with most pairs that are not among their own pairs.
 
@@ -27,8 +37,7 @@ def most_popular_unseen(users: DataFrame, pairs: DataFrame, k: int) -> DataFrame
     Only those places are tried, so the work is linear in users and pairs.
     """
     users = measured(users)
-    by_popularity = [F.desc("n_users"), "product_code"]
-    chart = measured(rank_globally(users_per_product(pairs), by_popularity, "place"))
+    chart = measured(rank_globally(users_per_product(pairs), by_popularity(), "place"))
     taken = join_lookup(keep_users(pairs, users), chart, "product_code").select("user_no", "place")
 
     depths = (

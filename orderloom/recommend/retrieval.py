@@ -10,15 +10,16 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.vectors import mean_of
 from orderloom.kernels import search
+from orderloom.operators.clustering import with_cluster
 from orderloom.operators.history import PAIR_KEY
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import ScratchTable, materialize
+from orderloom.plans.shapes import every_part, own_part
 from orderloom.plans.sizing import task_count
 
 # Products that one task searches at a time. It also bounds the number of cells, so that their
@@ -75,8 +76,7 @@ def _search_cells(queries: DataFrame, catalogue: ScratchTable, max_rows: int) ->
     gets one block and one shard.
     """
     n_cells = min(math.ceil(catalogue.n_rows * _CELLS_PER_MATRIX / max_rows), max_rows)
-    clustering = KMeans(featuresCol="vector", predictionCol="cell", k=n_cells, maxIter=10, seed=0)
-    products = materialize(clustering.fit(catalogue.rows).transform(catalogue.rows))
+    products = materialize(with_cluster(catalogue.rows, "vector", n_cells, "cell", 10))
     size = len(products.first().vector)
     centres = products.groupBy(F.col("cell").cast("string").alias("product_code")).agg(
         mean_of("vector", size).alias("vector")
@@ -95,13 +95,13 @@ def _search_cells(queries: DataFrame, catalogue: ScratchTable, max_rows: int) ->
     user_tiles = (
         probes.join(queries, "user_no")
         .join(grid, "cell")
-        .withColumn("block", _every_part("n_blocks"))
-        .withColumn("shard", F.pmod(F.xxhash64("user_no"), "n_shards"))
+        .withColumn("block", every_part("n_blocks"))
+        .withColumn("shard", own_part("user_no", "n_shards"))
     )
     product_tiles = (
         products.join(grid, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("product_code"), "n_blocks"))
-        .withColumn("shard", _every_part("n_shards"))
+        .withColumn("block", own_part("product_code", "n_blocks"))
+        .withColumn("shard", every_part("n_shards"))
     )
     tile = ("cell", "block", "shard")
     tiles = user_tiles.groupBy(*tile).cogroup(product_tiles.groupBy(*tile))
@@ -110,7 +110,3 @@ def _search_cells(queries: DataFrame, catalogue: ScratchTable, max_rows: int) ->
 
 def _parts_per_cell(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
     return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
-
-
-def _every_part(n_parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))

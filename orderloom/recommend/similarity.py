@@ -9,7 +9,6 @@ from orderloom.operators.history import distinct_pairs
 from orderloom.operators.users import distinct_users, keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
-from orderloom.plans.scratch import materialize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.retrieval import best_new_products
 from orderloom.sources.candidates import candidate_lists, candidate_pairs
