@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.errors import OrderloomError
 from orderloom.output import Output
-from orderloom.plans.scratch import discard_scratch
+from orderloom.plans.scratch import temporary_scratch
 from orderloom.registry import Job, all_jobs
 from orderloom.sources.datasets import ALL_DATASETS
 
@@ -30,12 +30,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"orderloom {arguments.job.__name__}").getOrCreate()
     try:
-        run(spark, arguments)
+        with temporary_scratch(spark):
+            run(spark, arguments)
     except OrderloomError as error:
         print(f"orderloom: {error}", file=sys.stderr)
         return 1
     finally:
-        discard_scratch(spark)
         spark.stop()
     return 0
 

@@ -50,6 +50,15 @@ def after_first_field(line: Column | str) -> Column:
     return F.substr(line, F.length(first_field(line)) + 1)
 
 
+def single_field(line: Column | str, position: int) -> Column:
+    """One field, possibly empty, without splitting the others; null if the line is too short."""
+    if position == 0:
+        return first_field(line)
+    reached = F.octet_length(F.substring_index(line, SEPARATOR, position)) < F.octet_length(line)
+    up_to_field = F.substring_index(line, SEPARATOR, position + 1)
+    return F.when(reached, F.substring_index(up_to_field, SEPARATOR, -1))
+
+
 def field_at(fields: Column | str, position: int) -> Column:
     """The field at a position counted from 0; null if it is empty or the line is too short."""
     return empty_to_null(F.get(fields, position))

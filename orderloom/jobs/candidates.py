@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
 from orderloom.functions.vectors import VECTOR_SIZE
-from orderloom.operators.expansion import expand_to_numbers, expand_to_text, unexpandable_lines
+from orderloom.operators.expansion import (
+    MISSING_VECTOR,
+    USER_ORDER,
+    expand_to_numbers,
+    expand_to_text,
+    unexpandable_lines,
+)
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.sizing import measured
@@ -28,10 +34,10 @@ def candidate_vector_export(
     candidates = parse_candidates(lines)
     texts = measured(vector_texts(VECTOR_LINES.read(spark, data)))
     set_aside = unexpandable_lines(candidates, texts)
-    if strict and (fault := set_aside.where(F.col("reason") == "missing_vector").first()):
+    if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
         raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
 
-    in_user_order = candidates.orderBy("user_no", "line_id").select("line")
+    in_user_order = candidates.orderBy(*USER_ORDER).select("line")
     expanded = expand_to_text(candidate_lists(lines), texts)
     figures = run_together(
         spark,

@@ -30,7 +30,8 @@ def user_group_orders(
     spark: SparkSession, data: Locations, *, boundary: int = DIVERSITY_BOUNDARY
 ) -> DataFrame:
     """Label the dated orders of diverse and narrow users, so each group can be modelled apart."""
-    return dated_orders_by_group(ORDER_RECORDS.read(spark, data), boundary)
+    orders = ORDER_RECORDS.read(spark, data)
+    return dated_orders_by_group(orders, measured(product_diversity(orders, boundary)))
 
 
 def user_group_summary(

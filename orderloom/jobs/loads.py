@@ -11,9 +11,9 @@ from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize
 from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sinks.batches import AppendTable
+from orderloom.sources import LOADED
 from orderloom.sources.datasets import ORDER_LINES, VECTOR_LINES, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, validate_orders
-from orderloom.sources.parsing import LOADED
 from orderloom.sources.vectors import SUPERSEDED, validate_vectors
 
 ORDER_TABLE_SCHEMA = (

@@ -1,8 +1,11 @@
 """The job that prepares all of the recommender's inputs in one run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import is_present
 from orderloom.operators.features import feature_lines
 from orderloom.operators.history import ORDER_COLUMNS
 from orderloom.operators.users import (
@@ -10,16 +13,16 @@ from orderloom.operators.users import (
     DIVERSITY_BOUNDARY,
     MIN_ACTIVE_ROWS,
     NARROW,
-    active_users,
     dated_orders_by_group,
     keep_users,
-    profile_datasets,
+    product_diversity,
+    rows_per_side,
     sort_sides_by_user,
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import materialize
-from orderloom.plans.shapes import part_of, stack
+from orderloom.plans.shapes import summarize
 from orderloom.sources.datasets import (
     LABEL_LINES,
     ORDER_LINES,
@@ -28,11 +31,9 @@ from orderloom.sources.datasets import (
     TRAIN_ROWS,
     Locations,
 )
-from orderloom.sources.labels import parse_labels
+from orderloom.sources.labels import device_number, parse_labels
 from orderloom.sources.orders import orders_without_product
 
-Published = dict[str, DataFrame]
-
 
 def model_inputs_build(
     spark: SparkSession,
@@ -45,15 +46,15 @@ def model_inputs_build(
     """Prepare the recommender's ten input datasets and list the rows and users of each.
 
     Writes as text ``active_users``, ``active_train``, ``active_test``, ``sorted_train``,
-    ``sorted_test``, ``sorted_all``, ``diverse_orders``, ``narrow_orders``, ``missing_product`` and
-    ``user_features``. Returns, and writes as ``summary``, one row for each of them.
+    ``sorted_test``, ``sorted_all``, ``missing_product``, ``user_features``, and ``group_orders``
+    with a subfolder each for diverse and narrow users. Returns the table ``summary``.
     """
     out = Output(spark, output)
     train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
     orders, order_lines = ORDER_RECORDS.read(spark, data), ORDER_LINES.read(spark, data)
     label_lines = LABEL_LINES.read(spark, data)
 
-    parts = run_together(
+    summaries = run_together(
         spark,
         groups=lambda: _publish_group_orders(orders, boundary, out),
         active=lambda: _publish_active_sets(train, test, min_rows, out),
@@ -61,41 +62,64 @@ def model_inputs_build(
         missing=lambda: _publish_missing_product(order_lines, out),
         features=lambda: _publish_features(label_lines, out),
     )
-    datasets = {name: rows for part in parts.values() for name, rows in part.items()}
-    return out.store("summary", profile_datasets(datasets).select("dataset", "n_rows", "n_users"))
+    return out.store("summary", reduce(DataFrame.unionByName, summaries.values()))
 
 
 def _publish_active_sets(
     train: DataFrame, test: DataFrame, min_rows: int, out: Output
-) -> Published:
-    users = materialize(active_users(train, min_rows))
-    rows = materialize(keep_users(stack("side", {"train": train, "test": test}), users))
-    sides = {f"active_{side}": part_of(rows, "side", side) for side in ("train", "test")}
-    return _publish({"active_users": users, **sides}, out)
+) -> DataFrame:
+    users = materialize(
+        rows_per_side(train, test).where(is_present("user_no") & (F.col("n_train_rows") >= min_rows))
+    )
+    out.write_all_csv(
+        {
+            "active_users": users.select("user_no"),
+            "active_train": keep_users(train, users),
+            "active_test": keep_users(test, users),
+        }
+    )
+    n_train, n_test = F.col("n_train_rows"), F.col("n_test_rows")
+    return _summary(users, active_users=F.lit(1), active_train=n_train, active_test=n_test)
 
 
-def _publish_sorted_sets(train: DataFrame, test: DataFrame, out: Output) -> Published:
+def _publish_sorted_sets(train: DataFrame, test: DataFrame, out: Output) -> DataFrame:
     datasets = sort_sides_by_user(train, test)
-    return _publish({f"sorted_{name}": rows for name, rows in datasets.items()}, out)
-
-
-def _publish_group_orders(orders: DataFrame, boundary: int, out: Output) -> Published:
-    rows = materialize(dated_orders_by_group(orders, boundary))
-    groups = {f"{name}_orders": part_of(rows, "user_group", name) for name in (DIVERSE, NARROW)}
-    return _publish(groups, out)
+    out.write_all_csv({f"sorted_{name}": rows for name, rows in datasets.items()})
+    users = rows_per_side(train, test)
+    n_train, n_test = F.col("n_train_rows"), F.col("n_test_rows")
+    return _summary(users, sorted_train=n_train, sorted_test=n_test, sorted_all=n_train + n_test)
+
+
+def _publish_group_orders(orders: DataFrame, boundary: int, out: Output) -> DataFrame:
+    users = materialize(product_diversity(orders, boundary))
+    out.write_csv("group_orders", dated_orders_by_group(orders, users), partition_by="user_group")
+    group, n_dated = F.col("user_group"), F.col("n_dated_orders")
+    return _summary(
+        users,
+        diverse_orders=F.when(group == DIVERSE, n_dated),
+        narrow_orders=F.when(group == NARROW, n_dated),
+    )
 
 
-def _publish_missing_product(order_lines: DataFrame, out: Output) -> Published:
+def _publish_missing_product(order_lines: DataFrame, out: Output) -> DataFrame:
     orders = materialize(orders_without_product(order_lines).select(*ORDER_COLUMNS))
-    return _publish({"missing_product": orders}, out)
-
-
-def _publish_features(label_lines: DataFrame, out: Output) -> Published:
-    labels = materialize(parse_labels(label_lines).drop("line_id"))
-    out.write_lines("user_features", feature_lines(labels))
-    return {"user_features": labels.select(F.col("device_no").alias("user_no"))}
-
-
-def _publish(datasets: Published, out: Output) -> Published:
-    out.write_all_csv(datasets)
-    return datasets
+    out.write_csv("missing_product", orders)
+    return _summary(orders.groupBy("user_no").count(), missing_product=F.col("count"))
+
+
+def _publish_features(label_lines: DataFrame, out: Output) -> DataFrame:
+    out.write_lines("user_features", feature_lines(parse_labels(label_lines)))
+    devices = label_lines.groupBy(device_number().alias("user_no")).count().dropna()
+    return _summary(devices, user_features=F.col("count"))
+
+
+def _summary(users: DataFrame, **rows_per_user: Column) -> DataFrame:
+    """Rows and users per dataset, from each user's rows in it; no dataset is read again."""
+    lines = {
+        dataset: {
+            "n_rows": F.zeroifnull(F.sum(n_rows)),
+            "n_users": F.count_if(is_present("user_no") & (n_rows > 0)),
+        }
+        for dataset, n_rows in rows_per_user.items()
+    }
+    return summarize(users, "dataset", lines)

@@ -40,17 +40,16 @@ def dataset_overwrite(spark: SparkSession, data: Locations, output: str | None =
     then holds, and fails if a row was lost, changed or left over.
     """
     out = Output(spark, output)
-    out.write_csv("dataset", TRAIN_ROWS.read(spark, data), quote_all=True)
+    out.write_csv("dataset", TRAIN_ROWS.read(spark, data))
     return publish_verified(TEST_ROWS.read(spark, data), out, "dataset")
 
 
 def publish_verified(rows: DataFrame, out: Output, name: str) -> DataFrame:
     """Write train or test rows as text and return them as read back, checked to be the same.
 
-    Every value is quoted, so that even a leading byte order mark survives. Text cannot tell null
-    from empty: both come back as null.
+    Text cannot tell null from empty: both come back as null.
     """
-    n_rows = out.write_csv(name, rows, quote_all=True)
+    n_rows = out.write_csv(name, rows)
     stored = out.read_csv(name, SPLIT_SCHEMA)
     expected = rows.select(*(empty_to_null(column).alias(column) for column in rows.columns))
     balance = F.sum(F.when(F.col("copy") == "expected", 1).otherwise(-1))

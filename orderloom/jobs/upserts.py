@@ -54,18 +54,20 @@ def user_features_upsert(
     *,
     layout: LabelLayout = STANDARD_LABEL_LAYOUT,
     n_batches: int = 2,
+    line_offset: int = 0,
 ) -> DataFrame:
     """Merge label lines into the stored table of one current feature row per device.
 
     The lines are committed to ``user_features`` in ``n_batches`` consecutive ranges, so a long
     delivery becomes visible piece by piece. The outcome depends on ``line_id`` alone, never on how
-    lines were batched or how often they were sent. Returns the table.
+    lines were batched or how often they were sent. If each delivery numbers its lines from 1, give
+    later ones a greater ``line_offset``. Returns the table.
     """
     if n_batches < 1:
         raise ValueError("n_batches must be at least 1")
     table = user_features_table(spark, Output(spark, output).path("user_features"))
     for lines in _line_ranges(LABEL_LINES.read(spark, data), n_batches):
-        table.add(parse_labels(lines, layout))
+        table.add(parse_labels(lines, layout).withColumn("line_id", F.col("line_id") + line_offset))
     return table.read()
 
 

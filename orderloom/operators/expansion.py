@@ -1,18 +1,16 @@
-"""Replace the codes of candidate lists by their vectors, keeping the order of each list.
-
-An expanded list is some twenty times larger than its line. The lists are therefore partitioned
-first, while they are small; if the vector table can be broadcast, exploding, looking up and
-gathering then all happen in place, and the expanded data is never shuffled.
-"""
+"""Candidate lists taken apart into their products, or expanded into the products' vectors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.list_lookup import look_up_each
 from orderloom.plans.sizing import task_count
 
+USER_ORDER = ("user_no", "line_id")
+MISSING_VECTOR = "missing_vector"
+
+# About how much larger a list gets when each of its codes becomes a row.
 _GROWTH = 20
-_LIST_KEY = ("user_no", "line_id")
 
 
 def list_members(lists: DataFrame) -> DataFrame:
@@ -34,12 +32,12 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 
     ``n_found`` and ``n_skipped`` count the list's codes with and without a vector.
     """
-    placed = lists.repartition(task_count(lists, _GROWTH), "line_id")
-    return _gather(placed, vectors, "vector").select(
+    looked_up = look_up_each(lists, "line_id", "codes", vectors.select("product_code", "vector"))
+    return looked_up.withColumn("found", F.array_compact("found")).select(
         "line_id",
         "user_no",
         F.size("found").alias("n_found"),
-        (F.col("n_products") - F.size("found")).alias("n_skipped"),
+        (F.size("codes") - F.size("found")).alias("n_skipped"),
         F.flatten("found").alias("vector_values"),
     )
 
@@ -49,45 +47,25 @@ def expand_to_text(lists: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``expanded`` is the user followed by the elements of each of the ``n_products`` codes.
     """
-    placed = lists.repartitionByRange(task_count(lists, _GROWTH), *_LIST_KEY)
-    complete = _gather(placed, texts, "elements").where(F.size("found") == F.col("n_products"))
-    expanded = F.concat("user_no", F.concat_ws("", "found"))
-    lines = complete.select("line_id", "user_no", "n_products", expanded.alias("expanded"))
-    return lines.orderBy(*_LIST_KEY)
-
-
-def unknown_mentions(lists: DataFrame, known: DataFrame) -> DataFrame:
-    """``line_id``, ``user_no`` and ``product_code`` of every listed code that is not ``known``."""
-    mentions = lists.select("line_id", "user_no", F.explode("codes").alias("product_code"))
-    return join_lookup(mentions, known.select("product_code"), "product_code", "left_anti")
+    lookup = texts.select("product_code", "elements")
+    looked_up = look_up_each(lists, "line_id", "codes", lookup, USER_ORDER)
+    return looked_up.where(F.forall("found", F.isnotnull)).select(
+        "line_id",
+        "user_no",
+        F.size("codes").alias("n_products"),
+        F.concat_ws("", "user_no", "found").alias("expanded"),
+    )
 
 
 def unexpandable_lines(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The parsed candidate lines that cannot be expanded whole, and why.
+    """The parsed candidate lines that cannot be expanded whole with the ``known`` codes, and why.
 
     ``reason`` is ``no_user`` or ``missing_vector``; ``missing_codes`` lists the codes at fault.
     """
-    missing = (
-        unknown_mentions(candidates, known)
-        .groupBy("line_id")
-        .agg(F.sort_array(F.collect_set("product_code")).alias("missing_codes"))
-    )
-    reason = F.when(F.col("user_no") == "", "no_user").when(
-        F.col("missing_codes").isNotNull(), "missing_vector"
-    )
-    return (
-        candidates.join(missing, "line_id", "left")
-        .select("line_id", reason.alias("reason"), "missing_codes", "line")
-        .where(F.col("reason").isNotNull())
-    )
-
-
-def _gather(lists: DataFrame, lookup: DataFrame, value: str) -> DataFrame:
-    """Per list: ``n_products`` and ``found``, the values looked up for its codes, in list order."""
-    slots = lists.select(*_LIST_KEY, F.posexplode_outer("codes").alias("slot", "product_code"))
-    joined = join_lookup(slots, lookup.select("product_code", value), "product_code", "left")
-    in_slot = F.when(F.col(value).isNotNull(), F.struct("slot", value))
-    return joined.groupBy(*_LIST_KEY).agg(
-        F.count("product_code").cast("int").alias("n_products"),
-        F.sort_array(F.collect_list(in_slot)).getField(value).alias("found"),
+    checked = look_up_each(candidates, "line_id", "codes", known.select("product_code", F.lit(True)))
+    missing = F.filter("codes", lambda _, slot: F.get("found", slot).isNull())
+    reason = F.when(F.col("user_no") == "", "no_user").when(F.size(missing) > 0, MISSING_VECTOR)
+    faults = checked.select(
+        "line_id", reason.alias("reason"), F.array_distinct(missing).alias("missing_codes"), "line"
     )
+    return faults.where(F.col("reason").isNotNull())

@@ -50,21 +50,22 @@ def drop_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return join_lookup(rows, users.select("user_no"), "user_no", "left_anti")
 
 
+def rows_per_side(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``n_train_rows`` and ``n_test_rows`` for each value of ``user_no``, missing ones too."""
+    sides = stack("side", {"train": train.select("user_no"), "test": test.select("user_no")})
+    return sides.groupBy("user_no").agg(
+        F.count_if(F.col("side") == "train").alias("n_train_rows"),
+        F.count_if(F.col("side") == "test").alias("n_test_rows"),
+    )
+
+
 def user_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
     """Every user of either side with ``membership``, ``n_train_rows`` and ``n_test_rows``.
 
     ``both`` is the intersection; ``train_only`` and ``test_only`` are the two differences. All
     three come out of a single shuffle.
     """
-    sides = stack("side", {"train": train.select("user_no"), "test": test.select("user_no")})
-    counts = (
-        sides.where(is_present("user_no"))
-        .groupBy("user_no")
-        .agg(
-            F.count_if(F.col("side") == "train").alias("n_train_rows"),
-            F.count_if(F.col("side") == "test").alias("n_test_rows"),
-        )
-    )
+    counts = rows_per_side(train, test).where(is_present("user_no"))
     membership = (
         F.when(F.col("n_test_rows") == 0, "train_only")
         .when(F.col("n_train_rows") == 0, "test_only")
@@ -124,9 +125,9 @@ def product_diversity(orders: DataFrame, boundary: int = DIVERSITY_BOUNDARY) ->
     return per_user.withColumn("user_group", _diversity_group(F.col("n_products"), boundary))
 
 
-def dated_orders_by_group(orders: DataFrame, boundary: int = DIVERSITY_BOUNDARY) -> DataFrame:
+def dated_orders_by_group(orders: DataFrame, diversity: DataFrame) -> DataFrame:
     """The orders with any date text of diverse and narrow users, led by their ``user_group``."""
-    groups = product_diversity(orders, boundary).where(F.col("user_group") != NEITHER)
+    groups = diversity.where(F.col("user_group") != NEITHER)
     dated = orders.where(is_present("order_date")).select(*ORDER_COLUMNS)
     joined = join_lookup(dated, groups.select("user_no", "user_group"), "user_no")
     return joined.select("user_group", *ORDER_COLUMNS)

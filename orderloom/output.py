@@ -37,9 +37,9 @@ class Output:
         """Publish a text column and return the number of lines."""
         return files.write_lines(lines, self.path(name))
 
-    def write_csv(self, name: str, rows: DataFrame, quote_all: bool = False) -> int:
-        """Publish comma-separated text and return the number of rows."""
-        return files.write_csv(rows, self.path(name), quote_all)
+    def write_csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Publish comma-separated text, in subfolders by a column if named; return the rows."""
+        return files.write_csv(rows, self.path(name), partition_by)
 
     def write_all_csv(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
         """Publish several datasets side by side and return their numbers of rows."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,9 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:
     """Run all actions and return their results by name; the first failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # One wrapper per action: each thread needs its own copy of the caller's job properties.
+        # Each thread needs its own copy of the caller's context and Spark job properties.
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in futures.items()}

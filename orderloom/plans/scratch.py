@@ -1,12 +1,15 @@
 """Intermediate results kept in the cluster's shared folder, where a lost executor cannot take them.
 
-The folder is the one named by ``spark.checkpoint.dir``. Each process works in a subfolder of its
-own and never touches anything else there.
+The folder is the one named by ``spark.checkpoint.dir``. Work happens in randomly named subfolders,
+and nothing else there is ever touched.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +19,7 @@ from orderloom.sinks.files import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER_NAME = f"orderloom-{uuid.uuid4().hex}"
+_subfolder: ContextVar[str] = ContextVar("subfolder", default=f"orderloom-{uuid.uuid4().hex}")
 _setup_lock = threading.Lock()
 
 
@@ -37,13 +40,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this process's scratch folder."""
-    return filesystem.join(shared_folder(spark), _RUN_FOLDER_NAME, f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder."""
+    return filesystem.join(shared_folder(spark), _subfolder.get(), f"{label}-{uuid.uuid4().hex}")
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove this process's scratch folder. DataFrames that read from it become unusable."""
-    filesystem.remove(spark, filesystem.join(shared_folder(spark), _RUN_FOLDER_NAME))
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch subfolder and remove that afterwards.
+
+    DataFrames made in the block may read from it, so their rows must be used inside the block.
+    Outside such a block, scratch tables stay until the cluster expires them.
+    """
+    name = f"orderloom-{uuid.uuid4().hex}"
+    folder = filesystem.join(shared_folder(spark), name)
+    token = _subfolder.set(name)
+    try:
+        yield
+    finally:
+        _subfolder.reset(token)
+        filesystem.remove(spark, folder)
 
 
 class ScratchTable:

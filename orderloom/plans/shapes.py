@@ -7,6 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression that later filters test.
+
+    Spark copies an ordinary column's expression into every predicate that mentions it, so a line
+    would be split several times over. A generator of one element is evaluated once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each with the name of its part in a first column ``label``."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.expansion import list_members, unknown_mentions
+from orderloom.operators.expansion import list_members
 from orderloom.operators.history import PAIR_KEY, identified
 from orderloom.operators.users import distinct_users, keep_users
 from orderloom.plans.joins import join_lookup
@@ -46,8 +46,10 @@ def candidate_list_audit(spark: SparkSession, data: Locations) -> DataFrame:
 def missing_vectors(spark: SparkSession, data: Locations) -> DataFrame:
     """List the candidate products without a vector line, and the lists and users each blocks."""
     lists = candidate_lists(CANDIDATE_LINES.read(spark, data))
+    mentions = lists.select("line_id", "user_no", F.explode("codes").alias("product_code"))
+    known = vector_codes(VECTOR_LINES.read(spark, data))
     return (
-        unknown_mentions(lists, vector_codes(VECTOR_LINES.read(spark, data)))
+        join_lookup(mentions, known, "product_code", "left_anti")
         .groupBy("product_code")
         .agg(
             F.count("*").alias("n_mentions"),

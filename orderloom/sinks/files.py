@@ -14,8 +14,15 @@ CSV_DIALECT = {
     "dateFormat": DAY_FORMAT,
 }
 
-# Restarts and batch tables tell a finished folder by its marker, whatever the cluster's default.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Readers drop a byte order mark at the start of a file. Naming it as the comment sign makes the
+# writer quote a first value that begins with one, so that it survives.
+_CSV_WRITING = {"lineSep": "\n", "emptyValue": "", "comment": "\ufeff"}
+
+# Whatever the cluster's defaults: replace the whole folder, and mark it once it is finished.
+_WHOLE_FOLDER = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def write_lines(lines: DataFrame, folder: str) -> int:
@@ -23,22 +30,21 @@ def write_lines(lines: DataFrame, folder: str) -> int:
     return _write(lines, folder, "text")
 
 
-def write_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> int:
+def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
     """Write comma-separated text. Null and empty values both become an empty field."""
-    return _write(
-        rows, folder, "csv", **CSV_DIALECT, lineSep="\n", emptyValue="", quoteAll=quote_all
-    )
+    return _write(rows, folder, "csv", partition_by, **CSV_DIALECT, **_CSV_WRITING)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
-    """Write a typed table, optionally with one subfolder per value of a column."""
-    return _write(
-        rows, folder, "parquet", partitionBy=partition_by, partitionOverwriteMode="static"
-    )
+def write_parquet(rows: DataFrame, folder: str) -> int:
+    """Write a typed table."""
+    return _write(rows, folder, "parquet")
 
 
-def _write(rows: DataFrame, folder: str, file_format: str, **options) -> int:
+def _write(
+    rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None, **options: str
+) -> int:
     written = Observation()
     counted = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
-    counted.write.options(**_MARK_SUCCESS).save(folder, file_format, "overwrite", **options)
+    writer = counted.write.options(**_WHOLE_FOLDER, **options)
+    writer.save(folder, file_format, mode="overwrite", partitionBy=partition_by)
     return written.get["n_rows"]

@@ -1 +1,4 @@
 """The input datasets: where they are, their schemas, and how their lines are parsed."""
+
+# The status of a line that passes validation.
+LOADED = "loaded"

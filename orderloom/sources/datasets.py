@@ -73,7 +73,7 @@ class Dataset:
             return reader.schema(self.schema).options(**CSV_DIALECT).csv(pattern)
         lines = reader.text(pattern).select(
             F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("file_name"),
             F.col("value").alias("line"),
         )
         return lines.select(*self.columns)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import SEPARATOR, field_at, split_fields
-from orderloom.sources.parsing import with_parsed
+from orderloom.functions.text import empty_to_null, field_at, single_field, split_fields
+from orderloom.plans.shapes import with_computed_once
 
 SNAPSHOT_MONTH_FIELD = 0
 
@@ -33,8 +33,8 @@ STANDARD_LABEL_LAYOUT = LabelLayout()
 
 
 def device_number(layout: LabelLayout = STANDARD_LABEL_LAYOUT) -> Column:
-    """The device number of ``line``, or null. The fields after it are left unsplit."""
-    return field_at(F.split("line", SEPARATOR, layout.device_field + 2), layout.device_field)
+    """The device number of ``line``, or null, without splitting the other fields."""
+    return empty_to_null(single_field("line", layout.device_field))
 
 
 def parse_labels(lines: DataFrame, layout: LabelLayout = STANDARD_LABEL_LAYOUT) -> DataFrame:
@@ -43,7 +43,7 @@ def parse_labels(lines: DataFrame, layout: LabelLayout = STANDARD_LABEL_LAYOUT)
     A feature that is empty or beyond the end of its line is a null element.
     """
     features = F.array(*(field_at("fields", position) for position in layout.feature_fields))
-    labels = with_parsed(lines, "fields", split_fields("line")).select(
+    labels = with_computed_once(lines, "fields", split_fields("line")).select(
         "line_id",
         field_at("fields", layout.device_field).alias("device_no"),
         features.alias("features"),

@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_day
-from orderloom.functions.text import (
-    SEPARATOR,
-    empty_to_null,
-    field_at,
-    split_fields,
-    without_quotes,
-)
-from orderloom.sources.parsing import LOADED, with_parsed
+from orderloom.functions.text import empty_to_null, single_field, split_fields, without_quotes
+from orderloom.plans.shapes import with_computed_once
+from orderloom.sources import LOADED
 
 # A CSV field is wholly quoted, with inner quotes doubled, or bare. Possessive quantifiers keep
 # matching linear and off the stack on very long remarks.
@@ -47,12 +42,16 @@ def parse_orders(lines: DataFrame, layout: OrderLayout = STANDARD_ORDER_LAYOUT)
     This is the lenient reading: quotes are dropped and every comma separates. Empty and absent
     fields are null, and no line is rejected.
     """
-    return with_parsed(lines, "fields", split_fields(without_quotes("line"))).select(
+
+    def field(position: int) -> Column:
+        return empty_to_null(without_quotes(F.get("fields", position)))
+
+    return with_computed_once(lines, "fields", split_fields("line")).select(
         *lines.columns,
         F.size("fields").alias("n_fields"),
-        field_at("fields", layout.user_field).alias("user_no"),
-        field_at("fields", layout.product_field).alias("product_code"),
-        field_at("fields", layout.date_field).alias("order_date"),
+        field(layout.user_field).alias("user_no"),
+        field(layout.product_field).alias("product_code"),
+        field(layout.date_field).alias("order_date"),
     )
 
 
@@ -63,8 +62,7 @@ def count_by_product_field(
 
     The empty code is a code of its own; lines that end before the field count under null.
     """
-    fields = F.split("line", SEPARATOR, layout.product_field + 2)
-    code = without_quotes(F.get(fields, layout.product_field))
+    code = without_quotes(single_field("line", layout.product_field))
     return lines.groupBy(code.alias("product_code")).agg(F.count("*").alias("n_orders"))
 
 
@@ -90,7 +88,7 @@ def validate_orders(lines: DataFrame, layout: OrderLayout = STANDARD_ORDER_LAYOU
         _csv_value(layout.product_field).alias("product_code"),
         _csv_value(layout.date_field).alias("order_date"),
     )
-    parsed = with_parsed(lines, "record", F.when(well_formed, order))
+    parsed = with_computed_once(lines, "record", F.when(well_formed, order))
     dated = parsed.withColumn("day", parse_day("record.order_date"))
     status = (
         F.when(F.col("record").isNull(), "malformed")

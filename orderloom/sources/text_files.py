@@ -21,29 +21,28 @@ def read_csv(
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name`` and ``line``.
+    """Read text files as ``line_id``, ``file_name``, which is the whole path, and ``line``.
 
     ``line_id`` counts from 1 through all files in the order of their paths. Files stay
     splittable: a first pass counts the lines of each split, and only that table of one row per
     split is put in order and broadcast. Spark drops the pass from plans that ignore ``line_id``.
     """
     lines = spark.read.text(location).select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("scan_id"),
         F.col("value").alias("line"),
     )
-    splits = lines.groupBy("path", "split_start").agg(
+    splits = lines.groupBy("file_name", "split_start").agg(
         F.min("scan_id").alias("first_scan_id"), F.count("*").alias("n_lines")
     )
-    lines_before = F.sum("n_lines").over(Window.orderBy("path", "split_start")) - F.col("n_lines")
+    lines_before = F.sum("n_lines").over(Window.orderBy("file_name", "split_start")) - F.col("n_lines")
     shifts = (
         splits.withColumn("shift", lines_before + 1 - F.col("first_scan_id"))
-        .groupBy("path", "split_start")
+        .groupBy("file_name", "split_start")
         .agg(F.min("shift").alias("shift"))
     )
-    numbered = lines.join(F.broadcast(shifts), ["path", "split_start"], "left")
+    numbered = lines.join(F.broadcast(shifts), ["file_name", "split_start"], "left")
     return numbered.select(
         (F.col("scan_id") + F.col("shift")).alias("line_id"), "file_name", "line"
     )

@@ -15,7 +15,8 @@ from orderloom.functions.text import (
 )
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.plans.joins import join_lookup
-from orderloom.sources.parsing import LOADED, with_parsed
+from orderloom.plans.shapes import with_computed_once
+from orderloom.sources import LOADED
 
 SUPERSEDED = "superseded"
 
@@ -40,7 +41,7 @@ def vector_texts(lines: DataFrame) -> DataFrame:
 
 def usable_vectors(lines: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """``product_code`` and ``vector`` of the codes whose last line has ``size`` finite numbers."""
-    parsed = with_parsed(vector_texts(lines), "vector", _numbers("elements"))
+    parsed = with_computed_once(vector_texts(lines), "vector", _numbers("elements"))
     usable = (F.size("vector") == size) & _all_numbers("vector")
     return parsed.where(usable).select("product_code", "vector")
 
@@ -61,7 +62,8 @@ def validate_vectors(lines: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
         .otherwise(LOADED)
     )
     joined = join_lookup(split, last_lines, "product_code", "left")
-    checked = with_parsed(joined, "numbers", _numbers("elements")).withColumn("status", status)
+    parsed = with_computed_once(joined, "numbers", _numbers("elements"))
+    checked = parsed.withColumn("status", status)
     vector = F.when(F.col("status") == LOADED, F.col("numbers"))
     return checked.select(*lines.columns, "product_code", "status", vector.alias("vector"))
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from orderloom.output import Output
+from orderloom.plans.scratch import temporary_scratch
 from orderloom.sinks.batches import KeyedTable
 
 CHECKPOINT_FOLDER = "checkpoint"
@@ -16,11 +17,11 @@ class Pace:
     """How a stream takes its input.
 
     By default it works off the files that are there and ends, which suits a scheduler. With
-    ``poll_seconds`` it keeps looking for new files until it is stopped.
+    ``poll_seconds`` above 0 it keeps looking for new files until it is stopped.
     """
 
     files_per_batch: int = 10_000
-    poll_seconds: int | None = None
+    poll_seconds: int = 0
 
 
 CATCH_UP = Pace()
@@ -34,11 +35,16 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Pass each micro-batch with its number to ``on_batch``, and return when the stream ends."""
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    if pace.poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
+
+    def handle(batch_rows: DataFrame, batch: int) -> None:
+        with temporary_scratch(out.spark):
+            on_batch(batch_rows, batch)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    if pace.poll_seconds:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=out.path(CHECKPOINT_FOLDER))
     try:
         query.awaitTermination()
