@@ -1,7 +1,6 @@
 """Jobs that attach subscriber labels and product vectors to users and training rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.operators.features import current_features, feature_lines
 from orderloom.operators.users import distinct_users

@@ -32,7 +32,7 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 
     ``n_found`` and ``n_skipped`` count the list's codes with and without a vector.
     """
-    looked_up = look_up_each(lists, "line_id", "codes", vectors.select("product_code", "vector"))
+    looked_up = look_up_each(lists, "codes", vectors.select("product_code", "vector"))
     return looked_up.withColumn("found", F.array_compact("found")).select(
         "line_id",
         "user_no",
@@ -48,7 +48,7 @@ def expand_to_text(lists: DataFrame, texts: DataFrame) -> DataFrame:
     ``expanded`` is the user followed by the elements of each of the ``n_products`` codes.
     """
     lookup = texts.select("product_code", "elements")
-    looked_up = look_up_each(lists, "line_id", "codes", lookup, USER_ORDER)
+    looked_up = look_up_each(lists, "codes", lookup, USER_ORDER)
     return looked_up.where(F.forall("found", F.isnotnull)).select(
         "line_id",
         "user_no",
@@ -62,7 +62,7 @@ def unexpandable_lines(candidates: DataFrame, known: DataFrame) -> DataFrame:
 
     ``reason`` is ``no_user`` or ``missing_vector``; ``missing_codes`` lists the codes at fault.
     """
-    checked = look_up_each(candidates, "line_id", "codes", known.select("product_code", F.lit(True)))
+    checked = look_up_each(candidates, "codes", known.select("product_code", F.lit(True)))
     missing = F.filter("codes", lambda _, slot: F.get("found", slot).isNull())
     reason = F.when(F.col("user_no") == "", "no_user").when(F.size(missing) > 0, MISSING_VECTOR)
     faults = checked.select(
