@@ -22,13 +22,20 @@ from orderloom.sources.datasets import ALL_DATASETS
 
 RESULT_TABLE = "result"
 
+# A job opens no web page and leaves no checkpoint files behind, unless --conf says otherwise.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job in a session of its own and return the exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"orderloom {arguments.job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"orderloom {arguments.job.__name__}")
+    spark = builder.config(map={**SESSION_DEFAULTS, **dict(arguments.conf)}).getOrCreate()
     try:
         with temporary_scratch(spark):
             run(spark, arguments)
@@ -69,13 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        _add_locations(command)
+        _add_common_options(command)
         for option, default in _options(job).items():
             _add_option(command, option, default)
     return parser
 
 
-def _add_locations(command: argparse.ArgumentParser) -> None:
+def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data", metavar="FOLDER", help="folder of <dataset>.parquet tables")
     command.add_argument(
         "--input",
@@ -91,12 +98,27 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
         action="store_true",
         help=f"store the returned rows as the table '{RESULT_TABLE}' beside the job's datasets",
     )
+    command.add_argument(
+        "--conf",
+        metavar="SETTING=VALUE",
+        type=_assignment,
+        action="append",
+        default=[],
+        help="a Spark setting; may be repeated",
+    )
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _input_location(text: str) -> tuple[str, str]:
-    name, _, location = text.partition("=")
+    name, location = _assignment(text)
     names = [dataset.name for dataset in ALL_DATASETS]
-    if name not in names or not location:
+    if name not in names:
         raise argparse.ArgumentTypeError(f"give a location for one of {', '.join(names)}")
     return name, location
 

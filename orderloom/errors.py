@@ -5,7 +5,7 @@ class OrderloomError(Exception):
     """Base class of all errors raised by this package."""
 
 
-class ConfigurationError(OrderloomError):
+class ConfigurationError(OrderloomError, ValueError):
     """The session or the arguments do not allow the job to run."""
 
 

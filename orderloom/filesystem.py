@@ -1,7 +1,12 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+from os import PathLike
+
 from pyspark.sql import SparkSession
 
+# A path or a URI.
+Location = str | PathLike[str]
+
 SUCCESS_MARKER = "_SUCCESS"
 
 

@@ -7,16 +7,18 @@ from orderloom.functions.text import as_column
 
 DAY_FORMAT = "yyyyMMdd"
 
-# Exactly eight ASCII digits; the calendar has no year 0.
-_DAY_SHAPE = r"\A(?!0000)[0-9]{8}\z"
+_FIRST_YEAR = "0001"
 
 
 def parse_day(text: Column | str) -> Column:
-    """The day that the text names, or null for any other format or an impossible day.
+    """The day that exactly eight ASCII digits name; null for other text or an impossible day.
 
     Goes through a cast, which unlike ``to_date`` depends on neither the session's time zone nor
-    its parser policy.
+    its parser policy. The cast rejects a stray character anywhere but in the last place, which
+    spares every row a regular expression.
     """
     text = as_column(text)
+    ends_in_digit = text.substr(8, 1).between("0", "9")
+    has_shape = (F.octet_length(text) == 8) & (text >= _FIRST_YEAR) & ends_in_digit
     iso_day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_DAY_SHAPE), iso_day.try_cast("date"))
+    return F.when(has_shape, iso_day.try_cast("date"))

@@ -17,8 +17,9 @@ def dot(left: Column | str, right: Column | str, size: int = VECTOR_SIZE) -> Col
 
 
 def mean_of(vectors: Column | str, size: int = VECTOR_SIZE) -> Column:
-    """Aggregate: the element-wise mean, combined map-side like any other average."""
-    return F.array(*(F.avg(F.get(vectors, i)) for i in range(size)))
+    """Aggregate: the element-wise mean. One count serves all sums, which halves the shuffle."""
+    n_vectors = F.count(vectors)
+    return F.array(*(F.try_divide(F.sum(F.get(vectors, i)), n_vectors) for i in range(size)))
 
 
 def sum_of(vectors: Column | str, size: int = VECTOR_SIZE) -> Column:

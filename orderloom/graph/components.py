@@ -1,16 +1,16 @@
 """Connected components of the order graph."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.history import distinct_pairs
+from orderloom.operators.history import PAIR_KEY, identified
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.sizing import measured
 from orderloom.sources.datasets import ORDER_RECORDS, Locations
 
+_ITERATIONS_PER_HASH = 3
+
 
 def order_graph_components(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the islands of users who share no product with the rest, even through others.
@@ -18,7 +18,7 @@ def order_graph_components(spark: SparkSession, data: Locations) -> DataFrame:
     Collaborative filtering can recommend nothing across islands. Each user gets the smallest user
     number of their component, and the component's numbers of users and products.
     """
-    return user_components(materialize(distinct_pairs(ORDER_RECORDS.read(spark, data))))
+    return user_components(identified(ORDER_RECORDS.read(spark, data)).select(*PAIR_KEY))
 
 
 def user_components(pairs: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def user_components(pairs: DataFrame) -> DataFrame:
 
     Users are the bulk of the graph, so they are taken out first: each is represented by one of
     their products, the anchor, which is linked to their other products. Only this far smaller
-    product graph is iterated on.
+    product graph is iterated on. The pairs may repeat, and are read three times.
     """
     anchors = materialize(pairs.groupBy("user_no").agg(F.min("product_code").alias("node")))
     links = join_lookup(pairs, anchors, "user_no").select("node", "product_code")
@@ -51,21 +51,23 @@ def find_roots(links: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column table of links to the ``root`` of its component.
 
     Nodes that are left out are their own root. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): every node merges into the member of its neighbourhood with the smallest hash,
-    and the hash changes each time. The graph shrinks by a constant factor per iteration on
-    average, so even a long chain takes only logarithmically many.
+    Todor, 2020): every node merges into the member of its neighbourhood with the smallest hash. A
+    new hash shrinks the graph by a constant factor on average, so even a long chain takes only
+    logarithmically many iterations. Each hash is kept for a few of them, in which a large
+    component, now named by its smallest hash, takes in all that hangs on it.
     """
     graph = _simple_graph(links.toDF("a", "b"))
     roots = graph.rows.toDF("node", "root").limit(0)
     merges = []
-    for iteration in count():
-        if graph.n_rows == 0:
-            break
-        neighbourhoods = graph.rows.select(
-            F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "near")
+    while graph.n_rows:
+        seed = F.lit(len(merges) // _ITERATIONS_PER_HASH)
+        is_a_lower = F.xxhash64("a", seed) < F.xxhash64("b", seed)
+        offers = graph.rows.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            F.when(is_a_lower, F.col("a")).otherwise(F.col("b")).alias("near"),
         )
-        lowest = F.min_by("near", F.xxhash64("near", F.lit(iteration)))
-        merges.append(materialize(neighbourhoods.groupBy("node").agg(lowest.alias("root"))))
+        lowest = F.min_by("near", F.xxhash64("near", seed))
+        merges.append(materialize(offers.groupBy("node").agg(lowest.alias("root"))))
         contracted = _simple_graph(_follow(_follow(graph.rows, "a", merges[-1]), "b", merges[-1]))
         graph.drop()
         graph = contracted

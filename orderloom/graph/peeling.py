@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
     PAIR_KEY,
@@ -59,7 +60,7 @@ def active_core_pairs(
 def stable_aligned_users(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_train_rows: int = MIN_REPEAT_ROWS,
 ) -> DataFrame:

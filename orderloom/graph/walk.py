@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.errors import ConfigurationError
 from orderloom.operators.history import distinct_pairs, products_per_user
 from orderloom.plans.joins import LookupJoiner
 from orderloom.plans.scratch import ScratchTable, materialize
@@ -28,7 +29,7 @@ def walk_scores(pairs: DataFrame, n_iterations: int, damping: float) -> DataFram
     among their users. A user keeps ``damping`` of what comes back; the rest is dealt out evenly.
     """
     if n_iterations < 1:
-        raise ValueError("the walk needs at least one iteration")
+        raise ConfigurationError("the walk needs at least one iteration")
     by_user, by_product = LookupJoiner(pairs, "user_no"), LookupJoiner(pairs, "product_code")
     degrees = ScratchTable(products_per_user(pairs))
     even_weight = 1 / max(degrees.n_rows, 1)

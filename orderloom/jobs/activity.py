@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
+from orderloom.filesystem import Location
 from orderloom.operators.users import (
     MIN_ACTIVE_ROWS,
     MIN_REPEAT_ROWS,
@@ -22,7 +23,7 @@ from orderloom.sources.datasets import SPLIT_SCHEMA, TEST_ROWS, TRAIN_ROWS, Loca
 def train_user_activity(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_active_rows: int = MIN_ACTIVE_ROWS,
     min_repeat_rows: int = MIN_REPEAT_ROWS,
@@ -55,7 +56,7 @@ def active_split_rows(
 def active_split_build(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_rows: int = MIN_ACTIVE_ROWS,
 ) -> DataFrame:

@@ -7,23 +7,24 @@ to the evaluation.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.operators.history import ORDER_COLUMNS
+from orderloom.filesystem import Location
 from orderloom.operators.users import (
+    MIN_ACTIVE_ROWS,
     MIN_REPEAT_ROWS,
-    common_users,
+    SIDES,
+    align_sides,
     distinct_users,
     drop_users,
+    profile_datasets,
+    sides_of,
     sort_by_user,
     user_overlap,
     verify_aligned,
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize
-from orderloom.plans.shapes import part_of, stack
 from orderloom.sources.datasets import (
     EXCLUDED_USERS,
     SPLIT_SCHEMA,
@@ -32,6 +33,8 @@ from orderloom.sources.datasets import (
     Locations,
 )
 
+VARIANTS = ("common", "repeat")
+
 
 def split_user_overlap(spark: SparkSession, data: Locations) -> DataFrame:
     """List every user as common to train and test, or as being on one side only."""
@@ -39,7 +42,7 @@ def split_user_overlap(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def train_without_excluded(
-    spark: SparkSession, data: Locations, output: str | None = None
+    spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
     """Remove the users on the exclusion list, such as staff and opt-outs, from the train set.
 
@@ -55,7 +58,7 @@ def train_without_excluded(
 def aligned_split_build(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_repeat_rows: int = MIN_REPEAT_ROWS,
 ) -> DataFrame:
@@ -68,25 +71,38 @@ def aligned_split_build(
     out = Output(spark, output)
     train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
     excluded = distinct_users(EXCLUDED_USERS.read(spark, data))
-    users = common_users(train, test).select(
-        "user_no", (F.col("n_train_rows") >= min_repeat_rows).alias("is_repeat_user")
-    )
-    both_sides = stack("side", {"train": train, "test": test})
-    aligned = materialize(join_lookup(both_sides, users, "user_no"))
-
-    variants = {"common": aligned, "repeat": aligned.where("is_repeat_user")}
-    datasets = {
-        f"{variant}_{side}": part_of(rows, "side", side).select(*ORDER_COLUMNS)
-        for variant, rows in variants.items()
-        for side in ("train", "test")
-    }
+    aligned = materialize(align_sides(train, test, min_repeat_rows))
+
+    datasets = _variant_datasets(aligned)
     datasets["repeat_train_without_excluded"] = drop_users(datasets["repeat_train"], excluded)
     datasets["common_test_sorted"] = sort_by_user(datasets["common_test"])
     out.write_all_csv(datasets)
 
     def verify(variant: str) -> dict[str, int]:
-        stored_train = out.read_csv(f"{variant}_train", SPLIT_SCHEMA)
-        return verify_aligned(stored_train, out.read_csv(f"{variant}_test", SPLIT_SCHEMA))
+        return verify_aligned(*(out.read_csv(f"{variant}_{side}", SPLIT_SCHEMA) for side in SIDES))
 
-    out.report(**run_together(spark, **{name: partial(verify, name) for name in variants}))
+    out.report(**run_together(spark, **{name: partial(verify, name) for name in VARIANTS}))
     return aligned
+
+
+def aligned_split_profile(
+    spark: SparkSession,
+    data: Locations,
+    *,
+    min_repeat_rows: int = MIN_REPEAT_ROWS,
+    min_active_rows: int = MIN_ACTIVE_ROWS,
+) -> DataFrame:
+    """Count the rows and users that each aligned set would have, to choose between the variants."""
+    train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
+    aligned = align_sides(train.select("user_no"), test.select("user_no"), min_repeat_rows)
+    return profile_datasets(_variant_datasets(materialize(aligned)), min_active_rows)
+
+
+def _variant_datasets(aligned: DataFrame) -> dict[str, DataFrame]:
+    """Train and test of each variant, under names such as ``common_train``."""
+    variants = zip(VARIANTS, (aligned, aligned.where("is_repeat_user")))
+    return {
+        f"{variant}_{side}": rows.drop("is_repeat_user")
+        for variant, both_sides in variants
+        for side, rows in sides_of(both_sides).items()
+    }

@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
+from orderloom.filesystem import Location
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.operators.expansion import (
     MISSING_VECTOR,
-    USER_ORDER,
     expand_to_numbers,
     expand_to_text,
     unexpandable_lines,
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sources.candidates import candidate_lists, parse_candidates
 from orderloom.sources.datasets import CANDIDATE_LINES, VECTOR_LINES, Locations
 from orderloom.sources.vectors import usable_vectors, vector_texts
 
+USER_ORDER = ("user_no", "line_id")
+
 
 def candidate_vector_export(
-    spark: SparkSession, data: Locations, output: str | None = None, *, strict: bool = False
+    spark: SparkSession, data: Locations, output: Location | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Publish the candidate lists in user order, with every product replaced by its vector.
 
@@ -31,14 +33,13 @@ def candidate_vector_export(
     """
     out = Output(spark, output)
     lines = CANDIDATE_LINES.read(spark, data)
-    candidates = parse_candidates(lines)
     texts = measured(vector_texts(VECTOR_LINES.read(spark, data)))
-    set_aside = unexpandable_lines(candidates, texts)
+    set_aside = unexpandable_lines(parse_candidates(use_all_cores(lines)), texts)
     if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
         raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
 
-    in_user_order = candidates.orderBy(*USER_ORDER).select("line")
-    expanded = expand_to_text(candidate_lists(lines), texts)
+    in_user_order = parse_candidates(lines).drop("codes").orderBy(*USER_ORDER).select("line")
+    expanded = expand_to_text(candidate_lists(lines), texts, USER_ORDER)
     figures = run_together(
         spark,
         n_lines=lambda: out.write_lines("sorted_candidates", in_user_order),
@@ -46,12 +47,12 @@ def candidate_vector_export(
         n_set_aside=lambda: out.write_parquet("set_aside", set_aside),
     )
     out.report(**figures)
-    return expanded
+    return expand_to_text(candidate_lists(use_all_cores(lines)), texts)
 
 
 def candidate_vectors_skip_missing(
     spark: SparkSession, data: Locations, *, vector_size: int = VECTOR_SIZE
 ) -> DataFrame:
     """Expand each candidate list into one numeric array, skipping products without a vector."""
-    lists = candidate_lists(CANDIDATE_LINES.read(spark, data))
+    lists = candidate_lists(use_all_cores(CANDIDATE_LINES.read(spark, data)))
     return expand_to_numbers(lists, usable_vectors(VECTOR_LINES.read(spark, data), vector_size))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.dates import parse_day
 from orderloom.operators.history import ORDER_COLUMNS
 from orderloom.output import Output
+from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import materialize
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, Locations
@@ -33,7 +35,7 @@ def order_lines_parse(
 def product_order_counts(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
 ) -> DataFrame:
@@ -48,14 +50,18 @@ def product_order_counts(
     counts = tally.where(~too_short)
 
     lines = counts.select(F.concat_ws(" ", "product_code", "n_orders"))
-    n_codes = out.write_lines("product_counts", lines)
-    set_aside = tally.where(too_short).first()
-    out.report(n_codes=n_codes, n_short_lines=set_aside.n_orders if set_aside else 0)
+    set_aside = tally.where(too_short).select("n_orders")
+    figures = run_together(
+        spark,
+        n_codes=lambda: out.write_lines("product_counts", lines),
+        n_short_lines=lambda: sum(row.n_orders for row in set_aside.take(1)),
+    )
+    out.report(**figures)
     return counts
 
 
 def catalog_product_codes(
-    spark: SparkSession, data: Locations, output: str | None = None
+    spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
     """Reduce the raw catalogue to the distinct product codes that other jobs filter by.
 
@@ -70,7 +76,7 @@ def catalog_product_codes(
 def missing_product_orders(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
 ) -> DataFrame:
@@ -87,7 +93,7 @@ def missing_product_orders(
 def present_product_orders(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.filesystem import Location
 from orderloom.operators.features import current_features, feature_lines
 from orderloom.operators.users import distinct_users
 from orderloom.output import Output
@@ -16,7 +17,7 @@ from orderloom.sources.vectors import usable_vectors
 def user_feature_export(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: LabelLayout = STANDARD_LABEL_LAYOUT,
 ) -> DataFrame:
@@ -40,7 +41,7 @@ def user_feature_export(
 def train_rows_enriched(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: LabelLayout = STANDARD_LABEL_LAYOUT,
 ) -> DataFrame:

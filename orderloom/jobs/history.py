@@ -1,8 +1,8 @@
 """Jobs that condense orders into each user's product history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
     ORDER_COLUMNS,
@@ -14,12 +14,19 @@ from orderloom.operators.history import (
     last_listed_products,
     last_products,
     listed_pairs,
+    with_day,
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import materialize
 from orderloom.sources.catalog import listed_codes
-from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
+from orderloom.sources.datasets import (
+    CATALOG_LINES,
+    ORDER_LINES,
+    ORDER_RECORDS,
+    SPLIT_SCHEMA,
+    Locations,
+)
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
 
 
@@ -39,8 +46,8 @@ def active_user_history(
 ) -> DataFrame:
     """Return the whole catalogue history of the users who have enough different products."""
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    pairs = materialize(listed_pairs(ORDER_RECORDS.read(spark, data), codes))
-    return active_histories(pairs, min_products)
+    pairs = listed_pairs(ORDER_RECORDS.read(spark, data), codes)
+    return active_histories(pairs, min_products, codes)
 
 
 def last_product_per_user(spark: SparkSession, data: Locations) -> DataFrame:
@@ -52,7 +59,7 @@ def last_product_per_user(spark: SparkSession, data: Locations) -> DataFrame:
 def order_history_build(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
     min_products: int = MIN_ACTIVE_PRODUCTS,
@@ -60,23 +67,24 @@ def order_history_build(
     """Turn the raw export into catalogue orders, last dates per pair and last products.
 
     Writes ``catalog_orders`` (user,product,date), ``pairs`` (user,product,last date) and
-    ``last_products`` (user,product). Returns one row per user.
+    ``last_products`` (user,product). Each is made from the one before as it was stored, so the
+    export is parsed only once. Returns one row per user.
     """
     out = Output(spark, output)
     lines = ORDER_LINES.read(spark, data)
     codes = listed_codes(CATALOG_LINES.read(spark, data))
     orders = identified(parse_orders(lines, layout)).select(*ORDER_COLUMNS)
-    kept = materialize(keep_listed(orders, codes))
-    pairs = materialize(collapse_repeats(kept).select(*PAIR_COLUMNS))
-    users = materialize(last_products(pairs, min_products))
+    n_kept_orders = out.write_csv("catalog_orders", keep_listed(orders, codes))
+
+    pairs = collapse_repeats(out.read_csv("catalog_orders", SPLIT_SCHEMA)).select(*PAIR_COLUMNS)
+    n_pairs = out.write_csv("pairs", pairs)
 
+    users = materialize(last_products(with_day(out.read_csv("pairs", SPLIT_SCHEMA)), min_products))
     figures = run_together(
         spark,
         n_lines=lines.count,
-        n_kept_orders=lambda: out.write_csv("catalog_orders", kept),
-        n_pairs=lambda: out.write_csv("pairs", pairs),
         n_users=lambda: out.write_csv("last_products", users.select("user_no", "last_product")),
-        n_active_users=users.where(F.col("is_active")).count,
+        n_active_users=users.where("is_active").count,
     )
-    out.report(**figures)
+    out.report(n_kept_orders=n_kept_orders, n_pairs=n_pairs, **figures)
     return users

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
+from orderloom.filesystem import Location
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
@@ -16,16 +17,23 @@ from orderloom.sources.datasets import ORDER_LINES, VECTOR_LINES, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, validate_orders
 from orderloom.sources.vectors import SUPERSEDED, validate_vectors
 
-ORDER_TABLE_SCHEMA = (
-    "line_id bigint, file_name string, user_no string, product_code string, order_date date"
-)
-ORDER_QUARANTINE_SCHEMA = "line_id bigint, file_name string, line string, status string"
+
+def orders_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The stored orders that passed validation."""
+    order = "user_no string, product_code string, order_date date"
+    return AppendTable(spark, folder, f"line_id bigint, file_name string, {order}")
+
+
+def order_quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The stored order lines that failed validation, with the fault as ``status``."""
+    schema = "line_id bigint, file_name string, line string, status string"
+    return AppendTable(spark, folder, schema)
 
 
 def order_table_load(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
 ) -> DataFrame:
@@ -40,8 +48,8 @@ def order_table_load(
     checked = validate_orders(use_all_cores(ORDER_LINES.read(spark, data)), layout)
     checked = materialize(checked.withColumn("line", F.when(~is_loaded, F.col("line"))))
 
-    orders = AppendTable(spark, out.path("orders"), ORDER_TABLE_SCHEMA)
-    quarantine = AppendTable(spark, out.path("quarantine"), ORDER_QUARANTINE_SCHEMA)
+    orders = orders_table(spark, out.path("orders"))
+    quarantine = order_quarantine_table(spark, out.path("quarantine"))
     figures = run_together(
         spark,
         n_loaded=lambda: _add_new_files(orders, checked.where(is_loaded)),
@@ -54,7 +62,7 @@ def order_table_load(
 def vector_table_load(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     vector_size: int = VECTOR_SIZE,
     strict: bool = False,

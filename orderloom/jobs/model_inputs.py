@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.text import is_present
 from orderloom.operators.features import feature_lines
 from orderloom.operators.history import ORDER_COLUMNS
@@ -38,7 +39,7 @@ from orderloom.sources.orders import orders_without_product
 def model_inputs_build(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_rows: int = MIN_ACTIVE_ROWS,
     boundary: int = DIVERSITY_BOUNDARY,
@@ -68,9 +69,8 @@ def model_inputs_build(
 def _publish_active_sets(
     train: DataFrame, test: DataFrame, min_rows: int, out: Output
 ) -> DataFrame:
-    users = materialize(
-        rows_per_side(train, test).where(is_present("user_no") & (F.col("n_train_rows") >= min_rows))
-    )
+    is_active = is_present("user_no") & (F.col("n_train_rows") >= min_rows)
+    users = materialize(rows_per_side(train, test).where(is_active))
     out.write_all_csv(
         {
             "active_users": users.select("user_no"),

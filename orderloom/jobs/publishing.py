@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
+from orderloom.filesystem import Location
 from orderloom.functions.text import empty_to_null
 from orderloom.operators.users import sort_sides_by_user
 from orderloom.output import Output
@@ -16,7 +17,7 @@ from orderloom.sources.datasets import SPLIT_SCHEMA, TEST_ROWS, TRAIN_ROWS, Loca
 
 
 def split_sorted_export(
-    spark: SparkSession, data: Locations, output: str | None = None
+    spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
     """Publish train, test and both together in user order, for trainers that read user by user.
 
@@ -33,7 +34,9 @@ def split_sorted_export(
     return numbered.select("dataset", "row_position", *TRAIN_ROWS.columns)
 
 
-def dataset_overwrite(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+def dataset_overwrite(
+    spark: SparkSession, data: Locations, output: Location | None = None
+) -> DataFrame:
     """Prove that a storage location replaces a dataset cleanly, before jobs rely on it.
 
     Writes the train set as ``dataset``, then the smaller test set over it. Returns what the folder

@@ -4,19 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.errors import ConfigurationError
+from orderloom.filesystem import Location
+from orderloom.functions.dates import parse_day
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
+    PAIR_KEY,
     hold_out_last,
     listed_pairs,
     split_at_day,
 )
-from orderloom.operators.users import sort_by_user, verify_aligned
+from orderloom.operators.users import sides_of, verify_aligned
 from orderloom.output import Output
-from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize, pin_order
-from orderloom.plans.shapes import part_of
 from orderloom.sources.catalog import listed_codes
-from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
+from orderloom.sources.datasets import (
+    CATALOG_LINES,
+    ORDER_LINES,
+    ORDER_RECORDS,
+    SPLIT_SCHEMA,
+    Locations,
+)
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
 
 DEFAULT_CUT_DATE = date(2018, 11, 1)
@@ -25,7 +32,7 @@ DEFAULT_CUT_DATE = date(2018, 11, 1)
 def orders_to_aligned_split(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     cut_date: date = DEFAULT_CUT_DATE,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
@@ -34,38 +41,36 @@ def orders_to_aligned_split(
 
     Catalogue orders collapse to the last date per user and product. Pairs before ``cut_date``
     train the model; each user's latest pair from then on tests it. Users who lack either are left
-    out. Writes ``train`` and ``test``, sorted by user.
+    out. Writes ``split/side=train`` and ``split/side=test`` as text, each sorted by user.
     """
-    orders = parse_orders(ORDER_LINES.read(spark, data), layout)
-    pairs = materialize(listed_pairs(orders, listed_codes(CATALOG_LINES.read(spark, data))))
-    return _publish_split(split_at_day(pairs, cut_date), Output(spark, output))
+    codes = listed_codes(CATALOG_LINES.read(spark, data))
+    pairs = listed_pairs(parse_orders(ORDER_LINES.read(spark, data), layout), codes)
+    return _publish_split(split_at_day(pairs, cut_date, codes), Output(spark, output))
 
 
 def last_product_holdout(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_products: int = MIN_ACTIVE_PRODUCTS,
 ) -> DataFrame:
     """Split each active user's history for leave-one-out evaluation.
 
-    The last catalogue product tests the model and all earlier ones train it. Writes ``train`` and
-    ``test``, sorted by user.
+    The last catalogue product tests the model and all earlier ones train it. Writes
+    ``split/side=train`` and ``split/side=test`` as text, each sorted by user.
     """
     if min_products < 2:
-        raise ValueError("a user needs at least two products to have one held out")
+        raise ConfigurationError("a user needs at least two products to have one held out")
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    pairs = materialize(listed_pairs(ORDER_RECORDS.read(spark, data), codes))
-    return _publish_split(hold_out_last(pairs, min_products), Output(spark, output))
+    pairs = listed_pairs(ORDER_RECORDS.read(spark, data), codes)
+    return _publish_split(hold_out_last(pairs, min_products, codes), Output(spark, output))
 
 
-def _publish_split(split: DataFrame, out: Output) -> DataFrame:
-    """Sort once, write each side in that order, and verify that the sides share their users."""
-    ordered = pin_order(sort_by_user(split))
-    sides = {side: part_of(ordered, "side", side) for side in ("train", "test")}
-    results = run_together(
-        out.spark, written=lambda: out.write_all_csv(sides), figures=lambda: verify_aligned(**sides)
-    )
-    out.report(**results["figures"])
-    return ordered
+def _publish_split(in_user_ranges: DataFrame, out: Output) -> DataFrame:
+    """Write both sides in one pass, verify that the stored sides share their users, return them."""
+    ordered = in_user_ranges.sortWithinPartitions("side", *PAIR_KEY)
+    out.write_csv("split", ordered, partition_by="side")
+    stored = out.read_csv("split", f"{SPLIT_SCHEMA}, side string")
+    out.report(**verify_aligned(**sides_of(stored)))
+    return stored.select(*PAIR_KEY, parse_day("order_date").alias("last_date"), "side")

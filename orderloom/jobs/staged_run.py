@@ -14,11 +14,13 @@ from pyspark.sql.types import StructType
 
 from orderloom import filesystem
 from orderloom.errors import ConfigurationError, MissingInputError
+from orderloom.filesystem import Location
 from orderloom.operators.expansion import expand_to_text
 from orderloom.operators.history import last_listed_products
 from orderloom.operators.users import active_users, distinct_users, keep_users
 from orderloom.output import Output
-from orderloom.plans.shapes import stack
+from orderloom.plans.shapes import stack, summarize
+from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import (
@@ -58,7 +60,7 @@ def _last_products(order_lines: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _active_train(train: DataFrame) -> DataFrame:
-    return keep_users(train, active_users(train))
+    return keep_users(train, measured(active_users(train)))
 
 
 def _aligned_train(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -66,7 +68,8 @@ def _aligned_train(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _expanded_candidates(candidate_lines: DataFrame, vector_lines: DataFrame) -> DataFrame:
-    return expand_to_text(candidate_lists(candidate_lines), vector_texts(vector_lines))
+    lists = candidate_lists(use_all_cores(candidate_lines))
+    return expand_to_text(lists, vector_texts(vector_lines))
 
 
 STAGES = (
@@ -83,7 +86,7 @@ STAGES = (
 def run_stages(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     only: str | None = None,
     stop_after: str | None = None,
@@ -102,13 +105,13 @@ def run_stages(
         upstream = [spark.read.parquet(out.path(name)) for name in stage.upstream]
         n_rows = out.write_parquet(stage.name, stage.build(*inputs, *upstream))
         logger.info("stage %s wrote %d rows", stage.name, n_rows)
-    return stack("stage", {stage.name: _stored_row_count(stage, out) for stage in selected})
+    return _stored_row_counts([stage.name for stage in selected], out)
 
 
 def full_run_with_restart(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     stop_after: str = "last_products",
 ) -> DataFrame:
@@ -143,6 +146,7 @@ def _check_inputs(pending: list[Stage], data: Locations, out: Output) -> None:
         raise MissingInputError(f"missing or unfinished inputs: {', '.join(sorted(missing))}")
 
 
-def _stored_row_count(stage: Stage, out: Output) -> DataFrame:
-    no_columns = out.spark.read.schema(StructType()).parquet(out.path(stage.name))
-    return no_columns.agg(F.count("*").alias("n_rows"))
+def _stored_row_counts(names: list[str], out: Output) -> DataFrame:
+    stored = {name: out.spark.read.schema(StructType()).parquet(out.path(name)) for name in names}
+    lines = {name: {"n_rows": F.count_if(F.col("stage") == name)} for name in names}
+    return summarize(stack("stage", stored), "stage", lines)

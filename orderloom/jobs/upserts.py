@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.errors import ConfigurationError
+from orderloom.filesystem import Location
 from orderloom.operators.features import last_label_line
 from orderloom.operators.history import PAIR_KEY, identified, with_day
 from orderloom.output import Output
@@ -28,7 +30,7 @@ def user_features_table(spark: SparkSession, folder: str) -> KeyedTable:
 def last_orders_upsert(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
 ) -> DataFrame:
@@ -50,7 +52,7 @@ def last_orders_upsert(
 def user_features_upsert(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: LabelLayout = STANDARD_LABEL_LAYOUT,
     n_batches: int = 2,
@@ -64,7 +66,7 @@ def user_features_upsert(
     later ones a greater ``line_offset``. Returns the table.
     """
     if n_batches < 1:
-        raise ValueError("n_batches must be at least 1")
+        raise ConfigurationError("n_batches must be at least 1")
     table = user_features_table(spark, Output(spark, output).path("user_features"))
     for lines in _line_ranges(LABEL_LINES.read(spark, data), n_batches):
         table.add(parse_labels(lines, layout).withColumn("line_id", F.col("line_id") + line_offset))

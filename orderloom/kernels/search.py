@@ -2,37 +2,74 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+MATCH_SCHEMA = pa.schema(
+    {"user_no": pa.string(), "product_code": pa.string(), "score": pa.float64(), "rank": pa.int32()}
+)
 
 # Scores held at once; small enough to stay in the processor's cache.
-_SCORES_PER_STEP = 1 << 19
-
-
-def top_matches(users: pa.Table, products: pa.Table) -> pa.Table:
-    """For each user, their ``n_wanted`` best products with the ``score`` of each, unordered."""
-    empty = np.empty(0, dtype=np.int64)
-    parts = [(empty, empty, np.empty(0))]
-    if users.num_rows and products.num_rows:
-        wanted = np.minimum(users["n_wanted"].to_numpy(), products.num_rows)
-        parts += _best_columns(_matrix(users), _matrix(products).T.copy(), wanted)
-    user_index, product_index, scores = (np.concatenate(column) for column in zip(*parts))
-    return pa.table(
-        {
-            "user_no": users["user_no"].take(user_index),
-            "product_code": products["product_code"].take(product_index),
-            "score": scores,
-        }
+_SCORES_PER_STEP = 1 << 17
+
+_FIRST_WIDTH = 256
+_WIDENING = 4
+
+
+def top_matches(users: pa.Table, products: pa.Table, k: int) -> pa.Table:
+    """For each user, the ``k`` best products outside their list ``owned``, which may be null."""
+    if not users.num_rows or not products.num_rows:
+        return MATCH_SCHEMA.empty_table()
+    lengths = pa.array(np.linalg.norm(_matrix(products), axis=1))
+    products = products.append_column("length", lengths).sort_by(
+        [("length", "descending"), ("product_code", "ascending")]
     )
+    owned = users["owned"].combine_chunks()
+    owned_columns = pc.index_in(owned.values, products["product_code"].combine_chunks())
+    excluded = pa.ListArray.from_arrays(owned.offsets, owned_columns)
+
+    columns, scores = _search(_matrix(users), _matrix(products), excluded, min(k, len(products)))
+    rows, places = np.nonzero(scores > -np.inf)
+    matches = [
+        users["user_no"].take(rows),
+        products["product_code"].take(columns[rows, places]),
+        scores[rows, places],
+        places + 1,
+    ]
+    return pa.table(matches, schema=MATCH_SCHEMA)
+
+
+def _search(
+    users: np.ndarray, longest_first: np.ndarray, excluded: pa.ListArray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's ``k`` best products and their scores, best first; minus infinity fills up.
+
+    An inner product is at most the product of the two lengths. So the search starts with the
+    longest vectors, and widens only for the users whose list a shorter one could still enter.
+    """
+    user_lengths, lengths = np.linalg.norm(users, axis=1), np.linalg.norm(longest_first, axis=1)
+    columns, scores = np.zeros((len(users), k), np.int64), np.zeros((len(users), k))
+    unsettled = np.arange(len(users))
+    width = max(k, _FIRST_WIDTH, np.count_nonzero(lengths > lengths[0] / 2))
+    while len(unsettled):
+        head = longest_first[:width].T.copy()
+        step = max(1, _SCORES_PER_STEP // head.shape[1])
+        for rows in np.split(unsettled, range(step, len(unsettled), step)):
+            columns[rows], scores[rows] = _largest(users[rows] @ head, excluded.take(rows), k)
+        if width >= len(lengths):
+            break
+        unsettled = unsettled[scores[unsettled, -1] < user_lengths[unsettled] * lengths[width]]
+        width *= _WIDENING
+    return columns, scores
 
 
-def _best_columns(left: np.ndarray, right: np.ndarray, wanted: np.ndarray):
-    """Yield rows, columns and values of the ``wanted`` largest in each row of ``left @ right``."""
-    step = max(1, _SCORES_PER_STEP // right.shape[1])
-    for n in np.unique(wanted):
-        alike = np.flatnonzero(wanted == n)
-        for rows in np.split(alike, range(step, len(alike), step)):
-            scores = left[rows] @ right
-            best = np.argpartition(scores, -n, axis=1)[:, -n:]
-            yield np.repeat(rows, n), best.ravel(), np.take_along_axis(scores, best, 1).ravel()
+def _largest(scores: np.ndarray, excluded: pa.ListArray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    owners, owned = excluded.value_parent_indices().to_numpy(), excluded.flatten().to_numpy()
+    is_scored = owned < scores.shape[1]
+    scores[owners[is_scored], owned[is_scored]] = -np.inf
+    columns = np.argpartition(scores, -k, axis=1)[:, -k:]
+    best_first = np.lexsort((columns, -np.take_along_axis(scores, columns, 1)))
+    columns = np.take_along_axis(columns, best_first, 1)
+    return columns, np.take_along_axis(scores, columns, 1)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
+from orderloom.filesystem import Location
 from orderloom.functions.vectors import VECTOR_SIZE, sum_of
 from orderloom.operators.history import (
     distinct_pairs,
@@ -14,17 +15,17 @@ from orderloom.operators.history import (
     products_per_user,
     users_per_product,
 )
-from orderloom.operators.users import common_users, keep_users
+from orderloom.operators.users import common_users, distinct_users, keep_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import rank_globally
-from orderloom.plans.scratch import materialize
+from orderloom.plans.ordering import with_position
+from orderloom.plans.scratch import materialize, pin_order
 from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import measured, task_count
-from orderloom.recommend.evaluation import hit_rates
+from orderloom.plans.sizing import task_count
+from orderloom.recommend.evaluation import hit_rate
 from orderloom.recommend.popularity import most_popular_unseen
-from orderloom.recommend.retrieval import best_new_products
+from orderloom.recommend.retrieval import SearchLimits, best_new_products
 from orderloom.sinks.files import write_parquet
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
 
@@ -47,6 +48,9 @@ class FactorSettings:
 
 DEFAULT_FACTORS = FactorSettings()
 
+# Rare products get short vectors, which the search skips, so it can afford a large matrix.
+_SEARCH_LIMITS = SearchLimits(matrix_rows=262_144)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -87,14 +91,14 @@ class FactorModel:
 
     def recommend(self, pairs: DataFrame, k: int) -> DataFrame:
         """Each user's ``k`` best products outside the ``pairs`` that the model was fitted on."""
-        best = best_new_products(self.users, self.products, pairs, k)
+        best = best_new_products(self.users, self.products, pairs, k, _SEARCH_LIMITS)
         return best.select("user_no", "rank", "product_code", "score")
 
 
 def factor_model_recommendations(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     k: int = 10,
     settings: FactorSettings = DEFAULT_FACTORS,
@@ -106,25 +110,29 @@ def factor_model_recommendations(
     """
     out = Output(spark, output)
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
-    FactorModel.fit(pairs, settings).save(out.path("model"))
-    model = FactorModel.load(spark, out.path("model"))
-    recommendations = out.store("recommendations", model.recommend(pairs, k))
-
     test = identified(TEST_ROWS.read(spark, data))
-    judged = measured(common_users(pairs, test).select("user_no"))
-    shortlists = {
-        "model": keep_users(recommendations, judged),
-        "baseline": most_popular_unseen(judged, pairs, k),
-    }
-    out.report(**hit_rates(shortlists, test))
-    return recommendations
+
+    def recommend() -> DataFrame:
+        FactorModel.fit(pairs, settings).save(out.path("model"))
+        model = FactorModel.load(spark, out.path("model"))
+        return out.store("recommendations", model.recommend(pairs, k))
+
+    def rate_baseline() -> dict:
+        judged = common_users(pairs, test).select("user_no")
+        return hit_rate(most_popular_unseen(judged, pairs, k), test)
+
+    results = run_together(spark, recommendations=recommend, baseline=rate_baseline)
+    for_test_users = keep_users(results["recommendations"], distinct_users(test))
+    out.report(model=hit_rate(for_test_users, test), baseline=results["baseline"])
+    return results["recommendations"]
 
 
 def _number_nodes(degrees: DataFrame, settings: FactorSettings) -> DataFrame:
     """One row per stand-in of each key, with the consecutive integer ``id`` that ALS needs."""
     key, degree = degrees.columns
     sized = degrees.withColumn("n_parts", F.ceil(F.col(degree) / settings.max_links))
-    return rank_globally(sized.withColumn("part", every_part("n_parts")), [key, "part"], "id")
+    nodes = sized.sortWithinPartitions(key).withColumn("part", every_part("n_parts"))
+    return with_position(pin_order(nodes), "id")
 
 
 def _with_node_id(pairs: DataFrame, nodes: DataFrame, key: str, other: str, name: str) -> DataFrame:

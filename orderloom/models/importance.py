@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.errors import ConfigurationError
 from orderloom.functions.bits import bit_at
+from orderloom.functions.vectors import sum_of
 from orderloom.operators.features import label_level
 from orderloom.operators.history import MIN_ACTIVE_PRODUCTS, distinct_pairs
 from orderloom.plans.joins import join_lookup
@@ -43,7 +45,7 @@ def label_importance_ranking(
     apart gains nothing.
     """
     if not 1 <= n_best_sellers <= 60:
-        raise ValueError("n_best_sellers must be between 1 and 60")
+        raise ConfigurationError("n_best_sellers must be between 1 and 60")
     pairs = materialize(distinct_pairs(ORDER_RECORDS.read(spark, data)))
     products = best_sellers(pairs, n_best_sellers)
     counts = _count_answers(LABEL_LINES.read(spark, data), pairs, products, layout)
@@ -80,17 +82,14 @@ def _count_answers(
         .select(F.zeroifnull("answers").alias("answers"), "line")
     )
     values = field_values(users).where(is_label_field(layout))
-    questions = F.sequence(F.lit(0), F.lit(len(_VOLUME_STEPS) + len(products) - 1))
+    n_questions = len(_VOLUME_STEPS) + len(products)
+    yes_counts = F.array(*(F.sum(F.getbit("answers", F.lit(i))) for i in range(n_questions)))
     return (
-        values.groupBy("field_no", "value", "answers")
-        .count()
-        .withColumn("level", label_level(F.col("value")))
-        .withColumn("question", F.explode(questions))
-        .groupBy("field_no", "level", "question")
-        .agg(
-            F.sum("count").alias("n_users"),
-            F.sum(F.getbit("answers", "question") * F.col("count")).alias("n_yes"),
-        )
+        values.groupBy("field_no", "value")
+        .agg(F.count("*").alias("n_users"), yes_counts.alias("n_yes"))
+        .groupBy("field_no", label_level(F.col("value")).alias("level"))
+        .agg(F.sum("n_users").alias("n_users"), sum_of("n_yes", n_questions).alias("n_yes"))
+        .select("field_no", "level", "n_users", F.posexplode("n_yes").alias("question", "n_yes"))
     )
 
 

@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
+from orderloom.filesystem import Location
 from orderloom.kernels import network
-from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_product
-from orderloom.operators.users import distinct_users, keep_users
+from orderloom.operators.history import distinct_pairs, users_per_product
+from orderloom.operators.users import keep_users
 from orderloom.output import Output
+from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import rank_globally, rank_in_group, top_per_group
+from orderloom.plans.ordering import rank_globally, rank_in_group
 from orderloom.plans.scratch import materialize, pin_order
-from orderloom.plans.sizing import measured, task_count
-from orderloom.recommend.evaluation import hit_rates
+from orderloom.plans.sizing import measured, task_count, use_all_cores
+from orderloom.recommend.evaluation import ranking_hit_rates
 from orderloom.recommend.popularity import by_popularity
 from orderloom.sinks.files import write_parquet
-from orderloom.sources.candidates import candidate_lists, candidate_pairs
+from orderloom.sources.candidates import candidate_lists, candidate_pairs, candidate_users
 from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
 
@@ -117,7 +119,7 @@ class NeuralScorer:
 def neural_candidate_ranking(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     k: int = 10,
     settings: NeuralSettings = DEFAULT_NETWORK,
@@ -130,23 +132,18 @@ def neural_candidate_ranking(
     out = Output(spark, output)
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
     scorer = NeuralScorer.fit(pairs, settings)
-    scorer.save(out.path("model"))
-
-    lists = candidate_lists(CANDIDATE_LINES.read(spark, data))
-    scored = scorer.score(candidate_pairs(lists), keep_users(pairs, distinct_users(lists)))
-    by_score = [F.desc("score"), "product_code"]
-    ranked = rank_in_group(scored, "user_no", by_score, max_group_rows=scorer.products.count())
-    ranking = out.store("ranking", ranked)
-
-    test = TEST_ROWS.read(spark, data)
-    findable = distinct_pairs(test).join(ranking, list(PAIR_KEY), "left_semi")
-    judged = keep_users(ranking, distinct_users(findable))
-    shortlists = {
-        "model": judged.where(F.col("rank") <= k),
-        "baseline": top_per_group(judged.drop("rank"), ["user_no"], by_popularity(), k),
-    }
-    out.report(**hit_rates(shortlists, test))
-    return ranking.drop("n_users")
+
+    def rank() -> DataFrame:
+        lines = CANDIDATE_LINES.read(spark, data)
+        candidates = candidate_pairs(candidate_lists(use_all_cores(lines)))
+        scored = scorer.score(candidates, keep_users(pairs, measured(candidate_users(lines))))
+        by_score = [F.desc("score"), "product_code"]
+        ranked = rank_in_group(scored, "user_no", by_score, max_group_rows=scorer.products.count())
+        return out.store("ranking", ranked)
+
+    results = run_together(spark, ranking=rank, saved=lambda: scorer.save(out.path("model")))
+    out.report(**ranking_hit_rates(results["ranking"], TEST_ROWS.read(spark, data), k))
+    return results["ranking"].drop("n_users")
 
 
 def _assign_slots(popularity: DataFrame, settings: NeuralSettings) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.text import SEPARATOR
 from orderloom.functions.vectors import dot, is_nonzero, mean_of, unit
 from orderloom.models.factors import DEFAULT_FACTORS, FactorModel, FactorSettings
@@ -19,7 +20,7 @@ from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
 def product_vectors_learn(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     settings: FactorSettings = DEFAULT_FACTORS,
 ) -> DataFrame:

@@ -1,13 +1,15 @@
 """Who will order a product, judged from subscriber labels alone."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.operators.features import current_features, label_level
 from orderloom.operators.history import distinct_pairs
 from orderloom.operators.users import distinct_users
@@ -24,10 +26,49 @@ _N_WEIGHTS = 1 << 13
 _PENALTY = 10.0
 
 
+@dataclass(frozen=True)
+class PropensityModel:
+    """A logistic regression on the levels of a user's ``features``."""
+
+    regression: LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, users: DataFrame, folder: str) -> "PropensityModel":
+        """Learn ``has_ordered`` from ``features``, and store the model in ``folder``."""
+        label = F.col("has_ordered").cast("int").alias("label")
+        # Laplace's rule: one blank example of each outcome keeps the odds finite if one is absent.
+        prior = users.sparkSession.range(2, numPartitions=1).selectExpr("array()", "int(id)")
+        examples = _with_hashed(users.select("features", label).union(prior))
+        examples = examples.select("hashed", "label").persist()
+        try:
+            regression = LogisticRegression(
+                featuresCol="hashed",
+                regParam=_PENALTY / examples.count(),
+                standardization=False,
+                maxIter=30,
+                tol=1e-4,
+            )
+            regression.fit(examples).write().overwrite().save(folder)
+        finally:
+            examples.unpersist()
+        # The fitted object holds on to the session, which cannot be sent to tasks.
+        return cls.load(users.sparkSession, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
+        """Open a stored model."""
+        return cls(LogisticRegressionModel.read().session(spark).load(folder))
+
+    def score(self, users: DataFrame) -> DataFrame:
+        """Add the ``score``, from 0 to 1, that the model gives to ``features``."""
+        score = vector_to_array(F.col("probability"))[1].alias("score")
+        return self.regression.transform(_with_hashed(users)).select(*users.columns, score)
+
+
 def label_propensity_scores(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: LabelLayout = STANDARD_LABEL_LAYOUT,
 ) -> DataFrame:
@@ -48,8 +89,8 @@ def label_propensity_scores(
         .fillna(False)
     )
 
-    train_propensity(users.where(~F.col("in_test")), out.path("model"))
-    scored = with_propensity(users.where("in_test"), out.path("model"))
+    model = PropensityModel.fit(users.where(~F.col("in_test")), out.path("model"))
+    scored = model.score(users.where("in_test"))
     scores = out.store(
         "scores", scored.select("user_no", target.alias("product_code"), "has_ordered", "score")
     )
@@ -57,38 +98,16 @@ def label_propensity_scores(
     return scores
 
 
-def train_propensity(users: DataFrame, model_folder: str) -> None:
-    """Learn ``has_ordered`` from ``features`` and store the model."""
-    examples = _with_tokens(users).select("tokens", F.col("has_ordered").cast("int").alias("label"))
-    # Laplace's rule: one blank example of each outcome keeps the odds finite if either is absent.
-    prior = users.sparkSession.range(2).selectExpr("array() AS tokens", "int(id) AS label")
-    regression = LogisticRegression(
-        featuresCol="hashed",
-        regParam=_PENALTY / (users.count() + 2),
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    )
-    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_N_WEIGHTS)
-    model = Pipeline(stages=[hashing, regression]).fit(examples.unionByName(prior.coalesce(1)))
-    model.write().overwrite().save(model_folder)
-
-
-def with_propensity(users: DataFrame, model_folder: str) -> DataFrame:
-    """Add the ``score``, from 0 to 1, that the stored model gives to ``features``."""
-    model = PipelineModel.read().load(model_folder)
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_tokens(users)).select(*users.columns, score.alias("score"))
-
-
-def _with_tokens(users: DataFrame) -> DataFrame:
+def _with_hashed(users: DataFrame) -> DataFrame:
+    """Add ``hashed``, a sparse vector with an entry for each feature's position and level."""
     tokens = F.transform("features", lambda value, i: F.concat_ws("=", i, label_level(value)))
-    return users.withColumn("tokens", tokens)
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_N_WEIGHTS)
+    return hashing.transform(users.withColumn("tokens", tokens))
 
 
 def _area_under_roc(scores: DataFrame) -> float | None:
     """None unless both outcomes occur."""
     labelled = scores.select("score", F.col("has_ordered").cast("double").alias("label"))
-    if labelled.select("label").distinct().count() < 2:
+    if tuple(labelled.agg(F.min("label"), F.max("label")).first()) != (0, 1):
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)

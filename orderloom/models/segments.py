@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.vectors import mean_of, squared_distance
 from orderloom.operators.clustering import with_cluster
 from orderloom.operators.features import user_profiles
@@ -17,7 +18,7 @@ from orderloom.sources.vectors import usable_vectors
 def user_segments(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     n_segments: int = 12,
     seed: int = 0,

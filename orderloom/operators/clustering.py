@@ -13,5 +13,5 @@ def with_cluster(
     if k == 1 or rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(F.col(column)))
-    k_means = KMeans(featuresCol="_point", predictionCol=name, k=k, maxIter=max_iterations, seed=seed)
-    return k_means.fit(points).transform(points).drop("_point")
+    k_means = KMeans(featuresCol="_point", predictionCol=name, k=k, maxIter=max_iterations)
+    return k_means.setSeed(seed).fit(points).transform(points).drop("_point")

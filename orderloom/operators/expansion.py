@@ -1,12 +1,13 @@
 """Candidate lists taken apart into their products, or expanded into the products' vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.list_lookup import look_up_each
 from orderloom.plans.sizing import task_count
 
-USER_ORDER = ("user_no", "line_id")
 MISSING_VECTOR = "missing_vector"
 
 # About how much larger a list gets when each of its codes becomes a row.
@@ -16,12 +17,11 @@ _GROWTH = 20
 def list_members(lists: DataFrame) -> DataFrame:
     """One row per distinct code of each list, placed so that regrouping by list needs no shuffle.
 
-    The rows hold ``line_id``, ``user_no``, the list's length ``n_products`` and ``product_code``.
+    In place of ``codes`` the rows hold the list's length ``n_products`` and one ``product_code``.
     An empty list gives one row with a null code.
     """
     return lists.repartition(task_count(lists, _GROWTH), "line_id").select(
-        "line_id",
-        "user_no",
+        *(name for name in lists.columns if name != "codes"),
         F.size("codes").alias("n_products"),
         F.explode_outer(F.array_distinct("codes")).alias("product_code"),
     )
@@ -42,13 +42,13 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def expand_to_text(lists: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lists whose codes all have ``elements`` in ``texts``, in user order.
+def expand_to_text(lists: DataFrame, texts: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The lists whose codes all have ``elements`` in ``texts``, sorted if an ``order`` is given.
 
     ``expanded`` is the user followed by the elements of each of the ``n_products`` codes.
     """
     lookup = texts.select("product_code", "elements")
-    looked_up = look_up_each(lists, "codes", lookup, USER_ORDER)
+    looked_up = look_up_each(lists, "codes", lookup, order)
     return looked_up.where(F.forall("found", F.isnotnull)).select(
         "line_id",
         "user_no",

@@ -1,4 +1,8 @@
-"""From single orders to each user's history: one *pair* per user and product."""
+"""From single orders to each user's history: one *pair* per user and product.
+
+Steps that look at a whole history accept the ``codes`` that its products were drawn from. No user
+can have more pairs than that table has rows, which allows a cheaper plan while it is small.
+"""
 
 from datetime import date
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_day
 from orderloom.functions.text import is_present
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.shapes import stack
+from orderloom.plans.totals import with_group_totals
 
 PAIR_KEY = ("user_no", "product_code")
 ORDER_COLUMNS = (*PAIR_KEY, "order_date")
@@ -97,32 +101,40 @@ def last_listed_products(orders: DataFrame, codes: DataFrame) -> DataFrame:
     return last_products(listed).select("user_no", "last_product", "last_date")
 
 
-def active_histories(pairs: DataFrame, min_products: int = MIN_ACTIVE_PRODUCTS) -> DataFrame:
+def active_histories(
+    pairs: DataFrame, min_products: int = MIN_ACTIVE_PRODUCTS, codes: DataFrame | None = None
+) -> DataFrame:
     """The pairs of users who have at least ``min_products``, with that number as ``n_products``."""
-    active = products_per_user(pairs).where(F.col("n_products") >= min_products)
-    return join_lookup(pairs, active, "user_no")
+    sized = with_group_totals(pairs, "user_no", {"n_products": F.count("*")}, codes)
+    return sized.where(F.col("n_products") >= min_products)
+
 
+def hold_out_last(
+    pairs: DataFrame, min_products: int = MIN_ACTIVE_PRODUCTS, codes: DataFrame | None = None
+) -> DataFrame:
+    """The active users' pairs with a ``side``: test for each user's last one, else train.
 
-def hold_out_last(pairs: DataFrame, min_products: int = MIN_ACTIVE_PRODUCTS) -> DataFrame:
-    """The active users' pairs with a ``side``: test for each user's last one, else train."""
-    held_out = last_products(pairs, min_products).where("is_active")
-    joined = join_lookup(pairs, held_out.select("user_no", "last_product"), "user_no")
-    side = F.when(F.col("product_code") == F.col("last_product"), "test").otherwise("train")
-    return joined.select(*PAIR_COLUMNS, side.alias("side"))
+    The partitions of the result hold ascending ranges of users.
+    """
+    totals = {"n_products": F.count("*"), "latest": latest_order()}
+    histories = with_group_totals(pairs, "user_no", totals, codes, in_key_ranges=True)
+    return _with_side(histories.where(F.col("n_products") >= min_products))
 
 
-def split_at_day(pairs: DataFrame, cut_date: date) -> DataFrame:
+def split_at_day(pairs: DataFrame, cut_date: date, codes: DataFrame | None = None) -> DataFrame:
     """Dated pairs with a ``side``, for the users who have pairs on both sides of ``cut_date``.
 
-    Train is every pair before that day; test is the user's one latest pair from that day on.
+    Train is every pair before that day; test is the user's one latest pair from that day on. The
+    partitions of the result hold ascending ranges of users.
     """
-    per_user = pairs.groupBy("user_no").agg(
-        F.min("last_date").alias("first_date"), latest_order().alias("latest")
-    )
-    on_both_sides = per_user.where(
-        (F.col("first_date") < cut_date) & (F.col("latest.last_date") >= cut_date)
-    )
-    early = pairs.where(F.col("last_date") < cut_date).select(*PAIR_COLUMNS)
-    train = join_lookup(early, on_both_sides.select("user_no"), "user_no", "left_semi")
-    test = on_both_sides.select("user_no", "latest.product_code", "latest.last_date")
-    return stack("side", {"train": train, "test": test}).select(*PAIR_COLUMNS, "side")
+    totals = {"first_date": F.min("last_date"), "latest": latest_order()}
+    histories = with_group_totals(pairs, "user_no", totals, codes, in_key_ranges=True)
+    spans_cut = (F.col("first_date") < cut_date) & (F.col("latest.last_date") >= cut_date)
+    sided = _with_side(histories.where(spans_cut))
+    return sided.where((F.col("side") == "test") | (F.col("last_date") < cut_date))
+
+
+def _with_side(histories: DataFrame) -> DataFrame:
+    is_latest = F.col("product_code") == F.col("latest.product_code")
+    side = F.when(is_latest, "test").otherwise("train")
+    return histories.select(*PAIR_COLUMNS, side.alias("side"))

@@ -14,7 +14,10 @@ from orderloom.operators.history import ORDER_COLUMNS
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import sort_globally
 from orderloom.plans.scratch import pin_order
-from orderloom.plans.shapes import part_of, stack
+from orderloom.plans.shapes import part_of, stack, summarize
+from orderloom.plans.sizing import measured
+
+SIDES = ("train", "test")
 
 # Training rows that make a user active, and that make a user a repeat user.
 MIN_ACTIVE_ROWS = 4
@@ -50,6 +53,11 @@ def drop_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return join_lookup(rows, users.select("user_no"), "user_no", "left_anti")
 
 
+def sides_of(rows: DataFrame) -> dict[str, DataFrame]:
+    """Rows with a ``side``, taken apart into ``train`` and ``test``."""
+    return {side: part_of(rows, "side", side) for side in SIDES}
+
+
 def rows_per_side(train: DataFrame, test: DataFrame) -> DataFrame:
     """``n_train_rows`` and ``n_test_rows`` for each value of ``user_no``, missing ones too."""
     sides = stack("side", {"train": train.select("user_no"), "test": test.select("user_no")})
@@ -79,6 +87,18 @@ def common_users(train: DataFrame, test: DataFrame) -> DataFrame:
     return user_overlap(train, test).where(F.col("membership") == "both").drop("membership")
 
 
+def align_sides(
+    train: DataFrame, test: DataFrame, min_repeat_rows: int = MIN_REPEAT_ROWS
+) -> DataFrame:
+    """The rows of the users on both sides, each with its ``side``.
+
+    ``is_repeat_user`` marks those whose user has at least ``min_repeat_rows`` in ``train``.
+    """
+    is_repeat_user = (F.col("n_train_rows") >= min_repeat_rows).alias("is_repeat_user")
+    users = measured(common_users(train, test).select("user_no", is_repeat_user))
+    return join_lookup(stack("side", {"train": train, "test": test}), users, "user_no")
+
+
 def verify_aligned(train: DataFrame, test: DataFrame) -> dict[str, int]:
     """Count the rows and users of both sides, and fail if any user is on one side only."""
     totals = user_overlap(train, test).agg(
@@ -98,18 +118,20 @@ def profile_datasets(
     datasets: Mapping[str, DataFrame], min_rows: int = MIN_ACTIVE_ROWS
 ) -> DataFrame:
     """Per ``dataset``: its rows, its users, and how many of them reach and miss ``min_rows``."""
+    users = {name: rows.select("user_no") for name, rows in datasets.items()}
+    per_user = stack("dataset", users).groupBy("dataset", "user_no").count()
+    is_user = is_present("user_no")
 
-    def profile(rows: DataFrame) -> DataFrame:
-        per_user = rows.groupBy(empty_to_null("user_no").alias("user_no")).count()
-        is_user, reaches = F.col("user_no").isNotNull(), F.col("count") >= min_rows
-        return per_user.agg(
-            F.zeroifnull(F.sum("count")).alias("n_rows"),
-            F.count_if(is_user).alias("n_users"),
-            F.count_if(is_user & reaches).alias(f"n_users_{min_rows}_plus"),
-            F.count_if(is_user & ~reaches).alias(f"n_users_under_{min_rows}"),
-        )
+    def figures(name: str) -> dict[str, Column]:
+        n_rows = F.when(F.col("dataset") == name, F.col("count"))
+        return {
+            "n_rows": F.zeroifnull(F.sum(n_rows)),
+            "n_users": F.count_if(is_user & n_rows.isNotNull()),
+            f"n_users_{min_rows}_plus": F.count_if(is_user & (n_rows >= min_rows)),
+            f"n_users_under_{min_rows}": F.count_if(is_user & (n_rows < min_rows)),
+        }
 
-    return stack("dataset", {name: profile(rows) for name, rows in datasets.items()})
+    return summarize(per_user, "dataset", {name: figures(name) for name in datasets})
 
 
 def product_diversity(orders: DataFrame, boundary: int = DIVERSITY_BOUNDARY) -> DataFrame:
@@ -141,8 +163,7 @@ def sort_by_user(rows: DataFrame) -> DataFrame:
 def sort_sides_by_user(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
     """``train``, ``test`` and ``all`` their rows, each pinned in user order, from a single sort."""
     ordered = pin_order(sort_by_user(stack("side", {"train": train, "test": test})))
-    sides = {side: part_of(ordered, "side", side) for side in ("train", "test")}
-    return {**sides, "all": ordered.drop("side")}
+    return {**sides_of(ordered), "all": ordered.drop("side")}
 
 
 def _diversity_group(n_products: Column, boundary: int) -> Column:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import filesystem
+from orderloom.filesystem import Location
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import new_scratch_path
 from orderloom.sinks import files
@@ -25,9 +26,9 @@ class Output:
     DataFrame it returns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None):
+    def __init__(self, spark: SparkSession, folder: Location | None):
         self.spark = spark
-        self.folder = folder or new_scratch_path(spark, "output")
+        self.folder = str(folder) if folder else new_scratch_path(spark, "output")
 
     def path(self, name: str) -> str:
         """The location of a dataset."""

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize
 from orderloom.plans.shapes import with_computed_once
-from orderloom.plans.sizing import fits_broadcast
+from orderloom.plans.sizing import fits_broadcast, task_count
 
 _N_BUCKETS = 4096
 
+# About how many times larger a row gets with its values.
+_GROWTH = 16
+
 
 def look_up_each(
     rows: DataFrame, keys: str, lookup: DataFrame, order: Sequence[str] = ()
@@ -28,7 +31,10 @@ def look_up_each(
     """
     lookup = lookup.toDF("_key", "_value")
     if fits_broadcast(lookup):
-        return _probe(rows.orderBy(*order) if order else rows, keys, lookup)
+        if order:
+            ranges = rows.repartitionByRange(task_count(rows, _GROWTH), *order)
+            rows = ranges.sortWithinPartitions(*order)
+        return _probe(rows, keys, lookup)
     joined = _explode_and_join(rows, keys, lookup)
     return joined.orderBy(*order) if order else joined
 

@@ -1,4 +1,4 @@
-"""Sorting, ranking and running totals that never send a whole table or group to one task."""
+"""Sorting, numbering and ranking that never send a whole table or group to one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -67,24 +67,3 @@ def rank_in_group(
     starts = numbered.groupBy(group).agg(F.min("_position").alias("_start"))
     rank = (F.col("_position") - F.col("_start") + 1).cast("int")
     return join_lookup(numbered, starts, group).select(*rows.columns, rank.alias("rank"))
-
-
-def totals_at_or_above(rows: DataFrame, level: str, amounts: Sequence[str]) -> DataFrame:
-    """For each distinct positive ``level``, the sums of ``amounts`` from that level upwards.
-
-    Levels are banded by their bit length. A window runs inside each band, and each of the at most
-    63 bands hands its total to the bands below.
-    """
-    banded = rows.withColumn("_band", F.length(F.bin(level)))
-    band_totals = banded.groupBy("_band").agg(*(F.sum(name).alias(name) for name in amounts))
-    from_above = (
-        band_totals.withColumn("_band", F.explode(F.sequence(F.lit(0), F.col("_band") - 1)))
-        .groupBy("_band")
-        .agg(*(F.sum(name).alias(f"_above_{name}") for name in amounts))
-    )
-    downwards = Window.partitionBy("_band").orderBy(F.desc(level))
-    totals = [
-        (F.sum(name).over(downwards) + F.zeroifnull(f"_above_{name}")).alias(name)
-        for name in amounts
-    ]
-    return join_lookup(banded, from_above, "_band", "left").select(level, *totals)

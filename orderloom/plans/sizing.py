@@ -1,10 +1,14 @@
-"""Size checks that choose between plans. They read statistics and start no job of their own."""
+"""Size checks that choose between plans, from the statistics that Spark keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.scratch import materialize
 
-BYTES_PER_TASK = 64 * 1024 * 1024
+MOST_BYTES_PER_TASK = 64 * 1024 * 1024
+LEAST_BYTES_PER_TASK = 128 * 1024
+
+# A file is read by one task per block. With less than this for each core, most cores stay idle.
+_BYTES_TO_FILL_A_CORE = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,13 +43,15 @@ def task_count(rows: DataFrame, growth: int = 1) -> int:
     Adaptive execution sizes a stage by its input alone, which starves steps that explode rows.
     """
     spark = rows.sparkSession
-    by_size = estimated_bytes(rows) * growth // BYTES_PER_TASK
-    return min(max(by_size, spark.sparkContext.defaultParallelism), max_tasks(spark))
+    size = estimated_bytes(rows) * growth
+    busy_cores = min(size // LEAST_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    return min(max(size // MOST_BYTES_PER_TASK, busy_cores), max_tasks(spark))
 
 
 def use_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread a small line file over all cores before costly parsing; a large one already is."""
+    """Deal lines out over the cores before costly work, unless their scan already fills them."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(lines) > BYTES_PER_TASK or len(lines.inputFiles()) >= cores:
+    if estimated_bytes(lines) > cores * _BYTES_TO_FILL_A_CORE:
         return lines
-    return lines.repartition(cores, "line_id")
+    n_tasks = task_count(lines)
+    return lines.repartition(n_tasks) if len(lines.inputFiles()) < n_tasks else lines

@@ -33,30 +33,37 @@ MAX_MASKED_BASKETS = 62
 _LINK = ("product_code", "neighbour_code")
 
 
-def top_neighbours(pairs: DataFrame, k: int, wide_basket: int = WIDE_BASKET) -> DataFrame:
+def wide_baskets(pairs: DataFrame, wide_basket: int = WIDE_BASKET) -> DataFrame:
+    """The users with more than ``wide_basket`` of the distinct pairs, as a stored table.
+
+    Each has ``n_products``, and the ``n_slices`` it takes to cut the basket down to that size.
+    """
+    wide = products_per_user(pairs).where(F.col("n_products") > wide_basket)
+    return materialize(wide.withColumn("n_slices", F.ceil(F.col("n_products") / wide_basket)))
+
+
+def top_neighbours(pairs: DataFrame, wide: DataFrame, k: int) -> DataFrame:
     """Per product, the ``k`` others that share most users with it; ties go to the smallest code.
 
-    ``pairs`` must be distinct, and is read several times. Returns ``product_code``,
-    ``neighbour_code``, ``n_shared`` and ``rank``.
+    ``pairs`` must be distinct, and is read several times; ``wide`` is its ``wide_baskets``. Returns
+    ``product_code``, ``neighbour_code``, ``n_shared`` and ``rank``.
     """
-    wide = materialize(products_per_user(pairs).where(F.col("n_products") > wide_basket))
     widest = wide.orderBy(F.desc("n_products"), "user_no").take(MAX_MASKED_BASKETS)
     masked_users = [row.user_no for row in widest]
     is_masked = F.col("user_no").isin(masked_users)
 
-    links = _count_in_baskets(pairs.where(~is_masked), wide, wide_basket)
+    links = _count_in_baskets(pairs.where(~is_masked), wide)
     if masked_users:
         links = _add_masked_baskets(links, pairs.where(is_masked), masked_users, k)
     return top_per_group(links, ["product_code"], [F.desc("n_shared"), "neighbour_code"], k)
 
 
-def _count_in_baskets(pairs: DataFrame, wide: DataFrame, slice_size: int) -> DataFrame:
+def _count_in_baskets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     """Shared users of the products that meet in a basket, in both directions.
 
     A wide basket that got no bit is cut into slices, which different tasks work on.
     """
-    n_slices = F.coalesce(F.ceil(F.col("n_products") / slice_size), F.lit(1))
-    sized = join_lookup(pairs, wide, "user_no", "left").withColumn("n_slices", n_slices)
+    sized = join_lookup(pairs, wide, "user_no", "left").fillna({"n_slices": 1})
     own_slice, every_slice = own_part("product_code", "n_slices"), every_part("n_slices")
     left = sized.select("user_no", "product_code", own_slice.alias("slice"))
     right = sized.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.expansion import list_members
 from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_product
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.shapes import stack, summarize
+from orderloom.plans.shapes import summarize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.popularity import by_popularity
 from orderloom.sources.candidates import candidate_lists
@@ -38,36 +38,51 @@ def candidate_hit_rate(
     def figures(k: int) -> dict[str, Column]:
         is_hit = F.col("place") <= k
         gain = F.when(is_hit, 1 / F.log2(F.col("place") + 1)).otherwise(0.0)
-        return {
-            "n_judged": F.count("*"),
-            "n_hits": F.count_if(is_hit),
-            "hit_rate": F.avg(is_hit.cast("double")),
-            "ndcg": F.avg(gain),
-        }
+        return {**_hit_figures(is_hit), "ndcg": F.avg(gain)}
 
     return summarize(judged, "k", {k: figures(k) for k in cutoffs})
 
 
-def hit_rates(shortlists: Mapping[str, DataFrame], test: DataFrame) -> dict[str, dict]:
-    """For each named set of recommendations, its users and the share of them with a test hit."""
-    rows = stack("name", {name: picks.select(*PAIR_KEY) for name, picks in shortlists.items()})
-    users = (
-        _mark_test_pairs(rows, test)
-        .groupBy("name", "user_no")
-        .agg((F.count("is_test_pair") > 0).alias("is_hit"))
+def hit_rate(recommendations: DataFrame, test: DataFrame) -> dict:
+    """The users who were given recommendations, and how many of them got a test product."""
+    marked = _mark_test_pairs(recommendations.select(*PAIR_KEY), test)
+    users = marked.groupBy("user_no").agg((F.count("is_test_pair") > 0).alias("is_hit"))
+    return users.agg(_as_struct(_hit_figures(F.col("is_hit")))).first()[0].asDict()
+
+
+def ranking_hit_rates(ranking: DataFrame, test: DataFrame, k: int) -> dict[str, dict]:
+    """How often a ``model`` ranking and the popularity ``baseline`` have a test product in ``k``.
+
+    ``ranking`` holds pairs with the model's ``rank`` and the product's ``n_users``. Users are
+    judged if it holds one of their test pairs. The baseline's place is a count, so nothing is
+    sorted again.
+    """
+    standing = F.struct((-F.col("n_users")).alias("rarity"), "product_code")
+    judged = measured(
+        _mark_test_pairs(ranking, test)
+        .where("is_test_pair")
+        .groupBy("user_no")
+        .agg(F.min("rank").alias("model"), F.min(standing).alias("best_standing"))
     )
+    places = (
+        join_lookup(ranking, judged, "user_no")
+        .groupBy("user_no", "model")
+        .agg(F.count_if(standing <= F.col("best_standing")).alias("baseline"))
+    )
+    rivals = {name: _as_struct(_hit_figures(F.col(name) <= k)) for name in ("model", "baseline")}
+    return places.agg(_as_struct(rivals)).first()[0].asDict(recursive=True)
+
+
+def _hit_figures(is_hit: Column) -> dict[str, Column]:
+    return {
+        "n_judged": F.count("*"),
+        "n_hits": F.count_if(is_hit),
+        "hit_rate": F.avg(is_hit.cast("double")),
+    }
+
 
-    def figures(name: str) -> dict[str, Column]:
-        is_hit = F.when(F.col("name") == name, F.col("is_hit"))
-        return {
-            "n_judged": F.count(is_hit),
-            "n_hits": F.count_if(is_hit),
-            "hit_rate": F.avg(is_hit.cast("double")),
-        }
-
-    report = summarize(users, "name", {name: figures(name) for name in shortlists})
-    lines = (row.asDict() for row in report.collect())
-    return {line.pop("name"): line for line in lines}
+def _as_struct(figures: Mapping[str, Column]) -> Column:
+    return F.struct(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def _mark_test_pairs(rows: DataFrame, test: DataFrame) -> DataFrame:

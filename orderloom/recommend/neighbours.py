@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_product
+from orderloom.operators.history import distinct_pairs, users_per_product
+from orderloom.operators.users import drop_users, keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import materialize
-from orderloom.plans.sizing import measured
-from orderloom.recommend.cooccurrence import top_neighbours
+from orderloom.plans.sizing import measured, task_count
+from orderloom.recommend.cooccurrence import top_neighbours, wide_baskets
 from orderloom.sources.datasets import TRAIN_ROWS, Locations
 
 N_NEIGHBOURS = 20
@@ -24,7 +25,8 @@ def co_ordered_products(
     """
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
     popularity = measured(users_per_product(pairs))
-    links = join_lookup(top_neighbours(pairs, n_neighbours), popularity, "product_code")
+    links = top_neighbours(pairs, wide_baskets(pairs), n_neighbours)
+    links = join_lookup(links, popularity, "product_code")
     links = join_lookup(links, popularity.toDF("neighbour_code", "n_other"), "neighbour_code")
     cosine = F.col("n_shared") / F.sqrt(F.col("n_users").cast("double") * F.col("n_other"))
     return links.select(
@@ -40,12 +42,29 @@ def neighbour_recommendations(
     Each of the user's products votes for its neighbours with the number of users they share.
     """
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
-    neighbours = measured(top_neighbours(pairs, n_neighbours).drop("rank"))
+    wide = wide_baskets(pairs)
+    ballots = materialize(_ballots(top_neighbours(pairs, wide, n_neighbours)))
+
+    # An ordinary user's pairs are brought together before they multiply into votes, so the votes
+    # need no shuffle. Those of a wide basket stay spread out.
+    ordinary = drop_users(pairs, wide).repartition(task_count(pairs, n_neighbours), "user_no")
+    best = _most_voted(ordinary, ballots, k)
+    return best.unionByName(_most_voted(keep_users(pairs, wide), ballots, k))
+
+
+def _ballots(neighbours: DataFrame) -> DataFrame:
+    """Each product's ``votes``: one per neighbour, and a blank one that marks it as owned."""
+    votes = F.collect_list(F.struct(F.col("neighbour_code").alias("code"), "n_shared"))
+    blank = F.struct(F.col("product_code").alias("code"), F.lit(0).cast("bigint").alias("n_shared"))
+    return neighbours.groupBy("product_code").agg(F.array_append(votes, blank).alias("votes"))
+
+
+def _most_voted(pairs: DataFrame, ballots: DataFrame, k: int) -> DataFrame:
     scores = (
-        join_lookup(pairs, neighbours, "product_code")
-        .groupBy("user_no", F.col("neighbour_code").alias("product_code"))
-        .agg(F.sum("n_shared").alias("score"))
+        join_lookup(pairs, ballots, "product_code")
+        .select("user_no", F.inline("votes").alias("product_code", "n_shared"))
+        .groupBy("user_no", "product_code")
+        .agg(F.sum("n_shared").alias("score"), (F.min("n_shared") > 0).alias("is_new"))
     )
-    new = scores.join(pairs, list(PAIR_KEY), "left_anti")
-    best = top_per_group(new, ["user_no"], [F.desc("score"), "product_code"], k)
+    best = top_per_group(scores.where("is_new"), ["user_no"], [F.desc("score"), "product_code"], k)
     return best.select("user_no", "rank", "product_code", "score")

@@ -1,36 +1,45 @@
 """For every user vector, the product vectors with the largest inner product.
 
-A catalogue within a fixed number of values is broadcast as a matrix and searched exactly, without
-moving the users. A larger one is clustered into cells: each user then searches only the cells
-whose centres score best, which is approximate but keeps the work per user from growing in step
-with the catalogue.
+A catalogue within a fixed number of rows is broadcast as a matrix and searched exactly. A larger
+one is clustered into cells: each user then searches only the cells whose centres score best, which
+is approximate but keeps the work per user from growing in step with the catalogue.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.functions.vectors import mean_of
 from orderloom.kernels import search
 from orderloom.operators.clustering import with_cluster
-from orderloom.operators.history import PAIR_KEY
+from orderloom.operators.history import keep_listed
+from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import task_count
+from orderloom.plans.sizing import measured
 
-# Products that one task searches at a time. It also bounds the number of cells, so that their
-# centres can always be broadcast.
-MAX_MATRIX_ROWS = 16_384
+_MATCH_SCHEMA = "user_no string, product_code string, score double, rank int"
 
-MAX_USERS_PER_TASK = 100_000
 
-_CELLS_PER_MATRIX = 32
-_SPARE_CELLS = 8
-_HIT_SCHEMA = "user_no string, product_code string, score double"
+@dataclass(frozen=True)
+class SearchLimits:
+    """How much one task searches.
+
+    At most ``matrix_rows`` vectors are searched at a time, by at most about ``users_per_task``
+    users. Beyond one matrix, a user searches ``spare_cells`` more cells than products are wanted.
+    """
+
+    matrix_rows: int = 16_384
+    users_per_task: int = 100_000
+    spare_cells: int = 14
+
+
+DEFAULT_LIMITS = SearchLimits()
 
 
 def best_new_products(
@@ -38,75 +47,90 @@ def best_new_products(
     products: DataFrame,
     pairs: DataFrame,
     k: int,
-    max_matrix_rows: int = MAX_MATRIX_ROWS,
+    limits: SearchLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Per user, the ``k`` best products that are not among their ``pairs``.
+    """Per user, the ``k`` best products that are not among their distinct ``pairs``.
 
-    ``users`` has ``user_no``, ``vector`` and ``n_products``, the number of ``products`` that the
-    user already has; so many more are fetched and then removed. ``products`` has ``product_code``
-    and ``vector``. Returns ``user_no``, ``product_code``, ``score`` and ``rank``.
+    ``users`` has ``user_no`` and ``vector``; ``products`` has ``product_code`` and ``vector``.
+    Returns ``user_no``, ``product_code``, ``score`` and ``rank``.
     """
     catalogue = ScratchTable(products.select("product_code", "vector"))
-    queries = users.select("user_no", "vector", (F.col("n_products") + k).alias("n_wanted"))
-    if catalogue.n_rows <= max_matrix_rows:
-        hits = _search_matrix(queries, catalogue.rows)
-    else:
-        hits = _search_cells(materialize(queries), catalogue, max_matrix_rows)
-    new = hits.join(pairs, list(PAIR_KEY), "left_anti")
-    return top_per_group(new, ["user_no"], [F.desc("score"), "product_code"], k)
+    users = users.select("user_no", "vector")
+    if catalogue.n_rows <= limits.matrix_rows:
+        return _search_matrix(users, catalogue.rows, keep_listed(pairs, catalogue.rows), k)
+    return _search_cells(materialize(users), _with_cell(catalogue, limits), pairs, k, limits)
+
 
+def _search_matrix(
+    users: DataFrame, few_products: DataFrame, owned: DataFrame, k: int
+) -> DataFrame:
+    """Exact search in products whose number the caller has checked.
 
-def _search_matrix(queries: DataFrame, few_products: DataFrame) -> DataFrame:
-    """Exact search in products whose number the caller has checked."""
-    products = queries.sparkSession.sparkContext.broadcast(few_products.toArrow())
+    The ``owned`` pairs name none but these products, so that check also bounds each user's list.
+    """
+    products = users.sparkSession.sparkContext.broadcast(few_products.toArrow())
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from search.top_matches(pa.table(batch), products.value).to_batches()
+            yield from search.top_matches(pa.table(batch), products.value, k).to_batches()
 
-    spread = queries.repartition(task_count(queries), "user_no")
-    return spread.mapInArrow(search_batches, _HIT_SCHEMA)
+    queries = users.join(_as_lists(owned, "user_no"), "user_no", "left")
+    return queries.hint("rebalance", "user_no").mapInArrow(search_batches, _MATCH_SCHEMA)
 
 
-def _search_cells(queries: DataFrame, catalogue: ScratchTable, max_rows: int) -> DataFrame:
-    """Exact search within each user's best cells.
+def _with_cell(catalogue: ScratchTable, limits: SearchLimits) -> DataFrame:
+    """Put close products into one ``cell``; a cluster too large for a matrix is cut by hash."""
+    n_clusters = min(math.isqrt(catalogue.n_rows), limits.matrix_rows)
+    clustered = materialize(with_cluster(catalogue.rows, "vector", n_clusters, "cluster", 10))
+    sized = join_lookup(clustered, _parts(clustered, "cluster", limits.matrix_rows), "cluster")
+    cell = F.concat_ws("/", "cluster", own_part("product_code", "n_parts"))
+    return materialize(sized.select("product_code", "vector", cell.alias("cell")))
 
-    Every cell holds a product, so probing ``n_wanted`` cells or more always finds enough. A cell
-    with too many products is cut into blocks and one with too many users into shards; each task
-    gets one block and one shard.
-    """
-    n_cells = min(math.ceil(catalogue.n_rows * _CELLS_PER_MATRIX / max_rows), max_rows)
-    products = materialize(with_cluster(catalogue.rows, "vector", n_cells, "cell", 10))
-    size = len(products.first().vector)
-    centres = products.groupBy(F.col("cell").cast("string").alias("product_code")).agg(
-        mean_of("vector", size).alias("vector")
-    )
 
-    wider = queries.withColumn("n_wanted", F.col("n_wanted") + _SPARE_CELLS)
-    best_cells = _search_matrix(wider, centres)
-    probes = materialize(best_cells.select("user_no", F.expr("int(product_code) AS cell")))
-    # One row per cell, hence at most max_rows.
-    grid = F.broadcast(
-        _parts_per_cell(products, max_rows, "n_blocks").join(
-            _parts_per_cell(probes, MAX_USERS_PER_TASK, "n_shards"), "cell"
-        )
-    )
+def _search_cells(
+    users: DataFrame, products: DataFrame, pairs: DataFrame, k: int, limits: SearchLimits
+) -> DataFrame:
+    """Exact search within each user's best cells. The users of a popular cell share it out."""
+    placed = join_lookup(pairs, products.select("product_code", "cell"), "product_code")
+    owned = materialize(_as_lists(placed, "user_no", "cell"))
+    probes = materialize(_best_cells(users, products, owned, k + limits.spare_cells))
+    shards = _parts(probes, "cell", limits.users_per_task)
+
+    def search_tile(some_users: pa.Table, cell: pa.Table) -> pa.Table:
+        return search.top_matches(some_users, cell, k)
+
+    queries = probes.join(owned, ["user_no", "cell"], "left").join(users, "user_no")
+    user_tiles = _tiles(queries, shards, own_part("user_no", "n_shards"))
+    product_tiles = _tiles(products, shards, every_part("n_shards"))
+    matches = user_tiles.cogroup(product_tiles).applyInArrow(search_tile, _MATCH_SCHEMA)
+    return top_per_group(matches.drop("rank"), ["user_no"], [F.desc("score"), "product_code"], k)
+
+
+def _tiles(rows: DataFrame, shards: DataFrame, shard: Column) -> GroupedData:
+    sized = join_lookup(rows, shards.toDF("cell", "n_shards"), "cell")
+    return sized.select(*rows.columns, shard.alias("shard")).groupBy("cell", "shard")
 
-    user_tiles = (
-        probes.join(queries, "user_no")
-        .join(grid, "cell")
-        .withColumn("block", every_part("n_blocks"))
-        .withColumn("shard", own_part("user_no", "n_shards"))
+
+def _best_cells(users: DataFrame, products: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` best cells among those that hold a product new to them."""
+    size = len(products.first().vector)
+    centres = materialize(
+        products.groupBy("cell").agg(
+            mean_of("vector", size).alias("vector"), F.count("*").alias("n_members")
+        )
     )
-    product_tiles = (
-        products.join(grid, "cell")
-        .withColumn("block", own_part("product_code", "n_blocks"))
-        .withColumn("shard", every_part("n_shards"))
+    sized = join_lookup(owned, centres.drop("vector"), "cell")
+    exhausted = sized.where(F.size("owned") == F.col("n_members"))
+    as_product = F.col("cell").alias("product_code")
+    best = _search_matrix(
+        users, centres.select(as_product, "vector"), exhausted.select("user_no", as_product), n
     )
-    tile = ("cell", "block", "shard")
-    tiles = user_tiles.groupBy(*tile).cogroup(product_tiles.groupBy(*tile))
-    return tiles.applyInArrow(search.top_matches, _HIT_SCHEMA)
+    return best.select("user_no", F.col("product_code").alias("cell"))
+
+
+def _as_lists(pairs: DataFrame, *key: str) -> DataFrame:
+    return pairs.groupBy(*key).agg(F.collect_list("product_code").alias("owned"))
 
 
-def _parts_per_cell(rows: DataFrame, rows_per_part: int, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+def _parts(rows: DataFrame, group: str, rows_per_part: int) -> DataFrame:
+    return measured(rows.groupBy(group).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts")))

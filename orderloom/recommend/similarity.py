@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.vectors import dot
+from orderloom.operators.expansion import list_members
 from orderloom.operators.features import as_directions, user_profiles
-from orderloom.operators.history import distinct_pairs
-from orderloom.operators.users import distinct_users, keep_users
+from orderloom.operators.history import PAIR_KEY, distinct_pairs
+from orderloom.operators.users import keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
+from orderloom.plans.scratch import materialize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.retrieval import best_new_products
-from orderloom.sources.candidates import candidate_lists, candidate_pairs
+from orderloom.sources.candidates import candidate_lists, candidate_users
 from orderloom.sources.datasets import CANDIDATE_LINES, TRAIN_ROWS, VECTOR_LINES, Locations
 from orderloom.sources.vectors import usable_vectors
 
@@ -24,18 +26,21 @@ def user_history_vectors(spark: SparkSession, data: Locations) -> DataFrame:
 
 def candidate_vector_ranking(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Rank each user's candidates by their cosine with the mean vector of the user's history."""
-    lists = candidate_lists(CANDIDATE_LINES.read(spark, data))
-    vectors = usable_vectors(VECTOR_LINES.read(spark, data))
-    train = keep_users(TRAIN_ROWS.read(spark, data), measured(distinct_users(lists)))
+    lines = CANDIDATE_LINES.read(spark, data)
+    vectors = materialize(usable_vectors(VECTOR_LINES.read(spark, data)))
+    train = keep_users(TRAIN_ROWS.read(spark, data), measured(candidate_users(lines)))
     profiles = user_profiles(distinct_pairs(train), vectors).drop("n_products")
+    directions = measured(as_directions(profiles, "mean_vector"))
 
-    candidates = join_lookup(
-        candidate_pairs(lists), measured(as_directions(profiles, "mean_vector")), "user_no"
-    )
-    scored = join_lookup(candidates, as_directions(vectors, "vector"), "product_code").select(
-        "user_no", "product_code", dot("mean_vector", "vector").alias("score")
+    members = list_members(join_lookup(candidate_lists(lines), directions, "user_no"))
+    scored = join_lookup(members, as_directions(vectors, "vector"), "product_code").select(
+        "line_id", *PAIR_KEY, dot("mean_vector", "vector").alias("score")
     )
-    best = top_per_group(scored, ["user_no"], [F.desc("score"), "product_code"], k)
+    # A user's best are among the best of their single lists, which need no shuffle to be found.
+    by_score = [F.desc("score"), "product_code"]
+    per_list = top_per_group(scored, ["line_id"], by_score, k)
+    finalists = per_list.groupBy(*PAIR_KEY).agg(F.max("score").alias("score"))
+    best = top_per_group(finalists, ["user_no"], by_score, k)
     return best.select("user_no", "rank", "product_code", "score")
 
 
@@ -44,7 +49,7 @@ def approx_nearest_products(spark: SparkSession, data: Locations, *, k: int = 10
 
     Searches the whole vector file: exactly while it is small, and by clusters beyond that.
     """
-    pairs = distinct_pairs(TRAIN_ROWS.read(spark, data))
+    pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
     vectors = usable_vectors(VECTOR_LINES.read(spark, data))
     profiles = user_profiles(pairs, vectors).withColumnRenamed("mean_vector", "vector")
     return best_new_products(

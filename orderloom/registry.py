@@ -33,8 +33,12 @@ def plain_sql(job: Job) -> str | None:
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
-    inputs = resources.files("orderloom.sources") / "sql" / "parsed_inputs.sql"
-    return f"{inputs.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{parsed_inputs_sql()}SELECT * FROM (\n{statement.read_text('utf-8')})"
+
+
+def parsed_inputs_sql() -> str:
+    """A DuckDB ``WITH`` clause that holds the inputs in parsed form."""
+    return (resources.files("orderloom.sources") / "sql" / "parsed_inputs.sql").read_text("utf-8")
 
 
 def _is_job(member: object) -> bool:

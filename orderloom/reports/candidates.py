@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.expansion import list_members
 from orderloom.operators.history import PAIR_KEY, identified
-from orderloom.operators.users import distinct_users, keep_users
+from orderloom.operators.users import keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.shapes import stack
-from orderloom.plans.sizing import measured
-from orderloom.sources.candidates import candidate_lists
+from orderloom.plans.sizing import measured, use_all_cores
+from orderloom.sources.candidates import candidate_lists, candidate_users
 from orderloom.sources.datasets import (
     CANDIDATE_LINES,
     TEST_ROWS,
@@ -25,15 +25,15 @@ def candidate_list_audit(spark: SparkSession, data: Locations) -> DataFrame:
 
     A sound list has no repeats, nothing the user has in training, and the user's test product.
     """
-    lists = candidate_lists(CANDIDATE_LINES.read(spark, data))
+    lines = CANDIDATE_LINES.read(spark, data)
     sides = {"train": TRAIN_ROWS.read(spark, data), "test": TEST_ROWS.read(spark, data)}
     known_pairs = (
-        keep_users(identified(stack("side", sides)), measured(distinct_users(lists)))
+        keep_users(identified(stack("side", sides)), measured(candidate_users(lines)))
         .groupBy(*PAIR_KEY)
         .agg(*(F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in sides))
     )
     return (
-        join_lookup(list_members(lists), measured(known_pairs), PAIR_KEY, "left")
+        join_lookup(list_members(candidate_lists(lines)), measured(known_pairs), PAIR_KEY, "left")
         .groupBy("line_id", "user_no", "n_products")
         .agg(
             F.count("product_code").cast("int").alias("n_distinct"),
@@ -45,7 +45,7 @@ def candidate_list_audit(spark: SparkSession, data: Locations) -> DataFrame:
 
 def missing_vectors(spark: SparkSession, data: Locations) -> DataFrame:
     """List the candidate products without a vector line, and the lists and users each blocks."""
-    lists = candidate_lists(CANDIDATE_LINES.read(spark, data))
+    lists = candidate_lists(use_all_cores(CANDIDATE_LINES.read(spark, data)))
     mentions = lists.select("line_id", "user_no", F.explode("codes").alias("product_code"))
     known = vector_codes(VECTOR_LINES.read(spark, data))
     return (

@@ -15,7 +15,7 @@ from orderloom.operators.history import (
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import materialize
-from orderloom.plans.shapes import summarize
+from orderloom.plans.shapes import stack, summarize
 from orderloom.plans.sizing import measured
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
@@ -64,12 +64,19 @@ def preparation_funnel(
     then the pairs of active users.
     """
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    survivors = _rows_per_stage(ORDER_RECORDS.read(spark, data), codes, min_products)
-    sums = [F.sum(stage).alias(stage) for stage in FUNNEL_STAGES]
-    totals = survivors.unpivot(FUNNEL_STAGES, PAIR_KEY, "kind", "key").groupBy("kind", "key")
+    pairs = materialize(_rows_per_stage(ORDER_RECORDS.read(spark, data), codes))
+    sums = [F.sum(stage).alias(stage) for stage in FUNNEL_STAGES if stage != "active"]
+    if_active = F.when(F.col("pairs") >= min_products, F.col("pairs"))
+    users = materialize(pairs.groupBy("user_no").agg(*sums).withColumn("active", if_active))
+    active = measured(users.select("user_no", "active").dropna())
+    products = (
+        join_lookup(pairs, active, "user_no", "left")
+        .groupBy("product_code")
+        .agg(*sums, F.sum(F.when(F.col("active") > 0, F.col("pairs"))).alias("active"))
+    )
 
     def figures(stage: str) -> dict[str, Column]:
-        is_user = F.col("kind") == "user_no"
+        is_user = F.col("kind") == "user"
         survives = F.col("key").isNotNull() & (F.col(stage) > 0)
         return {
             "n_rows": F.zeroifnull(F.sum(F.when(is_user, F.col(stage)))),
@@ -77,7 +84,9 @@ def preparation_funnel(
             "n_products": F.count_if(survives & ~is_user),
         }
 
-    return summarize(totals.agg(*sums), "stage", {stage: figures(stage) for stage in FUNNEL_STAGES})
+    columns = ("key", *FUNNEL_STAGES)
+    keys = stack("kind", {"user": users.toDF(*columns), "product": products.toDF(*columns)})
+    return summarize(keys, "stage", {stage: figures(stage) for stage in FUNNEL_STAGES})
 
 
 def repeat_order_summary(spark: SparkSession, data: Locations) -> DataFrame:
@@ -103,33 +112,29 @@ def monthly_top_products(spark: SparkSession, data: Locations, *, k: int = 10) -
     users is then made for the winners only.
     """
     month_key = ("order_month", "product_code")
-    dated = ORDER_RECORDS.read(spark, data).where(parse_day("order_date").isNotNull())
-    orders = dated.select(F.substring("order_date", 1, 6).alias("order_month"), *PAIR_KEY)
-    counts = orders.groupBy(*month_key).agg(F.count("*").alias("n_orders"))
+    month = F.substring("order_date", 1, 6)
+    is_dated = parse_day("order_date").isNotNull()
+    orders = ORDER_RECORDS.read(spark, data).withColumn("order_month", month)
+    counts = orders.where(is_dated).groupBy(*month_key).agg(F.count("*").alias("n_orders"))
     listed = keep_listed(counts, listed_codes(CATALOG_LINES.read(spark, data)))
     winners = top_per_group(listed, ["order_month"], [F.desc("n_orders"), "product_code"], k)
     return (
         join_lookup(orders, measured(winners), month_key)
         .groupBy("order_month", "rank", "product_code", "n_orders")
-        .agg(F.count_distinct(empty_to_null("user_no")).alias("n_users"))
+        .agg(F.count_distinct(F.when(is_dated, empty_to_null("user_no"))).alias("n_users"))
     )
 
 
-def _rows_per_stage(orders: DataFrame, codes: DataFrame, min_products: int) -> DataFrame:
-    """Per user and product, either possibly null, the rows they have in each funnel stage."""
+def _rows_per_stage(orders: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per user and product, either possibly null, their rows in each stage before the last."""
     keys = (empty_to_null(name).alias(name) for name in PAIR_KEY)
     tally = mark_listed(orders.groupBy(*keys).agg(F.count("*").alias("raw")), codes)
     is_identified = F.col("user_no").isNotNull() & F.col("product_code").isNotNull()
     is_kept = is_identified & F.col("is_listed")
-    stages = materialize(
-        tally.select(
-            *PAIR_KEY,
-            "raw",
-            F.when(is_identified, F.col("raw")).alias("identified"),
-            F.when(is_kept, F.col("raw")).alias("listed"),
-            F.when(is_kept, 1).alias("pairs"),
-        )
+    return tally.select(
+        *PAIR_KEY,
+        "raw",
+        F.when(is_identified, F.col("raw")).alias("identified"),
+        F.when(is_kept, F.col("raw")).alias("listed"),
+        F.when(is_kept, 1).alias("pairs"),
     )
-    users = stages.groupBy("user_no").agg((F.count("pairs") >= min_products).alias("is_active"))
-    marked = join_lookup(stages, users.where("is_active"), "user_no", "left")
-    return marked.withColumn("active", F.when(F.col("is_active"), F.col("pairs")))

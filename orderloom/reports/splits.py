@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.history import PAIR_KEY, identified, with_day
 from orderloom.operators.users import user_overlap
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import totals_at_or_above
 from orderloom.plans.scratch import materialize
 from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured
+from orderloom.plans.totals import totals_at_or_above
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
 
 

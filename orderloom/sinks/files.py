@@ -9,6 +9,7 @@ from orderloom.functions.dates import DAY_FORMAT
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": DAY_FORMAT,

@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.text import empty_to_null, is_present
 from orderloom.operators.history import identified
 from orderloom.output import Output
@@ -29,7 +30,7 @@ def approx_dataset_users(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def approx_product_reach(
-    spark: SparkSession, data: Locations, output: str | None = None
+    spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
     """Estimate each product's distinct users from stored summaries, one per month of arrival.
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.errors import ConfigurationError
 from orderloom.functions.text import is_present
 from orderloom.operators.users import rows_per_user
 from orderloom.plans.shapes import stack, summarize
@@ -44,7 +45,7 @@ def approx_heavy_keys(spark: SparkSession, data: Locations, *, share: float = 0.
     and none with less than half of that.
     """
     if not _LOWEST_HEAVY_SHARE <= share <= 1:
-        raise ValueError(f"share must be between {_LOWEST_HEAVY_SHARE} and 1")
+        raise ConfigurationError(f"share must be between {_LOWEST_HEAVY_SHARE} and 1")
     cutoff = 0.75 * share
     n_reported = math.ceil(2 / share)
 

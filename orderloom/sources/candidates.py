@@ -22,6 +22,11 @@ def candidate_lists(lines: DataFrame) -> DataFrame:
     return lists.select("line_id", "user_no", "codes")
 
 
+def candidate_users(lines: DataFrame) -> DataFrame:
+    """The set of users who have a list."""
+    return candidate_lists(lines).select("user_no").distinct()
+
+
 def candidate_pairs(lists: DataFrame) -> DataFrame:
     """The distinct ``user_no`` and ``product_code`` over all lists of each user."""
     return lists.select("user_no", F.explode("codes").alias("product_code")).distinct()

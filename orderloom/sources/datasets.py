@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from orderloom import filesystem
 from orderloom.errors import MissingInputError
+from orderloom.filesystem import Location
 from orderloom.sinks.files import CSV_DIALECT
 from orderloom.sources.text_files import read_csv, read_numbered_lines
 
-Locations = str | Mapping[str, str]
+Locations = Location | Mapping[str, Location]
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Dataset:
             return filesystem.join(str(data), f"{self.name}.parquet")
         if self.name not in data:
             raise MissingInputError(f"no location given for {self.name}")
-        return data[self.name].rstrip("/")
+        return str(data[self.name]).rstrip("/")
 
     def read(self, spark: SparkSession, data: Locations) -> DataFrame:
         """All rows of the dataset."""
@@ -53,7 +54,7 @@ class Dataset:
             return spark.read.schema(self.schema).parquet(location)
         if self.holds_lines:
             return read_numbered_lines(spark, location).select(*self.columns)
-        return read_csv(spark, location, self.schema)
+        return self._whole_rows(read_csv(spark, location, self._csv_schema))
 
     def stream(
         self, spark: SparkSession, data: Locations, files_per_batch: int | None = None
@@ -70,7 +71,7 @@ class Dataset:
         if _is_table(location):
             return reader.schema(self.schema).parquet(pattern)
         if not self.holds_lines:
-            return reader.schema(self.schema).options(**CSV_DIALECT).csv(pattern)
+            return self._whole_rows(reader.options(**CSV_DIALECT).csv(pattern, self._csv_schema))
         lines = reader.text(pattern).select(
             F.lit(None).cast("bigint").alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
@@ -78,6 +79,16 @@ class Dataset:
         )
         return lines.select(*self.columns)
 
+    @property
+    def _csv_schema(self) -> str:
+        return f"{self.schema}, _surplus string"
+
+    def _whole_rows(self, parsed: DataFrame) -> DataFrame:
+        """Fail on text rows wider than the schema, which Spark would cut short in silence."""
+        message = f"{self.name} has a row with more than {len(self.columns)} fields"
+        check = F.assert_true(F.col("_surplus").isNull(), message)
+        return parsed.where(check.isNull()).drop("_surplus")
+
 
 def _is_table(location: str) -> bool:
     return location.endswith(".parquet")

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import ConfigurationError
 from orderloom.functions.text import empty_to_null, field_at, single_field, split_fields
 from orderloom.plans.shapes import with_computed_once
+from orderloom.plans.sizing import use_all_cores
 
 SNAPSHOT_MONTH_FIELD = 0
 
@@ -26,7 +28,7 @@ class LabelLayout:
 
     def __post_init__(self):
         if not self.feature_fields or min(self.device_field, *self.feature_fields) < 0:
-            raise ValueError(f"name at least one feature, by positions counted from 0: {self}")
+            raise ConfigurationError(f"name at least one feature, by positions from 0: {self}")
 
 
 STANDARD_LABEL_LAYOUT = LabelLayout()
@@ -43,7 +45,7 @@ def parse_labels(lines: DataFrame, layout: LabelLayout = STANDARD_LABEL_LAYOUT)
     A feature that is empty or beyond the end of its line is a null element.
     """
     features = F.array(*(field_at("fields", position) for position in layout.feature_fields))
-    labels = with_computed_once(lines, "fields", split_fields("line")).select(
+    labels = with_computed_once(use_all_cores(lines), "fields", split_fields("line")).select(
         "line_id",
         field_at("fields", layout.device_field).alias("device_no"),
         features.alias("features"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import ConfigurationError
 from orderloom.functions.dates import parse_day
 from orderloom.functions.text import empty_to_null, single_field, split_fields, without_quotes
 from orderloom.plans.shapes import with_computed_once
@@ -25,7 +26,7 @@ class OrderLayout:
 
     def __post_init__(self):
         if min(self.user_field, self.product_field, self.date_field) < 0:
-            raise ValueError(f"field positions count from 0: {self}")
+            raise ConfigurationError(f"field positions count from 0: {self}")
 
     @property
     def width(self) -> int:

@@ -24,8 +24,9 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read text files as ``line_id``, ``file_name``, which is the whole path, and ``line``.
 
     ``line_id`` counts from 1 through all files in the order of their paths. Files stay
-    splittable: a first pass counts the lines of each split, and only that table of one row per
-    split is put in order and broadcast. Spark drops the pass from plans that ignore ``line_id``.
+    splittable: a first pass counts the lines of each split. Only that table is put in order and
+    broadcast, and it is no longer than the list of splits that Spark holds to plan the scan.
+    Spark drops the pass from plans that ignore ``line_id``.
     """
     lines = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -36,7 +37,8 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     splits = lines.groupBy("file_name", "split_start").agg(
         F.min("scan_id").alias("first_scan_id"), F.count("*").alias("n_lines")
     )
-    lines_before = F.sum("n_lines").over(Window.orderBy("file_name", "split_start")) - F.col("n_lines")
+    in_file_order = Window.orderBy("file_name", "split_start")
+    lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     shifts = (
         splits.withColumn("shift", lines_before + 1 - F.col("first_scan_id"))
         .groupBy("file_name", "split_start")

@@ -6,6 +6,7 @@ Each micro-batch is first reduced and stored; then only the users it touched are
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.text import is_present
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
@@ -18,10 +19,13 @@ from orderloom.operators.users import (
     distinct_users,
     keep_users,
     rows_per_user,
+    sides_of,
 )
 from orderloom.output import Output
+from orderloom.plans.concurrency import run_together
 from orderloom.plans.ordering import top_per_group
-from orderloom.plans.shapes import part_of, stack
+from orderloom.plans.shapes import stack
+from orderloom.plans.sizing import measured
 from orderloom.sinks.batches import AppendTable, KeyedTable
 from orderloom.sources.datasets import (
     ORDER_RECORDS,
@@ -48,7 +52,7 @@ def released_rows_table(spark: SparkSession, folder: str) -> AppendTable:
 def stream_user_activation(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_products: int = MIN_ACTIVE_PRODUCTS,
     pace: Pace = CATCH_UP,
@@ -68,9 +72,10 @@ def stream_user_activation(
 
     def on_batch(orders: DataFrame, batch: int) -> None:
         first_seen.add(orders, batch)
-        arrived = first_seen.read_batch(batch)
-        earlier = keep_users(first_seen.read_unmerged(before=batch), distinct_users(arrived))
-        pairs = first_seen.merged(arrived.unionByName(earlier))
+        pairs = first_seen.read_batch(batch)
+        if batch > 0:
+            earlier = keep_users(first_seen.read_unmerged(before=batch), distinct_users(pairs))
+            pairs = first_seen.merged(pairs.unionByName(earlier))
         active.add(_activations(pairs, min_products), batch)
 
     orders = identified(ORDER_RECORDS.stream(spark, data, pace.files_per_batch))
@@ -81,7 +86,7 @@ def stream_user_activation(
 def stream_active_test_rows(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     min_rows: int = MIN_ACTIVE_ROWS,
     pace: Pace = CATCH_UP,
@@ -102,13 +107,17 @@ def stream_active_test_rows(
     )
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        train_counts.add(rows_per_user(part_of(rows, "side", "train")), batch)
-        test_rows.add(part_of(rows, "side", "test"), batch)
+        sides = sides_of(rows)
+        run_together(
+            spark,
+            train=lambda: train_counts.add(rows_per_user(sides["train"]), batch),
+            test=lambda: test_rows.add(sides["test"], batch),
+        )
         new_counts, new_tests = train_counts.read_batch(batch), test_rows.read_batch(batch)
 
         touched = distinct_users(new_counts.unionByName(new_tests, allowMissingColumns=True))
         old_counts = keep_users(train_counts.read_unmerged(before=batch), touched)
-        active = _active_after(old_counts, new_counts, min_rows)
+        active = measured(_active_after(old_counts, new_counts, min_rows))
         woken = keep_users(test_rows.read(before=batch), active.where(~F.col("was_active")))
         released.add(keep_users(new_tests, active).unionByName(woken), batch)
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.operators.expansion import expand_to_numbers, unexpandable_lines
 from orderloom.output import Output
+from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import materialize
+from orderloom.plans.sizing import use_all_cores
 from orderloom.sinks.batches import AppendTable
 from orderloom.sources.candidates import candidate_lists, parse_candidates
 from orderloom.sources.datasets import CANDIDATE_LINES, VECTOR_LINES, Locations
@@ -25,7 +28,7 @@ def set_aside_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def stream_candidate_vectors(
-    spark: SparkSession, data: Locations, output: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Locations, output: Location | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Expand arriving candidate lists into numeric vectors and append them to ``expanded``.
 
@@ -37,10 +40,15 @@ def stream_candidate_vectors(
     set_aside = set_aside_table(spark, out.path("set_aside"))
     vectors = materialize(usable_vectors(VECTOR_LINES.read(spark, data)))
 
-    def on_batch(lines: DataFrame, batch: int) -> None:
-        lists = expand_to_numbers(candidate_lists(lines), vectors)
-        expanded.add(lists.where(F.col("n_skipped") == 0), batch)
-        set_aside.add(unexpandable_lines(parse_candidates(lines), vectors), batch)
+    def on_batch(arrived: DataFrame, batch: int) -> None:
+        lines = use_all_cores(arrived)
+        whole = expand_to_numbers(candidate_lists(lines), vectors).where(F.col("n_skipped") == 0)
+        faulty = unexpandable_lines(parse_candidates(lines), vectors)
+        run_together(
+            spark,
+            expanded=lambda: expanded.add(whole, batch),
+            set_aside=lambda: set_aside.add(faulty, batch),
+        )
 
     run_stream(CANDIDATE_LINES.stream(spark, data, pace.files_per_batch), on_batch, out, pace)
     return expanded.read()

@@ -1,15 +1,21 @@
-"""Running order counts. Their keys are few, so Spark's state store holds the totals."""
+"""Running order counts.
+
+Totals per product are few, so Spark's state store holds them. Totals per day only ever grow in
+number, so each micro-batch adds its own counts to a stored table instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.filesystem import Location
 from orderloom.functions.dates import parse_day
 from orderloom.functions.text import is_present
 from orderloom.output import Output
+from orderloom.plans.shapes import with_computed_once
 from orderloom.sinks.batches import KeyedTable
 from orderloom.sources.datasets import ORDER_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, count_by_product_field
-from orderloom.streaming.runner import CATCH_UP, Pace, run_aggregation
+from orderloom.streaming.runner import CATCH_UP, Pace, run_aggregation, run_stream
 
 
 def product_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -21,14 +27,14 @@ def product_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
 def daily_orders_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored orders per day and product, on time and late."""
     schema = "order_day date, product_code string, n_on_time bigint, n_late bigint"
-    merge = {"n_on_time": F.max("n_on_time"), "n_late": F.max("n_late")}
+    merge = {"n_on_time": F.sum("n_on_time"), "n_late": F.sum("n_late")}
     return KeyedTable(spark, folder, schema, merge)
 
 
 def stream_product_counts(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
     pace: Pace = CATCH_UP,
@@ -44,7 +50,7 @@ def stream_product_counts(
 def stream_daily_orders(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     grace_days: int = 7,
     pace: Pace = CATCH_UP,
@@ -57,12 +63,13 @@ def stream_daily_orders(
     out = Output(spark, output)
     table = daily_orders_table(spark, out.path("daily_orders"))
     is_late = F.datediff(F.col("loaded_at").cast("date"), "order_day") > grace_days
-    totals = (
-        ORDER_RECORDS.stream(spark, data, pace.files_per_batch)
-        .withColumn("order_day", parse_day("order_date"))
-        .where(F.col("order_day").isNotNull() & is_present("product_code"))
-        .groupBy("order_day", "product_code")
-        .agg(F.count_if(~is_late).alias("n_on_time"), F.count_if(is_late).alias("n_late"))
+    orders = ORDER_RECORDS.stream(spark, data, pace.files_per_batch)
+    dated = with_computed_once(orders, "order_day", parse_day("order_date"))
+    counts = dated.where(F.col("order_day").isNotNull() & is_present("product_code")).select(
+        "order_day",
+        "product_code",
+        (~is_late).cast("bigint").alias("n_on_time"),
+        is_late.cast("bigint").alias("n_late"),
     )
-    run_aggregation(totals, table, out, pace)
+    run_stream(counts, table.add, out, pace)
     return table.read()

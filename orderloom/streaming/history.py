@@ -6,6 +6,7 @@ rather than on the executors.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.filesystem import Location
 from orderloom.functions.dates import parse_day
 from orderloom.jobs.upserts import last_orders_table
 from orderloom.operators.history import identified, keep_listed, latest_order, with_day
@@ -33,7 +34,7 @@ def last_products_table(spark: SparkSession, folder: str) -> KeyedTable:
 def stream_catalog_orders(
     spark: SparkSession,
     data: Locations,
-    output: str | None = None,
+    output: Location | None = None,
     *,
     layout: OrderLayout = STANDARD_ORDER_LAYOUT,
     pace: Pace = CATCH_UP,
@@ -49,7 +50,7 @@ def stream_catalog_orders(
 
 
 def stream_last_order_per_pair(
-    spark: SparkSession, data: Locations, output: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Locations, output: Location | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table ``last_orders`` of the latest order date per user and product current."""
     out = Output(spark, output)
@@ -60,7 +61,7 @@ def stream_last_order_per_pair(
 
 
 def stream_last_product(
-    spark: SparkSession, data: Locations, output: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, data: Locations, output: Location | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table ``last_products`` of each user's latest catalogue product current.
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from orderloom import filesystem
+from orderloom.errors import ConfigurationError
 from orderloom.output import Output
 from orderloom.plans.scratch import temporary_scratch
 from orderloom.sinks.batches import KeyedTable
@@ -35,6 +37,7 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Pass each micro-batch with its number to ``on_batch``, and return when the stream ends."""
+    _check_own_folder(out)
 
     def handle(batch_rows: DataFrame, batch: int) -> None:
         with temporary_scratch(out.spark):
@@ -63,3 +66,10 @@ def run_aggregation(totals: DataFrame, table: KeyedTable, out: Output, pace: Pac
             table.add(changed, batch)
 
     run_stream(totals, upsert, out, pace, output_mode="update")
+
+
+def _check_own_folder(out: Output) -> None:
+    """A new stream numbers its batches from 0, and older tables would take those for replays."""
+    names = filesystem.list_names(out.spark, out.folder)
+    if names and CHECKPOINT_FOLDER not in names:
+        raise ConfigurationError(f"{out.folder} holds data, but no checkpoint to resume from")

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.plans.joins import ROWS_PER_SALT_SETTING
 from tests.odd_rows import odd_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +18,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -38,6 +39,11 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -50,6 +56,11 @@ def empty_data(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the plans meant for large data: nothing is broadcast and hot keys are salted."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SALT_SETTING: 5}):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def either_plan(spark, request):
+    with settings(spark, request.param):
         yield

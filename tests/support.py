@@ -2,8 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,9 +12,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.plans.concurrency import run_together
+from orderloom.plans.joins import ROWS_PER_SALT_SETTING
 from orderloom.registry import Job, plain_sql
 from orderloom.sources.datasets import ALL_DATASETS
 
+# Settings for the plans meant for large data: nothing is broadcast, and hot keys are salted.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SALT_SETTING: 5}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -88,6 +94,24 @@ def assert_matches_sql(result: DataFrame, job: Job, data: str) -> None:
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def failures_of(
+    spark: SparkSession, check: Callable[[str], None], names: Iterable[str]
+) -> dict[str, Exception | None]:
+    """Run a check for each name, and return what each raised.
+
+    A job on a few rows keeps only one core busy, so the checks run side by side.
+    """
+
+    def attempt(name: str) -> Exception | None:
+        try:
+            check(name)
+        except Exception as failure:
+            return failure
+        return None
+
+    return run_together(spark, **{name: partial(attempt, name) for name in names})
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of a written text folder, its files taken in name order."""
     text = "".join(part.read_text("utf-8") for part in sorted(folder.glob("part-*")))

@@ -3,19 +3,33 @@
 import pytest
 
 from orderloom.registry import all_jobs, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, failures_of, settings
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
+SCENARIOS = {
+    "small": ("small_data", {}),
+    "odd": ("odd_data", {}),
+    "empty": ("empty_data", {}),
+    "odd_as_if_large": ("odd_data", AS_IF_LARGE),
+}
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("folder", ["small_data", "odd_data", "empty_data"])
-def test_job_matches_its_sql(spark, request, folder, name):
-    job, data = EXACT_JOBS[name], request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data), job, data)
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def failures(spark, request):
+    """The outcome of the comparison, in one scenario, for each job selected in this test run."""
+    folder, session_settings = SCENARIOS[request.param]
+    data = request.getfixturevalue(folder)
+    selected = (item for item in request.session.items if item.module is request.module)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(EXACT_JOBS[name](spark, data), EXACT_JOBS[name], data)
+
+    with settings(spark, session_settings):
+        return failures_of(spark, compare, [item.callspec.params["name"] for item in selected])
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_plans_for_large_data_give_the_same_rows(spark, odd_data, as_if_large, name):
-    job = EXACT_JOBS[name]
-    assert_matches_sql(job(spark, odd_data), job, odd_data)
+def test_job_matches_its_sql(failures, name):
+    if failures[name]:
+        raise failures[name]
