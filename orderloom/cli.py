@@ -8,13 +8,14 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from orderloom.errors import OrderloomError
+from orderloom.errors import ConfigurationError, OrderloomError
 from orderloom.output import Output
 from orderloom.plans.scratch import temporary_scratch
 from orderloom.registry import Job, all_jobs
@@ -22,10 +23,12 @@ from orderloom.sources.datasets import ALL_DATASETS
 
 RESULT_TABLE = "result"
 
-# A job opens no web page and leaves no checkpoint files behind, unless --conf says otherwise.
+# Unless --conf says otherwise, a job opens no web page, leaves no checkpoint files behind, and
+# does not record the Python call site of every column, which slows the building of wide plans.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -52,6 +55,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = arguments.job
     data = {d.name: d.locate(arguments.data) for d in ALL_DATASETS} if arguments.data else {}
     data.update(arguments.input)
+    _check_apart(data, arguments.output)
     options = {name: _value(name, default, arguments) for name, default in _options(job).items()}
     publishes = "output" in inspect.signature(job).parameters
     if publishes:
@@ -82,6 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_apart(data: Mapping[str, str], output: str) -> None:
+    """A job replaces subfolders of its output, and must not replace its own input."""
+    for name, location in data.items():
+        if PurePosixPath(location).is_relative_to(output):
+            raise ConfigurationError(f"{name} lies inside the output folder {output}")
+
+
 def _add_common_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data", metavar="FOLDER", help="folder of <dataset>.parquet tables")
     command.add_argument(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ","
 
+_MORE_THAN_ANY_LINE_HAS = 1 << 30
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -40,6 +42,11 @@ def split_fields(line: Column | str) -> Column:
     return F.split(line, SEPARATOR)
 
 
+def later_fields(line: Column | str) -> Column:
+    """All fields of a line but the first, empty ones included."""
+    return F.slice(split_fields(line), 2, _MORE_THAN_ANY_LINE_HAS)
+
+
 def first_field(line: Column | str) -> Column:
     """The text before the first comma, or the whole line if it has none."""
     return F.substring_index(line, SEPARATOR, 1)

@@ -16,17 +16,19 @@ from orderloom.operators.history import (
 )
 from orderloom.operators.users import (
     MIN_REPEAT_ROWS,
+    SIDES,
     common_users,
     drop_users,
     keep_users,
+    sides_of,
     verify_aligned,
 )
 from orderloom.output import Output
 from orderloom.plans.joins import LookupJoiner, join_lookup
 from orderloom.plans.scratch import ScratchTable, materialize
-from orderloom.plans.shapes import part_of, stack
+from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured
-from orderloom.sources.datasets import ORDER_RECORDS, TEST_ROWS, TRAIN_ROWS, Locations
+from orderloom.sources.datasets import ORDER_RECORDS, SPLIT_SCHEMA, TEST_ROWS, TRAIN_ROWS, Locations
 
 
 class Dropped(NamedTuple):
@@ -52,8 +54,9 @@ def active_core_pairs(
 
     One pass of each filter is not enough: dropping a rare product can leave a user too few.
     """
-    all_pairs = materialize(distinct_pairs(ORDER_RECORDS.read(spark, data)))
-    pairs = materialize(active_histories(all_pairs, min_products))
+    orders = ORDER_RECORDS.read(spark, data)
+    codes = measured(orders.select("product_code").distinct())
+    pairs = materialize(active_histories(distinct_pairs(orders), min_products, codes))
     return peel(pairs, pairs, min_products, min_users).remove_from(pairs).select(*PAIR_KEY)
 
 
@@ -72,15 +75,15 @@ def stable_aligned_users(
     out = Output(spark, output)
     train, test = identified(TRAIN_ROWS.read(spark, data)), identified(TEST_ROWS.read(spark, data))
     eligible = common_users(train, test).where(F.col("n_train_rows") >= min_train_rows)
-    rows = materialize(keep_users(stack("side", {"train": train, "test": test}), eligible))
-
-    needs = materialize(active_histories(distinct_pairs(part_of(rows, "side", "test")), 1))
-    dropped = peel(needs, part_of(rows, "side", "train"), min_products=1, min_users=1)
-    kept = materialize(dropped.remove_from(rows))
-    sides = {side: part_of(kept, "side", side) for side in ("train", "test")}
-    out.write_all_csv(sides)
-    out.report(**verify_aligned(**sides))
-    return common_users(**sides)
+    both_sides = stack("side", {"train": train, "test": test})
+    rows = sides_of(materialize(keep_users(both_sides, measured(eligible.select("user_no")))))
+
+    needs = materialize(active_histories(distinct_pairs(rows["test"]), 1, codes=rows["test"]))
+    dropped = peel(needs, rows["train"], min_products=1, min_users=1)
+    out.write_all_csv({side: dropped.remove_from(rows[side]) for side in SIDES})
+    stored = [out.read_csv(side, SPLIT_SCHEMA) for side in SIDES]
+    out.report(**verify_aligned(*stored))
+    return common_users(*stored)
 
 
 def peel(needs: DataFrame, supports: DataFrame, min_products: int, min_users: int) -> Dropped:

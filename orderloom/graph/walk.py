@@ -1,14 +1,23 @@
 """A random walk between users and products."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
-from orderloom.operators.history import distinct_pairs, products_per_user
-from orderloom.plans.joins import LookupJoiner
-from orderloom.plans.scratch import ScratchTable, materialize
+from orderloom.operators.history import distinct_pairs, users_per_product
+from orderloom.operators.users import distinct_users
+from orderloom.plans.joins import LookupJoiner, join_lookup
+from orderloom.plans.scratch import ScratchTable, cached, materialize
+from orderloom.plans.sizing import fits_broadcast, task_count
 from orderloom.sources.datasets import TRAIN_ROWS, Locations
 
+# Takes each product's ``share``. Gives the pairs, each with the ``n_products`` of its user and
+# the sum of the shares that this user has ``received``.
+Handover = Callable[[DataFrame], DataFrame]
+
 
 def product_walk_scores(
     spark: SparkSession, data: Locations, *, n_iterations: int = 10, damping: float = 0.85
@@ -30,25 +39,38 @@ def walk_scores(pairs: DataFrame, n_iterations: int, damping: float) -> DataFram
     """
     if n_iterations < 1:
         raise ConfigurationError("the walk needs at least one iteration")
-    by_user, by_product = LookupJoiner(pairs, "user_no"), LookupJoiner(pairs, "product_code")
-    degrees = ScratchTable(products_per_user(pairs))
-    even_weight = 1 / max(degrees.n_rows, 1)
-
-    def collect_at_products(user_shares: DataFrame) -> ScratchTable:
-        received = by_user.join(user_shares).groupBy("product_code")
-        totals = received.agg(F.sum("share").alias("score"), F.count("*").alias("n_users"))
-        return ScratchTable(totals)
-
-    def collect_at_users(scores: DataFrame) -> DataFrame:
-        shares = scores.select("product_code", (F.col("score") / F.col("n_users")).alias("share"))
-        weight = (1 - damping) * even_weight + damping * F.sum("share")
-        received = by_product.join(shares).groupBy("user_no")
-        return received.agg((weight / F.count("*")).alias("share"))
-
-    first_share = (even_weight / F.col("n_products")).alias("share")
-    scores = collect_at_products(degrees.rows.select("user_no", first_share))
-    degrees.drop()
-    for _ in range(n_iterations - 1):
-        previous, scores = scores, collect_at_products(collect_at_users(scores.rows))
-        previous.drop()
+    even_weight = 1 / max(distinct_users(pairs).count(), 1)
+    scores = ScratchTable(users_per_product(pairs).withColumn("score", F.lit(0.0)))
+    share = (F.col("score") / F.col("n_users")).alias("share")
+
+    handover = _handover_in_place if fits_broadcast(scores.rows) else _handover_by_joins
+    with handover(pairs) as hand_to_users:
+        for iteration in range(n_iterations):
+            dealt_out = (1 - damping) * even_weight if iteration else even_weight
+            weight = dealt_out + damping * F.col("received")
+            totals = (
+                hand_to_users(scores.rows.select("product_code", share))
+                .groupBy("product_code")
+                .agg(F.sum(weight / F.col("n_products")), F.count("*"))
+            )
+            previous, scores = scores, ScratchTable(totals.toDF("product_code", "score", "n_users"))
+            previous.drop()
     return scores.rows
+
+
+@contextmanager
+def _handover_in_place(pairs: DataFrame) -> Iterator[Handover]:
+    """For few products, which bound every user's pairs: the pairs are shuffled only once."""
+    user = Window.partitionBy("user_no")
+    totals = {"received": F.sum("share").over(user), "n_products": F.count("*").over(user)}
+    by_user = pairs.repartition(task_count(pairs), "user_no").sortWithinPartitions("user_no")
+    with cached(by_user):
+        yield lambda shares: join_lookup(by_user, shares, "product_code").withColumns(totals)
+
+
+@contextmanager
+def _handover_by_joins(pairs: DataFrame) -> Iterator[Handover]:
+    """For any number of products, and users of any size."""
+    totals = F.sum("share").alias("received"), F.count("*").alias("n_products")
+    by_user, by_product = LookupJoiner(pairs, "user_no"), LookupJoiner(pairs, "product_code")
+    yield lambda shares: by_user.join(by_product.join(shares).groupBy("user_no").agg(*totals))

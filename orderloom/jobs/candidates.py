@@ -8,19 +8,20 @@ from orderloom.filesystem import Location
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.operators.expansion import (
     MISSING_VECTOR,
+    USER_ORDER,
     expand_to_numbers,
     expand_to_text,
+    sort_lines_by_user,
     unexpandable_lines,
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.sizing import measured, use_all_cores
-from orderloom.sources.candidates import candidate_lists, parse_candidates
+from orderloom.plans.scratch import materialize
+from orderloom.plans.sizing import use_all_cores
+from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.datasets import CANDIDATE_LINES, VECTOR_LINES, Locations
 from orderloom.sources.vectors import usable_vectors, vector_texts
 
-USER_ORDER = ("user_no", "line_id")
-
 
 def candidate_vector_export(
     spark: SparkSession, data: Locations, output: Location | None = None, *, strict: bool = False
@@ -32,22 +33,24 @@ def candidate_vector_export(
     ``strict``, a missing vector fails the job before anything is written.
     """
     out = Output(spark, output)
-    lines = CANDIDATE_LINES.read(spark, data)
-    texts = measured(vector_texts(VECTOR_LINES.read(spark, data)))
-    set_aside = unexpandable_lines(parse_candidates(use_all_cores(lines)), texts)
+    lines, texts = run_together(
+        spark,
+        lines=lambda: sort_lines_by_user(CANDIDATE_LINES.read(spark, data)),
+        texts=lambda: materialize(vector_texts(VECTOR_LINES.read(spark, data))),
+    ).values()
+    set_aside = unexpandable_lines(lines, texts)
     if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
         raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
 
-    in_user_order = parse_candidates(lines).drop("codes").orderBy(*USER_ORDER).select("line")
     expanded = expand_to_text(candidate_lists(lines), texts, USER_ORDER)
     figures = run_together(
         spark,
-        n_lines=lambda: out.write_lines("sorted_candidates", in_user_order),
+        n_lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),
         n_expanded=lambda: out.write_lines("expanded", expanded.select("expanded")),
         n_set_aside=lambda: out.write_parquet("set_aside", set_aside),
     )
     out.report(**figures)
-    return expand_to_text(candidate_lists(use_all_cores(lines)), texts)
+    return expanded
 
 
 def candidate_vectors_skip_missing(

@@ -8,7 +8,7 @@ from orderloom.operators.users import distinct_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sources.datasets import LABEL_LINES, TEST_ROWS, TRAIN_ROWS, VECTOR_LINES, Locations
 from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, parse_labels
 from orderloom.sources.vectors import usable_vectors
@@ -55,6 +55,6 @@ def train_rows_enriched(
     users = measured(test_users.join(features, "user_no", "left"))
     vectors = usable_vectors(VECTOR_LINES.read(spark, data))
 
-    rows = join_lookup(TRAIN_ROWS.read(spark, data), users, "user_no")
+    rows = join_lookup(use_all_cores(TRAIN_ROWS.read(spark, data)), users, "user_no")
     enriched = join_lookup(rows, vectors, "product_code", "left")
     return Output(spark, output).store("train_rows_enriched", enriched)

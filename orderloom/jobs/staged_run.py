@@ -99,9 +99,10 @@ def run_stages(
     out = Output(spark, output)
     selected = _select(only, stop_after)
     pending = [stage for stage in selected if not _is_finished(stage.name, out)]
-    _check_inputs(pending, data, out)
+    _check_upstream(pending, out)
+    opened = {dataset: dataset.read(spark, data) for stage in pending for dataset in stage.inputs}
     for stage in pending:
-        inputs = [dataset.read(spark, data) for dataset in stage.inputs]
+        inputs = [opened[dataset] for dataset in stage.inputs]
         upstream = [spark.read.parquet(out.path(name)) for name in stage.upstream]
         n_rows = out.write_parquet(stage.name, stage.build(*inputs, *upstream))
         logger.info("stage %s wrote %d rows", stage.name, n_rows)
@@ -136,14 +137,11 @@ def _is_finished(name: str, out: Output) -> bool:
     return filesystem.is_complete(out.spark, out.path(name))
 
 
-def _check_inputs(pending: list[Stage], data: Locations, out: Output) -> None:
-    locations = {dataset.locate(data) for stage in pending for dataset in stage.inputs}
-    missing = [location for location in locations if not filesystem.exists(out.spark, location)]
+def _check_upstream(pending: list[Stage], out: Output) -> None:
     upstream = {name for stage in pending for name in stage.upstream}
-    not_in_this_run = upstream - {stage.name for stage in pending}
-    missing += [out.path(name) for name in not_in_this_run if not _is_finished(name, out)]
-    if missing:
-        raise MissingInputError(f"missing or unfinished inputs: {', '.join(sorted(missing))}")
+    for name in upstream - {stage.name for stage in pending}:
+        if not _is_finished(name, out):
+            raise MissingInputError(f"stage {name} has to finish first")
 
 
 def _stored_row_counts(names: list[str], out: Output) -> DataFrame:

@@ -1,12 +1,13 @@
 """Neural collaborative filtering, trained across the cluster.
 
 The network has no weights per user and a bounded number per product, so its size does not grow
-with the data and it can be broadcast. In each epoch every task trains a copy on its share of the
-users, and Spark averages the copies (McMahan et al., 2017).
+with the data and it can be broadcast. Every task trains a copy on its share of the users, Spark
+averages the copies, and training goes on from that average (McMahan et al., 2017).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,13 @@ class NeuralSettings:
     """The network's size and training time.
 
     The ``n_own_slots`` most popular products have an embedding each; any others take turns over
-    ``n_shared_slots`` more.
+    ``n_shared_slots`` more. The copies are averaged ``n_averagings`` times. A task with few users
+    goes over all of them each time; one with many takes the next portion, and so sees each once.
     """
 
     n_factors: int = 16
     n_hidden: int = 32
-    n_epochs: int = 4
+    n_averagings: int = 4
     n_own_slots: int = 12_288
     n_shared_slots: int = 4_096
     seed: int = 0
@@ -49,6 +51,9 @@ class NeuralSettings:
 
 DEFAULT_NETWORK = NeuralSettings()
 
+# A task's users are divided only into portions of at least this many.
+_USERS_PER_PORTION = 10_000
+
 
 @dataclass(frozen=True)
 class NeuralScorer:
@@ -65,10 +70,9 @@ class NeuralScorer:
         weights = network.initial_weights(
             n_slots, settings.n_factors, settings.n_hidden, settings.seed
         )
-        histories = _histories(pairs, products).repartition(task_count(pairs), "user_no")
-        shards = pin_order(histories.sortWithinPartitions(F.xxhash64("user_no")).select("slots"))
-        for epoch in range(settings.n_epochs if n_slots else 0):
-            weights = _train_epoch(shards, weights, [settings.seed, epoch])
+        portions = _portions(_histories(pairs, products), task_count(pairs), settings.n_averagings)
+        for step, shards in zip(range(settings.n_averagings), cycle(portions)):
+            weights = _train_copies(shards, weights, [settings.seed, step])
         return cls(products, weights)
 
     @classmethod
@@ -159,7 +163,17 @@ def _histories(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return join_lookup(pairs, products, "product_code").groupBy("user_no").agg(slots)
 
 
-def _train_epoch(shards: DataFrame, weights: network.Weights, seed: list[int]) -> network.Weights:
+def _portions(histories: DataFrame, n_tasks: int, most: int) -> list[DataFrame]:
+    """All histories, shuffled and cut into at most ``most`` portions that each span all tasks."""
+    lot = F.xxhash64("user_no").alias("lot")
+    spread = histories.repartition(n_tasks, "user_no").select("slots", lot)
+    shards = pin_order(spread.sortWithinPartitions("lot"))
+    n_users = shards.count()
+    n_portions = min(max(n_users // (n_tasks * _USERS_PER_PORTION), 1), most, n_users)
+    return [shards.where(F.pmod("lot", F.lit(n_portions)) == i) for i in range(n_portions)]
+
+
+def _train_copies(shards: DataFrame, weights: network.Weights, seed: list[int]) -> network.Weights:
     """Train a copy on every shard and average the copies, weighted by their users."""
     start = shards.sparkSession.sparkContext.broadcast(weights)
 

@@ -14,7 +14,7 @@ from orderloom.operators.features import current_features, label_level
 from orderloom.operators.history import distinct_pairs
 from orderloom.operators.users import distinct_users
 from orderloom.output import Output
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import cached, materialize
 from orderloom.recommend.popularity import best_sellers
 from orderloom.sources.datasets import LABEL_LINES, ORDER_RECORDS, TEST_ROWS, Locations
 from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, parse_labels
@@ -38,9 +38,9 @@ class PropensityModel:
         label = F.col("has_ordered").cast("int").alias("label")
         # Laplace's rule: one blank example of each outcome keeps the odds finite if one is absent.
         prior = users.sparkSession.range(2, numPartitions=1).selectExpr("array()", "int(id)")
-        examples = _with_hashed(users.select("features", label).union(prior))
-        examples = examples.select("hashed", "label").persist()
-        try:
+        labelled = users.select("features", label).union(prior)
+        examples = _with_hashed(labelled).select("hashed", "label")
+        with cached(examples):
             regression = LogisticRegression(
                 featuresCol="hashed",
                 regParam=_PENALTY / examples.count(),
@@ -49,8 +49,6 @@ class PropensityModel:
                 tol=1e-4,
             )
             regression.fit(examples).write().overwrite().save(folder)
-        finally:
-            examples.unpersist()
         # The fitted object holds on to the session, which cannot be sent to tasks.
         return cls.load(users.sparkSession, folder)
 

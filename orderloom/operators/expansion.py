@@ -6,21 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.list_lookup import look_up_each
+from orderloom.plans.scratch import pin_order
 from orderloom.plans.sizing import task_count
+from orderloom.sources.candidates import candidate_lists, with_codes, with_user
 
 MISSING_VECTOR = "missing_vector"
+USER_ORDER = ("user_no", "line_id")
 
-# About how much larger a list gets when each of its codes becomes a row.
+# About how much larger a line gets when each of its codes becomes a row or a vector.
 _GROWTH = 20
 
 
-def list_members(lists: DataFrame) -> DataFrame:
+def sort_lines_by_user(lines: DataFrame) -> DataFrame:
+    """Candidate lines pinned in ``USER_ORDER``, in partitions that leave room to expand them."""
+    ranges = with_user(lines).repartitionByRange(task_count(lines, _GROWTH), *USER_ORDER)
+    return pin_order(ranges.sortWithinPartitions(*USER_ORDER))
+
+
+def list_members(lines: DataFrame) -> DataFrame:
     """One row per distinct code of each list, placed so that regrouping by list needs no shuffle.
 
-    In place of ``codes`` the rows hold the list's length ``n_products`` and one ``product_code``.
-    An empty list gives one row with a null code.
+    In place of ``line`` the rows hold ``user_no``, the list's length ``n_products`` and one
+    ``product_code``. An empty list gives one row with a null code.
     """
-    return lists.repartition(task_count(lists, _GROWTH), "line_id").select(
+    lists = candidate_lists(lines.repartition(task_count(lines, _GROWTH), "line_id"))
+    return lists.select(
         *(name for name in lists.columns if name != "codes"),
         F.size("codes").alias("n_products"),
         F.explode_outer(F.array_distinct("codes")).alias("product_code"),
@@ -43,7 +53,7 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def expand_to_text(lists: DataFrame, texts: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """The lists whose codes all have ``elements`` in ``texts``, sorted if an ``order`` is given.
+    """The lists whose codes all have ``elements`` in ``texts``, still in their ``order``.
 
     ``expanded`` is the user followed by the elements of each of the ``n_products`` codes.
     """
@@ -57,11 +67,12 @@ def expand_to_text(lists: DataFrame, texts: DataFrame, order: Sequence[str] = ()
     )
 
 
-def unexpandable_lines(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The parsed candidate lines that cannot be expanded whole with the ``known`` codes, and why.
+def unexpandable_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The candidate lines that cannot be expanded whole with the ``known`` codes, and why.
 
     ``reason`` is ``no_user`` or ``missing_vector``; ``missing_codes`` lists the codes at fault.
     """
+    candidates = with_codes(with_user(lines))
     checked = look_up_each(candidates, "codes", known.select("product_code", F.lit(True)))
     missing = F.filter("codes", lambda _, slot: F.get("found", slot).isNull())
     reason = F.when(F.col("user_no") == "", "no_user").when(F.size(missing) > 0, MISSING_VECTOR)

@@ -7,6 +7,8 @@ from orderloom.functions.text import SEPARATOR
 from orderloom.functions.vectors import VECTOR_SIZE, is_nonzero, mean_of, unit
 from orderloom.plans.joins import join_lookup
 
+_QUANTITY = r"\A-?(0|[1-9][0-9]{0,17})(\.[0-9]+)?\z"
+
 
 def last_label_line() -> dict[str, Column]:
     """Aggregates under which a device's last line replaces all earlier ones, nulls included."""
@@ -28,11 +30,12 @@ def feature_lines(labels: DataFrame) -> DataFrame:
 def label_level(value: Column) -> Column:
     """A label as a category: counts and amounts fall into bands that double in width.
 
-    Everything else, including codes with leading zeros, is a category as it stands.
+    Everything else is a category as it stands, including codes with leading zeros and single
+    characters, which most labels are.
     """
     amount = value.try_cast("double")
-    band = (F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1))).cast("string")
-    is_quantity = value.rlike(r"\A-?(0|[1-9][0-9]{0,17})(\.[0-9]+)?\z")
+    band = (F.signum(amount) * F.log2(F.abs(amount) + 1)).cast("int").cast("string")
+    is_quantity = (F.octet_length(value) > 1) & value.rlike(_QUANTITY)
     # No label holds a comma, so a band cannot be mistaken for a code.
     return F.when(is_quantity, F.concat(F.lit(SEPARATOR), band)).otherwise(value)
 

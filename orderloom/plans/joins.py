@@ -8,7 +8,8 @@ join is an aggregate on the join key, which is the usual case here. So the strat
 * otherwise the hot keys are found from a sample, their rows are dealt over several salts, and
   their lookup rows are repeated once per salt.
 
-The sample decides only how rows are spread, never which rows come out.
+The sample decides only how rows are spread, never which rows come out. A stream cannot be
+sampled; join its micro-batches instead.
 """
 
 from collections.abc import Sequence
@@ -29,9 +30,6 @@ DEFAULT_ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 100_000
 MAX_SALTS = 32_768
 
-# A stream cannot be sampled ahead, so all of its keys get this many salts.
-STREAM_SALTS = 32
-
 _SAMPLED_ROWS_PER_SALT = 100
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -58,8 +56,6 @@ class LookupJoiner:
 
     @cached_property
     def _needs_salt(self) -> bool:
-        if self._rows.isStreaming:
-            return True
         return not fits_broadcast(self._rows) and self._hot_keys.n_rows > 0
 
     @cached_property
@@ -79,8 +75,6 @@ class LookupJoiner:
         )
 
     def _with_salt_count(self, side: DataFrame) -> DataFrame:
-        if self._rows.isStreaming:
-            return side.withColumn("_salts", F.lit(STREAM_SALTS))
         # Null-safe, because rows without a key match nothing but can still be a hot group.
         aliases = [f"_hot_{key}" for key in self._keys]
         hot_keys = self._hot_keys.rows.toDF(*aliases, "_salts")

@@ -13,27 +13,21 @@ from pyspark.sql import functions as F
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize
 from orderloom.plans.shapes import with_computed_once
-from orderloom.plans.sizing import fits_broadcast, task_count
+from orderloom.plans.sizing import fits_broadcast
 
 _N_BUCKETS = 4096
 
-# About how many times larger a row gets with its values.
-_GROWTH = 16
-
 
 def look_up_each(
     rows: DataFrame, keys: str, lookup: DataFrame, order: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``found``: for each element of the array ``keys``, its value in ``lookup`` or null.
 
-    ``lookup`` has two columns, a unique key and its value. If an ``order`` is given the result is
-    sorted by it, before the values are added where possible.
+    ``lookup`` has two columns, a unique key and its value. If the rows come sorted by
+    ``order``, so does the result.
     """
     lookup = lookup.toDF("_key", "_value")
     if fits_broadcast(lookup):
-        if order:
-            ranges = rows.repartitionByRange(task_count(rows, _GROWTH), *order)
-            rows = ranges.sortWithinPartitions(*order)
         return _probe(rows, keys, lookup)
     joined = _explode_and_join(rows, keys, lookup)
     return joined.orderBy(*order) if order else joined

@@ -83,6 +83,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors while a block reads them often. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def pin_order(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeps the partitions and the order of rows within them."""
     shared_folder(rows.sparkSession)

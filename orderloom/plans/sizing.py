@@ -19,7 +19,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return not rows.isStreaming and limit >= 0 and estimated_bytes(rows) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def task_count(rows: DataFrame, growth: int = 1) -> int:
     return min(max(size // MOST_BYTES_PER_TASK, busy_cores), max_tasks(spark))
 
 
-def use_all_cores(lines: DataFrame) -> DataFrame:
-    """Deal lines out over the cores before costly work, unless their scan already fills them."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(lines) > cores * _BYTES_TO_FILL_A_CORE:
-        return lines
-    n_tasks = task_count(lines)
-    return lines.repartition(n_tasks) if len(lines.inputFiles()) < n_tasks else lines
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal input rows out over the cores before costly work, unless their scan fills them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) > cores * _BYTES_TO_FILL_A_CORE:
+        return rows
+    n_tasks = task_count(rows)
+    return rows.repartition(n_tasks) if len(rows.inputFiles()) < n_tasks else rows

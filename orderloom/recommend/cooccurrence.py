@@ -13,7 +13,7 @@ take another route, which is just as exact:
   the next at most two, and so on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.bits import bit_at
@@ -31,6 +31,7 @@ WIDE_BASKET = 128
 MAX_MASKED_BASKETS = 62
 
 _LINK = ("product_code", "neighbour_code")
+_AS_NEIGHBOUR = {"product_code": "neighbour_code", "mask": "neighbour_mask"}
 
 
 def wide_baskets(pairs: DataFrame, wide_basket: int = WIDE_BASKET) -> DataFrame:
@@ -50,63 +51,66 @@ def top_neighbours(pairs: DataFrame, wide: DataFrame, k: int) -> DataFrame:
     """
     widest = wide.orderBy(F.desc("n_products"), "user_no").take(MAX_MASKED_BASKETS)
     masked_users = [row.user_no for row in widest]
+    if not masked_users:
+        return _strongest(_links_in_baskets(pairs.withColumn("mask", F.lit(0)), wide), k)
+
     is_masked = F.col("user_no").isin(masked_users)
+    basket = F.array_position(F.lit(masked_users), F.col("user_no")) - 1
+    masks = materialize(
+        pairs.where(is_masked).groupBy("product_code").agg(F.bit_or(bit_at(basket)).alias("mask"))
+    )
+    others = join_lookup(pairs.where(~is_masked), masks, "product_code", "left").fillna({"mask": 0})
+    counted = _strongest(_links_in_baskets(others, wide), k).drop("rank")
+
+    # Both routes offer only a few links per product, and a counted link has the full number.
+    offers = counted.unionByName(_links_by_mask(masks, len(masked_users), k))
+    links = offers.repartition("product_code").groupBy(*_LINK)
+    return _strongest(links.agg(F.max("n_shared").alias("n_shared")), k)
 
-    links = _count_in_baskets(pairs.where(~is_masked), wide)
-    if masked_users:
-        links = _add_masked_baskets(links, pairs.where(is_masked), masked_users, k)
+
+def _strongest(links: DataFrame, k: int) -> DataFrame:
     return top_per_group(links, ["product_code"], [F.desc("n_shared"), "neighbour_code"], k)
 
 
-def _count_in_baskets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """Shared users of the products that meet in a basket, in both directions.
+def _shared_bits(mask: str) -> Column:
+    return F.bit_count(F.col(mask).bitwiseAND(F.col("neighbour_mask")))
+
 
-    A wide basket that got no bit is cut into slices, which different tasks work on.
+def _links_in_baskets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """The products that meet in a basket of ``pairs``, both ways, with all the users they share.
+
+    The pairs carry the ``mask`` of their product. A wide basket that got no bit is cut into slices,
+    which different tasks work on. Meetings are summed where they arise, before any shuffle.
     """
     sized = join_lookup(pairs, wide, "user_no", "left").fillna({"n_slices": 1})
-    own_slice, every_slice = own_part("product_code", "n_slices"), every_part("n_slices")
-    left = sized.select("user_no", "product_code", own_slice.alias("slice"))
-    right = sized.select(
-        "user_no", F.col("product_code").alias("neighbour_code"), every_slice.alias("slice")
-    )
+    member = ("user_no", "product_code", "mask")
+    left = sized.select(*member, own_part("product_code", "n_slices").alias("slice"))
+    right = sized.select(*member, every_part("n_slices").alias("slice"))
     one_way = (
-        left.join(right, ["user_no", "slice"])
+        left.join(right.withColumnsRenamed(_AS_NEIGHBOUR), ["user_no", "slice"])
         .where(F.col("product_code") < F.col("neighbour_code"))
         .groupBy(*_LINK)
-        .agg(F.count("*").alias("n_shared"))
+        .agg((F.count("*") + F.max(_shared_bits("mask"))).alias("n_shared"))
     )
     both_ways = F.stack(F.lit(2), *_LINK, *reversed(_LINK))
     return one_way.select(both_ways.alias(*_LINK), "n_shared")
 
 
-def _add_masked_baskets(links: DataFrame, pairs: DataFrame, users: list[str], k: int) -> DataFrame:
-    """Complete ``links`` with the baskets of ``users``, whose pairs are given."""
-    basket = F.array_position(F.lit(users), F.col("user_no")) - 1
-    masks = materialize(pairs.groupBy("product_code").agg(F.bit_or(bit_at(basket)).alias("mask")))
-    contenders = _contenders(masks, len(users), k).withColumn("n_shared", F.lit(0))
-    links = links.unionByName(contenders).groupBy(*_LINK).agg(F.sum("n_shared").alias("n_shared"))
-
-    links = join_lookup(links, masks, "product_code", "left")
-    links = join_lookup(links, masks.toDF("neighbour_code", "other"), "neighbour_code", "left")
-    in_masked = F.zeroifnull(F.bit_count(F.col("mask").bitwiseAND(F.col("other"))))
-    return links.select(*_LINK, (F.col("n_shared") + in_masked).alias("n_shared"))
-
-
-def _contenders(masks: DataFrame, n_baskets: int, k: int) -> DataFrame:
-    """The links that can reach a product's top ``k`` on masked baskets alone."""
+def _links_by_mask(masks: DataFrame, n_baskets: int, k: int) -> DataFrame:
+    """The links that can reach a product's top ``k`` by masks alone, with that count only."""
     kind = ["basket", "prefix"]
     members = (
         masks.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(n_baskets - 1))))
         .where(F.getbit("mask", "basket") == 1)
         .withColumn("prefix", F.col("mask").bitwiseAND(bit_at(F.col("basket") + 1) - 1))
-        .select(*kind, "product_code")
     )
     # One more than k throughout, as a product may find itself among them.
-    leaders = top_per_group(members, kind, ["product_code"], k + 1).select(
-        "basket", F.col("prefix").alias("other"), F.col("product_code").alias("neighbour_code")
+    leaders = top_per_group(members, kind, ["product_code"], k + 1).drop("prefix", "rank")
+    kinds = members.select(*kind).distinct()
+    rivals = kinds.join(leaders.withColumnsRenamed(_AS_NEIGHBOUR), "basket")
+    best = top_per_group(rivals, kind, [_shared_bits("prefix").desc(), "neighbour_code"], k + 1)
+    return (
+        join_lookup(members, measured(best.drop("rank")), kind)
+        .where(F.col("product_code") != F.col("neighbour_code"))
+        .select(*_LINK, _shared_bits("mask").alias("n_shared"))
     )
-    rivals = members.select(*kind).distinct().join(leaders, "basket")
-    overlap = F.bit_count(F.col("prefix").bitwiseAND(F.col("other")))
-    best = top_per_group(rivals, kind, [overlap.desc(), "neighbour_code"], k + 1)
-    links = join_lookup(members, measured(best.select(*kind, "neighbour_code")), kind)
-    return links.where(F.col("product_code") != F.col("neighbour_code")).select(*_LINK)

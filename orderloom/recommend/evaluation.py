@@ -11,7 +11,6 @@ from orderloom.plans.joins import join_lookup
 from orderloom.plans.shapes import summarize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.popularity import by_popularity
-from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
 
@@ -23,7 +22,7 @@ def candidate_hit_rate(
     Only lists that hold a test product of their user are judged, by the best place of one.
     """
     popularity = measured(users_per_product(distinct_pairs(TRAIN_ROWS.read(spark, data))))
-    members = list_members(candidate_lists(CANDIDATE_LINES.read(spark, data)))
+    members = list_members(CANDIDATE_LINES.read(spark, data))
     members = _mark_test_pairs(members, TEST_ROWS.read(spark, data))
     members = join_lookup(members, popularity, "product_code", "left")
 

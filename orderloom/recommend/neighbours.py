@@ -25,7 +25,7 @@ def co_ordered_products(
     """
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
     popularity = measured(users_per_product(pairs))
-    links = top_neighbours(pairs, wide_baskets(pairs), n_neighbours)
+    links = materialize(top_neighbours(pairs, wide_baskets(pairs), n_neighbours))
     links = join_lookup(links, popularity, "product_code")
     links = join_lookup(links, popularity.toDF("neighbour_code", "n_other"), "neighbour_code")
     cosine = F.col("n_shared") / F.sqrt(F.col("n_users").cast("double") * F.col("n_other"))

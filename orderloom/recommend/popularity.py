@@ -12,6 +12,8 @@ from orderloom.plans.sizing import measured
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
+_PLACES_PER_PAGE = 4096
+
 
 def popular_unseen_products(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Recommend to each test user the most popular catalogue products they have not ordered."""
@@ -34,18 +36,30 @@ def most_popular_unseen(users: DataFrame, pairs: DataFrame, k: int) -> DataFrame
     """For each user, the ``k`` products with most pairs that are not among their own pairs.
 
     A user who has m products finds the answer within the first k + m places of the overall chart.
-    Only those places are tried, so the work is linear in users and pairs.
+    Only those places are tried, so the work is linear in users and pairs. They are tried page by
+    page, which spreads a very long history over many tasks.
     """
     users = measured(users)
     chart = measured(rank_globally(users_per_product(pairs), by_popularity(), "place"))
-    taken = join_lookup(keep_users(pairs, users), chart, "product_code").select("user_no", "place")
-
-    depths = (
+    taken = (
+        join_lookup(keep_users(pairs, users), chart, "product_code")
+        .groupBy("user_no", _page_of("place").alias("page"))
+        .agg(F.collect_list("place").alias("taken"))
+    )
+    pages = (
         users.unionByName(taken, allowMissingColumns=True)
         .groupBy("user_no")
-        .agg((F.count("place") + k).alias("depth"))
+        .agg((F.zeroifnull(F.sum(F.array_size("taken"))) + k).alias("depth"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
+        .join(taken, ["user_no", "page"], "left")
     )
-    tried = depths.select("user_no", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
-    free = tried.join(taken, ["user_no", "place"], "left_anti")
-    picks = join_lookup(top_per_group(free, ["user_no"], ["place"], k), chart, "place")
+    before_page = F.col("page") * _PLACES_PER_PAGE
+    tried = F.sequence(before_page + 1, F.least("depth", before_page + _PLACES_PER_PAGE))
+    free = F.slice(F.array_except(tried, F.coalesce("taken", F.array())), 1, k)
+    offers = pages.select("user_no", F.explode(free).alias("place"))
+    picks = join_lookup(top_per_group(offers, ["user_no"], ["place"], k), chart, "place")
     return picks.select("user_no", "rank", "product_code", "n_users")
+
+
+def _page_of(place: str) -> Column:
+    return F.floor((F.col(place) - 1) / _PLACES_PER_PAGE)

@@ -13,7 +13,7 @@ from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import materialize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.retrieval import best_new_products
-from orderloom.sources.candidates import candidate_lists, candidate_users
+from orderloom.sources.candidates import candidate_users, with_user
 from orderloom.sources.datasets import CANDIDATE_LINES, TRAIN_ROWS, VECTOR_LINES, Locations
 from orderloom.sources.vectors import usable_vectors
 
@@ -32,7 +32,7 @@ def candidate_vector_ranking(spark: SparkSession, data: Locations, *, k: int = 1
     profiles = user_profiles(distinct_pairs(train), vectors).drop("n_products")
     directions = measured(as_directions(profiles, "mean_vector"))
 
-    members = list_members(join_lookup(candidate_lists(lines), directions, "user_no"))
+    members = list_members(join_lookup(with_user(lines), directions, "user_no"))
     scored = join_lookup(members, as_directions(vectors, "vector"), "product_code").select(
         "line_id", *PAIR_KEY, dot("mean_vector", "vector").alias("score")
     )

@@ -33,7 +33,7 @@ def candidate_list_audit(spark: SparkSession, data: Locations) -> DataFrame:
         .agg(*(F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in sides))
     )
     return (
-        join_lookup(list_members(candidate_lists(lines)), measured(known_pairs), PAIR_KEY, "left")
+        join_lookup(list_members(lines), measured(known_pairs), PAIR_KEY, "left")
         .groupBy("line_id", "user_no", "n_products")
         .agg(
             F.count("product_code").cast("int").alias("n_distinct"),

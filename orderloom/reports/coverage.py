@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_to_null, is_present
 from orderloom.plans.shapes import stack
-from orderloom.sources.candidates import candidate_lists
+from orderloom.sources.candidates import with_user
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import (
     CANDIDATE_LINES,
@@ -53,7 +53,7 @@ def user_coverage(
         "in_train": TRAIN_ROWS.read(spark, data),
         "in_test": TEST_ROWS.read(spark, data),
         "in_labels": LABEL_LINES.read(spark, data).withColumn("user_no", device_number(layout)),
-        "in_candidates": candidate_lists(CANDIDATE_LINES.read(spark, data)),
+        "in_candidates": with_user(CANDIDATE_LINES.read(spark, data)),
     }
     sightings = stack("input", {name: rows.select("user_no") for name, rows in inputs.items()})
     return (

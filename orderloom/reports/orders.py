@@ -106,23 +106,19 @@ def repeat_order_summary(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def monthly_top_products(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
-    """Rank the most ordered catalogue products of every month, with their distinct users.
-
-    Order counts combine on the map side and settle the ranking. The costlier count of distinct
-    users is then made for the winners only.
-    """
-    month_key = ("order_month", "product_code")
-    month = F.substring("order_date", 1, 6)
-    is_dated = parse_day("order_date").isNotNull()
-    orders = ORDER_RECORDS.read(spark, data).withColumn("order_month", month)
-    counts = orders.where(is_dated).groupBy(*month_key).agg(F.count("*").alias("n_orders"))
-    listed = keep_listed(counts, listed_codes(CATALOG_LINES.read(spark, data)))
-    winners = top_per_group(listed, ["order_month"], [F.desc("n_orders"), "product_code"], k)
-    return (
-        join_lookup(orders, measured(winners), month_key)
-        .groupBy("order_month", "rank", "product_code", "n_orders")
-        .agg(F.count_distinct(F.when(is_dated, empty_to_null("user_no"))).alias("n_users"))
+    """Rank the most ordered catalogue products of every month, with their distinct users."""
+    codes = listed_codes(CATALOG_LINES.read(spark, data))
+    months = (
+        keep_listed(ORDER_RECORDS.read(spark, data), codes)
+        .where(parse_day("order_date").isNotNull())
+        .groupBy(F.substring("order_date", 1, 6).alias("order_month"), "product_code")
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.count_distinct(empty_to_null("user_no")).alias("n_users"),
+        )
     )
+    best = top_per_group(months, ["order_month"], [F.desc("n_orders"), "product_code"], k)
+    return best.select("order_month", "rank", "product_code", "n_orders", "n_users")
 
 
 def _rows_per_stage(orders: DataFrame, codes: DataFrame) -> DataFrame:

@@ -1,30 +1,33 @@
-"""Candidate lists: lines of a user followed by the products to rank for them, in order."""
+"""Candidate lists: lines of a user followed by the products to rank for them, in order.
+
+A line is cheap to move and costly to split, so the user can be taken from it on its own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import after_first_field, first_field, split_fields
+from orderloom.functions.text import first_field, later_fields
+from orderloom.plans.shapes import with_computed_once
+
+
+def with_user(lines: DataFrame) -> DataFrame:
+    """Add ``user_no``, which may be empty."""
+    return lines.withColumn("user_no", first_field("line"))
 
 
-def parse_candidates(lines: DataFrame) -> DataFrame:
-    """Add ``user_no``, which may be empty, and ``codes``, the non-empty later fields."""
-    return lines.withColumns(
-        {
-            "user_no": first_field("line"),
-            "codes": F.array_remove(split_fields(after_first_field("line")), ""),
-        }
-    )
+def with_codes(lines: DataFrame) -> DataFrame:
+    """Add ``codes``, the non-empty fields after the user."""
+    return with_computed_once(lines, "codes", F.array_remove(later_fields("line"), ""))
 
 
 def candidate_lists(lines: DataFrame) -> DataFrame:
-    """The lines that name a user, as ``line_id``, ``user_no`` and ``codes``."""
-    lists = parse_candidates(lines).where(F.col("user_no") != "")
-    return lists.select("line_id", "user_no", "codes")
+    """The lines that name a user, with ``user_no`` and ``codes`` in place of ``line``."""
+    return with_codes(with_user(lines).where(F.col("user_no") != "")).drop("line")
 
 
 def candidate_users(lines: DataFrame) -> DataFrame:
     """The set of users who have a list."""
-    return candidate_lists(lines).select("user_no").distinct()
+    return with_user(lines).where(F.col("user_no") != "").select("user_no").distinct()
 
 
 def candidate_pairs(lists: DataFrame) -> DataFrame:

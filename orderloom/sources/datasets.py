@@ -50,6 +50,8 @@ class Dataset:
     def read(self, spark: SparkSession, data: Locations) -> DataFrame:
         """All rows of the dataset."""
         location = self.locate(data)
+        if not filesystem.exists(spark, location):
+            raise MissingInputError(f"{self.name} is not at {location}")
         if _is_table(location):
             return spark.read.schema(self.schema).parquet(location)
         if self.holds_lines:

@@ -15,6 +15,9 @@ from orderloom.sources import LOADED
 # matching linear and off the stack on very long remarks.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
+# A field of a well-formed record with the comma after it; the group is the text inside any quotes.
+_CSV_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,"]*+)"?,'
+
 
 @dataclass(frozen=True)
 class OrderLayout:
@@ -84,32 +87,26 @@ def validate_orders(lines: DataFrame, layout: OrderLayout = STANDARD_ORDER_LAYOU
     ``no_user``, ``no_product`` or ``bad_date``.
     """
     well_formed = F.col("line").rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{layout.width - 1},}}+\z")
-    order = F.struct(
-        _csv_value(layout.user_field).alias("user_no"),
-        _csv_value(layout.product_field).alias("product_code"),
-        _csv_value(layout.date_field).alias("order_date"),
-    )
-    parsed = with_computed_once(lines, "record", F.when(well_formed, order))
-    dated = parsed.withColumn("day", parse_day("record.order_date"))
+    contents = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_CSV_CONTENT))
+
+    def field(position: int) -> Column:
+        return F.replace(F.get("fields", position), F.lit('""'), F.lit('"'))
+
+    user, product = field(layout.user_field), field(layout.product_field)
     status = (
-        F.when(F.col("record").isNull(), "malformed")
-        .when(F.col("record.user_no").isNull(), "no_user")
-        .when(F.col("record.product_code").isNull(), "no_product")
+        F.when(F.col("fields").isNull(), "malformed")
+        .when(user == "", "no_user")
+        .when(product == "", "no_product")
         .when(F.col("day").isNull(), "bad_date")
         .otherwise(LOADED)
     )
+    split = with_computed_once(lines, "fields", F.when(well_formed, contents))
+    dated = split.withColumn("day", parse_day(F.get("fields", layout.date_field)))
     loaded = F.col("status") == LOADED
     return dated.withColumn("status", status).select(
         *lines.columns,
         "status",
-        F.when(loaded, F.col("record.user_no")).alias("user_no"),
-        F.when(loaded, F.col("record.product_code")).alias("product_code"),
+        F.when(loaded, user).alias("user_no"),
+        F.when(loaded, product).alias("product_code"),
         F.when(loaded, F.col("day")).alias("order_date"),
     )
-
-
-def _csv_value(position: int) -> Column:
-    """The unquoted value of one field of a well-formed record; null if it is empty."""
-    content = r'"?+((?<=")(?:[^"]++|"")*+|[^,"]*+)'
-    text = F.regexp_extract("line", rf"\A(?:{_CSV_FIELD},){{{position}}}+{content}", 1)
-    return empty_to_null(F.replace(text, F.lit('""'), F.lit('"')))

@@ -10,7 +10,7 @@ from orderloom.functions.text import (
     after_first_field,
     empty_to_null,
     first_field,
-    split_fields,
+    later_fields,
     without_trailing_separators,
 )
 from orderloom.functions.vectors import VECTOR_SIZE
@@ -84,8 +84,7 @@ def _numbers(elements: str) -> Column:
         number = text.try_cast("double")
         return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
-    texts = F.slice(split_fields(elements), 2, F.length(elements))
-    return F.transform(texts, to_number)
+    return F.transform(later_fields(elements), to_number)
 
 
 def _all_numbers(numbers: str) -> Column:

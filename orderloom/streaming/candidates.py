@@ -10,7 +10,7 @@ from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import materialize
 from orderloom.plans.sizing import use_all_cores
 from orderloom.sinks.batches import AppendTable
-from orderloom.sources.candidates import candidate_lists, parse_candidates
+from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.datasets import CANDIDATE_LINES, VECTOR_LINES, Locations
 from orderloom.sources.vectors import usable_vectors
 from orderloom.streaming.runner import CATCH_UP, Pace, run_stream
@@ -43,7 +43,7 @@ def stream_candidate_vectors(
     def on_batch(arrived: DataFrame, batch: int) -> None:
         lines = use_all_cores(arrived)
         whole = expand_to_numbers(candidate_lists(lines), vectors).where(F.col("n_skipped") == 0)
-        faulty = unexpandable_lines(parse_candidates(lines), vectors)
+        faulty = unexpandable_lines(lines, vectors)
         run_together(
             spark,
             expanded=lambda: expanded.add(whole, batch),

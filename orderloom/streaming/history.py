@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.filesystem import Location
 from orderloom.functions.dates import parse_day
 from orderloom.jobs.upserts import last_orders_table
-from orderloom.operators.history import identified, keep_listed, latest_order, with_day
+from orderloom.operators.history import PAIR_KEY, identified, keep_listed, latest_order, with_day
 from orderloom.output import Output
 from orderloom.sinks.batches import AppendTable, KeyedTable
 from orderloom.sources.catalog import listed_codes
@@ -42,10 +42,10 @@ def stream_catalog_orders(
     """Append each arriving order for a catalogue product to ``catalog_orders``, exactly once."""
     out = Output(spark, output)
     table = catalog_orders_table(spark, out.path("catalog_orders"))
-    orders = parse_orders(ORDER_LINES.stream(spark, data, pace.files_per_batch), layout)
-    listed = keep_listed(orders, listed_codes(CATALOG_LINES.read(spark, data)))
-    day = parse_day("order_date").alias("order_date")
-    run_stream(listed.select("line_id", "user_no", "product_code", day), table.add, out, pace)
+    parsed = parse_orders(ORDER_LINES.stream(spark, data, pace.files_per_batch), layout)
+    orders = parsed.select("line_id", *PAIR_KEY, parse_day("order_date").alias("order_date"))
+    codes = listed_codes(CATALOG_LINES.read(spark, data))
+    run_stream(orders, lambda rows, batch: table.add(keep_listed(rows, codes), batch), out, pace)
     return table.read()
 
 
@@ -69,7 +69,12 @@ def stream_last_product(
     """
     out = Output(spark, output)
     table = last_products_table(spark, out.path("last_products"))
+    codes = listed_codes(CATALOG_LINES.read(spark, data))
+
+    def on_batch(orders: DataFrame, batch: int) -> None:
+        listed = keep_listed(orders, codes)
+        table.add(listed.withColumnRenamed("product_code", "last_product"), batch)
+
     orders = identified(ORDER_RECORDS.stream(spark, data, pace.files_per_batch))
-    listed = with_day(keep_listed(orders, listed_codes(CATALOG_LINES.read(spark, data))))
-    run_stream(listed.withColumnRenamed("product_code", "last_product"), table.add, out, pace)
+    run_stream(with_day(orders), on_batch, out, pace)
     return table.read()

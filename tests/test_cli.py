@@ -8,6 +8,7 @@ import pytest
 
 import orderloom
 from orderloom.cli import build_parser, run
+from orderloom.errors import ConfigurationError
 from orderloom.jobs.alignment import split_user_overlap
 from orderloom.registry import all_jobs
 from tests.support import assert_matches_sql, text_lines
@@ -35,6 +36,12 @@ def test_the_rows_of_a_report_are_stored_for_it(spark, odd_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), split_user_overlap, odd_data)
 
 
+def test_a_job_may_not_write_over_its_input(spark, tmp_path):
+    command = f"train_without_excluded --input train_rows={tmp_path}/train --output {tmp_path}/"
+    with pytest.raises(ConfigurationError, match="train_rows lies inside"):
+        run(spark, build_parser().parse_args(command.split()))
+
+
 @pytest.mark.parametrize("wrong", ["--input orders=x", "--input train_rows", "--k 1"])
 def test_wrong_arguments_are_rejected(wrong):
     with pytest.raises(SystemExit):

@@ -9,6 +9,7 @@ import pytest
 from orderloom.kernels.search import top_matches
 from orderloom.plans.scratch import materialize
 from orderloom.recommend.cooccurrence import MAX_MASKED_BASKETS, top_neighbours, wide_baskets
+from orderloom.recommend.popularity import most_popular_unseen
 from orderloom.recommend.retrieval import SearchLimits, best_new_products
 from orderloom.recommend.similarity import approx_nearest_products
 from tests import brute_force
@@ -53,6 +54,21 @@ def test_a_basket_with_a_billion_pairs_is_not_paired_up(spark):
     assert dict(rows_of(found)) == {"00000": 49_999, "00001": 49_999, "00002": 2}
 
 
+def test_a_user_with_nearly_every_product_gets_the_few_that_are_left(spark):
+    codes = [f"{n:05d}" for n in range(10_000)]
+    left = [codes[n] for n in (0, 4095, 4096, 9999)]
+    # Every product has one user, so the chart is in the order of the codes.
+    pairs = [("other" if code in left else "reseller", code) for code in codes]
+    users = frame(spark, [("reseller",), ("new",)], "user_no string")
+
+    found = most_popular_unseen(users, frame(spark, pairs, PAIR_SCHEMA), k=5)
+    expected = {"reseller": left, "new": codes[:5]}
+    assert_same_rows(
+        rows_of(found),
+        [(u, rank, code, 1) for u, picks in expected.items() for rank, code in enumerate(picks, 1)],
+    )
+
+
 def test_skipping_short_vectors_loses_no_match():
     rng = np.random.default_rng(0)
     vectors = np.abs(rng.normal(size=(3000, 4))) * rng.lognormal(size=(3000, 1))

@@ -88,9 +88,10 @@ def test_negative_positions_are_rejected():
 
 def test_the_strict_reading_recovers_whatever_a_csv_writer_wrote(spark):
     rng = random.Random(1)
+    letters = 'a,"" \\#\n\r\0\ufeff\uffff😀'
     records, lines = [], []
-    for _ in range(500):
-        record = ["".join(rng.choices('a," \\😀', k=rng.randint(1, 4))) for _ in range(10)]
+    for _ in range(2000):
+        record = ["".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(10)]
         record[8] = "20180101"
         line = io.StringIO()
         csv.writer(line, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
