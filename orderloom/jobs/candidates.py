@@ -42,7 +42,7 @@ def candidate_vector_export(
     if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
         raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
 
-    expanded = expand_to_text(candidate_lists(lines), texts, USER_ORDER)
+    expanded = expand_to_text(candidate_lists(lines), texts, sorted_by=USER_ORDER)
     figures = run_together(
         spark,
         n_lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),

@@ -14,9 +14,9 @@ from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, Locations
 from orderloom.sources.orders import (
     STANDARD_ORDER_LAYOUT,
     OrderLayout,
-    count_by_product_field,
     orders_without_product,
     parse_orders,
+    product_field,
 )
 
 
@@ -41,20 +41,27 @@ def product_order_counts(
 ) -> DataFrame:
     """Count the export's lines per product code, to see what sells before any filter.
 
-    The empty code counts as a code. Lines too short to hold one are only reported.
-    Writes ``product_counts`` as lines of code, space and count.
+    The empty code counts as a code. Writes ``product_counts`` as lines of code, space and count.
+    In the same pass, lines too short to hold a code go to the table ``set_aside``, with how often
+    each came.
     """
     out = Output(spark, output)
-    tally = materialize(count_by_product_field(ORDER_LINES.read(spark, data), layout))
     too_short = F.col("product_code").isNull()
-    counts = tally.where(~too_short)
+    tally = materialize(
+        ORDER_LINES.read(spark, data)
+        .select("line", product_field(layout))
+        .groupBy("product_code", F.when(too_short, F.col("line")).alias("line"))
+        .agg(F.count("*").alias("n_lines"))
+    )
+    counts = tally.where(~too_short).select("product_code", F.col("n_lines").alias("n_orders"))
+    set_aside = tally.where(too_short).select("line", "n_lines")
 
-    lines = counts.select(F.concat_ws(" ", "product_code", "n_orders"))
-    set_aside = tally.where(too_short).select("n_orders")
+    as_text = counts.select(F.concat_ws(" ", "product_code", "n_orders"))
     figures = run_together(
         spark,
-        n_codes=lambda: out.write_lines("product_counts", lines),
-        n_short_lines=lambda: sum(row.n_orders for row in set_aside.take(1)),
+        n_codes=lambda: out.write_lines("product_counts", as_text),
+        n_short_lines=lambda: set_aside.agg(F.zeroifnull(F.sum("n_lines"))).first()[0],
+        n_distinct_short_lines=lambda: out.write_parquet("set_aside", set_aside),
     )
     out.report(**figures)
     return counts

@@ -10,7 +10,7 @@ from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sources.datasets import LABEL_LINES, TEST_ROWS, TRAIN_ROWS, VECTOR_LINES, Locations
-from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, parse_labels
+from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, device_number, parse_labels
 from orderloom.sources.vectors import usable_vectors
 
 
@@ -23,18 +23,18 @@ def user_feature_export(
 ) -> DataFrame:
     """Pick the model's features out of the wide label file, for every line with a device number.
 
-    Writes ``user_features`` as lines of device number and features, and reports the lines that
-    were set aside for lack of a device number.
+    Writes ``user_features`` as lines of device number and features, and the lines without a device
+    number as the table ``set_aside``.
     """
     out = Output(spark, output)
     lines = LABEL_LINES.read(spark, data)
-    labels = parse_labels(lines, layout)
-    counts = run_together(
+    labels, set_aside = parse_labels(lines, layout), lines.where(device_number(layout).isNull())
+    figures = run_together(
         spark,
-        read=lines.count,
-        written=lambda: out.write_lines("user_features", feature_lines(labels)),
+        n_rows=lambda: out.write_lines("user_features", feature_lines(labels)),
+        n_lines_without_device=lambda: out.write_parquet("set_aside", set_aside),
     )
-    out.report(n_rows=counts["written"], n_lines_without_device=counts["read"] - counts["written"])
+    out.report(**figures)
     return labels
 
 

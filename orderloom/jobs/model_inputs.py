@@ -32,7 +32,7 @@ from orderloom.sources.datasets import (
     TRAIN_ROWS,
     Locations,
 )
-from orderloom.sources.labels import device_number, parse_labels
+from orderloom.sources.labels import lines_with_device, parse_labels
 from orderloom.sources.orders import orders_without_product
 
 
@@ -109,7 +109,7 @@ def _publish_missing_product(order_lines: DataFrame, out: Output) -> DataFrame:
 
 def _publish_features(label_lines: DataFrame, out: Output) -> DataFrame:
     out.write_lines("user_features", feature_lines(parse_labels(label_lines)))
-    devices = label_lines.groupBy(device_number().alias("user_no")).count().dropna()
+    devices = lines_with_device(label_lines).groupBy("user_no").count()
     return _summary(devices, user_features=F.col("count"))
 
 

@@ -51,10 +51,6 @@ class Stage:
     upstream: tuple[str, ...] = ()
 
 
-def _product_counts(order_lines: DataFrame) -> DataFrame:
-    return count_by_product_field(order_lines).dropna()
-
-
 def _last_products(order_lines: DataFrame, codes: DataFrame) -> DataFrame:
     return last_listed_products(parse_orders(order_lines), codes)
 
@@ -73,7 +69,7 @@ def _expanded_candidates(candidate_lines: DataFrame, vector_lines: DataFrame) ->
 
 
 STAGES = (
-    Stage("product_counts", _product_counts, (ORDER_LINES,)),
+    Stage("product_counts", count_by_product_field, (ORDER_LINES,)),
     Stage("catalog_codes", listed_codes, (CATALOG_LINES,)),
     Stage("last_products", _last_products, (ORDER_LINES,), upstream=("catalog_codes",)),
     Stage("user_features", parse_labels, (LABEL_LINES,)),

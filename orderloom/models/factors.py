@@ -42,7 +42,7 @@ class FactorSettings:
     n_iterations: int = 5
     regularization: float = 0.5
     confidence: float = 4.0
-    max_links: int = 2_000_000
+    max_links: int = 250_000
     seed: int = 0
 
 

@@ -17,9 +17,9 @@ from orderloom.sources.datasets import LABEL_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.labels import (
     STANDARD_LABEL_LAYOUT,
     LabelLayout,
-    device_number,
     field_values,
     is_label_field,
+    lines_with_device,
 )
 
 # "How much" is asked as: has the user at least this many different products?
@@ -73,8 +73,7 @@ def _count_answers(
 ) -> DataFrame:
     """Per field, label level and question: ``n_users`` and ``n_yes``, by each user's last line."""
     users = (
-        lines.withColumn("user_no", device_number(layout))
-        .dropna(subset="user_no")
+        lines_with_device(lines, layout)
         .groupBy("user_no")
         .agg(F.max_by("line", "line_id").alias("line"))
         .join(_answers(pairs, products), "user_no", "left")

@@ -52,13 +52,13 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def expand_to_text(lists: DataFrame, texts: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """The lists whose codes all have ``elements`` in ``texts``, still in their ``order``.
+def expand_to_text(lists: DataFrame, texts: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """The lists whose codes all have ``elements`` in ``texts``, still ``sorted_by`` the same.
 
     ``expanded`` is the user followed by the elements of each of the ``n_products`` codes.
     """
     lookup = texts.select("product_code", "elements")
-    looked_up = look_up_each(lists, "codes", lookup, order)
+    looked_up = look_up_each(lists, "codes", lookup, sorted_by)
     return looked_up.where(F.forall("found", F.isnotnull)).select(
         "line_id",
         "user_no",

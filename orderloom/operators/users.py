@@ -156,7 +156,7 @@ def dated_orders_by_group(orders: DataFrame, diversity: DataFrame) -> DataFrame:
 
 
 def sort_by_user(rows: DataFrame) -> DataFrame:
-    """One global order by user as text. The other columns break ties, which splits a hot user."""
+    """One global order by user as text. The other columns break ties, so files are reproducible."""
     return sort_globally(rows, ["user_no", *(name for name in rows.columns if name != "user_no")])
 
 

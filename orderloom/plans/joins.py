@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.scratch import ScratchTable
-from orderloom.plans.shapes import every_part
-from orderloom.plans.sizing import fits_broadcast
+from orderloom.plans.shapes import every_part, row_lot
+from orderloom.plans.sizing import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SALT_SETTING = "spark.orderloom.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
@@ -50,7 +50,7 @@ class LookupJoiner:
         elif self._needs_salt:
             joined = self._salted_join(lookup, how)
         else:
-            joined = self._rows.join(lookup, self._keys, how)
+            joined = self._rows.join(lookup.hint(_shuffle_strategy(lookup)), self._keys, how)
         own = self._rows.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
@@ -84,13 +84,12 @@ class LookupJoiner:
         return marked.withColumn("_salts", salts).drop(*aliases)
 
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
-        # The partition number spreads even identical rows and, unlike a random number, is the
-        # same when a task is run again.
-        row_salt = F.pmod(F.spark_partition_id(), F.col("_salts"))
+        row_salt = F.pmod(row_lot(self._rows), F.col("_salts")).cast("int")
         every_salt = every_part("_salts")
         rows = self._with_salt_count(self._rows).withColumn("_salt", row_salt).drop("_salts")
-        lookup = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
-        return rows.join(lookup, [*self._keys, "_salt"], how).drop("_salt")
+        copies = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
+        joined = rows.join(copies.hint(_shuffle_strategy(lookup)), [*self._keys, "_salt"], how)
+        return joined.drop("_salt")
 
 
 def join_lookup(
@@ -98,3 +97,9 @@ def join_lookup(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, safe against hot keys in ``rows``."""
     return LookupJoiner(rows, on).join(lookup, how)
+
+
+def _shuffle_strategy(lookup: DataFrame) -> str:
+    """A hash join spares sorting the large table, if each task can hold its part of the lookup."""
+    n_parts = shuffle_partitions(lookup.sparkSession)
+    return "shuffle_hash" if fits_broadcast(lookup, n_parts) else "merge"

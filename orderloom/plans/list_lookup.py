@@ -19,18 +19,18 @@ _N_BUCKETS = 4096
 
 
 def look_up_each(
-    rows: DataFrame, keys: str, lookup: DataFrame, order: Sequence[str] = ()
+    rows: DataFrame, keys: str, lookup: DataFrame, sorted_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``found``: for each element of the array ``keys``, its value in ``lookup`` or null.
 
-    ``lookup`` has two columns, a unique key and its value. If the rows come sorted by
-    ``order``, so does the result.
+    ``lookup`` has two columns, a unique key and its value. Rows that come ``sorted_by`` some
+    columns stay so.
     """
     lookup = lookup.toDF("_key", "_value")
     if fits_broadcast(lookup):
         return _probe(rows, keys, lookup)
     joined = _explode_and_join(rows, keys, lookup)
-    return joined.orderBy(*order) if order else joined
+    return joined.orderBy(*sorted_by) if sorted_by else joined
 
 
 def _probe(rows: DataFrame, keys: str, small_lookup: DataFrame) -> DataFrame:
@@ -48,7 +48,10 @@ def _probe(rows: DataFrame, keys: str, small_lookup: DataFrame) -> DataFrame:
         .scalar()
     )
     found = F.transform(keys, lambda key: F.try_element_at(F.get("_buckets", _bucket(key)), key))
-    return with_computed_once(rows.withColumn("_buckets", buckets), "found", found).drop("_buckets")
+    # A lambda may not hold a subquery, so it is given a name first. Spark merges the two
+    # projections; with anything between them it would copy the whole table into every row.
+    probed = rows.withColumn("_buckets", buckets).select(*rows.columns, found.alias("found"))
+    return with_computed_once(probed, "found", F.col("found"))
 
 
 def _bucket(key: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import pin_order
+from orderloom.plans.shapes import row_lot
+from orderloom.plans.sizing import task_count
 
 MAX_WINDOW_ROWS = 1_000_000
 
@@ -28,9 +30,11 @@ def top_per_group(
 
 
 def sort_globally(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``orderBy`` with the source partition as last key, so that equal rows can span tasks."""
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
+    """Like ``orderBy``, except that rows which tie can span tasks. Their order is left open."""
+    ranges = rows.withColumn("_lot", row_lot(rows)).repartitionByRange(
+        task_count(rows), *order, "_lot"
+    )
+    return ranges.drop("_lot").sortWithinPartitions(*order)
 
 
 def with_position(pinned: DataFrame, name: str) -> DataFrame:
@@ -48,8 +52,8 @@ def with_position(pinned: DataFrame, name: str) -> DataFrame:
 
 
 def rank_globally(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    return with_position(pin_order(sort_globally(rows, order)), name)
+    """Number all rows from 1 in the given order, which should have no ties."""
+    return with_position(pin_order(rows.orderBy(*order)), name)
 
 
 def rank_in_group(

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+_N_BUNDLES = 1024
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later filters test.
@@ -27,6 +29,15 @@ def part_of(stacked: DataFrame, label: str, name: str) -> DataFrame:
     return stacked.where(F.col(label) == name).drop(label)
 
 
+def row_lot(rows: DataFrame) -> Column:
+    """A number that scatters the rows of a hot key and, unlike a random one, survives a retry.
+
+    It hashes the text columns, and the partition number so that even identical rows part ways.
+    """
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return F.xxhash64(F.spark_partition_id(), *texts)
+
+
 def own_part(value: str, n_parts: str) -> Column:
     """Which of a group's parts, numbered from 0, a row belongs to by the hash of ``value``."""
     return F.pmod(F.xxhash64(value), F.col(n_parts))
@@ -37,6 +48,14 @@ def every_part(n_parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
 
+def in_merge_groups(rows: DataFrame) -> GroupedData:
+    """The rows grouped by bundles of whole tasks, to merge a table-wide sketch in two levels.
+
+    A plain aggregate would send the sketches of a million tasks to a single one.
+    """
+    return rows.withColumn("_bundle", F.spark_partition_id() % _N_BUNDLES).groupBy("_bundle")
+
+
 def summarize(
     rows: DataFrame, label: str, lines: Mapping[str | int, Mapping[str, Column]]
 ) -> DataFrame:

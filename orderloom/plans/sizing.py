@@ -16,10 +16,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, n_parts: int = 1) -> bool:
+    """Whether the rows, or each of ``n_parts``, fit ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(rows) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit * n_parts
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -31,10 +31,9 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def max_tasks(spark: SparkSession) -> int:
-    """The widest shuffle that the session is set up for."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of shuffle that the session is set up for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(rows: DataFrame, growth: int = 1) -> int:
@@ -44,8 +43,9 @@ def task_count(rows: DataFrame, growth: int = 1) -> int:
     """
     spark = rows.sparkSession
     size = estimated_bytes(rows) * growth
-    busy_cores = min(size // LEAST_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-    return min(max(size // MOST_BYTES_PER_TASK, busy_cores), max_tasks(spark))
+    for_speed = min(size // LEAST_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    for_memory = min(size // MOST_BYTES_PER_TASK, shuffle_partitions(spark))
+    return max(for_speed, for_memory)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from orderloom.sources.datasets import (
     VECTOR_LINES,
     Locations,
 )
-from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, device_number
+from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, lines_with_device
 from orderloom.sources.vectors import vector_codes
 
 
@@ -52,7 +52,7 @@ def user_coverage(
         "in_orders": ORDER_RECORDS.read(spark, data),
         "in_train": TRAIN_ROWS.read(spark, data),
         "in_test": TEST_ROWS.read(spark, data),
-        "in_labels": LABEL_LINES.read(spark, data).withColumn("user_no", device_number(layout)),
+        "in_labels": lines_with_device(LABEL_LINES.read(spark, data), layout),
         "in_candidates": with_user(CANDIDATE_LINES.read(spark, data)),
     }
     sightings = stack("input", {name: rows.select("user_no") for name, rows in inputs.items()})

@@ -9,9 +9,9 @@ from orderloom.sources.datasets import LABEL_LINES, Locations
 from orderloom.sources.labels import (
     STANDARD_LABEL_LAYOUT,
     LabelLayout,
-    device_number,
     field_values,
     is_label_field,
+    lines_with_device,
 )
 
 
@@ -22,8 +22,8 @@ def label_field_profile(
 
     A field that is nearly always empty, or nearly always the same, is not worth selecting.
     """
-    lines = LABEL_LINES.read(spark, data).where(device_number(layout).isNotNull())
-    tally = field_values(use_all_cores(lines).select("line")).groupBy("field_no", "value").count()
+    lines = lines_with_device(use_all_cores(LABEL_LINES.read(spark, data)), layout)
+    tally = field_values(lines.select("line")).groupBy("field_no", "value").count()
     filled = F.when(F.col("value") != "", F.col("count"))
     most_frequent_first = F.when(filled.isNotNull(), F.struct(-filled, "value"))
     fields = materialize(

@@ -9,7 +9,7 @@ from orderloom.filesystem import Location
 from orderloom.functions.text import empty_to_null, is_present
 from orderloom.operators.history import identified
 from orderloom.output import Output
-from orderloom.plans.shapes import stack, summarize
+from orderloom.plans.shapes import in_merge_groups, stack, summarize
 from orderloom.sinks.batches import KeyedTable
 from orderloom.sources.datasets import ORDER_RECORDS, TEST_ROWS, TRAIN_ROWS, Locations
 
@@ -21,12 +21,20 @@ _USER_DATASETS = (ORDER_RECORDS, TRAIN_ROWS, TEST_ROWS)
 
 def approx_dataset_users(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate each dataset's distinct users and products in one scan, as a quick sanity check."""
-    figures = (
-        F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(_hll(empty_to_null("user_no"))).alias("approx_users"),
-        F.hll_sketch_estimate(_hll(empty_to_null("product_code"))).alias("approx_products"),
-    )
-    return stack("dataset", {d.name: d.read(spark, data).agg(*figures) for d in _USER_DATASETS})
+
+    def estimate(rows: DataFrame) -> DataFrame:
+        sketches = in_merge_groups(rows).agg(
+            F.count("*").alias("n_rows"),
+            _hll(empty_to_null("user_no")).alias("users"),
+            _hll(empty_to_null("product_code")).alias("products"),
+        )
+        return sketches.agg(
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+            _merged_estimate("users").alias("approx_users"),
+            _merged_estimate("products").alias("approx_products"),
+        )
+
+    return stack("dataset", {d.name: estimate(d.read(spark, data)) for d in _USER_DATASETS})
 
 
 def approx_product_reach(
@@ -56,7 +64,7 @@ def monthly_reach_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def product_reach(table: KeyedTable) -> DataFrame:
     """Combine the stored months of each product."""
-    reach = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    reach = _merged_estimate("users").alias("approx_users")
     return table.read().groupBy("product_code").agg(F.count("*").alias("n_months"), reach)
 
 
@@ -64,10 +72,13 @@ def approx_user_overlap(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate how many users each two datasets share, before paying for an exact alignment."""
     users = {d.name: d.read(spark, data).where(is_present("user_no")) for d in _USER_DATASETS}
     sketch = F.theta_sketch_agg("user_no", LOG2_SKETCH_SIZE).alias("users")
-    sketches = stack("dataset", {name: rows.agg(sketch) for name, rows in users.items()})
+    sketches = stack("dataset", {name: in_merge_groups(users[name]).agg(sketch) for name in users})
+
+    def merged(name: str) -> Column:
+        return F.theta_union_agg(F.when(F.col("dataset") == name, F.col("users")), LOG2_SKETCH_SIZE)
 
     def figures(a: str, b: str) -> dict[str, Column]:
-        both = [F.max(F.when(F.col("dataset") == name, F.col("users"))) for name in (a, b)]
+        both = merged(a), merged(b)
         union = F.theta_sketch_estimate(F.theta_union(*both, LOG2_SKETCH_SIZE))
         common = F.theta_sketch_estimate(F.theta_intersection(*both))
         return {
@@ -83,3 +94,7 @@ def approx_user_overlap(spark: SparkSession, data: Locations) -> DataFrame:
 
 def _hll(value: Column) -> Column:
     return F.hll_sketch_agg(value, LOG2_SKETCH_SIZE)
+
+
+def _merged_estimate(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import ConfigurationError
 from orderloom.functions.text import is_present
 from orderloom.operators.users import rows_per_user
-from orderloom.plans.shapes import stack, summarize
+from orderloom.plans.shapes import in_merge_groups, stack
 from orderloom.sources.datasets import ORDER_RECORDS, TRAIN_ROWS, Locations
 
 # A quantile is off by at most one place in this many.
@@ -46,16 +46,21 @@ def approx_heavy_keys(spark: SparkSession, data: Locations, *, share: float = 0.
     """
     if not _LOWEST_HEAVY_SHARE <= share <= 1:
         raise ConfigurationError(f"share must be between {_LOWEST_HEAVY_SHARE} and 1")
-    cutoff = 0.75 * share
-    n_reported = math.ceil(2 / share)
 
-    def figures(column: str) -> dict[str, Column]:
-        arguments = F.col(column), F.lit(n_reported), F.lit(_TRACKED_KEYS)
-        return {"n_rows": F.count("*"), "top": F.call_function("approx_top_k", *arguments)}
+    def sketch(kind: str, column: str) -> Column:
+        counters = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(_TRACKED_KEYS))
+        return F.struct(F.lit(kind).alias("kind"), counters.alias("counters"))
 
-    lines = {"user": figures("user_no"), "product": figures("product_code")}
-    keys = summarize(ORDER_RECORDS.read(spark, data), "kind", lines).select(
-        "kind", "n_rows", F.inline("top").alias("key_value", "approx_rows")
+    both_kinds = F.array(sketch("user", "user_no"), sketch("product", "product_code"))
+    merged = F.call_function("approx_top_k_combine", F.col("counters"), F.lit(_TRACKED_KEYS))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
+    keys = (
+        in_merge_groups(ORDER_RECORDS.read(spark, data))
+        .agg(F.count("*").alias("n_rows"), both_kinds.alias("sketches"))
+        .select("n_rows", F.inline("sketches"))
+        .groupBy("kind")
+        .agg(F.sum("n_rows").alias("n_rows"), top.alias("top"))
+        .select("kind", "n_rows", F.inline("top").alias("key_value", "approx_rows"))
     )
-    is_heavy = F.col("approx_rows") >= cutoff * F.col("n_rows")
+    is_heavy = F.col("approx_rows") >= 0.75 * share * F.col("n_rows")
     return keys.where(is_present("key_value") & is_heavy).drop("n_rows")

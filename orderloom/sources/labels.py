@@ -39,6 +39,11 @@ def device_number(layout: LabelLayout = STANDARD_LABEL_LAYOUT) -> Column:
     return empty_to_null(single_field("line", layout.device_field))
 
 
+def lines_with_device(lines: DataFrame, layout: LabelLayout = STANDARD_LABEL_LAYOUT) -> DataFrame:
+    """The lines that have a device number, still unsplit, with that number as ``user_no``."""
+    return with_computed_once(lines, "user_no", device_number(layout)).dropna(subset="user_no")
+
+
 def parse_labels(lines: DataFrame, layout: LabelLayout = STANDARD_LABEL_LAYOUT) -> DataFrame:
     """``line_id``, ``device_no`` and ``features`` of each line that has a device number.
 

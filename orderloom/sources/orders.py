@@ -59,15 +59,17 @@ def parse_orders(lines: DataFrame, layout: OrderLayout = STANDARD_ORDER_LAYOUT)
     )
 
 
+def product_field(layout: OrderLayout = STANDARD_ORDER_LAYOUT) -> Column:
+    """The ``product_code`` of ``line``, possibly empty; null if the line ends before it."""
+    return without_quotes(single_field("line", layout.product_field)).alias("product_code")
+
+
 def count_by_product_field(
     lines: DataFrame, layout: OrderLayout = STANDARD_ORDER_LAYOUT
 ) -> DataFrame:
-    """The lines as ``n_orders`` per ``product_code``, for a batch or a stream.
-
-    The empty code is a code of its own; lines that end before the field count under null.
-    """
-    code = without_quotes(single_field("line", layout.product_field))
-    return lines.groupBy(code.alias("product_code")).agg(F.count("*").alias("n_orders"))
+    """The lines that reach the product field, as ``n_orders`` per code, for a batch or a stream."""
+    counts = lines.groupBy(product_field(layout)).agg(F.count("*").alias("n_orders"))
+    return counts.dropna()
 
 
 def orders_without_product(

@@ -43,7 +43,7 @@ def stream_product_counts(
     out = Output(spark, output)
     table = product_counts_table(spark, out.path("product_counts"))
     lines = ORDER_LINES.stream(spark, data, pace.files_per_batch)
-    run_aggregation(count_by_product_field(lines, layout).dropna(), table, out, pace)
+    run_aggregation(count_by_product_field(lines, layout), table, out, pace)
     return table.read()
 
 

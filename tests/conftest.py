@@ -60,6 +60,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let even a few rows fill all shuffle partitions."""
+    monkeypatch.setattr("orderloom.plans.sizing.MOST_BYTES_PER_TASK", 1)
+
+
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 def either_plan(spark, request):
     with settings(spark, request.param):

@@ -1,5 +1,6 @@
 """The plan helpers give the rows of the plain operation, without its hot spots."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
-from orderloom.jobs.candidates import candidate_vectors_skip_missing
+from orderloom.jobs.candidates import candidate_vector_export, candidate_vectors_skip_missing
 from orderloom.jobs.history import catalog_orders, last_order_per_pair
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
@@ -57,17 +58,20 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, skewed
         assert largest_share(join_lookup(skewed, lookup, "key", "left")) < 1 / 4
 
 
-def test_equal_rows_are_spread_over_the_tasks_of_a_sort(spark, skewed):
-    with settings(spark, KEEP_PARTITIONS):
-        ordered = sort_globally(skewed, ["key"])
-        assert rows_of(ordered) == rows_of(skewed.orderBy("key"))
-        assert largest_share(ordered) < 1 / 4
+def test_equal_rows_are_spread_over_the_tasks_of_a_sort(small_tasks, skewed):
+    ordered = sort_globally(skewed, ["key"])
+    assert rows_of(ordered) == rows_of(skewed.orderBy("key"))
+    assert largest_share(ordered) < 1 / 4
 
 
-def test_only_a_lookup_within_the_size_limit_is_broadcast(spark, skewed, lookup):
-    assert "BroadcastHashJoin" in physical_plan(join_lookup(skewed, lookup, "key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
-        assert "Broadcast" not in physical_plan(join_lookup(skewed, lookup, "key"))
+@pytest.mark.parametrize(
+    "limit, strategy",
+    [(100_000, "BroadcastHashJoin"), (1_000, "ShuffledHashJoin"), (100, "SortMergeJoin")],
+)
+def test_the_size_of_the_lookup_decides_how_it_is_joined(spark, skewed, lookup, limit, strategy):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        plan = physical_plan(join_lookup(skewed, lookup, "key"))
+    assert re.findall(r"\w+Join", plan) == [strategy]
 
 
 def test_groups_share_a_window_only_under_a_checked_bound(spark, lookup):
@@ -83,7 +87,7 @@ def test_list_elements_are_looked_up_in_their_order(spark, either_plan):
     lists = [(3, ["b", "?", "a", "b"]), (1, []), (2, ["a"]), (2, ["a"])]
     rows = frame(spark, lists, "id int, keys array<string>")
     values = frame(spark, [("a", 1), ("b", 2), ("c", 3)], "key string, value int")
-    found = look_up_each(rows, "keys", values, order=["id"]).select("found")
+    found = look_up_each(rows.orderBy("id"), "keys", values, sorted_by=["id"]).select("found")
     assert rows_of(found) == [([],), ([1],), ([1],), ([2, None, 1, 2],)]
 
 
@@ -119,6 +123,12 @@ def test_small_lookups_leave_the_large_side_in_place(spark, small_data):
     assert "Join" not in physical_plan(candidate_vectors_skip_missing(spark, small_data))
 
 
+def test_a_list_lookup_is_made_once_and_its_table_is_no_column(spark, small_data):
+    plan = physical_plan(candidate_vector_export(spark, small_data))
+    assert plan.count("element_at") == 1
+    assert "_buckets" not in plan
+
+
 def test_scratch_is_in_the_shared_folder_and_only_its_own_part_is_removed(spark):
     def files() -> set[Path]:
         return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))

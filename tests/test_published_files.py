@@ -75,7 +75,8 @@ def written(tmp_path):
 def test_product_counts(spark, data, tmp_path, written):
     product_order_counts(spark, data, tmp_path)
     assert written("product_counts") == [" 1", "A 4", "B 2", "C 1", "unlisted 1"]
-    assert report(tmp_path) == {"n_codes": 5, "n_short_lines": 1}
+    assert report(tmp_path) == {"n_codes": 5, "n_short_lines": 1, "n_distinct_short_lines": 1}
+    assert rows_of(spark.read.parquet(str(tmp_path / "set_aside"))) == [("cut,off", 1)]
 
 
 def test_catalog_codes_are_a_catalogue_themselves(spark, data, tmp_path, written):
@@ -166,6 +167,7 @@ def test_user_features(spark, data, tmp_path, written):
     user_feature_export(spark, data, tmp_path, layout=LabelLayout(feature_fields=(229, 2, 1)))
     assert written("user_features") == ["7,x,,gold"]
     assert report(tmp_path) == {"n_rows": 1, "n_lines_without_device": 2}
+    assert dict(rows_of(spark.read.parquet(str(tmp_path / "set_aside")))).keys() == {2, 3}
 
 
 def test_the_summary_of_the_model_inputs_describes_the_files(spark, data, tmp_path, written):
@@ -213,7 +215,8 @@ def test_strict_jobs_name_the_fault_and_write_nothing(spark, data, tmp_path, job
         (candidate_vector_export, ["sorted_candidates", "expanded"]),
     ],
 )
-def test_user_order_holds_across_files(spark, odd_data, either_plan, tmp_path, job, datasets):
+@pytest.mark.usefixtures("either_plan", "small_tasks")
+def test_user_order_holds_across_files(spark, odd_data, tmp_path, job, datasets):
     many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, {**many_files, "spark.sql.files.maxRecordsPerFile": 20}):
         job(spark, odd_data, tmp_path)

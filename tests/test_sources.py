@@ -13,6 +13,8 @@ from orderloom.jobs.candidates import candidate_vector_export
 from orderloom.jobs.history import order_history_build
 from orderloom.jobs.loads import order_table_load
 from orderloom.jobs.upserts import user_features_upsert
+from orderloom.operators.users import active_users, keep_users, sort_by_user
+from orderloom.sources.candidates import with_user
 from orderloom.sources.datasets import ALL_DATASETS, LINE_SCHEMA, ORDER_LINES, TRAIN_ROWS
 from orderloom.sources.labels import LabelLayout, parse_labels
 from orderloom.sources.orders import OrderLayout, parse_orders, validate_orders
@@ -56,6 +58,13 @@ def test_rows_as_text_may_be_short_but_never_lose_fields(spark, tmp_path):
         TRAIN_ROWS.read(spark, {"train_rows": tmp_path / "long"}).collect()
 
 
+def test_lines_of_any_layout_are_filtered_and_sorted_unchanged(spark, tmp_path):
+    (tmp_path / "ratings").write_text('2,a,5,"x",,\n3,a\n10,b,1\n10,b,1\n2,a,5,"x",,\n')
+    lines = with_user(spark.read.text(str(tmp_path / "ratings")).toDF("line"))
+    kept = sort_by_user(keep_users(lines, active_users(lines, min_rows=2)))
+    assert [row.line for row in kept.collect()] == ["10,b,1"] * 2 + ['2,a,5,"x",,'] * 2
+
+
 def test_an_input_without_a_location_is_named(spark):
     with pytest.raises(MissingInputError, match="train_rows"):
         TRAIN_ROWS.read(spark, {})
