@@ -22,7 +22,7 @@ from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import materialize
 from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import measured, task_count
 
 # Baskets with more products than this are wide.
 WIDE_BASKET = 128
@@ -30,6 +30,10 @@ WIDE_BASKET = 128
 # A mask and all of its prefixes have to fit a signed 64-bit word.
 MAX_MASKED_BASKETS = 62
 
+# A wide basket gets a bit if it has few possible prefixes for its size, or very many slices.
+_PREFIXES_PER_SLICE = 8
+_MOST_SLICES_TO_PAIR = 64
+
 _LINK = ("product_code", "neighbour_code")
 _AS_NEIGHBOUR = {"product_code": "neighbour_code", "mask": "neighbour_mask"}
 
@@ -49,25 +53,35 @@ def top_neighbours(pairs: DataFrame, wide: DataFrame, k: int) -> DataFrame:
     ``pairs`` must be distinct, and is read several times; ``wide`` is its ``wide_baskets``. Returns
     ``product_code``, ``neighbour_code``, ``n_shared`` and ``rank``.
     """
-    widest = wide.orderBy(F.desc("n_products"), "user_no").take(MAX_MASKED_BASKETS)
-    masked_users = [row.user_no for row in widest]
+    masked_users = _worth_a_bit(wide)
     if not masked_users:
         return _strongest(_links_in_baskets(pairs.withColumn("mask", F.lit(0)), wide), k)
 
     is_masked = F.col("user_no").isin(masked_users)
-    basket = F.array_position(F.lit(masked_users), F.col("user_no")) - 1
-    masks = materialize(
-        pairs.where(is_masked).groupBy("product_code").agg(F.bit_or(bit_at(basket)).alias("mask"))
-    )
+    members = materialize(_masked_members(pairs.where(is_masked), masked_users))
+    masks = members.where(F.bit_count("prefix") == 1).select("product_code", "mask")
     others = join_lookup(pairs.where(~is_masked), masks, "product_code", "left").fillna({"mask": 0})
     counted = _strongest(_links_in_baskets(others, wide), k).drop("rank")
 
     # Both routes offer only a few links per product, and a counted link has the full number.
-    offers = counted.unionByName(_links_by_mask(masks, len(masked_users), k))
+    offers = counted.unionByName(_links_by_mask(members, k))
     links = offers.repartition("product_code").groupBy(*_LINK)
     return _strongest(links.agg(F.max("n_shared").alias("n_shared")), k)
 
 
+def _worth_a_bit(wide: DataFrame) -> list[str]:
+    """The users whose baskets go into the masks, widest first.
+
+    Each bit can double the prefixes, so it pays only for a basket with far more products than that.
+    """
+    widest = wide.orderBy(F.desc("n_products"), "user_no").take(MAX_MASKED_BASKETS)
+    return [
+        basket.user_no
+        for bit, basket in enumerate(widest)
+        if basket.n_slices > min(2**bit / _PREFIXES_PER_SLICE, _MOST_SLICES_TO_PAIR)
+    ]
+
+
 def _strongest(links: DataFrame, k: int) -> DataFrame:
     return top_per_group(links, ["product_code"], [F.desc("n_shared"), "neighbour_code"], k)
 
@@ -96,21 +110,29 @@ def _links_in_baskets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     return one_way.select(both_ways.alias(*_LINK), "n_shared")
 
 
-def _links_by_mask(masks: DataFrame, n_baskets: int, k: int) -> DataFrame:
-    """The links that can reach a product's top ``k`` by masks alone, with that count only."""
-    kind = ["basket", "prefix"]
-    members = (
-        masks.withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(n_baskets - 1))))
+def _masked_members(pairs: DataFrame, users: list[str]) -> DataFrame:
+    """The pairs of ``users``, each with its ``basket``, the product's ``mask`` and ``prefix``."""
+    bit = bit_at(F.array_position(F.lit(users), F.col("user_no")) - 1)
+    return (
+        pairs.groupBy("product_code")
+        .agg(F.bit_or(bit).alias("mask"))
+        .withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(len(users) - 1))))
         .where(F.getbit("mask", "basket") == 1)
         .withColumn("prefix", F.col("mask").bitwiseAND(bit_at(F.col("basket") + 1) - 1))
     )
+
+
+def _links_by_mask(members: DataFrame, k: int) -> DataFrame:
+    """The links that can reach a product's top ``k`` by masks alone, with that count only."""
     # One more than k throughout, as a product may find itself among them.
-    leaders = top_per_group(members, kind, ["product_code"], k + 1).drop("prefix", "rank")
-    kinds = members.select(*kind).distinct()
-    rivals = kinds.join(leaders.withColumnsRenamed(_AS_NEIGHBOUR), "basket")
-    best = top_per_group(rivals, kind, [_shared_bits("prefix").desc(), "neighbour_code"], k + 1)
+    leaders = top_per_group(members, ["prefix"], ["product_code"], k + 1).drop("prefix", "rank")
+    prefixes = members.select("basket", "prefix").distinct()
+    spread = prefixes.repartition(task_count(members, WIDE_BASKET), "prefix")
+    rivals = join_lookup(spread, leaders.withColumnsRenamed(_AS_NEIGHBOUR), "basket")
+    by_overlap = [_shared_bits("prefix").desc(), "neighbour_code"]
+    best = top_per_group(rivals, ["prefix"], by_overlap, k + 1).drop("basket", "rank")
     return (
-        join_lookup(members, measured(best.drop("rank")), kind)
+        join_lookup(members, measured(best), "prefix")
         .where(F.col("product_code") != F.col("neighbour_code"))
         .select(*_LINK, _shared_bits("mask").alias("n_shared"))
     )

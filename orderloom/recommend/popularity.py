@@ -41,7 +41,7 @@ def most_popular_unseen(users: DataFrame, pairs: DataFrame, k: int) -> DataFrame
     """
     users = measured(users)
     chart = measured(rank_globally(users_per_product(pairs), by_popularity(), "place"))
-    taken = (
+    taken = materialize(
         join_lookup(keep_users(pairs, users), chart, "product_code")
         .groupBy("user_no", _page_of("place").alias("page"))
         .agg(F.collect_list("place").alias("taken"))

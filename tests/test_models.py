@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.kernels import network
 from orderloom.models.factors import FactorModel, FactorSettings, factor_model_recommendations
@@ -92,6 +93,19 @@ def test_neural_ranking(spark, data, has_signal, tmp_path):
     assert {row.user_no: row.score for row in again} == pytest.approx(best, abs=1e-5)
 
 
+def test_a_network_trained_in_portions_serves_users_it_has_not_seen(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.models.neural._USERS_PER_PORTION", 100)
+    # Made-up users, who each order both products of one of five families.
+    pairs = spark.range(8000).selectExpr("string(id DIV 2) user_no", "string(id % 10) product_code")
+    scorer = NeuralScorer.fit(pairs)
+
+    schema = "user_no string, product_code string"
+    newcomers = frame(spark, [(f"new{n}", str(2 * n)) for n in range(5)], schema)
+    offers = frame(spark, [(f"new{n}", code) for n in range(5) for code in "13579"], schema)
+    best = scorer.score(offers, newcomers).groupBy("user_no").agg(F.max_by("product_code", "score"))
+    assert dict(rows_of(best)) == {f"new{n}": str(2 * n + 1) for n in range(5)}
+
+
 def test_network_gradients_match_finite_differences():
     weights = {name: np.float64(v) for name, v in network.initial_weights(6, 3, 4, seed=1).items()}
     batch = np.array([0, 1, 2, 3, 0, 4]), np.array([3, 1, 2]), np.arange(12).reshape(6, 2) % 6

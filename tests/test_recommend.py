@@ -46,6 +46,15 @@ def test_neighbours_are_exact_with_any_number_of_wide_baskets(spark, n_wide):
     assert_same_rows(rows_of(found), brute_force.neighbours(pairs, k=4))
 
 
+def test_neighbours_are_exact_when_every_bit_of_the_masks_is_used(spark):
+    rng, n_users = random.Random(0), MAX_MASKED_BASKETS + 3
+    pairs = [(f"u{n}", f"p{p}") for n in range(n_users) for p in rng.sample(range(200), 66)]
+    stored = materialize(frame(spark, pairs, PAIR_SCHEMA))
+
+    found = top_neighbours(stored, wide_baskets(stored, wide_basket=1), k=4)
+    assert_same_rows(rows_of(found), brute_force.neighbours(pairs, k=4))
+
+
 def test_a_basket_with_a_billion_pairs_is_not_paired_up(spark):
     pairs = materialize(
         spark.range(50_000).selectExpr("'reseller' AS user_no", "lpad(id, 5, '0') AS product_code")
