@@ -55,7 +55,7 @@ def active_core_pairs(
     One pass of each filter is not enough: dropping a rare product can leave a user too few.
     """
     orders = ORDER_RECORDS.read(spark, data)
-    codes = measured(orders.select("product_code").distinct())
+    codes = orders.select("product_code").distinct()
     pairs = materialize(active_histories(distinct_pairs(orders), min_products, codes))
     return peel(pairs, pairs, min_products, min_users).remove_from(pairs).select(*PAIR_KEY)
 
@@ -78,7 +78,8 @@ def stable_aligned_users(
     both_sides = stack("side", {"train": train, "test": test})
     rows = sides_of(materialize(keep_users(both_sides, measured(eligible.select("user_no")))))
 
-    needs = materialize(active_histories(distinct_pairs(rows["test"]), 1, codes=rows["test"]))
+    tested = rows["test"].select("product_code").distinct()
+    needs = materialize(active_histories(distinct_pairs(rows["test"]), 1, codes=tested))
     dropped = peel(needs, rows["train"], min_products=1, min_users=1)
     out.write_all_csv({side: dropped.remove_from(rows[side]) for side in SIDES})
     stored = [out.read_csv(side, SPLIT_SCHEMA) for side in SIDES]

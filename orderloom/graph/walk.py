@@ -11,7 +11,7 @@ from orderloom.operators.history import distinct_pairs, users_per_product
 from orderloom.operators.users import distinct_users
 from orderloom.plans.joins import LookupJoiner, join_lookup
 from orderloom.plans.scratch import ScratchTable, cached, materialize
-from orderloom.plans.sizing import fits_broadcast, task_count
+from orderloom.plans.sizing import fits_one_task, task_count
 from orderloom.sources.datasets import TRAIN_ROWS, Locations
 
 # Takes each product's ``share``. Gives the pairs, each with the ``n_products`` of its user and
@@ -43,7 +43,7 @@ def walk_scores(pairs: DataFrame, n_iterations: int, damping: float) -> DataFram
     scores = ScratchTable(users_per_product(pairs).withColumn("score", F.lit(0.0)))
     share = (F.col("score") / F.col("n_users")).alias("share")
 
-    handover = _handover_in_place if fits_broadcast(scores.rows) else _handover_by_joins
+    handover = _handover_in_place if fits_one_task(scores.rows) else _handover_by_joins
     with handover(pairs) as hand_to_users:
         for iteration in range(n_iterations):
             dealt_out = (1 - damping) * even_weight if iteration else even_weight

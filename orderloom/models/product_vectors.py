@@ -50,10 +50,9 @@ def product_vectors_learn(
 def _closeness(vectors: DataFrame, pairs: DataFrame, test_pairs: DataFrame, size: int) -> dict:
     """Mean cosines between users' training products and their new test products, or any product."""
     centre = F.lit(vectors.agg(mean_of("vector", size)).first()[0]).cast("array<double>")
-    profiles = user_profiles(keep_users(pairs, distinct_users(test_pairs)), vectors, size)
-    judged = join_lookup(
-        test_pairs.join(pairs, list(PAIR_KEY), "left_anti"), measured(profiles), "user_no"
-    )
+    histories = keep_users(pairs, distinct_users(test_pairs))
+    new_pairs = test_pairs.join(histories, list(PAIR_KEY), "left_anti")
+    judged = join_lookup(new_pairs, measured(user_profiles(histories, vectors, size)), "user_no")
     figures = join_lookup(judged, vectors, "product_code").agg(
         F.count("*").alias("n_judged"),
         F.avg(dot("mean_vector", "vector", size)).alias("cosine_with_test_product"),

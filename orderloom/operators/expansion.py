@@ -53,9 +53,10 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def expand_to_text(lists: DataFrame, texts: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
-    """The lists whose codes all have ``elements`` in ``texts``, still ``sorted_by`` the same.
+    """The lists whose codes all have ``elements`` in ``texts``.
 
-    ``expanded`` is the user followed by the elements of each of the ``n_products`` codes.
+    ``expanded`` is the user followed by the elements of each of the ``n_products`` codes. Lists
+    that come ``sorted_by`` some columns stay so.
     """
     lookup = texts.select("product_code", "elements")
     looked_up = look_up_each(lists, "codes", lookup, sorted_by)

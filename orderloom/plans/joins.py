@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.scratch import ScratchTable
 from orderloom.plans.shapes import every_part, row_lot
-from orderloom.plans.sizing import fits_broadcast, shuffle_partitions
-
-ROWS_PER_SALT_SETTING = "spark.orderloom.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 100_000
+from orderloom.plans.sizing import fits_broadcast, hot_key_rows, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted; it holds
 # at most 1 / MAX_HOT_KEYS of the rows.
@@ -61,8 +58,7 @@ class LookupJoiner:
     @cached_property
     def _hot_keys(self) -> ScratchTable:
         """Salts per hot key. Stored, so that both sides and every retry see the same sample."""
-        setting = self._rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, None)
-        rows_per_salt = int(setting or DEFAULT_ROWS_PER_SALT)
+        rows_per_salt = hot_key_rows(self._rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         return ScratchTable(
             self._rows.select(*self._keys)

@@ -1,9 +1,12 @@
-"""Size checks that choose between plans, from the statistics that Spark keeps."""
+"""Size checks that choose between plans."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.scratch import materialize
 
+HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
 MOST_BYTES_PER_TASK = 64 * 1024 * 1024
 LEAST_BYTES_PER_TASK = 128 * 1024
 
@@ -22,6 +25,20 @@ def fits_broadcast(rows: DataFrame, n_parts: int = 1) -> bool:
     return limit >= 0 and estimated_bytes(rows) <= limit * n_parts
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should get. A key with more is hot, and is split."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, None) or DEFAULT_HOT_KEY_ROWS)
+
+
+def fits_one_task(keys: DataFrame) -> bool:
+    """Whether there are too few distinct keys for a row of each to make a hot group.
+
+    A table with no more bytes than that many keys is not worth counting.
+    """
+    limit = hot_key_rows(keys.sparkSession)
+    return estimated_bytes(keys) <= limit or keys.count() <= limit
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Store rows that look too large to broadcast, so that their real size decides.
 

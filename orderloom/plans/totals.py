@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize
-from orderloom.plans.sizing import fits_broadcast
+from orderloom.plans.sizing import fits_one_task
 
 
 def with_group_totals(
@@ -19,14 +19,14 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each of the distinct ``rows`` the named aggregates over all rows of its ``key``.
 
-    ``bound`` is a table with at least as many rows as any group. If it is small enough for every
-    task to hold, a window does the work in one shuffle. Otherwise a group may be of any size, so
-    the totals are combined on the map side and joined back.
+    ``bound`` is a table with at least as many rows as any group. If that rules out a hot group, a
+    window does the work in one shuffle. Otherwise the totals are combined on the map side and
+    joined back.
 
     With ``in_key_ranges`` the partitions of the result hold ascending ranges of the key, so that
     sorting within them gives one global order. The window shares that shuffle.
     """
-    if bound is not None and fits_broadcast(bound):
+    if bound is not None and fits_one_task(bound):
         placed = rows.repartitionByRange(key) if in_key_ranges else rows
         group = Window.partitionBy(key)
         return placed.withColumns({name: total.over(group) for name, total in totals.items()})

@@ -16,6 +16,7 @@ from orderloom.functions.text import (
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.shapes import with_computed_once
+from orderloom.plans.sizing import measured
 from orderloom.sources import LOADED
 
 SUPERSEDED = "superseded"
@@ -26,7 +27,7 @@ _DECIMAL_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 def vector_codes(lines: DataFrame) -> DataFrame:
     """The distinct codes that have a line, usable or not."""
-    return _split_lines(lines).select("product_code").dropna().distinct()
+    return measured(_split_lines(lines).select("product_code").dropna().distinct())
 
 
 def vector_texts(lines: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def usable_vectors(lines: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """``product_code`` and ``vector`` of the codes whose last line has ``size`` finite numbers."""
     parsed = with_computed_once(vector_texts(lines), "vector", _numbers("elements"))
     usable = (F.size("vector") == size) & _all_numbers("vector")
-    return parsed.where(usable).select("product_code", "vector")
+    return measured(parsed.where(usable).select("product_code", "vector"))
 
 
 def validate_vectors(lines: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:

@@ -13,12 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import ROWS_PER_SALT_SETTING
+from orderloom.plans.sizing import HOT_KEY_ROWS_SETTING
 from orderloom.registry import Job, plain_sql
 from orderloom.sources.datasets import ALL_DATASETS
 
 # Settings for the plans meant for large data: nothing is broadcast, and hot keys are salted.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SALT_SETTING: 5}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 5}
 
 ARROW_TYPES = {
     "string": pa.string(),

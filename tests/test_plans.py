@@ -22,6 +22,7 @@ from orderloom.plans.ordering import (
     top_per_group,
 )
 from orderloom.plans.scratch import materialize, shared_folder, temporary_scratch
+from orderloom.plans.sizing import DEFAULT_HOT_KEY_ROWS
 from orderloom.plans.totals import with_group_totals
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
@@ -79,7 +80,8 @@ def test_groups_share_a_window_only_under_a_checked_bound(spark, lookup):
         return physical_plan(with_group_totals(lookup, "key", {"n": F.count("*")}, bound))
 
     assert "Window" in plan(spark.range(10))
-    assert "Window" not in plan(spark.range(10**9))
+    assert "Window" in plan(spark.range(DEFAULT_HOT_KEY_ROWS))
+    assert "Window" not in plan(spark.range(DEFAULT_HOT_KEY_ROWS + 1))
     assert "Window" not in plan(None)
 
 

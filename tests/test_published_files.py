@@ -28,7 +28,16 @@ from orderloom.jobs.splits import last_product_holdout, orders_to_aligned_split
 from orderloom.operators.users import verify_aligned
 from orderloom.sources.labels import LabelLayout
 from tests.odd_rows import label_line, order_line
-from tests.support import frame, numbered, report, rows_of, settings, text_lines, write_tables
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    numbered,
+    report,
+    rows_of,
+    settings,
+    text_lines,
+    write_tables,
+)
 
 ORDER_LINES = [
     order_line("2", "A", "20180101"),
@@ -207,6 +216,10 @@ def test_strict_jobs_name_the_fault_and_write_nothing(spark, data, tmp_path, job
     assert not any(tmp_path.iterdir())
 
 
+def test_row_positions_run_on_across_tasks(spark, odd_data, small_tasks):
+    assert_matches_sql(split_sorted_export(spark, odd_data), split_sorted_export, odd_data)
+
+
 @pytest.mark.parametrize(
     "job, datasets",
     [

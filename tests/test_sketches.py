@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.sketches.distinct import (
@@ -13,11 +14,28 @@ from orderloom.sketches.distinct import (
 )
 from orderloom.sketches.frequency import approx_activity_quantiles, approx_heavy_keys
 from orderloom.sketches.membership import approx_allow_list_filter
+from orderloom.sources.datasets import ORDER_RECORDS, TEST_ROWS, TRAIN_ROWS
 from tests.brute_force import select
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, settings, write_tables
 
 
-@pytest.fixture(params=["large_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module")
+def many_splits(large_data, tmp_path_factory):
+    """The largest sample, cut up so that the sketches of several tasks have to be merged."""
+    folder = write_tables(tmp_path_factory.mktemp("many_splits"))
+    for dataset in (ORDER_RECORDS, TRAIN_ROWS, TEST_ROWS):
+        table = pq.read_table(dataset.locate(large_data))
+        pq.write_table(table, dataset.locate(folder), row_group_size=len(table) // 5)
+    return folder
+
+
+@pytest.fixture(autouse=True)
+def small_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500_000}):
+        yield
+
+
+@pytest.fixture(params=["many_splits", "odd_data", "empty_data"])
 def data(request):
     return request.getfixturevalue(request.param)
 
