@@ -51,6 +51,9 @@ DEFAULT_FACTORS = FactorSettings()
 # Rare products get short vectors, which the search skips, so it can afford a large matrix.
 _SEARCH_LIMITS = SearchLimits(matrix_rows=262_144)
 
+# The share enters the search as one more element. A small unit keeps the users' vectors short.
+_SHARE_UNIT = 0.125
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -90,8 +93,15 @@ class FactorModel:
         )
 
     def recommend(self, pairs: DataFrame, k: int) -> DataFrame:
-        """Each user's ``k`` best products outside the ``pairs`` that the model was fitted on."""
-        best = best_new_products(self.users, self.products, pairs, k, _SEARCH_LIMITS)
+        """Each user's ``k`` best products outside the ``pairs`` that the model was fitted on.
+
+        The score is the inner product plus the share of all users who have the product. Factors
+        alone give a dominant best seller a dimension of its own and then offer it to nobody new.
+        """
+        share = F.col("n_users") / max(self.users.count(), 1)
+        users = self.users.withColumn("vector", F.array_append("vector", _SHARE_UNIT))
+        products = self.products.withColumn("vector", F.array_append("vector", share / _SHARE_UNIT))
+        best = best_new_products(users, products, pairs, k, _SEARCH_LIMITS)
         return best.select("user_no", "rank", "product_code", "score")
 
 

@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out orders, sound output on odd rows, and storage."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from orderloom.models.product_vectors import product_vectors_learn
 from orderloom.models.propensity import PropensityModel, label_propensity_scores
 from orderloom.models.segments import user_segments
 from orderloom.operators.history import distinct_pairs
+from orderloom.plans.scratch import materialize
 from orderloom.sources.datasets import TRAIN_ROWS, VECTOR_LINES
 from orderloom.sources.vectors import usable_vectors
 from tests.brute_force import (
@@ -66,6 +68,17 @@ def test_factor_model(spark, data, has_signal, tmp_path):
         assert n_hits(lists, wanted) >= 1.1 * n_hits(unseen, wanted)
 
 
+def test_a_dominant_best_seller_is_offered_to_the_users_who_lack_it(spark):
+    # Made-up users: half order only the best seller, the others two products of one family.
+    rng = random.Random(0)
+    pairs = [(f"fan{n}", "best seller") for n in range(500)]
+    pairs += [(f"u{n}", f"{n % 5}-{p}") for n in range(500) for p in rng.sample(range(20), 2)]
+    stored = materialize(frame(spark, pairs, "user_no string, product_code string"))
+
+    lists = ranked_lists(FactorModel.fit(stored).recommend(stored, k=10).collect())
+    assert all("best seller" in lists[f"u{n}"] for n in range(500))
+
+
 def test_neural_ranking(spark, data, has_signal, tmp_path):
     # On the odd rows, most products have to share an embedding.
     settings = NeuralSettings() if has_signal else NeuralSettings(n_own_slots=8, n_shared_slots=4)
