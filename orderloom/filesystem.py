@@ -15,6 +15,17 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def name_of(location: str) -> str:
+    """The last part of a path or URI."""
+    return location.rstrip("/").rpartition("/")[2]
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a path exists or a glob pattern matches anything."""
     filesystem, path = _resolve(spark, location)

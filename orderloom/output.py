@@ -36,11 +36,13 @@ class Output:
 
     def write_lines(self, name: str, lines: DataFrame) -> int:
         """Publish a text column and return the number of lines."""
-        return files.write_lines(lines, self.path(name))
+        files.write_lines(lines, self.path(name))
+        return self.spark.read.text(self.path(name), lineSep="\n").count()
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Publish comma-separated text, in subfolders by a column if named; return the rows."""
-        return files.write_csv(rows, self.path(name), partition_by)
+        files.write_csv(rows, self.path(name), partition_by)
+        return self.read_csv(name, "first string").count()
 
     def write_all_csv(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
         """Publish several datasets side by side and return their numbers of rows."""
@@ -53,11 +55,11 @@ class Output:
 
     def write_parquet(self, name: str, rows: DataFrame) -> int:
         """Publish a typed table and return the number of rows."""
-        return files.write_parquet(rows, self.path(name))
+        return self.store(name, rows).count()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a typed table and return its stored rows, for further use."""
-        self.write_parquet(name, rows)
+        files.write_parquet(rows, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, **figures) -> None:

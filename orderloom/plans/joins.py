@@ -8,8 +8,9 @@ join is an aggregate on the join key, which is the usual case here. So the strat
 * otherwise the hot keys are found from a sample, their rows are dealt over several salts, and
   their lookup rows are repeated once per salt.
 
-The sample decides only how rows are spread, never which rows come out. A stream cannot be
-sampled; join its micro-batches instead.
+The sample decides only how rows are spread, never which rows come out. It reads just the key
+column of a stored table, so a large table that is costly to compute is stored first. A stream
+cannot be sampled; join its micro-batches instead.
 """
 
 from collections.abc import Sequence
@@ -18,9 +19,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.plans.scratch import ScratchTable
+from orderloom.plans.inspection import is_plain_scan
+from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.shapes import every_part, row_lot
-from orderloom.plans.sizing import fits_broadcast, hot_key_rows, shuffle_partitions
+from orderloom.plans.sizing import fits_broadcast, hot_key_rows, looks_small, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted; it holds
 # at most 1 / MAX_HOT_KEYS of the rows.
@@ -44,16 +46,18 @@ class LookupJoiner:
             raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
         if fits_broadcast(lookup):
             joined = self._rows.join(F.broadcast(lookup), self._keys, how)
-        elif self._needs_salt:
+        elif looks_small(self._rows):
+            joined = self._rows.join(for_shuffle_join(lookup), self._keys, how)
+        elif self._hot_keys.n_rows:
             joined = self._salted_join(lookup, how)
         else:
-            joined = self._rows.join(lookup.hint(_shuffle_strategy(lookup)), self._keys, how)
+            joined = self._stored_rows.join(for_shuffle_join(lookup), self._keys, how)
         own = self._rows.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
     @cached_property
-    def _needs_salt(self) -> bool:
-        return not fits_broadcast(self._rows) and self._hot_keys.n_rows > 0
+    def _stored_rows(self) -> DataFrame:
+        return self._rows if is_plain_scan(self._rows) else materialize(self._rows)
 
     @cached_property
     def _hot_keys(self) -> ScratchTable:
@@ -61,7 +65,7 @@ class LookupJoiner:
         rows_per_salt = hot_key_rows(self._rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         return ScratchTable(
-            self._rows.select(*self._keys)
+            self._stored_rows.select(*self._keys)
             .sample(fraction=fraction, seed=0)
             .groupBy(*self._keys)
             .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
@@ -80,12 +84,14 @@ class LookupJoiner:
         return marked.withColumn("_salts", salts).drop(*aliases)
 
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
-        row_salt = F.pmod(row_lot(self._rows), F.col("_salts")).cast("int")
+        is_own_copy = self._stored_rows is not self._rows
+        lot = row_lot(self._rows).bitwiseXOR(F.col("_metadata.row_index") if is_own_copy else 0)
+        row_salt = F.pmod(lot, F.col("_salts")).cast("int")
         every_salt = every_part("_salts")
-        rows = self._with_salt_count(self._rows).withColumn("_salt", row_salt).drop("_salts")
+        rows = self._with_salt_count(self._stored_rows).withColumn("_salt", row_salt)
         copies = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
         joined = rows.join(copies.hint(_shuffle_strategy(lookup)), [*self._keys, "_salt"], how)
-        return joined.drop("_salt")
+        return joined.drop("_salt", "_salts")
 
 
 def join_lookup(
@@ -95,7 +101,12 @@ def join_lookup(
     return LookupJoiner(rows, on).join(lookup, how)
 
 
+def for_shuffle_join(lookup: DataFrame) -> DataFrame:
+    """The lookup table, marked so that Spark does not broadcast it on the strength of its files."""
+    return lookup.hint(_shuffle_strategy(lookup))
+
+
 def _shuffle_strategy(lookup: DataFrame) -> str:
     """A hash join spares sorting the large table, if each task can hold its part of the lookup."""
     n_parts = shuffle_partitions(lookup.sparkSession)
-    return "shuffle_hash" if fits_broadcast(lookup, n_parts) else "merge"
+    return "shuffle_hash" if looks_small(lookup, n_parts) else "merge"

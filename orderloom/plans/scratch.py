@@ -4,22 +4,28 @@ The folder is the one named by ``spark.checkpoint.dir``. Work happens in randoml
 and nothing else there is ever touched.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import filesystem
 from orderloom.errors import ConfigurationError
+from orderloom.plans.inspection import scanned_folders
+from orderloom.sinks.buckets import Buckets, read_buckets, write_buckets
 from orderloom.sinks.files import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _subfolder: ContextVar[str] = ContextVar("subfolder", default=f"orderloom-{uuid.uuid4().hex}")
+_tables_of_call: ContextVar[list["ScratchTable"] | None] = ContextVar("tables", default=None)
 _setup_lock = threading.Lock()
 
 
@@ -34,6 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
                     f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
                 )
             folder = tempfile.mkdtemp(prefix="orderloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
         return spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -49,7 +56,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch subfolder and remove that afterwards.
 
     DataFrames made in the block may read from it, so their rows must be used inside the block.
-    Outside such a block, scratch tables stay until the cluster expires them.
+    Outside such a block, the tables that a job's result reads stay until the cluster expires them.
     """
     name = f"orderloom-{uuid.uuid4().hex}"
     folder = filesystem.join(shared_folder(spark), name)
@@ -64,18 +71,53 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 class ScratchTable:
     """A DataFrame computed once and stored as Parquet.
 
-    ``rows`` reads the stored copy: it has no lineage, and Spark knows its true size.
+    ``rows`` reads the stored copy: it has no lineage, and Spark knows its true size. With
+    ``buckets`` it is joined and grouped by their keys without a shuffle.
     """
 
-    def __init__(self, source: DataFrame):
+    def __init__(self, source: DataFrame, buckets: Buckets | None = None, **options: str):
         self._spark = source.sparkSession
-        self._path = new_scratch_path(self._spark, "table")
-        self.n_rows = write_parquet(source, self._path)
-        self.rows = self._spark.read.schema(source.schema).parquet(self._path)
+        self.path = new_scratch_path(self._spark, "table")
+        if (tables := _tables_of_call.get()) is not None:
+            tables.append(self)
+        if buckets:
+            write_buckets(source, self.path, buckets, **options)
+            self.rows = read_buckets(self._spark, self.path, source.schema, buckets)
+        else:
+            write_parquet(source, self.path, **options)
+            self.rows = self._spark.read.schema(source.schema).parquet(self.path)
+
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of rows, which Spark takes from the file footers."""
+        return self.rows.count()
 
     def drop(self) -> None:
         """Give the space back once nothing reads ``rows`` any more."""
-        filesystem.remove(self._spark, self._path)
+        filesystem.remove(self._spark, self.path)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: when the call ends, drop its scratch tables except those that its result reads."""
+
+    @wraps(job)
+    def call(*args, **kwargs) -> DataFrame:
+        callers_tables, tables, needed = _tables_of_call.get(), [], set()
+        token = _tables_of_call.set(tables)
+        try:
+            result = job(*args, **kwargs)
+            if tables:
+                needed = {filesystem.name_of(folder) for folder in scanned_folders(result)}
+            return result
+        finally:
+            _tables_of_call.reset(token)
+            for table in tables:
+                if filesystem.name_of(table.path) not in needed:
+                    table.drop()
+                elif callers_tables is not None:
+                    callers_tables.append(table)
+
+    return call
 
 
 def materialize(rows: DataFrame) -> DataFrame:

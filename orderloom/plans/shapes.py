@@ -32,10 +32,10 @@ def part_of(stacked: DataFrame, label: str, name: str) -> DataFrame:
 def row_lot(rows: DataFrame) -> Column:
     """A number that scatters the rows of a hot key and, unlike a random one, survives a retry.
 
-    It hashes the text columns, and the partition number so that even identical rows part ways.
+    It hashes the text and id columns, and the partition number so that identical rows part ways.
     """
-    texts = (name for name, kind in rows.dtypes if kind == "string")
-    return F.xxhash64(F.spark_partition_id(), *texts)
+    columns = (name for name, kind in rows.dtypes if kind in ("string", "bigint"))
+    return F.xxhash64(F.spark_partition_id(), *columns)
 
 
 def own_part(value: str, n_parts: str) -> Column:

@@ -10,6 +10,10 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MOST_BYTES_PER_TASK = 64 * 1024 * 1024
 LEAST_BYTES_PER_TASK = 128 * 1024
 
+# How much smaller than its hash table the Parquet file of a table with distinct keys can be.
+_MOST_COMPRESSION = 32
+_ROW_OVERHEAD_BYTES = 24
+
 # A file is read by one task per block. With less than this for each core, most cores stay idle.
 _BYTES_TO_FILL_A_CORE = 16 * 1024 * 1024
 
@@ -19,10 +23,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame, n_parts: int = 1) -> bool:
-    """Whether the rows, or each of ``n_parts``, fit ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(rows) <= limit * n_parts
+def looks_small(rows: DataFrame, n_parts: float = 1) -> bool:
+    """Whether the estimate for each of ``n_parts`` is within the broadcast limit. Runs no job."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows) * n_parts
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold`` once they are in memory.
+
+    The estimate counts compressed bytes. Unless it is far below the limit, the rows are counted.
+    """
+    if looks_small(rows, 1 / _MOST_COMPRESSION):
+        return True
+    row_bytes = _ROW_OVERHEAD_BYTES + rows._jdf.schema().defaultSize()
+    return looks_small(rows) and rows.count() * row_bytes <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -45,7 +63,7 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark assumes that an aggregate is as large as its input. A few thousand totals over a huge
     table would never be broadcast without this step.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if looks_small(rows, 1 / _MOST_COMPRESSION) else materialize(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

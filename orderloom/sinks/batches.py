@@ -50,7 +50,8 @@ class AppendTable:
         return self._read_folders([self._path(_BATCH, batch)])
 
     def _write(self, rows: DataFrame, batch: int) -> int:
-        return write_parquet(rows.select(*self._schema.names), self._path(_BATCH, batch))
+        write_parquet(rows.select(*self._schema.names), self._path(_BATCH, batch))
+        return self.read_batch(batch).count()
 
     def _live_folders(self, before: int | None) -> list[str]:
         return self._finished_batches(-1, before)

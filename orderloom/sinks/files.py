@@ -1,7 +1,6 @@
-"""Folder writers. Each replaces what the folder held before and returns the rows it wrote."""
+"""Folder writers. Each replaces what the folder held before."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import DAY_FORMAT
 
@@ -20,32 +19,30 @@ CSV_DIALECT = {
 _CSV_WRITING = {"lineSep": "\n", "emptyValue": "", "comment": "\ufeff"}
 
 # Whatever the cluster's defaults: replace the whole folder, and mark it once it is finished.
-_WHOLE_FOLDER = {
+WHOLE_FOLDER = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
 
-def write_lines(lines: DataFrame, folder: str) -> int:
+def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a single text column, one value per line."""
-    return _write(lines, folder, "text")
+    write_folder(lines, folder, "text")
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
+def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write comma-separated text. Null and empty values both become an empty field."""
-    return _write(rows, folder, "csv", partition_by, **CSV_DIALECT, **_CSV_WRITING)
+    write_folder(rows, folder, "csv", partition_by, **CSV_DIALECT, **_CSV_WRITING)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> int:
+def write_parquet(rows: DataFrame, folder: str, **options: str) -> None:
     """Write a typed table."""
-    return _write(rows, folder, "parquet")
+    write_folder(rows, folder, "parquet", **options)
 
 
-def _write(
+def write_folder(
     rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None, **options: str
-) -> int:
-    written = Observation()
-    counted = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
-    writer = counted.write.options(**_WHOLE_FOLDER, **options)
+) -> None:
+    """Write in any of Spark's file formats, in subfolders by a column if one is named."""
+    writer = rows.write.options(**WHOLE_FOLDER, **options)
     writer.save(folder, file_format, mode="overwrite", partitionBy=partition_by)
-    return written.get["n_rows"]
