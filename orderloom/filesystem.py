@@ -55,6 +55,16 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text that ``write_note`` stored."""
+    filesystem, path = _resolve(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder with its content. Meant for scratch folders made by the running job."""
     filesystem, path = _resolve(spark, folder)

@@ -23,6 +23,7 @@ from orderloom.sinks.buckets import Buckets, read_buckets, write_buckets
 from orderloom.sinks.files import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _subfolder: ContextVar[str] = ContextVar("subfolder", default=f"orderloom-{uuid.uuid4().hex}")
 _tables_of_call: ContextVar[list["ScratchTable"] | None] = ContextVar("tables", default=None)
@@ -135,6 +136,20 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+@contextmanager
+def without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as soon as that ends.
+
+    Otherwise they stay on the executors' disks until the next garbage collection finds them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def pin_order(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeps the partitions and the order of rows within them."""
     shared_folder(rows.sparkSession)
