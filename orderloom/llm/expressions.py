@@ -1,7 +1,8 @@
 """Column expressions on texts and arrays. All stay near-linear in the length of their input."""
 
+import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: body(computed))[0]
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A long constant array in one call, where ``F.lit`` makes one for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null as the empty text."""
     return F.coalesce("text", F.lit(""))
@@ -65,7 +71,9 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(totals: Column, power: Column) -> Column:
         reach = bit_at(power).cast("int")
-        return F.transform(totals, lambda own, i: own + F.coalesce(F.get(totals, i - reach), F.lit(0)))
+        return F.transform(
+            totals, lambda own, i: F.when(i >= reach, own + totals[i - reach]).otherwise(own)
+        )
 
     def scan(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)

@@ -59,3 +59,25 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     numbered = words.filter(is_word).dictionary_encode()
     rows = pc.list_parent_indices(lists).filter(is_word).to_numpy()
     return rows.astype(np.int64), numbered.indices.to_numpy(), numbered.dictionary
+
+
+def cut_into_words(
+    texts: pa.Array, is_boundary: Callable[[np.ndarray, np.ndarray], np.ndarray], max_chars: int
+) -> pa.ListArray:
+    """Each text as a list of words that add up to it.
+
+    ``is_boundary`` gets the code points to the left and to the right of every gap. A word is also
+    cut after every ``max_chars`` characters.
+    """
+    data, text_offsets = bytes_and_offsets(texts)
+    points = code_points(data)
+    char_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    is_cut = np.ones(len(points) + 1, bool)
+    is_cut[1:-1] = is_boundary(points[:-1], points[1:])
+    is_cut[np.searchsorted(char_offsets, text_offsets)] = True
+    cuts = np.flatnonzero(is_cut)
+    for word in np.flatnonzero(np.diff(cuts) > max_chars):
+        is_cut[cuts[word] : cuts[word + 1] : max_chars] = True
+    word_offsets = char_offsets[is_cut]
+    words = cut_bytes(data, word_offsets, pa.string())
+    return pa.ListArray.from_arrays(np.searchsorted(word_offsets, text_offsets), words)

@@ -80,20 +80,23 @@ class LineRuns:
         """The number that follows the last stored batch."""
         return max((run.last_batch + 1 for run in self.live_runs()), default=0)
 
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The hashes of the lines that no run holds, each with its smallest ``owner``."""
+        unseen = self._buckets.deal(lines.groupBy(*LINE_HASH).agg(F.min("owner").alias("owner")))
+        for run in self.live_runs():
+            unseen = unseen.join(self._read(run).hint("merge"), list(LINE_HASH), "left_anti")
+        return unseen
+
     def add(self, lines: DataFrame, batch: int) -> None:
-        """Store the hashes that no run holds, each with its smallest ``owner``.
+        """Store the ``unseen`` hashes as a new run.
 
         A batch that is already stored is ignored, so that an interrupted job can be repeated.
         """
         if batch < self.next_batch():
             return
         self.compact()
-        firsts = lines.groupBy(*LINE_HASH).agg(F.min("owner").alias("owner"))
-        unseen = self._buckets.deal(firsts)
-        for run in self.live_runs():
-            unseen = unseen.join(self._read(run).hint("merge"), list(LINE_HASH), "left_anti")
         run = Run(0, batch, batch, self._buckets.count)
-        self._write(unseen.withColumn("batch", F.lit(batch)), run)
+        self._write(self.unseen(lines).withColumn("batch", F.lit(batch)), run)
 
     def compact(self) -> None:
         """Merge each full level into one run of the next. Removes only runs written here."""

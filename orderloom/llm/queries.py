@@ -5,6 +5,7 @@ The folder holds ``documents.parquet`` and, where a query needs them, ``labels.p
 """
 
 import logging
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,20 @@ from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.expressions import text_or_empty
 from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.line_dedup import dedup_lines
+from orderloom.llm.piece_coding import decode_pieces, encode_pieces
 from orderloom.llm.pseudonyms import pseudonymize
+from orderloom.llm.quality_classifier import score_documents
+from orderloom.llm.quality_rules import apply_quality_rules, fit_references
+from orderloom.llm.resources import (
+    RANK_FILE,
+    is_held_out,
+    piece_model,
+    quality_model,
+    tokenizer_file,
+)
 from orderloom.llm.secrets import scan_secrets, secret_ledger
 from orderloom.llm.simhash import simhash_components
+from orderloom.llm.training_order import SEQUENCE_LENGTH, write_training_order
 from orderloom.output import Output
 
 PSEUDONYM_KEY_SETTING = "spark.orderloom.pseudonym.secret"
@@ -25,6 +37,10 @@ TRIAL_PSEUDONYM_KEY = "public key for trial runs"
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
 
+# What two of the queries return, as DuckDB SQL over the same tables.
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql" / "benchmark_overlap.sql").read_text("utf-8")
+REPEATED_LINES_SQL = (files(__package__) / "sql" / "repeated_lines.sql").read_text("utf-8")
+
 logger = logging.getLogger(__name__)
 
 
@@ -34,6 +50,53 @@ def near_duplicate_groups(spark: SparkSession, data: Location) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def training_shards(
+    spark: SparkSession,
+    data: Location,
+    output: Location | None = None,
+    *,
+    rank_file: str | None = None,
+    key: str = "epoch 1",
+    sequence_length: int = SEQUENCE_LENGTH,
+) -> DataFrame:
+    """Tokenise all documents into binary shards in a shuffled training order.
+
+    Writes ``shards`` and ``index``, and returns the index, which has a row per sequence.
+    """
+    docs, folder = read_table(spark, data, "documents"), Output(spark, output).folder
+    ranks = rank_file or tokenizer_file(RANK_FILE)
+    return write_training_order(docs, folder, ranks, key, sequence_length)
+
+
+def quality_by_divergence(spark: SparkSession, data: Location) -> DataFrame:
+    """Judge every document by plain counts and by its distance from the corpus's languages."""
+    docs = read_documents(spark, data)
+    judged = apply_quality_rules(docs, fit_references(docs))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    distances = "nearest_lang", "char_distance", "word_distance"
+    return judged.select("doc_id", *counts, "base_failed", "kept", *distances)
+
+
+def piece_round_trip(
+    spark: SparkSession, data: Location, *, model_file: str | None = None
+) -> DataFrame:
+    """Encode every document as SentencePiece ids, and verify that they decode to its text."""
+    model, digest = piece_model(model_file), F.xxhash64("text")
+    docs = read_documents(spark, data).select("doc_id", "text", digest.alias("digest"))
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        "token_ids",
+        F.zeroifnull(F.array_size("token_ids")).cast("bigint").alias("n_tokens"),
+        (F.col("digest") == digest).alias("round_trip"),
+    )
+
+
+def quality_scores(spark: SparkSession, data: Location) -> DataFrame:
+    """Score every document with a classifier that has not seen the held-out fifth of the labels."""
+    scored = score_documents(read_documents(spark, data), quality_model(spark, data))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def benchmark_overlap(spark: SparkSession, data: Location) -> DataFrame:
     """Count in every document the words that are benchmark text, and the items they come from."""
     found = find_contamination(read_documents(spark, data), read_table(spark, data, "benchmark"))
