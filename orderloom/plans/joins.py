@@ -79,16 +79,16 @@ class LookupJoiner:
         aliases = [f"_hot_{key}" for key in self._keys]
         hot_keys = self._hot_keys.rows.toDF(*aliases, "_salts")
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(self._keys, aliases)]
-        salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS)).cast("int")
+        salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
         marked = side.join(F.broadcast(hot_keys), same_key, "left")
         return marked.withColumn("_salts", salts).drop(*aliases)
 
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
-        is_own_copy = self._stored_rows is not self._rows
-        lot = row_lot(self._rows).bitwiseXOR(F.col("_metadata.row_index") if is_own_copy else 0)
-        row_salt = F.pmod(lot, F.col("_salts")).cast("int")
+        # In a stored copy, the place of a row tells even identical ones apart, also on a retry.
+        place = 0 if self._stored_rows is self._rows else F.col("_metadata.row_index")
+        rows = self._stored_rows.withColumn("_salt", row_lot(self._rows).bitwiseXOR(place))
+        rows = self._with_salt_count(rows).withColumn("_salt", F.pmod("_salt", "_salts"))
         every_salt = every_part("_salts")
-        rows = self._with_salt_count(self._stored_rows).withColumn("_salt", row_salt)
         copies = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
         joined = rows.join(copies.hint(_shuffle_strategy(lookup)), [*self._keys, "_salt"], how)
         return joined.drop("_salt", "_salts")
