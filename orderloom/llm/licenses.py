@@ -20,6 +20,9 @@ from orderloom.llm.license_texts import ALL_RIGHTS_RESERVED, TERMS, known_texts
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize
 
+# Some 40 MB as a hash table. A larger catalogue is joined by a salted shuffle of the digests.
+MAX_BROADCAST_WORDINGS = 250_000
+
 # Spellings that mean the same in a licence, as parts of words.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
@@ -64,7 +67,11 @@ def read_license_folder(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 @document_operator
-def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    catalogue: DataFrame | None = None,
+    max_broadcast_wordings: int = MAX_BROADCAST_WORDINGS,
+) -> DataFrame:
     """The documents with their ``license_matches``, sorted ``license_ids`` and strictest ``terms``.
 
     ``catalogue`` has a ``license_id`` and a ``text`` per wording; the default is the built-in one.
@@ -82,7 +89,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     known = materialize(catalogue.select(digest, "license_id").distinct()).dropna()
 
     parts = with_row_key(docs).select(ROW_KEY, F.inline(let(_canonical_paragraphs(), _parts)))
-    hits = join_lookup(parts.where(F.isnotnull("digest")), known, "digest")
+    if known.count() <= max_broadcast_wordings:
+        hits = parts.join(F.broadcast(known), "digest")
+    else:
+        hits = join_lookup(parts.where(F.isnotnull("digest")), known, "digest")
     matches = F.sort_array(F.collect_set(F.struct("first_line", "last_line", "license_id")))
     found = materialize(hits.groupBy(ROW_KEY).agg(matches.alias("license_matches")))
 
