@@ -62,7 +62,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options["output"] = arguments.output
     rows = job(spark, data, **options)
     if arguments.save_result or not publishes:
-        Output(spark, arguments.output).write_parquet(RESULT_TABLE, rows)
+        Output(spark, arguments.output).store(RESULT_TABLE, rows)
 
 
 def build_parser() -> argparse.ArgumentParser:

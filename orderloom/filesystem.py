@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
+from contextlib import closing
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -45,24 +47,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def first_bytes(spark: SparkSession, location: str, n_bytes: int) -> bytes:
+    """The start of one data file at or below a path or pattern; nothing if there is none."""
+    filesystem, path = _resolve(spark, location)
+    for found in filesystem.globStatus(path) or []:
+        files, root = filesystem.listFiles(found.getPath(), True), found.getPath().getParent()
+        while files.hasNext():
+            file = files.next()
+            below_root = file.getPath().toString().removeprefix(root.toString())
+            if file.getLen() and not re.search("/[_.]", below_root):
+                with closing(filesystem.open(file.getPath())) as stream:
+                    return bytes(stream.readNBytes(n_bytes))
+    return b""
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Store a short text as one file."""
     filesystem, path = _resolve(spark, location)
-    stream = filesystem.create(path, True)
-    try:
+    with closing(filesystem.create(path, True)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
 
 
 def read_note(spark: SparkSession, location: str) -> str:
     """The text that ``write_note`` stored."""
     filesystem, path = _resolve(spark, location)
-    stream = filesystem.open(path)
-    try:
+    with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
 
 
 def remove(spark: SparkSession, folder: str) -> None:

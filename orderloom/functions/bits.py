@@ -5,5 +5,5 @@ from pyspark.sql import functions as F
 
 
 def bit_at(position: Column) -> Column:
-    """The 64-bit word with only the given bit set. ``F.shiftleft`` takes no column to shift by."""
+    """The word with only one bit set, counted modulo 64. ``F.shiftleft`` takes no such column."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

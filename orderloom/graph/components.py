@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.history import PAIR_KEY, identified
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import ScratchTable, materialize
+from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
 from orderloom.plans.sizing import measured
 from orderloom.sources.datasets import ORDER_RECORDS, Locations
 
 _ITERATIONS_PER_HASH = 3
 
 
+@frees_scratch
 def order_graph_components(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the islands of users who share no product with the rest, even through others.
 

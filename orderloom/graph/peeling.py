@@ -1,10 +1,13 @@
 """Filters on users and products that depend on each other, repeated until they agree."""
 
+from functools import reduce
+from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom import filesystem
 from orderloom.filesystem import Location
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
@@ -12,7 +15,6 @@ from orderloom.operators.history import (
     active_histories,
     distinct_pairs,
     identified,
-    users_per_product,
 )
 from orderloom.operators.users import (
     MIN_REPEAT_ROWS,
@@ -24,11 +26,13 @@ from orderloom.operators.users import (
     verify_aligned,
 )
 from orderloom.output import Output
-from orderloom.plans.joins import LookupJoiner, join_lookup
-from orderloom.plans.scratch import ScratchTable, materialize
+from orderloom.plans.concurrency import run_together
+from orderloom.plans.joins import join_lookup
+from orderloom.plans.scratch import frees_scratch, materialize, scratch_folder
 from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured
-from orderloom.sources.datasets import ORDER_RECORDS, SPLIT_SCHEMA, TEST_ROWS, TRAIN_ROWS, Locations
+from orderloom.sinks.batches import BucketedTable, touched_buckets
+from orderloom.sources.datasets import ORDER_RECORDS, TEST_ROWS, TRAIN_ROWS, Locations
 
 
 class Dropped(NamedTuple):
@@ -43,6 +47,7 @@ class Dropped(NamedTuple):
         return drop_users(kept, self.users)
 
 
+@frees_scratch
 def active_core_pairs(
     spark: SparkSession,
     data: Locations,
@@ -60,6 +65,7 @@ def active_core_pairs(
     return peel(pairs, pairs, min_products, min_users).remove_from(pairs).select(*PAIR_KEY)
 
 
+@frees_scratch
 def stable_aligned_users(
     spark: SparkSession,
     data: Locations,
@@ -78,11 +84,8 @@ def stable_aligned_users(
     both_sides = stack("side", {"train": train, "test": test})
     rows = sides_of(materialize(keep_users(both_sides, measured(eligible.select("user_no")))))
 
-    tested = rows["test"].select("product_code").distinct()
-    needs = materialize(active_histories(distinct_pairs(rows["test"]), 1, codes=tested))
-    dropped = peel(needs, rows["train"], min_products=1, min_users=1)
-    out.write_all_csv({side: dropped.remove_from(rows[side]) for side in SIDES})
-    stored = [out.read_csv(side, SPLIT_SCHEMA) for side in SIDES]
+    dropped = peel(rows["test"], rows["train"], min_products=1, min_users=1)
+    stored = out.write_all_csv({side: dropped.remove_from(rows[side]) for side in SIDES}).values()
     out.report(**verify_aligned(*stored))
     return common_users(*stored)
 
@@ -90,37 +93,80 @@ def stable_aligned_users(
 def peel(needs: DataFrame, supports: DataFrame, min_products: int, min_users: int) -> Dropped:
     """Drop users and products until all that are left meet their minimum.
 
-    A user stays while ``min_products`` of their pairs in ``needs`` are left; those pairs carry the
-    user's total as ``n_products``. A product stays while ``min_users`` of its rows in ``supports``
-    are left. Both tables should be stored: an iteration only scans them for the links of what is
-    gone, and writes nothing but the dropped keys. There is no limit on iterations.
+    A user stays while ``min_products`` of their rows in ``needs`` are left, and a product while
+    ``min_users`` of its rows in ``supports`` are left. Both tables should be stored. They are put
+    into buckets once; after that a step opens only the buckets of the keys that the step before it
+    dropped, and of the keys that lose a link. There is no limit on steps.
     """
-    needs_by_product = LookupJoiner(needs, "product_code")
-    supports_by_user = LookupJoiner(supports, "user_no")
-    needed = needs.select("product_code", F.lit(0).alias("n_users"))
-    support = materialize(_sum_support(needed, users_per_product(supports)))
-
-    def unsupported(totals: DataFrame) -> ScratchTable:
-        return ScratchTable(totals.where(F.col("n_users") < min_users).select("product_code"))
-
-    products = unsupported(support)
-    while True:
-        users = measured(
-            needs_by_product.join(products.rows, "left_semi")
-            .groupBy("user_no", "n_products")
-            .agg(F.count("*").alias("n_lost"))
-            .where(F.col("n_products") - F.col("n_lost") < min_products)
-            .select("user_no")
+    spark = needs.sparkSession
+    with scratch_folder(spark, "peeling") as folder:
+        users, products = run_together(
+            spark,
+            users=lambda: _Side(folder, "user_no", min_products, needs, holds=supports),
+            products=lambda: _Side(folder, "product_code", min_users, supports, holds=needs),
+        ).values()
+        # Users who fail at the outset go first; from then on each side reacts to the other.
+        products.weaken(users.take_lost_links())
+        for side, other in cycle([(products, users), (users, products)]):
+            if (lost := side.take_lost_links()) is None:
+                return Dropped(**run_together(spark, users=users.gone, products=products.gone))
+            other.weaken(lost)
+
+
+class _Side:
+    """The users or the products: the links each has left, and those it gives to the other side."""
+
+    def __init__(self, folder: str, key: str, minimum: int, held_by: DataFrame, holds: DataFrame):
+        spark, (other,) = holds.sparkSession, set(PAIR_KEY) - {key}
+        self._key, self._is_gone = key, F.col("n_left") < minimum
+        self._degrees = BucketedTable(
+            spark,
+            filesystem.join(folder, f"degrees-by-{key}"),
+            f"{key} string, n_left bigint",
+            merge={"n_left": F.min("n_left")},
         )
-        withdrawn = supports_by_user.join(users, "left_semi")
-        losses = withdrawn.select("product_code", F.lit(-1).alias("n_users"))
-        more_products = unsupported(_sum_support(support, losses))
-        if more_products.n_rows == products.n_rows:
-            more_products.drop()
-            return Dropped(users, products.rows)
-        products.drop()
-        products = more_products
-
-
-def _sum_support(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second).groupBy("product_code").agg(F.sum("n_users").alias("n_users"))
+        self._links = BucketedTable(
+            spark,
+            filesystem.join(folder, f"links-by-{key}"),
+            f"{key} string, {other} string, n_links bigint",
+            merge={"n_links": F.sum("n_links")},
+        )
+        ones, zeros = held_by.select(key, F.lit(1).cast("bigint")), holds.select(key, F.lit(0))
+        counts = ones.union(zeros).toDF(key, "n").groupBy(key).agg(F.sum("n").alias("n_left"))
+        run_together(
+            spark,
+            degrees=lambda: self._degrees.store(counts, 0),
+            links=lambda: self._links.store(holds.withColumn("n_links", F.lit(1)), 0),
+        )
+        # The batches of degrees whose dropped keys the other side has not heard of yet.
+        self._untold = [0]
+
+    def take_lost_links(self) -> DataFrame | None:
+        """The links of the keys that dropped since the last call, or None if none did."""
+        if not self._untold:
+            return None
+        changed = reduce(DataFrame.union, map(self._degrees.read_batch, self._untold))
+        dropped, self._untold = changed.where(self._is_gone).select(self._key), []
+        if not (buckets := touched_buckets(dropped, self._key)):
+            return None
+        return join_lookup(self._links.read_buckets(buckets), dropped, self._key, "left_semi")
+
+    def weaken(self, lost_links: DataFrame | None) -> None:
+        """Store the new degrees of the remaining keys that lose some links."""
+        if lost_links is None:
+            return
+        losses = materialize(lost_links.groupBy(self._key).agg(F.sum("n_links").alias("n_lost")))
+        before = self._degrees.read_buckets(touched_buckets(losses, self._key))
+        changed = (
+            before.unionByName(losses, allowMissingColumns=True)
+            .groupBy(self._key)
+            .agg(F.min("n_left").alias("n_left"), F.sum("n_lost").alias("n_lost"))
+            .where(~self._is_gone & F.isnotnull("n_lost"))
+            .withColumn("n_left", F.col("n_left") - F.col("n_lost"))
+        )
+        self._untold.append(self._degrees.next_batch())
+        self._degrees.store(changed, self._untold[-1])
+
+    def gone(self) -> DataFrame:
+        """All dropped keys, as a stored table."""
+        return materialize(self._degrees.read_unmerged().where(self._is_gone).select(self._key))

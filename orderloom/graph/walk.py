@@ -10,7 +10,7 @@ from orderloom.errors import ConfigurationError
 from orderloom.operators.history import distinct_pairs, users_per_product
 from orderloom.operators.users import distinct_users
 from orderloom.plans.joins import LookupJoiner, join_lookup
-from orderloom.plans.scratch import ScratchTable, cached, materialize
+from orderloom.plans.scratch import ScratchTable, cached, frees_scratch, materialize
 from orderloom.plans.sizing import fits_one_task, task_count
 from orderloom.sources.datasets import TRAIN_ROWS, Locations
 
@@ -19,6 +19,7 @@ from orderloom.sources.datasets import TRAIN_ROWS, Locations
 Handover = Callable[[DataFrame], DataFrame]
 
 
+@frees_scratch
 def product_walk_scores(
     spark: SparkSession, data: Locations, *, n_iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:

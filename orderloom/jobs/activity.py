@@ -15,11 +15,13 @@ from orderloom.operators.users import (
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured
-from orderloom.sources.datasets import SPLIT_SCHEMA, TEST_ROWS, TRAIN_ROWS, Locations
+from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations, read_split
 
 
+@frees_scratch
 def train_user_activity(
     spark: SparkSession,
     data: Locations,
@@ -44,6 +46,7 @@ def train_user_activity(
     return activity
 
 
+@frees_scratch
 def active_split_rows(
     spark: SparkSession, data: Locations, *, min_rows: int = MIN_ACTIVE_ROWS
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def active_split_rows(
     return keep_users(rows, measured(active_users(train, min_rows)))
 
 
+@frees_scratch
 def active_split_build(
     spark: SparkSession,
     data: Locations,
@@ -66,15 +70,14 @@ def active_split_build(
     as ``profile``, the rows and users of the two inputs and the two written sets.
     """
     out = Output(spark, output)
-    train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
+    train, test = read_split(spark, data)
     active = measured(active_users(train, min_rows))
-    written = run_together(
+    stored = run_together(
         spark,
         active_train=lambda: out.write_csv("active_train", keep_users(train, active)),
         active_test=lambda: out.write_csv("active_test", keep_users(test, active)),
     )
 
-    stored = {name: out.read_csv(name, SPLIT_SCHEMA) for name in written}
     datasets = {"train": train, "test": test, **stored}
     profile = out.store("profile", profile_datasets(datasets, min_rows))
     figures = {row.dataset: row.asDict() for row in profile.collect()}

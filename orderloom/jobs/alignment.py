@@ -4,8 +4,6 @@ A model cannot score a test user it has not seen, and a train user without a tes
 to the evaluation.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.filesystem import Location
@@ -20,27 +18,29 @@ from orderloom.operators.users import (
     sides_of,
     sort_by_user,
     user_overlap,
-    verify_aligned,
+    verify_all_aligned,
 )
 from orderloom.output import Output
-from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.sources.datasets import (
     EXCLUDED_USERS,
-    SPLIT_SCHEMA,
     TEST_ROWS,
     TRAIN_ROWS,
+    WHOLE_ROW,
     Locations,
+    read_split,
 )
 
 VARIANTS = ("common", "repeat")
 
 
+@frees_scratch
 def split_user_overlap(spark: SparkSession, data: Locations) -> DataFrame:
     """List every user as common to train and test, or as being on one side only."""
     return user_overlap(TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data))
 
 
+@frees_scratch
 def train_without_excluded(
     spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
@@ -50,11 +50,12 @@ def train_without_excluded(
     """
     out = Output(spark, output)
     excluded = distinct_users(EXCLUDED_USERS.read(spark, data))
-    remaining = drop_users(TRAIN_ROWS.read(spark, data), excluded)
+    remaining = drop_users(TRAIN_ROWS.read_whole(spark, data), excluded)
     out.report(n_rows=out.write_csv("train", remaining))
-    return remaining
+    return remaining.drop(WHOLE_ROW)
 
 
+@frees_scratch
 def aligned_split_build(
     spark: SparkSession,
     data: Locations,
@@ -69,22 +70,21 @@ def aligned_split_build(
     ``common_test_sorted``. Both variants are read back and verified to be aligned.
     """
     out = Output(spark, output)
-    train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
+    train, test = read_split(spark, data)
     excluded = distinct_users(EXCLUDED_USERS.read(spark, data))
     aligned = materialize(align_sides(train, test, min_repeat_rows))
 
     datasets = _variant_datasets(aligned)
     datasets["repeat_train_without_excluded"] = drop_users(datasets["repeat_train"], excluded)
     datasets["common_test_sorted"] = sort_by_user(datasets["common_test"])
-    out.write_all_csv(datasets)
-
-    def verify(variant: str) -> dict[str, int]:
-        return verify_aligned(*(out.read_csv(f"{variant}_{side}", SPLIT_SCHEMA) for side in SIDES))
+    stored = out.write_all_csv(datasets)
 
-    out.report(**run_together(spark, **{name: partial(verify, name) for name in VARIANTS}))
-    return aligned
+    variants = {variant: [stored[f"{variant}_{side}"] for side in SIDES] for variant in VARIANTS}
+    out.report(**verify_all_aligned(variants))
+    return aligned.drop(WHOLE_ROW)
 
 
+@frees_scratch
 def aligned_split_profile(
     spark: SparkSession,
     data: Locations,

@@ -5,24 +5,35 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
 from orderloom.filesystem import Location
+from orderloom.functions.text import first_field, is_present
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.operators.expansion import (
     MISSING_VECTOR,
     USER_ORDER,
+    expand_or_set_aside,
     expand_to_numbers,
-    expand_to_text,
+    expanded_lines,
+    set_aside_lines,
     sort_lines_by_user,
-    unexpandable_lines,
 )
+from orderloom.operators.history import distinct_pairs
+from orderloom.operators.sampling import N_SAMPLED, as_candidate_lines, draw_candidates
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import cached, frees_scratch, materialize
 from orderloom.plans.sizing import use_all_cores
 from orderloom.sources.candidates import candidate_lists
-from orderloom.sources.datasets import CANDIDATE_LINES, VECTOR_LINES, Locations
+from orderloom.sources.datasets import (
+    CANDIDATE_LINES,
+    TEST_ROWS,
+    TRAIN_ROWS,
+    VECTOR_LINES,
+    Locations,
+)
 from orderloom.sources.vectors import usable_vectors, vector_texts
 
 
+@frees_scratch
 def candidate_vector_export(
     spark: SparkSession, data: Locations, output: Location | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -32,30 +43,68 @@ def candidate_vector_export(
     ``expanded`` as lines, and the table ``set_aside`` of lists that lack a user or a vector. With
     ``strict``, a missing vector fails the job before anything is written.
     """
+    lines, vector_lines = CANDIDATE_LINES.read(spark, data), VECTOR_LINES.read(spark, data)
+    return publish_expansion(lines, vector_lines, Output(spark, output), strict)
+
+
+@frees_scratch
+def candidate_lists_build(
+    spark: SparkSession,
+    data: Locations,
+    output: Location | None = None,
+    *,
+    n_sampled: int = N_SAMPLED,
+    seed: int = 0,
+) -> DataFrame:
+    """Make for each test pair a list of its product and sampled ones that the user has not ordered.
+
+    The samples come from the codes of the vector file, each as likely as any other. Writes
+    ``candidate_lines`` as candidate expansion reads them. A list whose user or test product holds a
+    comma or a line break cannot be such a line; it is returned, and the report shows the gap.
+    """
     out = Output(spark, output)
-    lines, texts = run_together(
-        spark,
-        lines=lambda: sort_lines_by_user(CANDIDATE_LINES.read(spark, data)),
-        texts=lambda: materialize(vector_texts(VECTOR_LINES.read(spark, data))),
-    ).values()
-    set_aside = unexpandable_lines(lines, texts)
-    if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
-        raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
+    train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
+    codes = VECTOR_LINES.read(spark, data).select(first_field("line").alias("product_code"))
+    pool = codes.where(is_present("product_code")).distinct()
+    drawn = draw_candidates(distinct_pairs(test), train.unionByName(test), pool, n_sampled, seed)
+    lists = materialize(drawn)
 
-    expanded = expand_to_text(candidate_lists(lines), texts, sorted_by=USER_ORDER)
-    figures = run_together(
-        spark,
-        n_lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),
-        n_expanded=lambda: out.write_lines("expanded", expanded.select("expanded")),
-        n_set_aside=lambda: out.write_parquet("set_aside", set_aside),
-    )
-    out.report(**figures)
-    return expanded
+    out.report(n_lists=lists, n_lines=out.write_lines("candidate_lines", as_candidate_lines(lists)))
+    return lists.withColumn("n_candidates", F.size("candidates"))
 
 
+@frees_scratch
 def candidate_vectors_skip_missing(
     spark: SparkSession, data: Locations, *, vector_size: int = VECTOR_SIZE
 ) -> DataFrame:
     """Expand each candidate list into one numeric array, skipping products without a vector."""
     lists = candidate_lists(use_all_cores(CANDIDATE_LINES.read(spark, data)))
     return expand_to_numbers(lists, usable_vectors(VECTOR_LINES.read(spark, data), vector_size))
+
+
+def publish_expansion(
+    lines: DataFrame, vector_lines: DataFrame, out: Output, strict: bool = False
+) -> DataFrame:
+    """Write ``sorted_candidates``, ``expanded`` and ``set_aside`` from a single lookup.
+
+    Returns the expanded lines in user order. They are many times the size of the sorted lines, so
+    a caller who reads them has them made anew from those.
+    """
+    lines, texts = run_together(
+        out.spark,
+        lines=lambda: sort_lines_by_user(lines),
+        texts=lambda: materialize(vector_texts(vector_lines)),
+    ).values()
+    judged = expand_or_set_aside(lines, texts, sorted_by=USER_ORDER)
+    with cached(judged):
+        set_aside, expanded = set_aside_lines(judged), expanded_lines(judged)
+        if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
+            raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
+        run_together(
+            out.spark,
+            lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),
+            expanded=lambda: out.write_lines("expanded", expanded.select("expanded")),
+            set_aside=lambda: out.store("set_aside", set_aside),
+            report=lambda: out.report(n_lines=lines, n_expanded=expanded, n_set_aside=set_aside),
+        )
+    return expanded_lines(judged)

@@ -8,7 +8,7 @@ from orderloom.functions.dates import parse_day
 from orderloom.operators.history import ORDER_COLUMNS
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, Locations
 from orderloom.sources.orders import (
@@ -20,6 +20,7 @@ from orderloom.sources.orders import (
 )
 
 
+@frees_scratch
 def order_lines_parse(
     spark: SparkSession, data: Locations, *, layout: OrderLayout = STANDARD_ORDER_LAYOUT
 ) -> DataFrame:
@@ -32,6 +33,7 @@ def order_lines_parse(
     return orders.select("line_id", "n_fields", "user_no", "product_code", day)
 
 
+@frees_scratch
 def product_order_counts(
     spark: SparkSession,
     data: Locations,
@@ -57,16 +59,21 @@ def product_order_counts(
     set_aside = tally.where(too_short).select("line", "n_lines")
 
     as_text = counts.select(F.concat_ws(" ", "product_code", "n_orders"))
-    figures = run_together(
+    figures = tally.agg(
+        F.count_if(~too_short).alias("n_codes"),
+        F.zeroifnull(F.sum(F.when(too_short, F.col("n_lines")))).alias("n_short_lines"),
+        F.count_if(too_short).alias("n_distinct_short_lines"),
+    )
+    run_together(
         spark,
-        n_codes=lambda: out.write_lines("product_counts", as_text),
-        n_short_lines=lambda: set_aside.agg(F.zeroifnull(F.sum("n_lines"))).first()[0],
-        n_distinct_short_lines=lambda: out.write_parquet("set_aside", set_aside),
+        counts=lambda: out.write_lines("product_counts", as_text),
+        set_aside=lambda: out.store("set_aside", set_aside),
+        report=lambda: out.report(**figures.first().asDict()),
     )
-    out.report(**figures)
     return counts
 
 
+@frees_scratch
 def catalog_product_codes(
     spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
@@ -80,6 +87,7 @@ def catalog_product_codes(
     return codes
 
 
+@frees_scratch
 def missing_product_orders(
     spark: SparkSession,
     data: Locations,
@@ -97,6 +105,7 @@ def missing_product_orders(
     return orders.drop("product_code")
 
 
+@frees_scratch
 def present_product_orders(
     spark: SparkSession,
     data: Locations,

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.filesystem import Location
-from orderloom.operators.features import current_features, feature_lines
+from orderloom.operators.features import current_features, feature_line
 from orderloom.operators.users import distinct_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sources.datasets import LABEL_LINES, TEST_ROWS, TRAIN_ROWS, VECTOR_LINES, Locations
 from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, device_number, parse_labels
 from orderloom.sources.vectors import usable_vectors
 
 
+@frees_scratch
 def user_feature_export(
     spark: SparkSession,
     data: Locations,
@@ -31,13 +33,14 @@ def user_feature_export(
     labels, set_aside = parse_labels(lines, layout), lines.where(device_number(layout).isNull())
     figures = run_together(
         spark,
-        n_rows=lambda: out.write_lines("user_features", feature_lines(labels)),
-        n_lines_without_device=lambda: out.write_parquet("set_aside", set_aside),
+        n_rows=lambda: out.write_lines("user_features", labels.select(feature_line())),
+        n_lines_without_device=lambda: out.store("set_aside", set_aside),
     )
     out.report(**figures)
     return labels
 
 
+@frees_scratch
 def train_rows_enriched(
     spark: SparkSession,
     data: Locations,

@@ -11,11 +11,13 @@ from orderloom.operators.users import (
     dated_orders_by_group,
     product_diversity,
 )
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import summarize
 from orderloom.plans.sizing import measured
 from orderloom.sources.datasets import ORDER_RECORDS, Locations
 
 
+@frees_scratch
 def user_product_diversity(
     spark: SparkSession, data: Locations, *, boundary: int = DIVERSITY_BOUNDARY
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def user_product_diversity(
     return users.select("user_no", "n_products", "user_group")
 
 
+@frees_scratch
 def user_group_orders(
     spark: SparkSession, data: Locations, *, boundary: int = DIVERSITY_BOUNDARY
 ) -> DataFrame:
@@ -35,6 +38,7 @@ def user_group_orders(
     return dated_orders_by_group(orders, measured(product_diversity(orders, boundary)))
 
 
+@frees_scratch
 def user_group_summary(
     spark: SparkSession, data: Locations, *, boundary: int = DIVERSITY_BOUNDARY
 ) -> DataFrame:

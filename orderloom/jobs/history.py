@@ -18,29 +18,26 @@ from orderloom.operators.history import (
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.sources.catalog import listed_codes
-from orderloom.sources.datasets import (
-    CATALOG_LINES,
-    ORDER_LINES,
-    ORDER_RECORDS,
-    SPLIT_SCHEMA,
-    Locations,
-)
+from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
 
 
+@frees_scratch
 def catalog_orders(spark: SparkSession, data: Locations) -> DataFrame:
     """Keep the orders for catalogue products, since only those can be recommended."""
     orders = ORDER_RECORDS.read(spark, data).select(*ORDER_COLUMNS)
     return keep_listed(orders, listed_codes(CATALOG_LINES.read(spark, data)))
 
 
+@frees_scratch
 def last_order_per_pair(spark: SparkSession, data: Locations) -> DataFrame:
     """Collapse repeat orders to one row per user and product, with the latest valid date."""
     return collapse_repeats(ORDER_RECORDS.read(spark, data))
 
 
+@frees_scratch
 def active_user_history(
     spark: SparkSession, data: Locations, *, min_products: int = MIN_ACTIVE_PRODUCTS
 ) -> DataFrame:
@@ -50,12 +47,14 @@ def active_user_history(
     return active_histories(pairs, min_products, codes)
 
 
+@frees_scratch
 def last_product_per_user(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the catalogue product that each user of the order history ordered last."""
     codes = listed_codes(CATALOG_LINES.read(spark, data))
     return last_listed_products(ORDER_RECORDS.read(spark, data), codes)
 
 
+@frees_scratch
 def order_history_build(
     spark: SparkSession,
     data: Locations,
@@ -67,24 +66,31 @@ def order_history_build(
     """Turn the raw export into catalogue orders, last dates per pair and last products.
 
     Writes ``catalog_orders`` (user,product,date), ``pairs`` (user,product,last date) and
-    ``last_products`` (user,product). Each is made from the one before as it was stored, so the
-    export is parsed only once. Returns one row per user.
+    ``last_products`` (user,product). The export is parsed only once, and each text is written
+    while the next step runs. Returns one row per user.
     """
     out = Output(spark, output)
     lines = ORDER_LINES.read(spark, data)
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    orders = identified(parse_orders(lines, layout)).select(*ORDER_COLUMNS)
-    n_kept_orders = out.write_csv("catalog_orders", keep_listed(orders, codes))
+    parsed = identified(parse_orders(lines, layout)).select(*ORDER_COLUMNS)
 
-    pairs = collapse_repeats(out.read_csv("catalog_orders", SPLIT_SCHEMA)).select(*PAIR_COLUMNS)
-    n_pairs = out.write_csv("pairs", pairs)
+    def publish_and_store(name: str, done: DataFrame, next_step: DataFrame) -> DataFrame:
+        steps = {"text": lambda: out.write_csv(name, done), "next": lambda: materialize(next_step)}
+        return run_together(spark, **steps)["next"]
 
-    users = materialize(last_products(with_day(out.read_csv("pairs", SPLIT_SCHEMA)), min_products))
-    figures = run_together(
+    orders = materialize(keep_listed(parsed, codes))
+    pairs = collapse_repeats(orders).select(*PAIR_COLUMNS)
+    pairs = publish_and_store("catalog_orders", orders, pairs)
+    users = publish_and_store("pairs", pairs, last_products(pairs, min_products))
+    run_together(
         spark,
-        n_lines=lines.count,
-        n_users=lambda: out.write_csv("last_products", users.select("user_no", "last_product")),
-        n_active_users=users.where("is_active").count,
+        text=lambda: out.write_csv("last_products", users.select("user_no", "last_product")),
+        report=lambda: out.report(
+            n_lines=lines,
+            n_kept_orders=orders,
+            n_pairs=pairs,
+            n_users=users,
+            n_active_users=users.where("is_active"),
+        ),
     )
-    out.report(n_kept_orders=n_kept_orders, n_pairs=n_pairs, **figures)
     return users

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.errors import DataCheckError
 from orderloom.filesystem import Location
 from orderloom.functions.vectors import VECTOR_SIZE
+from orderloom.operators.deliveries import unseen_lines, with_line_key
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import materialize
-from orderloom.plans.sizing import measured, use_all_cores
+from orderloom.plans.scratch import frees_scratch, materialize
+from orderloom.plans.sizing import use_all_cores
 from orderloom.sinks.batches import AppendTable
 from orderloom.sources import LOADED
 from orderloom.sources.datasets import ORDER_LINES, VECTOR_LINES, Locations
@@ -21,15 +21,16 @@ from orderloom.sources.vectors import SUPERSEDED, validate_vectors
 def orders_table(spark: SparkSession, folder: str) -> AppendTable:
     """The stored orders that passed validation."""
     order = "user_no string, product_code string, order_date date"
-    return AppendTable(spark, folder, f"line_id bigint, file_name string, {order}")
+    return AppendTable(spark, folder, f"line_id bigint, file_name string, {order}, line_key bigint")
 
 
 def order_quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     """The stored order lines that failed validation, with the fault as ``status``."""
-    schema = "line_id bigint, file_name string, line string, status string"
+    schema = "line_id bigint, file_name string, line string, status string, line_key bigint"
     return AppendTable(spark, folder, schema)
 
 
+@frees_scratch
 def order_table_load(
     spark: SparkSession,
     data: Locations,
@@ -39,26 +40,28 @@ def order_table_load(
 ) -> DataFrame:
     """Load export files as proper CSV into a typed table, and quarantine every faulty line.
 
-    Appends to the tables ``orders`` and ``quarantine``. Each table skips the file names it already
-    holds, so loading a file again adds nothing and an interrupted load can simply be repeated.
+    Appends to the tables ``orders`` and ``quarantine``. Each skips a line if it already holds the
+    same text at the same place of a file of that name. So loading a file again adds nothing, a
+    grown or replaced file adds what is new in it, and an interrupted load can simply be repeated.
     Returns the status of every line given.
     """
     out = Output(spark, output)
     is_loaded = F.col("status") == LOADED
-    checked = validate_orders(use_all_cores(ORDER_LINES.read(spark, data)), layout)
+    checked = validate_orders(with_line_key(use_all_cores(ORDER_LINES.read(spark, data))), layout)
     checked = materialize(checked.withColumn("line", F.when(~is_loaded, F.col("line"))))
 
     orders = orders_table(spark, out.path("orders"))
     quarantine = order_quarantine_table(spark, out.path("quarantine"))
     figures = run_together(
         spark,
-        n_loaded=lambda: _add_new_files(orders, checked.where(is_loaded)),
-        n_quarantined=lambda: _add_new_files(quarantine, checked.where(~is_loaded)),
+        n_loaded=lambda: orders.add(unseen_lines(checked.where(is_loaded), orders)),
+        n_quarantined=lambda: quarantine.add(unseen_lines(checked.where(~is_loaded), quarantine)),
     )
     out.report(**figures)
-    return checked.drop("file_name", "line")
+    return checked.drop("file_name", "line", "line_key")
 
 
+@frees_scratch
 def vector_table_load(
     spark: SparkSession,
     data: Locations,
@@ -82,13 +85,8 @@ def vector_table_load(
     quarantine = checked.where(~is_loaded).select("line_id", "line", "status")
     figures = run_together(
         spark,
-        n_loaded=lambda: out.write_parquet("vectors", vectors),
-        n_quarantined=lambda: out.write_parquet("quarantine", quarantine),
+        n_loaded=lambda: out.store("vectors", vectors),
+        n_quarantined=lambda: out.store("quarantine", quarantine),
     )
     out.report(**figures)
     return checked.drop("line")
-
-
-def _add_new_files(table: AppendTable, rows: DataFrame) -> int:
-    known_files = measured(table.read().select("file_name").distinct())
-    return table.add(join_lookup(rows, known_files, "file_name", "left_anti"))

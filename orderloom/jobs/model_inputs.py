@@ -1,19 +1,19 @@
 """The job that prepares all of the recommender's inputs in one run."""
 
-from functools import reduce
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.filesystem import Location
 from orderloom.functions.text import is_present
-from orderloom.operators.features import feature_lines
+from orderloom.operators.features import feature_line
 from orderloom.operators.history import ORDER_COLUMNS
 from orderloom.operators.users import (
     DIVERSE,
     DIVERSITY_BOUNDARY,
     MIN_ACTIVE_ROWS,
     NARROW,
+    SIDES,
     dated_orders_by_group,
     keep_users,
     product_diversity,
@@ -22,20 +22,23 @@ from orderloom.operators.users import (
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import summarize
 from orderloom.sources.datasets import (
     LABEL_LINES,
     ORDER_LINES,
     ORDER_RECORDS,
-    TEST_ROWS,
-    TRAIN_ROWS,
     Locations,
+    read_split,
 )
-from orderloom.sources.labels import lines_with_device, parse_labels
+from orderloom.sources.labels import parse_labels
 from orderloom.sources.orders import orders_without_product
 
+# One entry per dataset, with its name and its numbers of rows and users.
+Summary = list[dict]
+
 
+@frees_scratch
 def model_inputs_build(
     spark: SparkSession,
     data: Locations,
@@ -51,46 +54,54 @@ def model_inputs_build(
     with a subfolder each for diverse and narrow users. Returns the table ``summary``.
     """
     out = Output(spark, output)
-    train, test = TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data)
+    train, test = read_split(spark, data)
     orders, order_lines = ORDER_RECORDS.read(spark, data), ORDER_LINES.read(spark, data)
     label_lines = LABEL_LINES.read(spark, data)
 
     summaries = run_together(
         spark,
         groups=lambda: _publish_group_orders(orders, boundary, out),
-        active=lambda: _publish_active_sets(train, test, min_rows, out),
-        ordered=lambda: _publish_sorted_sets(train, test, out),
+        splits=lambda: _publish_split_sets(train, test, min_rows, out),
         missing=lambda: _publish_missing_product(order_lines, out),
         features=lambda: _publish_features(label_lines, out),
     )
-    return out.store("summary", reduce(DataFrame.unionByName, summaries.values()))
-
-
-def _publish_active_sets(
-    train: DataFrame, test: DataFrame, min_rows: int, out: Output
-) -> DataFrame:
-    is_active = is_present("user_no") & (F.col("n_train_rows") >= min_rows)
-    users = materialize(rows_per_side(train, test).where(is_active))
-    out.write_all_csv(
-        {
-            "active_users": users.select("user_no"),
-            "active_train": keep_users(train, users),
-            "active_test": keep_users(test, users),
-        }
-    )
-    n_train, n_test = F.col("n_train_rows"), F.col("n_test_rows")
-    return _summary(users, active_users=F.lit(1), active_train=n_train, active_test=n_test)
+    summary = pa.Table.from_pylist([line for lines in summaries.values() for line in lines])
+    return out.store("summary", spark.createDataFrame(summary).coalesce(1))
 
 
-def _publish_sorted_sets(train: DataFrame, test: DataFrame, out: Output) -> DataFrame:
-    datasets = sort_sides_by_user(train, test)
-    out.write_all_csv({f"sorted_{name}": rows for name, rows in datasets.items()})
-    users = rows_per_side(train, test)
+def _publish_split_sets(train: DataFrame, test: DataFrame, min_rows: int, out: Output) -> Summary:
+    """The sorted and the active sets, all from one sort and one count per user."""
+    ordered, users = run_together(
+        out.spark,
+        ordered=lambda: sort_sides_by_user(train, test),
+        users=lambda: materialize(rows_per_side(train, test)),
+    ).values()
     n_train, n_test = F.col("n_train_rows"), F.col("n_test_rows")
-    return _summary(users, sorted_train=n_train, sorted_test=n_test, sorted_all=n_train + n_test)
-
-
-def _publish_group_orders(orders: DataFrame, boundary: int, out: Output) -> DataFrame:
+    is_active = is_present("user_no") & (n_train >= min_rows)
+    active = users.where(is_active).select("user_no")
+
+    def publish_active() -> None:
+        stored = materialize(active)
+        rows = {f"active_{side}": keep_users(ordered[side], stored) for side in SIDES}
+        out.write_all_csv({"active_users": stored, **rows})
+
+    return run_together(
+        out.spark,
+        active=publish_active,
+        ordered=lambda: out.write_all_csv({f"sorted_{name}": ordered[name] for name in ordered}),
+        summary=lambda: _summary(
+            users,
+            active_users=F.when(is_active, 1),
+            active_train=F.when(is_active, n_train),
+            active_test=F.when(is_active, n_test),
+            sorted_train=n_train,
+            sorted_test=n_test,
+            sorted_all=n_train + n_test,
+        ),
+    )["summary"]
+
+
+def _publish_group_orders(orders: DataFrame, boundary: int, out: Output) -> Summary:
     users = materialize(product_diversity(orders, boundary))
     out.write_csv("group_orders", dated_orders_by_group(orders, users), partition_by="user_group")
     group, n_dated = F.col("user_group"), F.col("n_dated_orders")
@@ -101,20 +112,24 @@ def _publish_group_orders(orders: DataFrame, boundary: int, out: Output) -> Data
     )
 
 
-def _publish_missing_product(order_lines: DataFrame, out: Output) -> DataFrame:
-    orders = materialize(orders_without_product(order_lines).select(*ORDER_COLUMNS))
-    out.write_csv("missing_product", orders)
-    return _summary(orders.groupBy("user_no").count(), missing_product=F.col("count"))
+def _publish_missing_product(order_lines: DataFrame, out: Output) -> Summary:
+    orders = orders_without_product(order_lines).select(*ORDER_COLUMNS)
+    stored = out.write_csv("missing_product", orders)
+    return _summary(stored.groupBy("user_no").count(), missing_product=F.col("count"))
 
 
-def _publish_features(label_lines: DataFrame, out: Output) -> DataFrame:
-    out.write_lines("user_features", feature_lines(parse_labels(label_lines)))
-    devices = lines_with_device(label_lines).groupBy("user_no").count()
-    return _summary(devices, user_features=F.col("count"))
+def _publish_features(label_lines: DataFrame, out: Output) -> Summary:
+    labels = parse_labels(label_lines)
+    lines = materialize(labels.select(F.col("device_no").alias("user_no"), feature_line()))
+    return run_together(
+        out.spark,
+        text=lambda: out.write_lines("user_features", lines.select("line")),
+        summary=lambda: _summary(lines.groupBy("user_no").count(), user_features=F.col("count")),
+    )["summary"]
 
 
-def _summary(users: DataFrame, **rows_per_user: Column) -> DataFrame:
-    """Rows and users per dataset, from each user's rows in it; no dataset is read again."""
+def _summary(users: DataFrame, **rows_per_user: Column) -> Summary:
+    """Rows and users per dataset, from each user's rows in it."""
     lines = {
         dataset: {
             "n_rows": F.zeroifnull(F.sum(n_rows)),
@@ -122,4 +137,4 @@ def _summary(users: DataFrame, **rows_per_user: Column) -> DataFrame:
         }
         for dataset, n_rows in rows_per_user.items()
     }
-    return summarize(users, "dataset", lines)
+    return [line.asDict() for line in summarize(users, "dataset", lines).collect()]

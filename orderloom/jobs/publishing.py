@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.errors import DataCheckError
 from orderloom.filesystem import Location
@@ -12,10 +11,12 @@ from orderloom.operators.users import sort_sides_by_user
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.ordering import with_position
-from orderloom.plans.shapes import stack
-from orderloom.sources.datasets import SPLIT_SCHEMA, TEST_ROWS, TRAIN_ROWS, Locations
+from orderloom.plans.scratch import frees_scratch
+from orderloom.plans.shapes import differences, stack
+from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations, read_split
 
 
+@frees_scratch
 def split_sorted_export(
     spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
@@ -25,15 +26,21 @@ def split_sorted_export(
     of the user as text. Returns the rows with their ``row_position`` in their dataset.
     """
     out = Output(spark, output)
-    datasets = sort_sides_by_user(TRAIN_ROWS.read(spark, data), TEST_ROWS.read(spark, data))
-    out.report(**out.write_all_csv(datasets))
+    datasets = sort_sides_by_user(*read_split(spark, data))
     numbering = {
         name: partial(with_position, rows, "row_position") for name, rows in datasets.items()
     }
-    numbered = stack("dataset", run_together(spark, **numbering))
+    results = run_together(
+        spark,
+        written=lambda: out.write_all_csv(datasets),
+        reported=lambda: out.report(**datasets),
+        **numbering,
+    )
+    numbered = stack("dataset", {name: results[name] for name in datasets})
     return numbered.select("dataset", "row_position", *TRAIN_ROWS.columns)
 
 
+@frees_scratch
 def dataset_overwrite(
     spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
@@ -52,18 +59,9 @@ def publish_verified(rows: DataFrame, out: Output, name: str) -> DataFrame:
 
     Text cannot tell null from empty: both come back as null.
     """
-    n_rows = out.write_csv(name, rows)
-    stored = out.read_csv(name, SPLIT_SCHEMA)
+    stored = out.write_csv(name, rows)
     expected = rows.select(*(empty_to_null(column).alias(column) for column in rows.columns))
-    balance = F.sum(F.when(F.col("copy") == "expected", 1).otherwise(-1))
-    n_differences = (
-        stack("copy", {"expected": expected, "stored": stored})
-        .groupBy(*rows.columns)
-        .agg(balance.alias("balance"))
-        .where(F.col("balance") != 0)
-        .count()
-    )
-    if n_differences:
+    if n_differences := differences(expected, stored).count():
         raise DataCheckError(f"{n_differences} distinct rows differ in {out.path(name)}")
-    out.report(n_rows=n_rows)
+    out.report(n_rows=stored)
     return stored

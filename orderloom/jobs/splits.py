@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import ConfigurationError
 from orderloom.filesystem import Location
-from orderloom.functions.dates import parse_day
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
+    PAIR_COLUMNS,
     PAIR_KEY,
     hold_out_last,
     listed_pairs,
@@ -16,19 +16,16 @@ from orderloom.operators.history import (
 )
 from orderloom.operators.users import sides_of, verify_aligned
 from orderloom.output import Output
+from orderloom.plans.concurrency import run_together
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.sources.catalog import listed_codes
-from orderloom.sources.datasets import (
-    CATALOG_LINES,
-    ORDER_LINES,
-    ORDER_RECORDS,
-    SPLIT_SCHEMA,
-    Locations,
-)
+from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
 
 DEFAULT_CUT_DATE = date(2018, 11, 1)
 
 
+@frees_scratch
 def orders_to_aligned_split(
     spark: SparkSession,
     data: Locations,
@@ -44,10 +41,11 @@ def orders_to_aligned_split(
     out. Writes ``split/side=train`` and ``split/side=test`` as text, each sorted by user.
     """
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    pairs = listed_pairs(parse_orders(ORDER_LINES.read(spark, data), layout), codes)
-    return _publish_split(split_at_day(pairs, cut_date, codes), Output(spark, output))
+    pairs = materialize(listed_pairs(parse_orders(ORDER_LINES.read(spark, data), layout), codes))
+    return publish_split(split_at_day(pairs, cut_date, codes), Output(spark, output))
 
 
+@frees_scratch
 def last_product_holdout(
     spark: SparkSession,
     data: Locations,
@@ -63,14 +61,20 @@ def last_product_holdout(
     if min_products < 2:
         raise ConfigurationError("a user needs at least two products to have one held out")
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    pairs = listed_pairs(ORDER_RECORDS.read(spark, data), codes)
-    return _publish_split(hold_out_last(pairs, min_products, codes), Output(spark, output))
+    pairs = materialize(listed_pairs(ORDER_RECORDS.read(spark, data), codes))
+    return publish_split(hold_out_last(pairs, min_products, codes), Output(spark, output))
+
+
+def publish_split(in_user_ranges: DataFrame, out: Output) -> DataFrame:
+    """Write both sides in one pass and verify that the texts share their users.
+
+    Returns the same rows from a typed table.
+    """
 
+    def publish() -> None:
+        ordered = in_user_ranges.sortWithinPartitions("side", *PAIR_KEY)
+        stored = out.write_csv("split", ordered, partition_by="side")
+        out.report(**verify_aligned(**sides_of(stored)))
 
-def _publish_split(in_user_ranges: DataFrame, out: Output) -> DataFrame:
-    """Write both sides in one pass, verify that the stored sides share their users, return them."""
-    ordered = in_user_ranges.sortWithinPartitions("side", *PAIR_KEY)
-    out.write_csv("split", ordered, partition_by="side")
-    stored = out.read_csv("split", f"{SPLIT_SCHEMA}, side string")
-    out.report(**verify_aligned(**sides_of(stored)))
-    return stored.select(*PAIR_KEY, parse_day("order_date").alias("last_date"), "side")
+    typed = in_user_ranges.select(*PAIR_COLUMNS, "side")
+    return run_together(out.spark, text=publish, typed=lambda: materialize(typed))["typed"]

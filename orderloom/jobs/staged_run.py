@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 from orderloom import filesystem
 from orderloom.errors import ConfigurationError, MissingInputError
 from orderloom.filesystem import Location
-from orderloom.operators.expansion import expand_to_text
+from orderloom.operators.expansion import expand_or_set_aside, expanded_lines
 from orderloom.operators.history import last_listed_products
 from orderloom.operators.users import active_users, distinct_users, keep_users
 from orderloom.output import Output
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import stack, summarize
 from orderloom.plans.sizing import measured, use_all_cores
-from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import (
     CANDIDATE_LINES,
@@ -64,8 +64,8 @@ def _aligned_train(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _expanded_candidates(candidate_lines: DataFrame, vector_lines: DataFrame) -> DataFrame:
-    lists = candidate_lists(use_all_cores(candidate_lines))
-    return expand_to_text(lists, vector_texts(vector_lines))
+    lines = use_all_cores(candidate_lines)
+    return expanded_lines(expand_or_set_aside(lines, vector_texts(vector_lines)))
 
 
 STAGES = (
@@ -79,6 +79,7 @@ STAGES = (
 )
 
 
+@frees_scratch
 def run_stages(
     spark: SparkSession,
     data: Locations,
@@ -100,11 +101,12 @@ def run_stages(
     for stage in pending:
         inputs = [opened[dataset] for dataset in stage.inputs]
         upstream = [spark.read.parquet(out.path(name)) for name in stage.upstream]
-        n_rows = out.write_parquet(stage.name, stage.build(*inputs, *upstream))
-        logger.info("stage %s wrote %d rows", stage.name, n_rows)
+        out.store(stage.name, stage.build(*inputs, *upstream))
+        logger.info("stage %s is finished", stage.name)
     return _stored_row_counts([stage.name for stage in selected], out)
 
 
+@frees_scratch
 def full_run_with_restart(
     spark: SparkSession,
     data: Locations,

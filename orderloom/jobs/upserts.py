@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
 from orderloom.filesystem import Location
+from orderloom.operators.deliveries import unseen_lines, with_line_key
 from orderloom.operators.features import last_label_line
 from orderloom.operators.history import PAIR_KEY, identified, with_day
 from orderloom.output import Output
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import stack
-from orderloom.sinks.batches import KeyedTable
+from orderloom.sinks.batches import AppendTable, KeyedTable
 from orderloom.sources.datasets import LABEL_LINES, ORDER_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, parse_labels
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
+from orderloom.sources.text_files import read_numbered_lines
 
 
 def last_orders_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -27,6 +30,7 @@ def user_features_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, schema, merge=last_label_line())
 
 
+@frees_scratch
 def last_orders_upsert(
     spark: SparkSession,
     data: Locations,
@@ -49,6 +53,7 @@ def last_orders_upsert(
     return _with_change_kind(table.read_unmerged(before=batch), table.read_batch(batch))
 
 
+@frees_scratch
 def user_features_upsert(
     spark: SparkSession,
     data: Locations,
@@ -62,14 +67,34 @@ def user_features_upsert(
 
     The lines are committed to ``user_features`` in ``n_batches`` consecutive ranges, so a long
     delivery becomes visible piece by piece. The outcome depends on ``line_id`` alone, never on how
-    lines were batched or how often they were sent. If each delivery numbers its lines from 1, give
-    later ones a greater ``line_offset``. Returns the table.
+    lines were batched or how often they were sent. Text files have no ids of their own: their lines
+    are numbered on from all earlier deliveries, and the table ``delivered_lines`` records them so
+    that none counts twice. If tables number their lines from 1 each, give later ones a greater
+    ``line_offset``. Returns the table.
     """
     if n_batches < 1:
         raise ConfigurationError("n_batches must be at least 1")
-    table = user_features_table(spark, Output(spark, output).path("user_features"))
-    for lines in _line_ranges(LABEL_LINES.read(spark, data), n_batches):
-        table.add(parse_labels(lines, layout).withColumn("line_id", F.col("line_id") + line_offset))
+    out = Output(spark, output)
+    table = user_features_table(spark, out.path("user_features"))
+
+    def merge(lines: DataFrame) -> None:
+        for part in _line_ranges(lines, n_batches):
+            shifted = part.withColumn("line_id", F.col("line_id") + line_offset)
+            table.store(parse_labels(shifted, layout), table.next_batch())
+
+    if LABEL_LINES.is_text(spark, data):
+        schema = "line_id bigint, file_name string, line_key bigint"
+        delivered = AppendTable(spark, out.path("delivered_lines"), schema)
+        n_before = delivered.read().agg(F.zeroifnull(F.max("line_id"))).first()[0]
+        text = read_numbered_lines(spark, LABEL_LINES.existing_location(spark, data))
+        new = unseen_lines(with_line_key(text), delivered)
+        new = materialize(new.withColumn("line_id", F.col("line_id") + n_before))
+        # Recorded last: after a stop before that, the same lines get the same numbers again.
+        merge(new)
+        delivered.add(new)
+    else:
+        merge(LABEL_LINES.read(spark, data))
+    table.expire()
     return table.read()
 
 

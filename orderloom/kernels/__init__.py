@@ -1,7 +1,7 @@
 """Dense linear algebra that runs inside tasks, on the batches that Spark hands them.
 
 These modules travel to the executors with the task, so the executors need NumPy and PyArrow but
-not this package. To keep it so, they import nothing else from it.
+not this package. To keep it so, they import nothing from it but each other.
 """
 
 import sys

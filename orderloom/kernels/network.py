@@ -8,59 +8,82 @@ product of the two to the output of a hidden layer over both.
 import numpy as np
 import pyarrow as pa
 
+from orderloom.kernels.arrays import as_lists, as_matrix
+
 Weights = dict[str, np.ndarray]
 
-_NEGATIVES_PER_PAIR = 4
+NEGATIVES_PER_PAIR = 4
+
 _USERS_PER_STEP = 256
 _LEARNING_RATE = 0.04
 _EMBEDDING_DECAY = 0.02
 
 
-def initial_weights(n_slots: int, n_factors: int, n_hidden: int, seed: int) -> Weights:
-    """An untrained network."""
+def initial_layers(n_factors: int, n_hidden: int, seed: int) -> Weights:
+    """The untrained weights that all products share."""
     random = np.random.default_rng(seed)
-    weights = {
-        "embedding": random.normal(0, 0.05, (n_slots, n_factors)),
-        "slot_bias": np.full(n_slots, -np.log(_NEGATIVES_PER_PAIR)),
+    layers = {
         "factor_out": np.ones(n_factors),
         "hidden_in": random.normal(0, n_factors**-0.5, (2 * n_factors, n_hidden)),
         "hidden_bias": np.zeros(n_hidden),
         "hidden_out": random.normal(0, 0.05, n_hidden),
     }
-    return {name: values.astype(np.float32) for name, values in weights.items()}
+    return {name: values.astype(np.float32) for name, values in layers.items()}
 
 
-def pack(weights: Weights) -> np.ndarray:
-    """All weights as one vector."""
-    return np.concatenate([values.ravel() for values in weights.values()])
+def with_products(layers: Weights, rows: np.ndarray) -> Weights:
+    """A network for some products, each given as its embedding followed by its bias."""
+    return {**layers, "embedding": rows[:, :-1], "slot_bias": rows[:, -1]}
 
 
-def unpack(vector: np.ndarray, like: Weights) -> Weights:
-    """Undo ``pack``, taking names and shapes from another network of the same size."""
-    parts = np.split(vector.astype(np.float32), np.cumsum([v.size for v in like.values()])[:-1])
-    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
+def pack(layers: Weights, width: int) -> np.ndarray:
+    """The layers as rows like those of products, so that one aggregate averages both."""
+    values = np.concat([layer.ravel() for layer in layers.values()])
+    return np.pad(values, (0, -len(values) % width)).reshape(-1, width)
 
 
-def user_vectors(weights: Weights, histories: pa.ListArray) -> np.ndarray:
-    """The mean embedding of each non-empty list of slots."""
-    slots, lengths = _flatten(histories)
-    return _sum_runs(weights["embedding"][slots], lengths) / lengths[:, None]
+def unpack(rows: np.ndarray, like: Weights) -> Weights:
+    """Undo ``pack``, taking names and shapes from other layers of the same size."""
+    parts = np.split(rows.ravel(), np.cumsum([layer.size for layer in like.values()]))
+    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
+
 
+def probabilities(layers: Weights, users: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """The score, between 0 and 1, of each user vector with the product row beside it."""
+    logits = _forward(with_products(layers, products), users, np.arange(len(products)))[0]
+    return _sigmoid(logits.astype(np.float64))
 
-def probabilities(weights: Weights, users: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The score, between 0 and 1, of each user vector with the slot beside it."""
-    return _sigmoid(_forward(weights, users, slots)[0].astype(np.float64))
 
+def train_shard(histories: pa.Table, products: pa.Table, layers: Weights, seed: int) -> pa.Table:
+    """Train a copy on one shard, given the ``row`` of each ``slot`` that it needs.
 
-def train(weights: Weights, histories: pa.ListArray, random: np.random.Generator) -> Weights:
-    """The weights after one pass of Adam over the given users."""
+    Returns those rows after training, and the packed layers under negative slots.
+    """
+    histories, products = histories.sort_by("lot"), products.sort_by("slot")
+    known = products["slot"].to_numpy()
+    slots, decoys = (histories[name].combine_chunks() for name in ("slots", "decoys"))
+    trained = train(
+        with_products(layers, as_matrix(products["row"])),
+        pa.ListArray.from_arrays(slots.offsets, np.searchsorted(known, slots.values)),
+        np.searchsorted(known, decoys.values),
+        np.random.default_rng([seed, histories["shard"][0].as_py()]),
+    )
+    rows = np.column_stack([trained["embedding"], trained["slot_bias"]])
+    packed = pack({name: trained[name] for name in layers}, rows.shape[1])
+    numbers = np.append(np.arange(-len(packed), 0), known)
+    return pa.table({"slot": numbers, "row": as_lists(np.vstack([packed, rows]))})
+
+
+def train(
+    weights: Weights, histories: pa.ListArray, decoys: np.ndarray, random: np.random.Generator
+) -> Weights:
+    """The weights after one pass of Adam over the users, with negatives drawn from ``decoys``."""
     weights = {name: values.copy() for name, values in weights.items()}
     moments = {name: np.zeros((2, *values.shape), np.float32) for name, values in weights.items()}
-    n_slots = len(weights["slot_bias"])
     shuffled = histories.take(random.permutation(len(histories)))
     for step, start in enumerate(range(0, len(shuffled), _USERS_PER_STEP), 1):
         slots, lengths = _flatten(shuffled[start : start + _USERS_PER_STEP])
-        negatives = random.integers(n_slots, size=(len(slots), _NEGATIVES_PER_PAIR))
+        negatives = random.choice(decoys, (len(slots), NEGATIVES_PER_PAIR))
         for name, gradient in loss_gradients(weights, slots, lengths, negatives)[1].items():
             mean, square = moments[name]
             mean += 0.1 * (gradient - mean)

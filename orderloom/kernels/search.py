@@ -1,9 +1,13 @@
 """Largest inner products between a block of users and a block of products."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from orderloom.kernels.arrays import as_matrix
+
 MATCH_SCHEMA = pa.schema(
     {"user_no": pa.string(), "product_code": pa.string(), "score": pa.float64(), "rank": pa.int32()}
 )
@@ -19,7 +23,7 @@ def top_matches(users: pa.Table, products: pa.Table, k: int) -> pa.Table:
     """For each user, the ``k`` best products outside their list ``owned``, which may be null."""
     if not users.num_rows or not products.num_rows:
         return MATCH_SCHEMA.empty_table()
-    lengths = pa.array(np.linalg.norm(_matrix(products), axis=1))
+    lengths = pa.array(np.linalg.norm(as_matrix(products["vector"]), axis=1))
     products = products.append_column("length", lengths).sort_by(
         [("length", "descending"), ("product_code", "ascending")]
     )
@@ -27,7 +31,8 @@ def top_matches(users: pa.Table, products: pa.Table, k: int) -> pa.Table:
     owned_columns = pc.index_in(owned.values, products["product_code"].combine_chunks())
     excluded = pa.ListArray.from_arrays(owned.offsets, owned_columns)
 
-    columns, scores = _search(_matrix(users), _matrix(products), excluded, min(k, len(products)))
+    matrices = as_matrix(users["vector"]), as_matrix(products["vector"])
+    columns, scores = _search(*matrices, excluded, min(k, len(products)))
     rows, places = np.nonzero(scores > -np.inf)
     matches = [
         users["user_no"].take(rows),
@@ -38,6 +43,47 @@ def top_matches(users: pa.Table, products: pa.Table, k: int) -> pa.Table:
     return pa.table(matches, schema=MATCH_SCHEMA)
 
 
+def likeliest_cells(users: pa.Array, n_wanted: pa.Array, cells: pa.Table) -> pa.ListArray:
+    """For each user the cells whose centres score best, until they hold ``n_wanted`` products."""
+    sizes, lists = cells["n_members"].to_numpy(), []
+    for _, central, wanted in _central_scores(users, n_wanted, cells):
+        order = np.argsort(-central, axis=1)
+        n_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        is_chosen = np.empty(central.shape, bool)
+        np.put_along_axis(is_chosen, order, n_before < wanted, axis=1)
+        lists.append(_chosen_cells(is_chosen, cells))
+    return pa.concat_arrays(lists)
+
+
+def possible_cells(users: pa.Array, floors: pa.Array, cells: pa.Table) -> pa.ListArray:
+    """For each user all cells in which a score could exceed their floor.
+
+    No score exceeds that of the centre plus the user's length times the cell's radius, nor the
+    user's length times that of the cell's longest vector.
+    """
+    radii, longest, lists = cells["radius"].to_numpy(), cells["longest"].to_numpy(), []
+    for lengths, central, floor in _central_scores(users, floors, cells):
+        bounds = np.minimum(central + lengths * radii, lengths * longest)
+        lists.append(_chosen_cells(bounds > floor, cells))
+    return pa.concat_arrays(lists)
+
+
+def _central_scores(
+    users: pa.Array, values: pa.Array, cells: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some users at a time: their lengths, their scores with all centres, and their values."""
+    centres, step = as_matrix(cells["centre"]).T, max(1, _SCORES_PER_STEP // len(cells))
+    for start in range(0, len(users), step):
+        vectors = as_matrix(users[start : start + step])
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        yield lengths, vectors @ centres, values[start : start + step].to_numpy()[:, None]
+
+
+def _chosen_cells(is_chosen: np.ndarray, cells: pa.Table) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(is_chosen.sum(axis=1)))
+    return pa.ListArray.from_arrays(offsets, cells["cell"].to_numpy()[np.nonzero(is_chosen)[1]])
+
+
 def _search(
     users: np.ndarray, longest_first: np.ndarray, excluded: pa.ListArray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +116,3 @@ def _largest(scores: np.ndarray, excluded: pa.ListArray, k: int) -> tuple[np.nda
     best_first = np.lexsort((columns, -np.take_along_axis(scores, columns, 1)))
     columns = np.take_along_axis(columns, best_first, 1)
     return columns, np.take_along_axis(scores, columns, 1)
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)

@@ -1,14 +1,24 @@
-"""Collaborative filtering by matrix factorisation of who ordered what."""
+"""Collaborative filtering by matrix factorisation of who ordered what.
+
+Alternating least squares needs only sums over the links of each user or product. So the links of a
+hot one are summed in parts by many tasks, and its single vector is solved from the total. How the
+work is split has no effect on the model.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
+from orderloom.errors import ConfigurationError
 from orderloom.filesystem import Location
-from orderloom.functions.vectors import VECTOR_SIZE, sum_of
+from orderloom.functions.vectors import VECTOR_SIZE, unit
+from orderloom.kernels import least_squares
+from orderloom.kernels.arrays import as_lists, as_matrix
 from orderloom.operators.history import (
     distinct_pairs,
     identified,
@@ -18,38 +28,33 @@ from orderloom.operators.history import (
 from orderloom.operators.users import common_users, distinct_users, keep_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import with_position
-from orderloom.plans.scratch import materialize, pin_order
-from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import task_count
+from orderloom.plans.joins import LookupJoiner, join_lookup
+from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
+from orderloom.plans.shapes import own_part
+from orderloom.plans.sizing import hot_key_rows, task_count
 from orderloom.recommend.evaluation import hit_rate
 from orderloom.recommend.popularity import most_popular_unseen
-from orderloom.recommend.retrieval import SearchLimits, best_new_products
+from orderloom.recommend.retrieval import best_new_products
 from orderloom.sinks.files import write_parquet
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """Settings of implicit-feedback ALS (Hu, Koren and Volinsky, 2008).
-
-    ALS gathers all links of a user or product in one task. One with more than ``max_links`` is
-    therefore trained as several stand-ins that share its links, and their factors are added up.
-    """
+    """Settings of implicit-feedback ALS (Hu, Koren and Volinsky, 2008)."""
 
     n_factors: int = VECTOR_SIZE
     n_iterations: int = 5
     regularization: float = 0.5
     confidence: float = 4.0
-    max_links: int = 250_000
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.n_factors, self.n_iterations, self.regularization) <= 0:
+            raise ConfigurationError(f"sizes and the regularization must be positive: {self}")
 
-DEFAULT_FACTORS = FactorSettings()
 
-# Rare products get short vectors, which the search skips, so it can afford a large matrix.
-_SEARCH_LIMITS = SearchLimits(matrix_rows=262_144)
+DEFAULT_FACTORS = FactorSettings()
 
 # The share enters the search as one more element. A small unit keeps the users' vectors short.
 _SHARE_UNIT = 0.125
@@ -65,18 +70,16 @@ class FactorModel:
     @classmethod
     def fit(cls, pairs: DataFrame, settings: FactorSettings = DEFAULT_FACTORS) -> "FactorModel":
         """Learn from distinct pairs, which are read several times."""
-        nodes = run_together(
+        users, products = run_together(
             pairs.sparkSession,
-            users=lambda: _number_nodes(products_per_user(pairs), settings),
-            products=lambda: _number_nodes(users_per_product(pairs), settings),
-        )
-        links = _with_node_id(pairs, nodes["users"], "user_no", "product_code", "user")
-        links = _with_node_id(links, nodes["products"], "product_code", "user_no", "item")
-        user_factors, product_factors = _factorize(links, task_count(pairs), settings)
-        return cls(
-            users=_join_parts(nodes["users"], user_factors, settings),
-            products=_join_parts(nodes["products"], product_factors, settings),
-        )
+            users=lambda: _Side(pairs, products_per_user(pairs), "product_code", settings),
+            products=lambda: _Side(pairs, users_per_product(pairs), "user_no", settings),
+        ).values()
+        user_vectors = users.random_vectors()
+        for _ in range(settings.n_iterations):
+            product_vectors = products.solve(user_vectors)
+            user_vectors = users.solve(product_vectors)
+        return cls(users.with_degree(user_vectors), products.with_degree(product_vectors))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
@@ -101,10 +104,11 @@ class FactorModel:
         share = F.col("n_users") / max(self.users.count(), 1)
         users = self.users.withColumn("vector", F.array_append("vector", _SHARE_UNIT))
         products = self.products.withColumn("vector", F.array_append("vector", share / _SHARE_UNIT))
-        best = best_new_products(users, products, pairs, k, _SEARCH_LIMITS)
+        best = best_new_products(users, products, pairs, k)
         return best.select("user_no", "rank", "product_code", "score")
 
 
+@frees_scratch
 def factor_model_recommendations(
     spark: SparkSession,
     data: Locations,
@@ -137,42 +141,74 @@ def factor_model_recommendations(
     return results["recommendations"]
 
 
-def _number_nodes(degrees: DataFrame, settings: FactorSettings) -> DataFrame:
-    """One row per stand-in of each key, with the consecutive integer ``id`` that ALS needs."""
-    key, degree = degrees.columns
-    sized = degrees.withColumn("n_parts", F.ceil(F.col(degree) / settings.max_links))
-    nodes = sized.sortWithinPartitions(key).withColumn("part", every_part("n_parts"))
-    return with_position(pin_order(nodes), "id")
-
-
-def _with_node_id(pairs: DataFrame, nodes: DataFrame, key: str, other: str, name: str) -> DataFrame:
-    first_ids = nodes.where(F.col("part") == 0).select(key, "id", "n_parts")
-    node_id = F.col("id") + own_part(other, "n_parts")
-    return join_lookup(pairs, first_ids, key).select(*pairs.columns, node_id.alias(name))
-
-
-def _factorize(
-    links: DataFrame, n_blocks: int, settings: FactorSettings
-) -> tuple[DataFrame, DataFrame]:
-    """``id`` and ``features`` of the user nodes and of the product nodes."""
-    ratings = materialize(links.select("user", "item", F.lit(1.0).alias("rating")))
-    if ratings.isEmpty():
-        nothing = ratings.selectExpr("user AS id", "array(float(0)) AS features")
-        return nothing, nothing
-    model = ALS(
-        implicitPrefs=True,
-        rank=settings.n_factors,
-        maxIter=settings.n_iterations,
-        regParam=settings.regularization,
-        alpha=settings.confidence,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(ratings)
-    return model.userFactors, model.itemFactors
-
-
-def _join_parts(nodes: DataFrame, factors: DataFrame, settings: FactorSettings) -> DataFrame:
-    key, degree = nodes.columns[:2]
-    vector = sum_of("features", settings.n_factors).alias("vector")
-    return nodes.join(factors, "id").groupBy(key, degree).agg(vector)
+class _Side:
+    """The users or the products, with their links cut into parts of a size that suits a task."""
+
+    def __init__(self, pairs: DataFrame, degrees: DataFrame, other: str, settings: FactorSettings):
+        self._key, degree = degrees.columns
+        self._degrees, self._settings = materialize(degrees), settings
+        n_parts = F.ceil(F.col(degree) / hot_key_rows(pairs.sparkSession)).alias("n_parts")
+        hot = self._degrees.select(self._key, n_parts).where(F.col("n_parts") > 1)
+        self._has_hot_keys = not hot.isEmpty()
+        links = pairs.withColumn("part", F.lit(None).cast("bigint"))
+        if self._has_hot_keys:
+            sized = join_lookup(pairs, materialize(hot), self._key, "left")
+            links = materialize(sized.withColumn("part", own_part(other, "n_parts")))
+        self._links = LookupJoiner(links, other)
+        self._n_tasks = task_count(pairs, settings.n_factors)
+        self._tables: list[ScratchTable] = []
+
+    def random_vectors(self) -> DataFrame:
+        """A unit vector per key that depends only on the key and the seed."""
+        seed, places = F.lit(self._settings.seed), range(self._settings.n_factors)
+        draws = F.array(*(F.hash(self._key, seed, F.lit(place)) + 0.5 for place in places))
+        return materialize(self._degrees.select(self._key, unit(draws).alias("vector")))
+
+    def solve(self, partners: DataFrame) -> DataFrame:
+        """The best vectors given those of the other side. They replace those of the last call."""
+        terms = {
+            "gram": _gram_matrix(partners, self._settings.n_factors),
+            "confidence": self._settings.confidence,
+            "regularization": self._settings.regularization,
+        }
+        solved = ScratchTable(
+            self._links.join(partners)
+            .repartition(self._n_tasks, self._key, "part")
+            .sortWithinPartitions(self._key)
+            .select(F.col(self._key).alias("key"), F.isnotnull("part").alias("is_split"), "vector")
+            .mapInArrow(
+                partial(least_squares.solve_sorted, **terms),
+                "key string, is_split boolean, values array<double>",
+            )
+        )
+        tables, vectors = [solved], solved.rows.where("NOT is_split").select("key", "values")
+        if self._has_hot_keys:
+            tables.append(ScratchTable(_solve_parts(solved.rows.where("is_split"), terms)))
+            vectors = vectors.union(tables[-1].rows)
+        for table in self._tables:
+            table.drop()
+        self._tables = tables
+        return vectors.toDF(self._key, "vector")
+
+    def with_degree(self, vectors: DataFrame) -> DataFrame:
+        """The vectors with the number of links of their key."""
+        return self._degrees.join(vectors, self._key)
+
+
+def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
+    parts = vectors.select("vector").mapInArrow(least_squares.gram_cells, "cell long, value double")
+    sums = dict(parts.groupBy("cell").sum("value").collect())
+    return np.reshape([sums.get(cell, 0.0) for cell in range(size * size)], (size, size))
+
+
+def _solve_parts(parts: DataFrame, terms: dict) -> DataFrame:
+    """Add up the moments of each key's parts, cell by cell, and solve once."""
+
+    @F.arrow_udf("array<double>")
+    def solve(moments: pa.Array) -> pa.Array:
+        return as_lists(least_squares.solve(as_matrix(moments), **terms))
+
+    cells = parts.select("key", F.posexplode("values").alias("cell", "value"))
+    sums = cells.groupBy("key", "cell").agg(F.sum("value").alias("value"))
+    moments = F.sort_array(F.collect_list(F.struct("cell", "value")))["value"]
+    return sums.groupBy("key").agg(moments.alias("moments")).select("key", solve("moments"))

@@ -3,21 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import ConfigurationError
-from orderloom.functions.bits import bit_at
-from orderloom.functions.vectors import sum_of
+from orderloom.functions.text import split_fields
 from orderloom.operators.features import label_level
-from orderloom.operators.history import MIN_ACTIVE_PRODUCTS, distinct_pairs
+from orderloom.operators.history import MIN_ACTIVE_PRODUCTS, distinct_pairs, products_per_user
+from orderloom.operators.users import keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import rank_globally
-from orderloom.plans.scratch import materialize
-from orderloom.plans.sizing import task_count
-from orderloom.recommend.popularity import best_sellers
+from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
+from orderloom.plans.shapes import own_part
+from orderloom.plans.sizing import hot_key_rows, task_count
 from orderloom.sources.datasets import LABEL_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.labels import (
     STANDARD_LABEL_LAYOUT,
     LabelLayout,
-    field_values,
     is_label_field,
     lines_with_device,
 )
@@ -28,94 +26,106 @@ _VOLUME_STEPS = (1, MIN_ACTIVE_PRODUCTS, 4 * MIN_ACTIVE_PRODUCTS)
 # A label value's own rate counts as much as the overall rate once this many users have it.
 _PRIOR_USERS = 20
 
+_FIELDS_PER_LINE = 260
+_LEVEL = ("field_no", "level")
 
+
+@frees_scratch
 def label_importance_ranking(
-    spark: SparkSession,
-    data: Locations,
-    *,
-    n_best_sellers: int = 12,
-    layout: LabelLayout = STANDARD_LABEL_LAYOUT,
+    spark: SparkSession, data: Locations, *, layout: LabelLayout = STANDARD_LABEL_LAYOUT
 ) -> DataFrame:
     """Rank all label fields by how well they predict orders, to renew the list of model features.
 
     Each field alone answers yes/no questions about every labelled user: whether they ordered each
-    best seller, and whether they ordered few or many products. ``product_gain`` and
-    ``volume_gain`` are the shares of the uncertainty that it removes, and ``importance`` is their
-    mean. Each user is predicted from the other users only, so a field that merely tells users
-    apart gains nothing.
+    product, and whether they ordered few or many. ``product_gain`` and ``volume_gain`` are the
+    shares of the squared error of guessing that it removes, and ``importance`` is their mean. Each
+    user is predicted from the other users only. So a field that merely tells users apart gains
+    nothing, and a product with a single user poses no question.
     """
-    if not 1 <= n_best_sellers <= 60:
-        raise ConfigurationError("n_best_sellers must be between 1 and 60")
-    pairs = materialize(distinct_pairs(ORDER_RECORDS.read(spark, data)))
-    products = best_sellers(pairs, n_best_sellers)
-    counts = _count_answers(LABEL_LINES.read(spark, data), pairs, products, layout)
-    fields = _gains(materialize(counts)).select(
+    users = ScratchTable(_label_levels(LABEL_LINES.read(spark, data), layout))
+    pairs = distinct_pairs(keep_users(ORDER_RECORDS.read(spark, data), users.rows))
+    answers = materialize(_yes_answers(pairs))
+    questions = materialize(
+        answers.groupBy("question", "on_volume")
+        .agg(
+            (F.count("*") / max(users.n_rows, 1)).alias("rate"),
+            F.ceil(F.count("*") / hot_key_rows(spark)).alias("n_parts"),
+            F.count("*").alias("n_askers"),
+        )
+        .where(F.col("n_askers") > 1)
+    )
+    fields = _gains(users.rows, answers.drop("on_volume"), questions, layout).select(
         "field_no",
         ((F.col("product_gain") + F.col("volume_gain")) / 2).alias("importance"),
         "product_gain",
         "volume_gain",
         F.col("field_no").isin(list(layout.feature_fields)).alias("is_model_feature"),
     )
-    ranked = rank_globally(fields, [F.desc("importance"), "field_no"], "rank")
+    ranked = rank_globally(materialize(fields), [F.desc("importance"), "field_no"], "rank")
     return ranked.select(F.col("rank").cast("int"), *fields.columns)
 
 
-def _answers(pairs: DataFrame, products: list[str]) -> DataFrame:
-    """Per user, a word of ``answers``: one bit per volume step, then one per given product."""
-    place = F.array_position(F.lit(products).cast("array<string>"), F.col("product_code"))
-    ordered = F.bit_or(F.when(place > 0, bit_at(place - 1 + len(_VOLUME_STEPS))).otherwise(0))
-    steps = (F.when(F.count("*") >= n, 1 << i).otherwise(0) for i, n in enumerate(_VOLUME_STEPS))
-    return pairs.groupBy("user_no").agg(sum(steps, ordered).alias("answers"))
-
-
-def _count_answers(
-    lines: DataFrame, pairs: DataFrame, products: list[str], layout: LabelLayout
-) -> DataFrame:
-    """Per field, label level and question: ``n_users`` and ``n_yes``, by each user's last line."""
-    users = (
+def _label_levels(lines: DataFrame, layout: LabelLayout) -> DataFrame:
+    """Per user, a number for the level of each field of their last line."""
+    levels = F.transform(split_fields("line"), lambda value: F.xxhash64(label_level(value)))
+    return (
         lines_with_device(lines, layout)
         .groupBy("user_no")
         .agg(F.max_by("line", "line_id").alias("line"))
-        .join(_answers(pairs, products), "user_no", "left")
         .repartition(task_count(lines), "user_no")
-        .select(F.zeroifnull("answers").alias("answers"), "line")
-    )
-    values = field_values(users).where(is_label_field(layout))
-    n_questions = len(_VOLUME_STEPS) + len(products)
-    yes_counts = F.array(*(F.sum(F.getbit("answers", F.lit(i))) for i in range(n_questions)))
-    return (
-        values.groupBy("field_no", "value")
-        .agg(F.count("*").alias("n_users"), yes_counts.alias("n_yes"))
-        .groupBy("field_no", label_level(F.col("value")).alias("level"))
-        .agg(F.sum("n_users").alias("n_users"), sum_of("n_yes", n_questions).alias("n_yes"))
-        .select("field_no", "level", "n_users", F.posexplode("n_yes").alias("question", "n_yes"))
+        .select("user_no", levels.alias("levels"))
     )
 
 
-def _gains(counts: DataFrame) -> DataFrame:
-    """Per field, the leave-one-out log likelihood gained, as a share of that of guessing."""
-    n_users, n_yes, rate = F.col("n_users"), F.col("n_yes"), F.col("rate")
-    rates = counts.groupBy("field_no", "question").agg(
-        (F.sum(n_yes) / F.sum(n_users)).alias("rate")
-    )
+def _yes_answers(pairs: DataFrame) -> DataFrame:
+    """Each user with a number for each ``question`` that they answer with yes."""
+    steps = products_per_user(pairs).withColumn("step", F.explode(F.lit(list(_VOLUME_STEPS))))
+    reached = steps.where(F.col("n_products") >= F.col("step"))
+    volumes = reached.select("user_no", F.col("step").cast("bigint"), F.lit(True))
+    products = pairs.select("user_no", F.xxhash64("product_code"), F.lit(False))
+    return volumes.union(products).toDF("user_no", "question", "on_volume")
 
-    def gain(n: Column, base: Column) -> Column:
-        from_others = (n - 1 + _PRIOR_USERS * base) / (n_users - 1 + _PRIOR_USERS)
-        return F.zeroifnull(n * F.log(F.try_divide(from_others, base)))
 
-    def uncertainty(n: Column, base: Column) -> Column:
-        return F.zeroifnull(-n * F.log(base))
+def _gains(
+    users: DataFrame, answers: DataFrame, questions: DataFrame, layout: LabelLayout
+) -> DataFrame:
+    """Per field, the share of the error of guessing that leave-one-out prediction removes.
 
-    def share(asked: Column) -> Column:
-        gained, total = (
-            F.sum(F.when(asked, term(n_yes, rate) + term(n_users - n_yes, 1 - rate)))
-            for term in (gain, uncertainty)
-        )
-        return F.zeroifnull(F.try_divide(gained, total))
+    Nearly all answers are no. So the errors are first taken as if all were, which needs just the
+    sum of the squared rates, and then corrected where some users of a level say yes.
+    """
 
-    on_volume = F.col("question") < len(_VOLUME_STEPS)
-    return (
-        join_lookup(counts, rates, ["field_no", "question"])
-        .groupBy("field_no")
-        .agg(share(~on_volume).alias("product_gain"), share(on_volume).alias("volume_gain"))
+    def by_level(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode("levels").alias(*_LEVEL)).where(is_label_field(layout))
+
+    sizes = materialize(by_level(users).groupBy(*_LEVEL).agg(F.count("*").alias("n_users")))
+    # A question's answers come together before they multiply, so that they are summed on the spot.
+    asked = join_lookup(join_lookup(answers, questions, "question"), users, "user_no").repartition(
+        task_count(answers, _FIELDS_PER_LINE), "question", own_part("user_no", "n_parts")
+    )
+    counts = by_level(asked).groupBy(*_LEVEL, "question", "on_volume", "rate").count()
+
+    n_users, n_yes, rate = F.col("n_users"), F.col("count"), F.col("rate")
+    weight = n_users - 1 + _PRIOR_USERS
+    if_no, pull = (n_yes + _PRIOR_USERS * rate) / weight, _PRIOR_USERS / weight
+    error = n_yes * (1 - if_no + 1 / weight) ** 2 + (n_users - n_yes) * if_no**2
+    corrections = join_lookup(counts, sizes, _LEVEL).select(
+        "field_no",
+        "on_volume",
+        (n_yes * (1 - 2 * rate)).alias("guessing"),
+        (error - n_users * (pull * rate) ** 2).alias("predicting"),
+    )
+    errors = corrections
+    for on_volume, squares in questions.groupBy("on_volume").agg(F.sum(rate * rate)).collect():
+        guessing = n_users * squares
+        errors = errors.union(sizes.select("field_no", F.lit(on_volume), guessing, guessing * pull**2))
+
+    def gain(is_asked: Column) -> Column:
+        left, before = (F.sum(F.when(is_asked, F.col(name))) for name in ("predicting", "guessing"))
+        return F.when(before > 1e-9, F.round(1 - left / before, 12)).otherwise(0.0)
+
+    on_volume = F.col("on_volume")
+    shares = errors.groupBy("field_no").agg(
+        gain(~on_volume).alias("product_gain"), gain(on_volume).alias("volume_gain")
     )
+    return sizes.select("field_no").distinct().join(shares, "field_no", "left").fillna(0.0)

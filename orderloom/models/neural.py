@@ -1,30 +1,33 @@
 """Neural collaborative filtering, trained across the cluster.
 
-The network has no weights per user and a bounded number per product, so its size does not grow
-with the data and it can be broadcast. Every task trains a copy on its share of the users, Spark
-averages the copies, and training goes on from that average (McMahan et al., 2017).
+Every product has an embedding of its own, kept in a table; only the few dense layers are sent to
+all tasks. The users are cut into shards of a fixed size. In each epoch every shard is joined to the
+embeddings it needs and trains a copy, and Spark averages the copies product by product (McMahan et
+al., 2017).
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
 from orderloom.filesystem import Location
+from orderloom.functions.vectors import mean_of
 from orderloom.kernels import network
-from orderloom.operators.history import distinct_pairs, users_per_product
+from orderloom.kernels.arrays import as_matrix
+from orderloom.operators.history import distinct_pairs, products_per_user, users_per_product
 from orderloom.operators.users import keep_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import rank_globally, rank_in_group
-from orderloom.plans.scratch import materialize, pin_order
-from orderloom.plans.sizing import measured, task_count, use_all_cores
+from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
+from orderloom.plans.shapes import own_part
+from orderloom.plans.sizing import measured, shuffle_partitions, use_all_cores
 from orderloom.recommend.evaluation import ranking_hit_rates
 from orderloom.recommend.popularity import by_popularity
 from orderloom.sinks.files import write_parquet
@@ -36,28 +39,28 @@ from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, L
 class NeuralSettings:
     """The network's size and training time.
 
-    The ``n_own_slots`` most popular products have an embedding each; any others take turns over
-    ``n_shared_slots`` more. The copies are averaged ``n_averagings`` times. A task with few users
-    goes over all of them each time; one with many takes the next portion, and so sees each once.
+    An epoch is one pass over all pairs. Neither it nor the shards depend on the size of the
+    cluster.
     """
 
     n_factors: int = 16
     n_hidden: int = 32
-    n_averagings: int = 4
-    n_own_slots: int = 12_288
-    n_shared_slots: int = 4_096
+    n_epochs: int = 4
+    pairs_per_shard: int = 32_768
     seed: int = 0
 
 
 DEFAULT_NETWORK = NeuralSettings()
 
-# A task's users are divided only into portions of at least this many.
-_USERS_PER_PORTION = 10_000
+# A longer history trains as several examples of about this length, which share out its products.
+_PRODUCTS_PER_EXAMPLE = 256
+
+_INITIAL_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
 class NeuralScorer:
-    """A trained network, and the ``slot`` and ``n_users`` of each product it knows."""
+    """The dense ``weights``, and each product's ``n_users`` and ``row``: embedding, then bias."""
 
     products: DataFrame
     weights: network.Weights
@@ -65,15 +68,24 @@ class NeuralScorer:
     @classmethod
     def fit(cls, pairs: DataFrame, settings: NeuralSettings = DEFAULT_NETWORK) -> "NeuralScorer":
         """Learn from distinct pairs, which are read several times."""
-        products = _assign_slots(users_per_product(pairs), settings)
-        n_slots = min(products.count(), settings.n_own_slots + settings.n_shared_slots)
-        weights = network.initial_weights(
-            n_slots, settings.n_factors, settings.n_hidden, settings.seed
-        )
-        portions = _portions(_histories(pairs, products), task_count(pairs), settings.n_averagings)
-        for step, shards in zip(range(settings.n_averagings), cycle(portions)):
-            weights = _train_copies(shards, weights, [settings.seed, step])
-        return cls(products, weights)
+        chart = ScratchTable(rank_globally(users_per_product(pairs), by_popularity(), "slot"))
+        examples = materialize(_examples(pairs, chart.rows, settings))
+        rows = ScratchTable(chart.rows.select("slot", _initial_row(settings).alias("row")))
+        layers = network.initial_layers(settings.n_factors, settings.n_hidden, settings.seed)
+        for epoch in range(settings.n_epochs if chart.n_rows else 0):
+            seed = settings.seed * settings.n_epochs + epoch
+            drawn = examples.withColumn("decoys", _decoys(chart.n_rows, seed))
+            earlier, rows = rows, ScratchTable(_train_epoch(drawn, rows.rows, layers, seed))
+            earlier.drop()
+            packed = rows.rows.where(F.col("slot") < 0).toArrow().sort_by("slot")
+            layers = network.unpack(as_matrix(packed["row"]), like=layers)
+        return cls(materialize(chart.rows.join(rows.rows, "slot").drop("slot")), layers)
+
+    @property
+    def vectors(self) -> DataFrame:
+        """Each ``product_code`` with its embedding as ``vector``."""
+        vector = F.slice("row", 1, len(self.weights["factor_out"]))
+        return self.products.select("product_code", vector.alias("vector"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeuralScorer":
@@ -101,25 +113,21 @@ class NeuralScorer:
         Users are described by their ``pairs``, which may be newer than the model. Candidates of a
         user with no known product there are left out.
         """
-        weights = candidates.sparkSession.sparkContext.broadcast(self.weights)
-
-        @F.arrow_udf("array<float>")
-        def embed(slots: pa.Array) -> pa.Array:
-            vectors = network.user_vectors(weights.value, slots)
-            return pa.array(list(vectors), pa.list_(pa.float32()))
+        layers = self.weights
 
         @F.arrow_udf("double")
-        def probability(users: pa.Array, slots: pa.Array) -> pa.Array:
-            vectors = users.flatten().to_numpy().reshape(len(users), -1)
-            return pa.array(network.probabilities(weights.value, vectors, slots.to_numpy()))
-
-        users = _histories(pairs, self.products).select("user_no", embed("slots").alias("vector"))
-        known = join_lookup(candidates, self.products, "product_code")
-        return join_lookup(known, measured(users), "user_no").select(
-            *candidates.columns, probability("vector", "slot").alias("score"), "n_users"
+        def probability(users: pa.Array, rows: pa.Array) -> pa.Array:
+            return pa.array(network.probabilities(layers, as_matrix(users), as_matrix(rows)))
+
+        vector = mean_of("row", len(layers["factor_out"])).cast("array<float>").alias("vector")
+        users = join_lookup(pairs, self.products, "product_code").groupBy("user_no").agg(vector)
+        known = join_lookup(candidates, measured(users), "user_no")
+        return join_lookup(known, self.products, "product_code").select(
+            *candidates.columns, probability("vector", "row").alias("score"), "n_users"
         )
 
 
+@frees_scratch
 def neural_candidate_ranking(
     spark: SparkSession,
     data: Locations,
@@ -150,48 +158,48 @@ def neural_candidate_ranking(
     return results["ranking"].drop("n_users")
 
 
-def _assign_slots(popularity: DataFrame, settings: NeuralSettings) -> DataFrame:
-    index, n_own = F.col("place") - 1, settings.n_own_slots
-    slot = F.when(index < n_own, index).otherwise(n_own + (index - n_own) % settings.n_shared_slots)
-    chart = rank_globally(popularity, by_popularity(), "place")
-    return measured(chart.select("product_code", slot.cast("int").alias("slot"), "n_users"))
+def _examples(pairs: DataFrame, chart: DataFrame, settings: NeuralSettings) -> DataFrame:
+    """All histories as lists of ``slots``, each with a random ``lot`` and its ``shard``."""
+    n_parts = F.ceil(F.col("n_products") / _PRODUCTS_PER_EXAMPLE).alias("n_parts")
+    long = measured(products_per_user(pairs).select("user_no", n_parts).where("n_parts > 1"))
+    sized = join_lookup(pairs, long, "user_no", "left").fillna(1, "n_parts")
+    n_shards = max(1, math.ceil(pairs.count() / settings.pairs_per_shard))
+    lot = F.xxhash64("user_no", "part")
+    return (
+        join_lookup(sized, chart, "product_code")
+        .groupBy("user_no", own_part("product_code", "n_parts").alias("part"))
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        .select(F.pmod(lot, F.lit(n_shards)).alias("shard"), lot.alias("lot"), "slots")
+    )
 
 
-def _histories(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Each user's set of slots, which the number of slots bounds even for the largest account."""
-    slots = F.sort_array(F.collect_set("slot")).alias("slots")
-    return join_lookup(pairs, products, "product_code").groupBy("user_no").agg(slots)
+def _initial_row(settings: NeuralSettings) -> Column:
+    draws = (F.hash("slot", F.lit(settings.seed), F.lit(i)) for i in range(settings.n_factors))
+    embedding = (draw / 2**31 * _INITIAL_SPREAD for draw in draws)
+    return F.array(*embedding, F.lit(-math.log(network.NEGATIVES_PER_PAIR))).cast("array<float>")
 
 
-def _portions(histories: DataFrame, n_tasks: int, most: int) -> list[DataFrame]:
-    """All histories, shuffled and cut into at most ``most`` portions that each span all tasks."""
-    lot = F.xxhash64("user_no").alias("lot")
-    spread = histories.repartition(n_tasks, "user_no").select("slots", lot)
-    shards = pin_order(spread.sortWithinPartitions("lot"))
-    n_users = shards.count()
-    n_portions = min(max(n_users // (n_tasks * _USERS_PER_PORTION), 1), most, n_users)
-    return [shards.where(F.pmod("lot", F.lit(n_portions)) == i) for i in range(n_portions)]
+def _decoys(n_slots: int, seed: int) -> Column:
+    """As many slots as the history has, drawn evenly from all, to serve as negatives."""
 
+    def draw(slot: Column) -> Column:
+        return F.pmod(F.xxhash64("lot", slot, F.lit(seed)), F.lit(n_slots)) + 1
 
-def _train_copies(shards: DataFrame, weights: network.Weights, seed: list[int]) -> network.Weights:
-    """Train a copy on every shard and average the copies, weighted by their users."""
-    start = shards.sparkSession.sparkContext.broadcast(weights)
+    return F.transform("slots", draw)
 
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy, n_users = start.value, 0
-        for batch in batches:
-            random = np.random.default_rng([*seed, batch["shard"][0].as_py(), n_users])
-            copy = network.train(copy, batch["slots"], random)
-            n_users += batch.num_rows
-        if n_users:
-            values = network.pack(copy)
-            columns = [np.arange(len(values)), values, np.full(len(values), n_users)]
-            yield pa.record_batch(columns, names=["index", "value", "n_users"])
 
-    copies = shards.withColumn("shard", F.spark_partition_id()).mapInArrow(
-        train_copy, "index bigint, value float, n_users bigint"
+def _train_epoch(
+    examples: DataFrame, rows: DataFrame, layers: network.Weights, seed: int
+) -> DataFrame:
+    """Each slot's ``row``, averaged over the shards that trained it. Every slot is in some."""
+    n_tasks = shuffle_partitions(examples.sparkSession)
+    slots = F.explode(F.concat("slots", "decoys")).alias("slot")
+    needs = examples.select(F.col("shard").alias("needed_by"), slots).distinct()
+    supplies = join_lookup(needs, rows, "slot").repartition(n_tasks, "needed_by")
+    shards = examples.repartition(n_tasks, "shard").groupBy("shard")
+    copies = shards.cogroup(supplies.groupBy("needed_by")).applyInArrow(
+        lambda histories, products: network.train_shard(histories, products, layers, seed),
+        "slot bigint, row array<float>",
     )
-    mean = F.sum(F.col("value").cast("double") * F.col("n_users")) / F.sum("n_users")
-    averaged = copies.groupBy("index").agg(mean.alias("value")).toArrow().sort_by("index")
-    start.unpersist()
-    return network.unpack(averaged["value"].to_numpy(), like=weights)
+    mean = mean_of("row", len(layers["factor_out"]) + 1).cast("array<float>")
+    return copies.groupBy("slot").agg(mean.alias("row"))

@@ -12,11 +12,12 @@ from orderloom.operators.history import PAIR_KEY, distinct_pairs
 from orderloom.operators.users import distinct_users, keep_users
 from orderloom.output import Output
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import measured
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
 
 
+@frees_scratch
 def product_vectors_learn(
     spark: SparkSession,
     data: Locations,
@@ -27,7 +28,8 @@ def product_vectors_learn(
     """Learn a unit vector for each training product; products of the same users lie close.
 
     Writes ``vector_lines`` in the form that candidate expansion reads. Reports how close users are
-    to their test product, and to an average product for comparison.
+    to their test product, and to an average product for comparison. ``n_arbitrary`` counts the
+    products of which nothing could be learnt, whose direction means nothing.
     """
     out = Output(spark, output)
     size = settings.n_factors
@@ -38,15 +40,24 @@ def product_vectors_learn(
     # about its direction, so it gets an arbitrary one of its own.
     arbitrary = F.array(*(F.hash("product_code", F.lit(i)) + 0.5 for i in range(size)))
     nonzero = F.when(is_nonzero("vector"), F.col("vector")).otherwise(arbitrary)
-    vectors = materialize(factors.withColumn("vector", unit(nonzero)))
+    marked = factors.withColumns({"vector": unit(nonzero), "is_arbitrary": ~is_nonzero("vector")})
+    marked = materialize(marked)
+    vectors = marked.drop("is_arbitrary")
 
-    line = F.concat_ws(SEPARATOR, "product_code", F.col("vector").cast("array<string>"))
-    n_products = out.write_lines("vector_lines", vectors.select(line))
-    closeness = _closeness(vectors, pairs, distinct_pairs(TEST_ROWS.read(spark, data)), size)
-    out.report(n_products=n_products, **closeness)
+    out.report(
+        n_products=out.write_lines("vector_lines", as_vector_lines(vectors)),
+        n_arbitrary=marked.where("is_arbitrary"),
+        **_closeness(vectors, pairs, distinct_pairs(TEST_ROWS.read(spark, data)), size),
+    )
     return vectors
 
 
+def as_vector_lines(vectors: DataFrame) -> DataFrame:
+    """Each product's code and the elements of its ``vector`` as a ``line``."""
+    elements = F.col("vector").cast("array<string>")
+    return vectors.select(F.concat_ws(SEPARATOR, "product_code", elements).alias("line"))
+
+
 def _closeness(vectors: DataFrame, pairs: DataFrame, test_pairs: DataFrame, size: int) -> dict:
     """Mean cosines between users' training products and their new test products, or any product."""
     centre = F.lit(vectors.agg(mean_of("vector", size)).first()[0]).cast("array<double>")

@@ -14,7 +14,7 @@ from orderloom.operators.features import current_features, label_level
 from orderloom.operators.history import distinct_pairs
 from orderloom.operators.users import distinct_users
 from orderloom.output import Output
-from orderloom.plans.scratch import cached, materialize
+from orderloom.plans.scratch import cached, frees_scratch, materialize
 from orderloom.recommend.popularity import best_sellers
 from orderloom.sources.datasets import LABEL_LINES, ORDER_RECORDS, TEST_ROWS, Locations
 from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, parse_labels
@@ -48,9 +48,9 @@ class PropensityModel:
                 maxIter=30,
                 tol=1e-4,
             )
-            regression.fit(examples).write().overwrite().save(folder)
-        # The fitted object holds on to the session, which cannot be sent to tasks.
-        return cls.load(users.sparkSession, folder)
+            fitted = regression.fit(examples)
+        fitted.write().overwrite().save(folder)
+        return cls(fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
@@ -63,6 +63,7 @@ class PropensityModel:
         return self.regression.transform(_with_hashed(users)).select(*users.columns, score)
 
 
+@frees_scratch
 def label_propensity_scores(
     spark: SparkSession,
     data: Locations,

@@ -10,11 +10,12 @@ from orderloom.operators.features import user_profiles
 from orderloom.operators.history import distinct_pairs
 from orderloom.output import Output
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.sources.datasets import TRAIN_ROWS, VECTOR_LINES, Locations
 from orderloom.sources.vectors import usable_vectors
 
 
+@frees_scratch
 def user_segments(
     spark: SparkSession,
     data: Locations,

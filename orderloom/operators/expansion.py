@@ -52,32 +52,57 @@ def expand_to_numbers(lists: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def expand_to_text(lists: DataFrame, texts: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
-    """The lists whose codes all have ``elements`` in ``texts``.
+def look_up_lines(lines: DataFrame, lookup: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """Add to candidate lines their ``user_no``, ``codes``, and what is ``found`` for each code.
 
-    ``expanded`` is the user followed by the elements of each of the ``n_products`` codes. Lists
-    that come ``sorted_by`` some columns stay so.
+    ``lookup`` has a code and its value. Lines that come ``sorted_by`` some columns stay so.
     """
+    return look_up_each(with_codes(with_user(lines)), "codes", lookup, sorted_by)
+
+
+def judge_lines(looked_up: DataFrame) -> DataFrame:
+    """Add the ``missing_codes`` of each line, and the ``reason`` why it cannot be expanded whole.
+
+    That is ``no_user``, ``missing_vector``, or null.
+    """
+    is_whole = F.forall("found", F.isnotnull)
+    missing = F.filter("codes", lambda _, slot: F.get("found", slot).isNull())
+    return looked_up.withColumns(
+        {
+            "reason": F.when(F.col("user_no") == "", "no_user").when(~is_whole, MISSING_VECTOR),
+            "missing_codes": F.when(is_whole, F.array()).otherwise(F.array_distinct(missing)),
+        }
+    )
+
+
+def expand_or_set_aside(
+    lines: DataFrame, texts: DataFrame, sorted_by: Sequence[str] = ()
+) -> DataFrame:
+    """Every candidate line with the columns of both ``expanded_lines`` and ``set_aside_lines``."""
     lookup = texts.select("product_code", "elements")
-    looked_up = look_up_each(lists, "codes", lookup, sorted_by)
-    return looked_up.where(F.forall("found", F.isnotnull)).select(
+    judged, is_sound = judge_lines(look_up_lines(lines, lookup, sorted_by)), F.isnull("reason")
+    return judged.select(
         "line_id",
         "user_no",
         F.size("codes").alias("n_products"),
-        F.concat_ws("", "user_no", "found").alias("expanded"),
+        F.when(is_sound, F.concat_ws("", "user_no", "found")).alias("expanded"),
+        "reason",
+        "missing_codes",
+        F.when(~is_sound, F.col("line")).alias("line"),
     )
 
 
-def unexpandable_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """The candidate lines that cannot be expanded whole with the ``known`` codes, and why.
+def expanded_lines(judged: DataFrame) -> DataFrame:
+    """The sound lines. ``expanded`` is the user and the elements of all ``n_products`` codes."""
+    return judged.where(F.isnull("reason")).select("line_id", "user_no", "n_products", "expanded")
 
-    ``reason`` is ``no_user`` or ``missing_vector``; ``missing_codes`` lists the codes at fault.
-    """
-    candidates = with_codes(with_user(lines))
-    checked = look_up_each(candidates, "codes", known.select("product_code", F.lit(True)))
-    missing = F.filter("codes", lambda _, slot: F.get("found", slot).isNull())
-    reason = F.when(F.col("user_no") == "", "no_user").when(F.size(missing) > 0, MISSING_VECTOR)
-    faults = checked.select(
-        "line_id", reason.alias("reason"), F.array_distinct(missing).alias("missing_codes"), "line"
-    )
-    return faults.where(F.col("reason").isNotNull())
+
+def set_aside_lines(judged: DataFrame) -> DataFrame:
+    """The other lines, with their ``reason`` and ``missing_codes``."""
+    return judged.where(F.isnotnull("reason")).select("line_id", "reason", "missing_codes", "line")
+
+
+def unexpandable_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``set_aside_lines`` for some ``known`` codes, without expanding the others."""
+    flags = known.select("product_code", F.lit(True))
+    return set_aside_lines(judge_lines(look_up_lines(lines, flags)))

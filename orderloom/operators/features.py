@@ -21,10 +21,10 @@ def current_features(labels: DataFrame) -> DataFrame:
     return by_user.agg(last_label_line()["features"].alias("features"))
 
 
-def feature_lines(labels: DataFrame) -> DataFrame:
-    """Parsed labels as text lines: the device number, then every feature, empty if unknown."""
+def feature_line() -> Column:
+    """Parsed labels as a text ``line``: the device number, then every feature, empty if unknown."""
     features = F.array_join("features", SEPARATOR, null_replacement="")
-    return labels.select(F.concat_ws(SEPARATOR, "device_no", features).alias("line"))
+    return F.concat_ws(SEPARATOR, "device_no", features).alias("line")
 
 
 def label_level(value: Column) -> Column:

@@ -3,7 +3,7 @@
 A user set is a DataFrame with one row per ``user_no``, so it may be of any size.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,15 +101,34 @@ def align_sides(
 
 def verify_aligned(train: DataFrame, test: DataFrame) -> dict[str, int]:
     """Count the rows and users of both sides, and fail if any user is on one side only."""
-    totals = user_overlap(train, test).agg(
-        F.zeroifnull(F.sum("n_train_rows")).alias("n_train_rows"),
-        F.count_if(F.col("n_train_rows") > 0).alias("n_train_users"),
-        F.zeroifnull(F.sum("n_test_rows")).alias("n_test_rows"),
-        F.count_if(F.col("n_test_rows") > 0).alias("n_test_users"),
-        F.count_if(F.col("membership") != "both").alias("n_one_sided_users"),
+    return verify_all_aligned({"split": (train, test)})["split"]
+
+
+def verify_all_aligned(splits: Mapping[str, Sequence[DataFrame]]) -> dict[str, dict[str, int]]:
+    """``verify_aligned`` for several named pairs of train and test, in one shuffle."""
+    users = {
+        name: stack("side", {side: rows.select("user_no") for side, rows in zip(SIDES, sides)})
+        for name, sides in splits.items()
+    }
+    per_user = (
+        stack("split", users)
+        .where(is_present("user_no"))
+        .groupBy("split", "user_no")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
     )
-    figures = totals.first().asDict()
-    if figures["n_one_sided_users"]:
+
+    def totals(name: str) -> Column:
+        train, test = (F.when(F.col("split") == name, F.col(side)) for side in SIDES)
+        return F.struct(
+            F.zeroifnull(F.sum(train)).alias("n_train_rows"),
+            F.count_if(train > 0).alias("n_train_users"),
+            F.zeroifnull(F.sum(test)).alias("n_test_rows"),
+            F.count_if(test > 0).alias("n_test_users"),
+            F.count_if((train == 0) | (test == 0)).alias("n_one_sided_users"),
+        ).alias(name)
+
+    figures = per_user.agg(*map(totals, splits)).first().asDict(recursive=True)
+    if any(split["n_one_sided_users"] for split in figures.values()):
         raise DataCheckError(f"train and test do not have the same users: {figures}")
     return figures
 

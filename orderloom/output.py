@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import filesystem
 from orderloom.filesystem import Location
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import new_scratch_path
+from orderloom.plans.shapes import stack
 from orderloom.sinks import files
+from orderloom.sources.datasets import WHOLE_ROW, parse_split_lines
 from orderloom.sources.text_files import read_csv
 
 REPORT_FILE = "report.json"
@@ -22,6 +25,7 @@ logger = logging.getLogger(__name__)
 class Output:
     """Writes a job's datasets, each to a named subfolder that a rerun replaces.
 
+    Every write returns what the folder then holds, to verify it or to count it in the report.
     Without a folder the job writes to scratch space, which suits callers that only want the
     DataFrame it returns.
     """
@@ -34,36 +38,41 @@ class Output:
         """The location of a dataset."""
         return filesystem.join(self.folder, name)
 
-    def write_lines(self, name: str, lines: DataFrame) -> int:
-        """Publish a text column and return the number of lines."""
+    def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
+        """Publish a text column."""
         files.write_lines(lines, self.path(name))
-        return self.spark.read.text(self.path(name), lineSep="\n").count()
+        return self.spark.read.text(self.path(name), lineSep="\n")
 
-    def write_csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Publish comma-separated text, in subfolders by a column if named; return the rows."""
+    def write_csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Publish comma-separated text, in subfolders by a column if one is named.
+
+        Train and test rows that carry their ``WHOLE_ROW`` are written as that, unchanged.
+        """
+        if WHOLE_ROW in rows.columns:
+            return parse_split_lines(self.write_lines(name, rows.select(WHOLE_ROW))).drop(WHOLE_ROW)
         files.write_csv(rows, self.path(name), partition_by)
-        return self.read_csv(name, "first string").count()
+        as_text = ", ".join(f"{column} string" for column in rows.columns)
+        return read_csv(self.spark, self.path(name), as_text, multiline=True)
 
-    def write_all_csv(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Publish several datasets side by side and return their numbers of rows."""
+    def write_all_csv(self, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish several datasets side by side."""
         writes = {name: partial(self.write_csv, name, rows) for name, rows in datasets.items()}
         return run_together(self.spark, **writes)
 
-    def read_csv(self, name: str, schema: str) -> DataFrame:
-        """Read published comma-separated text back, to verify what was really stored."""
-        return read_csv(self.spark, self.path(name), schema, multiline=True)
-
-    def write_parquet(self, name: str, rows: DataFrame) -> int:
-        """Publish a typed table and return the number of rows."""
-        return self.store(name, rows).count()
-
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish a typed table and return its stored rows, for further use."""
+        """Publish a typed table."""
         files.write_parquet(rows, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, **figures) -> None:
-        """Log the job's key figures and keep them beside its datasets."""
+        """Log the job's key figures and keep them beside its datasets.
+
+        A DataFrame stands for its number of rows. All of those are counted in one pass.
+        """
+        tables = {name: v.select() for name, v in figures.items() if isinstance(v, DataFrame)}
+        if tables:
+            counts = (F.count_if(F.col("figure") == name) for name in tables)
+            figures.update(zip(tables, stack("figure", tables).agg(*counts).first()))
         logger.info("%s: %s", self.folder, figures)
         text = json.dumps(figures, indent=2, default=str) + "\n"
         filesystem.write_note(self.spark, self.path(REPORT_FILE), text)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import pin_order
 from orderloom.plans.shapes import row_lot
-from orderloom.plans.sizing import task_count
-
-MAX_WINDOW_ROWS = 1_000_000
+from orderloom.plans.sizing import hot_key_rows, task_count
 
 # monotonically_increasing_id() keeps the row's place within its partition in the low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -64,7 +62,7 @@ def rank_in_group(
     A window is used only if the caller's bound on a group's rows fits one task. Otherwise the
     ranks are differences of positions in one global order.
     """
-    if max_group_rows <= MAX_WINDOW_ROWS:
+    if max_group_rows <= hot_key_rows(rows.sparkSession):
         in_group = Window.partitionBy(group).orderBy(*order)
         return rows.withColumn("rank", F.row_number().over(in_group))
     numbered = rank_globally(rows, [group, *order], "_position")

@@ -69,6 +69,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         filesystem.remove(spark, folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in the shared folder. What the block writes there is removed afterwards."""
+    folder = new_scratch_path(spark, label)
+    try:
+        yield folder
+    finally:
+        filesystem.remove(spark, folder)
+
+
 class ScratchTable:
     """A DataFrame computed once and stored as Parquet.
 

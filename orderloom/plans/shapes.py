@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 _N_BUNDLES = 1024
+_COPIES_PER_ARRAY = 100_000
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -29,6 +30,13 @@ def part_of(stacked: DataFrame, label: str, name: str) -> DataFrame:
     return stacked.where(F.col(label) == name).drop(label)
 
 
+def differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """The distinct rows that two tables do not hold equally often."""
+    balance = F.sum(F.when(F.col("_copy") == "expected", 1).otherwise(-1))
+    both = stack("_copy", {"expected": expected, "actual": actual})
+    return both.groupBy(*expected.columns).agg(balance.alias("balance")).where("balance != 0")
+
+
 def row_lot(rows: DataFrame) -> Column:
     """A number that scatters the rows of a hot key and, unlike a random one, survives a retry.
 
@@ -48,6 +56,14 @@ def every_part(n_parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
 
+def repeated(rows: DataFrame, n_copies: str) -> DataFrame:
+    """Each row as often as a positive column says, in two steps so that no array gets long."""
+    firsts = F.sequence(F.lit(1), F.col(n_copies), F.lit(_COPIES_PER_ARRAY))
+    last = F.least(F.col(n_copies), F.col("_copy") + _COPIES_PER_ARRAY - 1)
+    runs = rows.withColumn("_copy", F.explode(firsts))
+    return runs.withColumn("_copy", F.explode(F.sequence("_copy", last))).drop("_copy", n_copies)
+
+
 def in_merge_groups(rows: DataFrame) -> GroupedData:
     """The rows grouped by bundles of whole tasks, to merge a table-wide sketch in two levels.
 

@@ -2,37 +2,40 @@
 
 Counting product pairs basket by basket suits ordinary users. It would not suit a reseller with a
 million products, whose basket alone holds half a trillion pairs. The widest baskets therefore
-take another route, which is just as exact:
+take another route, which is just as exact and makes only a few rows per product of a basket:
 
 * Each gets one bit, widest first, and each product gets the mask of the wide baskets it is in.
   What two products share there is the bit count of their masks, whatever the basket sizes.
 * That leaves the neighbours that are met in wide baskets only. Take the narrowest wide basket that
   two products share: their count depends just on their masks up to its bit. Products with the
   same such prefix are interchangeable and ties go to the smallest code, so only the first k + 1
-  codes of each prefix can be anyone's neighbour by this route. The widest basket has one prefix,
-  the next at most two, and so on.
+  codes of each prefix can be anyone's neighbour by this route.
+* A prefix with fewer bits than the product's k-th count so far can add nothing and is skipped. The
+  others are searched among their basket's prefixes in blocks, which also stops at that bound.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.functions.bits import bit_at
+from orderloom.kernels.overlaps import top_overlaps
 from orderloom.operators.history import products_per_user
+from orderloom.operators.users import drop_users
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import top_per_group
-from orderloom.plans.scratch import materialize
+from orderloom.plans.ordering import rank_globally, top_per_group
+from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import measured, task_count
+from orderloom.plans.sizing import measured, shuffle_partitions
 
 # Baskets with more products than this are wide.
 WIDE_BASKET = 128
 
-# A mask and all of its prefixes have to fit a signed 64-bit word.
-MAX_MASKED_BASKETS = 62
-
-# A wide basket gets a bit if it has few possible prefixes for its size, or very many slices.
-_PREFIXES_PER_SLICE = 8
-_MOST_SLICES_TO_PAIR = 64
+_WORD_BITS = 64
+_PREFIXES_PER_TASK = 4096
+_RIVAL_WORDS_PER_TASK = 1 << 18
 
 _LINK = ("product_code", "neighbour_code")
 _AS_NEIGHBOUR = {"product_code": "neighbour_code", "mask": "neighbour_mask"}
@@ -53,86 +56,123 @@ def top_neighbours(pairs: DataFrame, wide: DataFrame, k: int) -> DataFrame:
     ``pairs`` must be distinct, and is read several times; ``wide`` is its ``wide_baskets``. Returns
     ``product_code``, ``neighbour_code``, ``n_shared`` and ``rank``.
     """
-    masked_users = _worth_a_bit(wide)
-    if not masked_users:
-        return _strongest(_links_in_baskets(pairs.withColumn("mask", F.lit(0)), wide), k)
-
-    is_masked = F.col("user_no").isin(masked_users)
-    members = materialize(_masked_members(pairs.where(is_masked), masked_users))
-    masks = members.where(F.bit_count("prefix") == 1).select("product_code", "mask")
-    others = join_lookup(pairs.where(~is_masked), masks, "product_code", "left").fillna({"mask": 0})
-    counted = _strongest(_links_in_baskets(others, wide), k).drop("rank")
+    masked = ScratchTable(_worth_a_bit(wide))
+    if not masked.n_rows:
+        return _strongest(_both_ways(_meetings(pairs, wide)), k)
+
+    members = join_lookup(pairs, masked.rows, "user_no").select("product_code", "basket")
+    masks = materialize(_masks(members, math.ceil(masked.n_rows / _WORD_BITS)))
+    others = join_lookup(drop_users(pairs, masked.rows), masks, "product_code", "left")
+    met = _meetings(others, wide)
+    met = met.withColumn("n_shared", F.col("n_shared") + F.zeroifnull(_shared_bits()))
+    counted = materialize(_strongest(_both_ways(met), k))
+
+    floors = counted.where(F.col("rank") == k).select("product_code", F.col("n_shared").alias("floor"))
+    products = masks.join(floors, "product_code", "left").fillna(1, "floor")
+    members = products.select("*", F.explode("baskets").alias("basket")).drop("baskets")
+    by_mask = _links_by_mask(materialize(members.withColumn("prefix", _prefix())), k)
 
     # Both routes offer only a few links per product, and a counted link has the full number.
-    offers = counted.unionByName(_links_by_mask(members, k))
-    links = offers.repartition("product_code").groupBy(*_LINK)
+    links = counted.drop("rank").unionByName(by_mask).groupBy(*_LINK)
     return _strongest(links.agg(F.max("n_shared").alias("n_shared")), k)
 
 
-def _worth_a_bit(wide: DataFrame) -> list[str]:
-    """The users whose baskets go into the masks, widest first.
+def _worth_a_bit(wide: DataFrame) -> DataFrame:
+    """The users whose baskets go into the masks, numbered from 0 as ``basket``, widest first.
 
-    Each bit can double the prefixes, so it pays only for a basket with far more products than that.
+    A bit lengthens every mask, so it pays only for a basket with more products than its number.
     """
-    widest = wide.orderBy(F.desc("n_products"), "user_no").take(MAX_MASKED_BASKETS)
-    return [
-        basket.user_no
-        for bit, basket in enumerate(widest)
-        if basket.n_slices > min(2**bit / _PREFIXES_PER_SLICE, _MOST_SLICES_TO_PAIR)
-    ]
+    ranked = rank_globally(wide, [F.desc("n_products"), "user_no"], "place")
+    numbered = ranked.withColumn("basket", F.col("place") - 1)
+    return numbered.where(F.col("n_products") > F.col("basket")).select("user_no", "basket")
 
 
 def _strongest(links: DataFrame, k: int) -> DataFrame:
     return top_per_group(links, ["product_code"], [F.desc("n_shared"), "neighbour_code"], k)
 
 
-def _shared_bits(mask: str) -> Column:
-    return F.bit_count(F.col(mask).bitwiseAND(F.col("neighbour_mask")))
+def _meetings(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """The products that meet in a basket of ``pairs``, one way, with their masks if they have any.
 
-
-def _links_in_baskets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """The products that meet in a basket of ``pairs``, both ways, with all the users they share.
-
-    The pairs carry the ``mask`` of their product. A wide basket that got no bit is cut into slices,
-    which different tasks work on. Meetings are summed where they arise, before any shuffle.
+    A wide basket that got no bit is cut into slices, which different tasks work on. Meetings are
+    summed where they arise, before any shuffle.
     """
     sized = join_lookup(pairs, wide, "user_no", "left").fillna({"n_slices": 1})
-    member = ("user_no", "product_code", "mask")
-    left = sized.select(*member, own_part("product_code", "n_slices").alias("slice"))
-    right = sized.select(*member, every_part("n_slices").alias("slice"))
-    one_way = (
+    member = [name for name in _AS_NEIGHBOUR if name in pairs.columns]
+    left = sized.select("user_no", *member, own_part("product_code", "n_slices").alias("slice"))
+    right = sized.select("user_no", *member, every_part("n_slices").alias("slice"))
+    return (
         left.join(right.withColumnsRenamed(_AS_NEIGHBOUR), ["user_no", "slice"])
         .where(F.col("product_code") < F.col("neighbour_code"))
-        .groupBy(*_LINK)
-        .agg((F.count("*") + F.max(_shared_bits("mask"))).alias("n_shared"))
+        .groupBy(*member, *(_AS_NEIGHBOUR[name] for name in member))
+        .agg(F.count("*").alias("n_shared"))
     )
-    both_ways = F.stack(F.lit(2), *_LINK, *reversed(_LINK))
-    return one_way.select(both_ways.alias(*_LINK), "n_shared")
 
 
-def _masked_members(pairs: DataFrame, users: list[str]) -> DataFrame:
-    """The pairs of ``users``, each with its ``basket``, the product's ``mask`` and ``prefix``."""
-    bit = bit_at(F.array_position(F.lit(users), F.col("user_no")) - 1)
-    return (
-        pairs.groupBy("product_code")
-        .agg(F.bit_or(bit).alias("mask"))
-        .withColumn("basket", F.explode(F.sequence(F.lit(0), F.lit(len(users) - 1))))
-        .where(F.getbit("mask", "basket") == 1)
-        .withColumn("prefix", F.col("mask").bitwiseAND(bit_at(F.col("basket") + 1) - 1))
-    )
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.stack(F.lit(2), *_LINK, *reversed(_LINK)).alias(*_LINK), "n_shared")
+
+
+def _masks(members: DataFrame, n_words: int) -> DataFrame:
+    """Each product's wide ``baskets``, and the same as a ``mask`` of 64-bit words."""
+
+    def word(first_bit: Column) -> Column:
+        own = F.filter("baskets", lambda n: n.between(first_bit, first_bit + _WORD_BITS - 1))
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, n: bits.bitwiseOR(bit_at(n)))
+
+    first_bits = F.sequence(F.lit(0), F.lit((n_words - 1) * _WORD_BITS), F.lit(_WORD_BITS))
+    baskets = members.groupBy("product_code").agg(F.collect_list("basket").alias("baskets"))
+    return baskets.withColumn("mask", F.transform(first_bits, word))
+
+
+def _prefix() -> Column:
+    """The ``mask`` up to and including the bit of ``basket``."""
+    last_word, bit = F.floor(F.col("basket") / _WORD_BITS).cast("int"), F.col("basket") % _WORD_BITS
+    low_bits = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), (63 - bit).cast("int"))
+    return F.array_append(F.slice("mask", 1, last_word), F.get("mask", last_word).bitwiseAND(low_bits))
+
+
+def _bit_count(words: Column | str) -> Column:
+    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
+def _shared_bits() -> Column:
+    return _bit_count(F.zip_with("mask", "neighbour_mask", lambda own, other: own.bitwiseAND(other)))
 
 
 def _links_by_mask(members: DataFrame, k: int) -> DataFrame:
     """The links that can reach a product's top ``k`` by masks alone, with that count only."""
+    hopeful = members.where(_bit_count("prefix") >= F.col("floor"))
+    queries = hopeful.groupBy("basket", "prefix").agg(F.min("floor").alias("floor"))
     # One more than k throughout, as a product may find itself among them.
-    leaders = top_per_group(members, ["prefix"], ["product_code"], k + 1).drop("prefix", "rank")
-    prefixes = members.select("basket", "prefix").distinct()
-    spread = prefixes.repartition(task_count(members, WIDE_BASKET), "prefix")
-    rivals = join_lookup(spread, leaders.withColumnsRenamed(_AS_NEIGHBOUR), "basket")
-    by_overlap = [_shared_bits("prefix").desc(), "neighbour_code"]
-    best = top_per_group(rivals, ["prefix"], by_overlap, k + 1).drop("basket", "rank")
+    leaders = top_per_group(members, ["prefix"], ["product_code"], k + 1).drop("floor", "rank")
+    rivals = leaders.withColumnsRenamed({**_AS_NEIGHBOUR, "prefix": "rival_prefix"})
+    n_shards = F.ceil(F.count("*") / _PREFIXES_PER_TASK).alias("n_shards")
+    n_parts = F.ceil(F.sum(F.size("neighbour_mask")) / _RIVAL_WORDS_PER_TASK).alias("n_parts")
+    sizes = queries.groupBy("basket").agg(n_shards), rivals.groupBy("basket").agg(n_parts)
+    layout = materialize(sizes[0].join(sizes[1], "basket"))
+
+    def search_tile(some_queries: pa.Table, some_rivals: pa.Table) -> pa.Table:
+        return top_overlaps(some_queries, some_rivals, k + 1)
+
+    query_tiles = _tiles(queries, layout, own_part("prefix", "n_shards"), every_part("n_parts"))
+    rival_tiles = _tiles(rivals, layout, every_part("n_shards"), own_part("neighbour_code", "n_parts"))
+    found = query_tiles.cogroup(rival_tiles).applyInArrow(
+        search_tile,
+        "neighbour_code string, neighbour_mask array<long>, prefix array<long>, overlap long",
+    )
+    best = top_per_group(found, ["prefix"], [F.desc("overlap"), "neighbour_code"], k + 1)
+    lists = best.groupBy("prefix").agg(F.collect_list(F.struct(*_AS_NEIGHBOUR.values())).alias("best"))
     return (
-        join_lookup(members, measured(best), "prefix")
+        join_lookup(hopeful, measured(lists), "prefix")
+        .select("product_code", "mask", F.inline("best"))
         .where(F.col("product_code") != F.col("neighbour_code"))
-        .select(*_LINK, _shared_bits("mask").alias("n_shared"))
+        .select(*_LINK, _shared_bits().alias("n_shared"))
     )
+
+
+def _tiles(rows: DataFrame, layout: DataFrame, shard: Column, part: Column) -> GroupedData:
+    placed = join_lookup(rows, layout, "basket").withColumn("shard", shard).withColumn("part", part)
+    tile = F.concat_ws("/", "basket", "shard", "part").alias("tile")
+    tiled = placed.select(tile, *rows.drop("basket").columns)
+    return tiled.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")

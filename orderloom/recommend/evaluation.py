@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.expansion import list_members
 from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_product
 from orderloom.plans.joins import join_lookup
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import summarize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.popularity import by_popularity
 from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
 
+@frees_scratch
 def candidate_hit_rate(
     spark: SparkSession, data: Locations, *, cutoffs: tuple[int, ...] = (1, 5, 10, 20)
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from orderloom.operators.history import distinct_pairs, users_per_product
 from orderloom.operators.users import drop_users, keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import measured, task_count
 from orderloom.recommend.cooccurrence import top_neighbours, wide_baskets
 from orderloom.sources.datasets import TRAIN_ROWS, Locations
@@ -15,6 +15,7 @@ from orderloom.sources.datasets import TRAIN_ROWS, Locations
 N_NEIGHBOURS = 20
 
 
+@frees_scratch
 def co_ordered_products(
     spark: SparkSession, data: Locations, *, n_neighbours: int = N_NEIGHBOURS
 ) -> DataFrame:
@@ -34,6 +35,7 @@ def co_ordered_products(
     )
 
 
+@frees_scratch
 def neighbour_recommendations(
     spark: SparkSession, data: Locations, *, k: int = 10, n_neighbours: int = N_NEIGHBOURS
 ) -> DataFrame:

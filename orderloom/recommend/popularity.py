@@ -7,7 +7,7 @@ from orderloom.operators.history import distinct_pairs, keep_listed, users_per_p
 from orderloom.operators.users import distinct_users, keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import rank_globally, top_per_group
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import measured
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, TEST_ROWS, TRAIN_ROWS, Locations
@@ -15,6 +15,7 @@ from orderloom.sources.datasets import CATALOG_LINES, TEST_ROWS, TRAIN_ROWS, Loc
 _PLACES_PER_PAGE = 4096
 
 
+@frees_scratch
 def popular_unseen_products(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Recommend to each test user the most popular catalogue products they have not ordered."""
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
@@ -33,32 +34,35 @@ def best_sellers(pairs: DataFrame, n: int) -> list[str]:
 
 
 def most_popular_unseen(users: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """For each user, the ``k`` products with most pairs that are not among their own pairs.
-
-    A user who has m products finds the answer within the first k + m places of the overall chart.
-    Only those places are tried, so the work is linear in users and pairs. They are tried page by
-    page, which spreads a very long history over many tasks.
-    """
+    """For each user, the ``k`` products with most pairs that are not among their own pairs."""
     users = measured(users)
     chart = measured(rank_globally(users_per_product(pairs), by_popularity(), "place"))
-    taken = materialize(
-        join_lookup(keep_users(pairs, users), chart, "product_code")
-        .groupBy("user_no", _page_of("place").alias("page"))
-        .agg(F.collect_list("place").alias("taken"))
-    )
+    owned = join_lookup(keep_users(pairs, users), chart, "product_code")
+    picks = join_lookup(first_free_places(users, owned, k), chart, "place")
+    return picks.select("user_no", "rank", "product_code", "n_users")
+
+
+def first_free_places(users: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """For each row of ``users`` the first ``k`` numbers that are no ``place`` of it in ``owned``.
+
+    A user who has m products finds the answer within the first k + m places of a chart. Only those
+    are tried, so the work is linear in users and pairs. They are tried page by page, which spreads
+    a very long history over many tasks.
+    """
+    key = users.columns
+    taken = owned.groupBy(*key, _page_of("place").alias("page"))
+    taken = materialize(taken.agg(F.collect_list("place").alias("taken")))
     pages = (
         users.unionByName(taken, allowMissingColumns=True)
-        .groupBy("user_no")
+        .groupBy(*key)
         .agg((F.zeroifnull(F.sum(F.array_size("taken"))) + k).alias("depth"))
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
-        .join(taken, ["user_no", "page"], "left")
+        .join(taken, [*key, "page"], "left")
     )
     before_page = F.col("page") * _PLACES_PER_PAGE
     tried = F.sequence(before_page + 1, F.least("depth", before_page + _PLACES_PER_PAGE))
     free = F.slice(F.array_except(tried, F.coalesce("taken", F.array())), 1, k)
-    offers = pages.select("user_no", F.explode(free).alias("place"))
-    picks = join_lookup(top_per_group(offers, ["user_no"], ["place"], k), chart, "place")
-    return picks.select("user_no", "rank", "product_code", "n_users")
+    return top_per_group(pages.select(*key, F.explode(free).alias("place")), key, ["place"], k)
 
 
 def _page_of(place: str) -> Column:

@@ -1,42 +1,47 @@
 """For every user vector, the product vectors with the largest inner product.
 
-A catalogue within a fixed number of rows is broadcast as a matrix and searched exactly. A larger
-one is clustered into cells: each user then searches only the cells whose centres score best, which
-is approximate but keeps the work per user from growing in step with the catalogue.
+The products are clustered into cells. A user first searches the likeliest cells, which gives a
+floor: their k-th best score so far. They then search every other cell whose bound on the score is
+above that floor. No skipped product could have entered the list, so the result is exact at any
+size. How much is skipped depends on how well the products cluster.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderloom.functions.vectors import mean_of
+from orderloom.functions.vectors import dot, mean_of, squared_distance
 from orderloom.kernels import search
 from orderloom.operators.clustering import with_cluster
-from orderloom.operators.history import keep_listed
+from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import measured, shuffle_partitions
 
-_MATCH_SCHEMA = "user_no string, product_code string, score double, rank int"
+_MATCH_SCHEMA = "user_no string, product_code string, score double"
+_BLOCK = ("cell", "part")
+_CLUSTERING_ITERATIONS = 5
 
 
 @dataclass(frozen=True)
 class SearchLimits:
-    """How much one task searches.
+    """How the work is cut up. None of these changes a result.
 
-    At most ``matrix_rows`` vectors are searched at a time, by at most about ``users_per_task``
-    users. Beyond one matrix, a user searches ``spare_cells`` more cells than products are wanted.
+    There are at most ``max_cells``, whose centres go to every task. A task searches a part of a
+    cell of about ``matrix_rows`` vectors at most, for about ``users_per_task`` users at most.
     """
 
+    products_per_cell: int = 256
+    max_cells: int = 16_384
     matrix_rows: int = 16_384
-    users_per_task: int = 100_000
-    spare_cells: int = 14
+    users_per_task: int = 20_000
 
 
 DEFAULT_LIMITS = SearchLimits()
@@ -54,83 +59,85 @@ def best_new_products(
     ``users`` has ``user_no`` and ``vector``; ``products`` has ``product_code`` and ``vector``.
     Returns ``user_no``, ``product_code``, ``score`` and ``rank``.
     """
-    catalogue = ScratchTable(products.select("product_code", "vector"))
-    users = users.select("user_no", "vector")
-    if catalogue.n_rows <= limits.matrix_rows:
-        return _search_matrix(users, catalogue.rows, keep_listed(pairs, catalogue.rows), k)
-    return _search_cells(materialize(users), _with_cell(catalogue, limits), pairs, k, limits)
-
-
-def _search_matrix(
-    users: DataFrame, few_products: DataFrame, owned: DataFrame, k: int
-) -> DataFrame:
-    """Exact search in products whose number the caller has checked.
-
-    The ``owned`` pairs name none but these products, so that check also bounds each user's list.
-    """
-    products = users.sparkSession.sparkContext.broadcast(few_products.toArrow())
-
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from search.top_matches(pa.table(batch), products.value, k).to_batches()
-
-    queries = users.join(_as_lists(owned, "user_no"), "user_no", "left")
-    return queries.hint("rebalance", "user_no").mapInArrow(search_batches, _MATCH_SCHEMA)
-
-
-def _with_cell(catalogue: ScratchTable, limits: SearchLimits) -> DataFrame:
-    """Put close products into one ``cell``; a cluster too large for a matrix is cut by hash."""
-    n_clusters = min(math.isqrt(catalogue.n_rows), limits.matrix_rows)
-    clustered = materialize(with_cluster(catalogue.rows, "vector", n_clusters, "cluster", 10))
-    sized = join_lookup(clustered, _parts(clustered, "cluster", limits.matrix_rows), "cluster")
-    cell = F.concat_ws("/", "cluster", own_part("product_code", "n_parts"))
-    return materialize(sized.select("product_code", "vector", cell.alias("cell")))
-
-
-def _search_cells(
-    users: DataFrame, products: DataFrame, pairs: DataFrame, k: int, limits: SearchLimits
-) -> DataFrame:
-    """Exact search within each user's best cells. The users of a popular cell share it out."""
-    placed = join_lookup(pairs, products.select("product_code", "cell"), "product_code")
-    owned = materialize(_as_lists(placed, "user_no", "cell"))
-    probes = materialize(_best_cells(users, products, owned, k + limits.spare_cells))
-    shards = _parts(probes, "cell", limits.users_per_task)
-
-    def search_tile(some_users: pa.Table, cell: pa.Table) -> pa.Table:
-        return search.top_matches(some_users, cell, k)
-
-    queries = probes.join(owned, ["user_no", "cell"], "left").join(users, "user_no")
-    user_tiles = _tiles(queries, shards, own_part("user_no", "n_shards"))
-    product_tiles = _tiles(products, shards, every_part("n_shards"))
-    matches = user_tiles.cogroup(product_tiles).applyInArrow(search_tile, _MATCH_SCHEMA)
-    return top_per_group(matches.drop("rank"), ["user_no"], [F.desc("score"), "product_code"], k)
-
-
-def _tiles(rows: DataFrame, shards: DataFrame, shard: Column) -> GroupedData:
-    sized = join_lookup(rows, shards.toDF("cell", "n_shards"), "cell")
-    return sized.select(*rows.columns, shard.alias("shard")).groupBy("cell", "shard")
 
+    def best(matches: DataFrame) -> DataFrame:
+        return top_per_group(matches, ["user_no"], [F.desc("score"), "product_code"], k)
 
-def _best_cells(users: DataFrame, products: DataFrame, owned: DataFrame, n: int) -> DataFrame:
-    """Each user's ``n`` best cells among those that hold a product new to them."""
-    size = len(products.first().vector)
-    centres = materialize(
-        products.groupBy("cell").agg(
-            mean_of("vector", size).alias("vector"), F.count("*").alias("n_members")
+    catalogue = ScratchTable(products.select("product_code", "vector"))
+    if not catalogue.n_rows:
+        return best(users.sparkSession.createDataFrame([], _MATCH_SCHEMA))
+    index = _CellIndex(catalogue, pairs, limits)
+    n_owned = index.owned.groupBy("user_no").agg(F.sum(F.size("owned")).alias("n_owned"))
+    likeliest = index.cells_by(search.likeliest_cells, F.zeroifnull("n_owned") + k)
+    sized = users.select("user_no", "vector").join(n_owned, "user_no", "left")
+    queries = materialize(sized.select("user_no", "vector", likeliest.alias("cells")))
+    found = materialize(best(index.search(queries.withColumn("floor", F.lit(-math.inf)), k)))
+
+    floors = found.where(F.col("rank") == k).select("user_no", F.col("score").alias("floor"))
+    floored = queries.join(floors, "user_no", "left").fillna(-math.inf, "floor")
+    others = F.array_except(index.cells_by(search.possible_cells, F.col("floor")), "cells")
+    open_queries = materialize(floored.withColumn("cells", others))
+    return best(found.drop("rank").union(index.search(open_queries, k)))
+
+
+class _CellIndex:
+    """The products in cells, a large cell in parts, and what each user owns in each part."""
+
+    def __init__(self, catalogue: ScratchTable, pairs: DataFrame, limits: SearchLimits):
+        self._limits, spark = limits, pairs.sparkSession
+        n_cells = min(math.ceil(catalogue.n_rows / limits.products_per_cell), limits.max_cells)
+        clustered = with_cluster(catalogue.rows, "vector", n_cells, "cell", _CLUSTERING_ITERATIONS)
+        clustered, size = materialize(clustered), len(catalogue.rows.first().vector)
+        n_parts = F.ceil(F.count("*") / limits.matrix_rows).alias("n_parts")
+        centres = clustered.groupBy("cell").agg(mean_of("vector", size).alias("centre"), n_parts)
+        members = join_lookup(clustered, measured(centres), "cell")
+        self._products = materialize(members.withColumn("part", own_part("product_code", "n_parts")))
+
+        cells = self._products.groupBy("cell", "centre", "n_parts").agg(
+            F.count("*").alias("n_members"),
+            F.sqrt(F.max(squared_distance("vector", "centre"))).alias("radius"),
+            F.sqrt(F.max(dot("vector", "vector", size))).alias("longest"),
         )
-    )
-    sized = join_lookup(owned, centres.drop("vector"), "cell")
-    exhausted = sized.where(F.size("owned") == F.col("n_members"))
-    as_product = F.col("cell").alias("product_code")
-    best = _search_matrix(
-        users, centres.select(as_product, "vector"), exhausted.select("user_no", as_product), n
-    )
-    return best.select("user_no", F.col("product_code").alias("cell"))
-
-
-def _as_lists(pairs: DataFrame, *key: str) -> DataFrame:
-    return pairs.groupBy(*key).agg(F.collect_list("product_code").alias("owned"))
-
-
-def _parts(rows: DataFrame, group: str, rows_per_part: int) -> DataFrame:
-    return measured(rows.groupBy(group).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts")))
+        placed = join_lookup(pairs, self._products.select("product_code", *_BLOCK), "product_code")
+        owned = placed.groupBy("user_no", *_BLOCK).agg(F.collect_list("product_code").alias("owned"))
+        stored = run_together(spark, cells=cells.toArrow, owned=lambda: materialize(owned))
+        self._cells, self.owned = stored.values()
+        self._parts = spark.createDataFrame(self._cells.select(["cell", "n_parts"]))
+
+    def cells_by(self, rule: Callable[..., pa.Array], value: Column) -> Column:
+        """The cells that a rule of the search kernel picks for ``vector`` and a value."""
+        cells = self._cells
+
+        @F.arrow_udf("array<int>")
+        def pick(vectors: pa.Array, values: pa.Array) -> pa.Array:
+            return rule(vectors, values, cells)
+
+        return pick("vector", value)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """In each part of a stored query's ``cells``, its ``k`` best new products above ``floor``.
+
+        The users of a popular cell share it out among several tasks.
+        """
+        probes = queries.withColumn("cell", F.explode("cells")).drop("cells")
+        n_shards = F.ceil(F.count("*") / self._limits.users_per_task).alias("n_shards")
+        # One row per cell, so ``max_cells`` bounds this broadcast.
+        layout = F.broadcast(probes.groupBy("cell").agg(n_shards).join(self._parts, "cell"))
+        by_part = probes.join(layout, "cell").withColumn("part", every_part("n_parts"))
+        users = by_part.join(self.owned, ["user_no", *_BLOCK], "left")
+        products = self._products.select("product_code", "vector", *_BLOCK).join(layout, "cell")
+
+        def search_tile(some_users: pa.Table, block: pa.Table) -> pa.Table:
+            matches = search.top_matches(some_users, block, k).drop_columns("rank")
+            rows = pc.index_in(matches["user_no"], some_users["user_no"].combine_chunks())
+            return matches.filter(pc.greater(matches["score"], some_users["floor"].take(rows)))
+
+        user_tiles = _tiles(users, own_part("user_no", "n_shards"))
+        product_tiles = _tiles(products, every_part("n_shards"))
+        return user_tiles.cogroup(product_tiles).applyInArrow(search_tile, _MATCH_SCHEMA)
+
+
+def _tiles(rows: DataFrame, shard: Column) -> GroupedData:
+    tiled = rows.withColumn("shard", shard).withColumn("tile", F.concat_ws("/", *_BLOCK, "shard"))
+    tiled = tiled.drop(*_BLOCK, "shard", "n_shards", "n_parts")
+    return tiled.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")

@@ -10,7 +10,7 @@ from orderloom.operators.history import PAIR_KEY, distinct_pairs
 from orderloom.operators.users import keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.retrieval import best_new_products
 from orderloom.sources.candidates import candidate_users, with_user
@@ -18,12 +18,14 @@ from orderloom.sources.datasets import CANDIDATE_LINES, TRAIN_ROWS, VECTOR_LINES
 from orderloom.sources.vectors import usable_vectors
 
 
+@frees_scratch
 def user_history_vectors(spark: SparkSession, data: Locations) -> DataFrame:
     """Describe each training user by the mean vector of the different products they ordered."""
     vectors = usable_vectors(VECTOR_LINES.read(spark, data))
     return user_profiles(distinct_pairs(TRAIN_ROWS.read(spark, data)), vectors)
 
 
+@frees_scratch
 def candidate_vector_ranking(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Rank each user's candidates by their cosine with the mean vector of the user's history."""
     lines = CANDIDATE_LINES.read(spark, data)
@@ -44,6 +46,7 @@ def candidate_vector_ranking(spark: SparkSession, data: Locations, *, k: int = 1
     return best.select("user_no", "rank", "product_code", "score")
 
 
+@frees_scratch
 def approx_nearest_products(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Retrieve for each training user the new products closest to their history, by cosine.
 

@@ -7,6 +7,7 @@ from orderloom.operators.expansion import list_members
 from orderloom.operators.history import PAIR_KEY, identified
 from orderloom.operators.users import keep_users
 from orderloom.plans.joins import join_lookup
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured, use_all_cores
 from orderloom.sources.candidates import candidate_lists, candidate_users
@@ -20,6 +21,7 @@ from orderloom.sources.datasets import (
 from orderloom.sources.vectors import vector_codes
 
 
+@frees_scratch
 def candidate_list_audit(spark: SparkSession, data: Locations) -> DataFrame:
     """Check each candidate list before it is used to evaluate a model.
 
@@ -43,6 +45,7 @@ def candidate_list_audit(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
+@frees_scratch
 def missing_vectors(spark: SparkSession, data: Locations) -> DataFrame:
     """List the candidate products without a vector line, and the lists and users each blocks."""
     lists = candidate_lists(use_all_cores(CANDIDATE_LINES.read(spark, data)))

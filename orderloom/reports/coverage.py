@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_to_null, is_present
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import stack
 from orderloom.sources.candidates import with_user
 from orderloom.sources.catalog import listed_codes
@@ -21,6 +22,7 @@ from orderloom.sources.labels import STANDARD_LABEL_LAYOUT, LabelLayout, lines_w
 from orderloom.sources.vectors import vector_codes
 
 
+@frees_scratch
 def product_coverage(spark: SparkSession, data: Locations) -> DataFrame:
     """Line up ordered products, the catalogue and the vector file, one row per code.
 
@@ -44,6 +46,7 @@ def product_coverage(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
+@frees_scratch
 def user_coverage(
     spark: SparkSession, data: Locations, *, layout: LabelLayout = STANDARD_LABEL_LAYOUT
 ) -> DataFrame:

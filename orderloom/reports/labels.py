@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import use_all_cores
 from orderloom.sources.datasets import LABEL_LINES, Locations
 from orderloom.sources.labels import (
@@ -15,6 +15,7 @@ from orderloom.sources.labels import (
 )
 
 
+@frees_scratch
 def label_field_profile(
     spark: SparkSession, data: Locations, *, layout: LabelLayout = STANDARD_LABEL_LAYOUT
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from orderloom.operators.history import (
 )
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import stack, summarize
 from orderloom.plans.sizing import measured
 from orderloom.sources.catalog import listed_codes
@@ -24,6 +24,7 @@ from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_o
 FUNNEL_STAGES = ("raw", "identified", "listed", "pairs", "active")
 
 
+@frees_scratch
 def order_file_quality(
     spark: SparkSession, data: Locations, *, layout: OrderLayout = STANDARD_ORDER_LAYOUT
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def order_file_quality(
     )
 
 
+@frees_scratch
 def preparation_funnel(
     spark: SparkSession, data: Locations, *, min_products: int = MIN_ACTIVE_PRODUCTS
 ) -> DataFrame:
@@ -89,6 +91,7 @@ def preparation_funnel(
     return summarize(keys, "stage", {stage: figures(stage) for stage in FUNNEL_STAGES})
 
 
+@frees_scratch
 def repeat_order_summary(spark: SparkSession, data: Locations) -> DataFrame:
     """Show per product how many of its orders are repeats, which the collapse to pairs removes."""
     products = (
@@ -105,6 +108,7 @@ def repeat_order_summary(spark: SparkSession, data: Locations) -> DataFrame:
     return products.withColumn("repeat_share", n_repeats / F.col("n_orders"))
 
 
+@frees_scratch
 def monthly_top_products(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Rank the most ordered catalogue products of every month, with their distinct users."""
     codes = listed_codes(CATALOG_LINES.read(spark, data))

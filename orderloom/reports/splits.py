@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.history import PAIR_KEY, identified, with_day
 from orderloom.operators.users import user_overlap
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured
 from orderloom.plans.totals import totals_at_or_above
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
 
 
+@frees_scratch
 def activity_threshold_sweep(spark: SparkSession, data: Locations) -> DataFrame:
     """Show what every possible minimum of training rows would leave of train and test.
 
@@ -35,6 +36,7 @@ def activity_threshold_sweep(spark: SparkSession, data: Locations) -> DataFrame:
     return totals_at_or_above(measured(histogram), "min_rows", list(amounts))
 
 
+@frees_scratch
 def split_leak_audit(spark: SparkSession, data: Locations) -> DataFrame:
     """Check each test pair for what would make an evaluation unsound.
 

@@ -1,10 +1,11 @@
-"""Parquet tables that take their rows in numbered batches, for upserts and streams.
+"""Parquet tables that take their rows in numbered batches, for upserts, streams and iterations.
 
 Every batch is a subfolder that counts only once its write has finished. Nothing is changed in
 place, so a stop at any moment leaves the earlier table readable, and a batch that is delivered
 again under its number is ignored. One writer at a time.
 """
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import filesystem
-from orderloom.sinks.files import write_parquet
+from orderloom.plans.sizing import estimated_bytes
+from orderloom.sinks.files import write_folder, write_parquet
 
-_BATCH = "batch"
-_SNAPSHOT = "snapshot"
+BUCKET_BYTES_SETTING = "spark.orderloom.bucketBytes"
+DEFAULT_BUCKET_BYTES = 16 * 1024 * 1024
+
+# Bounds the subfolders of one batch, and the set of touched buckets that is collected.
+MAX_BUCKETS = 1 << 16
+
+_FOLDER_NAME = re.compile(r"(?:batch|merged-([0-9]+))-([0-9]+)")
 
 
 class AppendTable:
@@ -26,59 +33,76 @@ class AppendTable:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._written_here: set[range] = set()
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
-        return self._latest(_BATCH) + 1
+        return max((span.stop for span in self._finished_spans()), default=0)
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is stored in full."""
-        return filesystem.is_complete(self._spark, self._path(_BATCH, batch))
+        return any(batch in span and self._is_finished(span) for span in self._spans())
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Store rows as the given batch, unless that is there already."""
+        if not self.has_batch(batch):
+            self._write(rows, range(batch, batch + 1))
 
     def add(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store rows as the given batch, or as the next one, and return how many were written."""
         if batch is None:
             batch = self.next_batch()
-        return 0 if self.has_batch(batch) else self._write(rows, batch)
+        if self.has_batch(batch):
+            return 0
+        self.store(rows, batch)
+        return self.read_batch(batch).count()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given batch."""
-        return self._read_folders(self._live_folders(before))
+        return self._read_spans(self._live_spans(before))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one stored batch."""
-        return self._read_folders([self._path(_BATCH, batch)])
+        return self._read_spans([range(batch, batch + 1)])
 
-    def _write(self, rows: DataFrame, batch: int) -> int:
-        write_parquet(rows.select(*self._schema.names), self._path(_BATCH, batch))
-        return self.read_batch(batch).count()
+    def _write(self, rows: DataFrame, span: range) -> None:
+        self._write_files(rows.select(*self._schema.names), self._path(span))
+        self._written_here.add(span)
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        return self._finished_batches(-1, before)
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        write_parquet(rows, folder)
 
-    def _finished_batches(self, after: int, before: int | None) -> list[str]:
-        numbers = self._numbers(_BATCH, before)
-        return [self._path(_BATCH, n) for n in numbers if n > after and self.has_batch(n)]
+    def _spans(self) -> list[range]:
+        """The range of batches in each subfolder; wider ones come before those they replace."""
+        names = filesystem.list_names(self._spark, self._folder)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        spans = (range(int(match[1] or match[2]), int(match[2]) + 1) for match in matches)
+        return sorted(spans, key=lambda span: (span.start, -span.stop))
 
-    def _latest(self, kind: str, before: int | None = None) -> int:
-        """The number of the last finished folder of a kind, or -1."""
-        for number in reversed(self._numbers(kind, before)):
-            if filesystem.is_complete(self._spark, self._path(kind, number)):
-                return number
-        return -1
+    def _is_finished(self, span: range) -> bool:
+        return filesystem.is_complete(self._spark, self._path(span))
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        names = filesystem.list_names(self._spark, self._folder)
-        matches = (re.fullmatch(rf"{kind}-([0-9]+)", name) for name in names)
-        numbers = sorted(int(match[1]) for match in matches if match)
-        return [number for number in numbers if before is None or number < before]
+    def _finished_spans(self) -> list[range]:
+        return list(filter(self._is_finished, self._spans()))
+
+    def _live_spans(self, before: int | None = None) -> list[range]:
+        live: list[range] = []
+        for span in self._finished_spans():
+            is_replaced = live and span.start < live[-1].stop
+            if not is_replaced and (before is None or span.stop <= before):
+                live.append(span)
+        return live
+
+    def _path(self, span: range) -> str:
+        kind = "batch" if len(span) == 1 else f"merged-{span[0]:08d}"
+        return filesystem.join(self._folder, f"{kind}-{span[-1]:08d}")
 
-    def _path(self, kind: str, number: int) -> str:
-        return filesystem.join(self._folder, f"{kind}-{number:08d}")
+    def _read_spans(self, spans: Sequence[range]) -> DataFrame:
+        return self._read_folders([self._path(span) for span in spans])
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if folders:
-            return self._spark.read.schema(self._schema).parquet(*folders)
+            return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
         return self._spark.range(0).select(*nulls)
 
@@ -87,9 +111,10 @@ class KeyedTable(AppendTable):
     """A table with one row per key, in which adding a batch is an upsert.
 
     ``merge`` gives, for every other column, the aggregate that combines the rows of a key, such
-    as the latest date. It is applied on reading, so an upsert costs as much as its batch and not
-    as much as the table. Every ``batches_per_snapshot`` batches the merged table is written out,
-    which bounds the number of folders that a read has to combine.
+    as the latest date; a combined row stays only if it meets ``keep``. This is applied on reading,
+    so an upsert costs as much as its batch and not as much as the table. Whenever the newest
+    ``folders_per_merge`` folders hold equally many batches they are merged into one. So a read
+    combines logarithmically many folders, and a row is rewritten as rarely.
     """
 
     def __init__(
@@ -98,17 +123,24 @@ class KeyedTable(AppendTable):
         folder: str,
         schema: str,
         merge: Mapping[str, Column],
-        batches_per_snapshot: int = 32,
+        folders_per_merge: int = 8,
+        keep: Column | None = None,
     ):
         super().__init__(spark, folder, schema)
         self._merge = merge
         self._keys = [name for name in self._schema.names if name not in merge]
-        self._batches_per_snapshot = batches_per_snapshot
+        self._folders_per_merge = max(2, folders_per_merge)
+        self._keep = F.lit(True) if keep is None else keep
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        while spans := self._due_for_merge(batch):
+            self._write(self.merged(self._read_spans(spans)), range(spans[0].start, spans[-1].stop))
+        super().store(self.merged(rows), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        folders = self._live_folders(before)
-        rows = self._read_folders(folders)
-        return self.merged(rows) if len(folders) > 1 else rows
+        spans = self._live_spans(before)
+        rows = self._read_spans(spans)
+        return self.merged(rows) if len(spans) > 1 else rows
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """All stored versions of the rows. Narrow them to some keys, then pass to ``merged``."""
@@ -117,20 +149,57 @@ class KeyedTable(AppendTable):
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce rows of this table's schema to one per key."""
         values = (value.alias(name) for name, value in self._merge.items())
-        return rows.groupBy(*self._keys).agg(*values).select(*self._schema.names)
+        return rows.groupBy(*self._keys).agg(*values).where(self._keep).select(*self._schema.names)
+
+    def expire(self) -> None:
+        """Remove the merged-away folders that this object wrote. Earlier reads become void."""
+        for span in self._written_here - set(self._live_spans()):
+            self._written_here.remove(span)
+            filesystem.remove(self._spark, self._path(span))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the latest snapshot has replaced, for a retention job to expire."""
-        snapshot = self._latest(_SNAPSHOT)
-        kinds = (_BATCH, _SNAPSHOT)
-        return [self._path(kind, n) for kind in kinds for n in self._numbers(kind, snapshot)]
-
-    def _write(self, rows: DataFrame, batch: int) -> int:
-        if len(self._live_folders(batch)) >= self._batches_per_snapshot:
-            write_parquet(self.read(before=batch), self._path(_SNAPSHOT, batch - 1))
-        return super()._write(self.merged(rows), batch)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        snapshot = self._latest(_SNAPSHOT, before)
-        base = [self._path(_SNAPSHOT, snapshot)] if snapshot >= 0 else []
-        return base + self._finished_batches(snapshot, before)
+        """All folders that merges have replaced, for a retention job to expire."""
+        return sorted(map(self._path, set(self._finished_spans()) - set(self._live_spans())))
+
+    def _due_for_merge(self, before: int) -> list[range]:
+        newest = self._live_spans(before)[-self._folders_per_merge :]
+        is_due = len(newest) == self._folders_per_merge and len(newest[0]) <= len(newest[-1])
+        return newest if is_due else []
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table in which a few values of the first column are found without reading the rest.
+
+    Each folder is cut by the hash of that column into a power of two of buckets, of about
+    ``spark.orderloom.bucketBytes`` each. Bucket i of n is the subfolder ``bucket=<n + i>``. Their
+    number comes from Spark's size estimate, so store the result of a join before adding it.
+    """
+
+    def read_buckets(self, touched: set[int], before: int | None = None) -> DataFrame:
+        """Like ``read_unmerged``, but only the part that ``touched_buckets`` has named."""
+        folders = []
+        for folder in map(self._path, self._live_spans(before)):
+            names = filesystem.list_names(self._spark, folder)
+            stored = {int(name.partition("=")[2]) for name in names if name.startswith("bucket=")}
+            n_buckets = 1 << max(stored, default=1).bit_length() - 1
+            wanted = stored.intersection(n_buckets + bucket % n_buckets for bucket in touched)
+            folders += (filesystem.join(folder, f"bucket={number}") for number in sorted(wanted))
+        return self._read_folders(folders)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, None) or DEFAULT_BUCKET_BYTES)
+        n_needed = min(estimated_bytes(rows) // limit + 1, MAX_BUCKETS)
+        n_buckets = 1 << math.ceil(math.log2(n_needed))
+        placed = rows.withColumn("bucket", n_buckets + _bucket_of(rows.columns[0], n_buckets))
+        if n_buckets > 1:
+            placed = placed.hint("rebalance", "bucket")
+        write_folder(placed, folder, "parquet", partition_by="bucket")
+
+
+def touched_buckets(rows: DataFrame, key: str) -> set[int]:
+    """Where any ``BucketedTable`` keeps the rows for the values of a column."""
+    return {row[0] for row in rows.select(_bucket_of(key, MAX_BUCKETS)).distinct().collect()}
+
+
+def _bucket_of(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets))

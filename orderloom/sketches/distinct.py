@@ -9,6 +9,7 @@ from orderloom.filesystem import Location
 from orderloom.functions.text import empty_to_null, is_present
 from orderloom.operators.history import identified
 from orderloom.output import Output
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import in_merge_groups, stack, summarize
 from orderloom.sinks.batches import KeyedTable
 from orderloom.sources.datasets import ORDER_RECORDS, TEST_ROWS, TRAIN_ROWS, Locations
@@ -19,6 +20,7 @@ LOG2_SKETCH_SIZE = 14
 _USER_DATASETS = (ORDER_RECORDS, TRAIN_ROWS, TEST_ROWS)
 
 
+@frees_scratch
 def approx_dataset_users(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate each dataset's distinct users and products in one scan, as a quick sanity check."""
 
@@ -37,6 +39,7 @@ def approx_dataset_users(spark: SparkSession, data: Locations) -> DataFrame:
     return stack("dataset", {d.name: estimate(d.read(spark, data)) for d in _USER_DATASETS})
 
 
+@frees_scratch
 def approx_product_reach(
     spark: SparkSession, data: Locations, output: Location | None = None
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def product_reach(table: KeyedTable) -> DataFrame:
     return table.read().groupBy("product_code").agg(F.count("*").alias("n_months"), reach)
 
 
+@frees_scratch
 def approx_user_overlap(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate how many users each two datasets share, before paying for an exact alignment."""
     users = {d.name: d.read(spark, data).where(is_present("user_no")) for d in _USER_DATASETS}

@@ -8,36 +8,47 @@ from pyspark.sql import functions as F
 from orderloom.errors import ConfigurationError
 from orderloom.functions.text import is_present
 from orderloom.operators.users import rows_per_user
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import in_merge_groups, stack
+from orderloom.plans.totals import totals_at_or_above
 from orderloom.sources.datasets import ORDER_RECORDS, TRAIN_ROWS, Locations
 
-# A quantile is off by at most one place in this many.
-_QUANTILE_ACCURACY = 10_000
-
 # With this many counters a frequent-items sketch is off by at most 0.04% of the rows.
 _TRACKED_KEYS = 10_000
 _LOWEST_HEAVY_SHARE = 0.002
 
 
+@frees_scratch
 def approx_activity_quantiles(
     spark: SparkSession,
     data: Locations,
     *,
     percentiles: tuple[int, ...] = (10, 25, 50, 75, 90, 95, 99),
 ) -> DataFrame:
-    """Estimate percentiles of rows per user in the history and in training, to set thresholds."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("n_rows", fractions, _QUANTILE_ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("quantiles")
-    quantiles = {
-        dataset.name: rows_per_user(dataset.read(spark, data)).agg(by_percentile)
-        for dataset in (ORDER_RECORDS, TRAIN_ROWS)
-    }
-    return stack("dataset", quantiles).select(
-        "dataset", F.explode("quantiles").alias("percentile", "rows_per_user")
-    )
+    """Find percentiles of rows per user in the history and in training, to set thresholds.
+
+    Users are first reduced to a histogram, which has at most the square root of twice the rows as
+    entries. The percentiles are read from that, and so are even exact.
+    """
+
+    def quantiles(rows: DataFrame) -> DataFrame:
+        histogram = rows_per_user(rows).groupBy("n_rows").agg(F.count("*").alias("n_users"))
+        histogram = materialize(histogram)
+        n_users = histogram.agg(F.zeroifnull(F.sum("n_users"))).first()[0]
+        n_below = n_users - F.col("n_users")
+        return (
+            totals_at_or_above(histogram, "n_rows", ["n_users"])
+            .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+            .where((n_below == 0) | (100 * n_below < F.col("percentile").cast("bigint") * n_users))
+            .groupBy("percentile")
+            .agg(F.max("n_rows").alias("rows_per_user"))
+        )
+
+    datasets = ORDER_RECORDS, TRAIN_ROWS
+    return stack("dataset", {each.name: quantiles(each.read(spark, data)) for each in datasets})
 
 
+@frees_scratch
 def approx_heavy_keys(spark: SparkSession, data: Locations, *, share: float = 0.01) -> DataFrame:
     """Find the users and products that hold a large share of all orders and may skew other jobs.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.bits import bit_at
 from orderloom.operators.users import MIN_ACTIVE_ROWS, active_users, rows_per_user
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import ScratchTable
+from orderloom.plans.scratch import ScratchTable, frees_scratch
 from orderloom.plans.sizing import measured
 from orderloom.sources.datasets import ORDER_RECORDS, TRAIN_ROWS, Locations
 
@@ -19,6 +19,7 @@ _USERS_PER_WORD = 4
 _BITS_PER_USER = 5
 
 
+@frees_scratch
 def approx_allow_list_filter(
     spark: SparkSession, data: Locations, *, min_rows: int = MIN_ACTIVE_ROWS
 ) -> DataFrame:

@@ -3,8 +3,9 @@
 Every job takes its inputs as ``data``, which is one of:
 
 * a folder that holds a table ``<dataset>.parquet`` for each dataset the job needs;
-* a mapping from dataset names to locations. A location ending in ``.parquet`` is a table with the
-  schema declared here; any other is a text file, a folder of text files or a glob pattern.
+* a mapping from dataset names to locations. A location is a file, a folder or a glob pattern. It
+  is a table with the schema declared here if it ends in ``.parquet`` or holds Parquet files, and
+  text otherwise.
 """
 
 from collections.abc import Mapping
@@ -17,10 +18,15 @@ from orderloom import filesystem
 from orderloom.errors import MissingInputError
 from orderloom.filesystem import Location
 from orderloom.sinks.files import CSV_DIALECT
-from orderloom.sources.text_files import read_csv, read_numbered_lines
+from orderloom.sources.text_files import located_lines, read_csv, read_numbered_lines
 
 Locations = Location | Mapping[str, Location]
 
+# The column in which a train or test row keeps its text, with any fields beyond the first three.
+WHOLE_ROW = "whole_row"
+
+_PARQUET_MAGIC = b"PAR1"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -47,53 +53,70 @@ class Dataset:
             raise MissingInputError(f"no location given for {self.name}")
         return str(data[self.name]).rstrip("/")
 
-    def read(self, spark: SparkSession, data: Locations) -> DataFrame:
-        """All rows of the dataset."""
+    def is_text(self, spark: SparkSession, data: Locations) -> bool:
+        """Whether the dataset is given as text files."""
         location = self.locate(data)
-        if not filesystem.exists(spark, location):
-            raise MissingInputError(f"{self.name} is not at {location}")
-        if _is_table(location):
+        if location.endswith(".parquet"):
+            return False
+        return filesystem.first_bytes(spark, location, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
+
+    def read(self, spark: SparkSession, data: Locations) -> DataFrame:
+        """All rows, with the declared columns. ``read_whole`` keeps further fields of text too."""
+        location = self.existing_location(spark, data)
+        if not self.is_text(spark, data):
             return spark.read.schema(self.schema).parquet(location)
         if self.holds_lines:
             return read_numbered_lines(spark, location).select(*self.columns)
-        return self._whole_rows(read_csv(spark, location, self._csv_schema))
+        return read_csv(spark, location, self.schema)
+
+    def read_whole(self, spark: SparkSession, data: Locations) -> DataFrame:
+        """Train or test rows for a job that passes them on. Text comes with its ``WHOLE_ROW``.
+
+        So rows of any width and any quoting are published just as they came.
+        """
+        if self.is_text(spark, data):
+            return parse_split_lines(spark.read.text(self.existing_location(spark, data)))
+        return self.read(spark, data)
 
     def stream(
         self, spark: SparkSession, data: Locations, files_per_batch: int | None = None
     ) -> DataFrame:
         """The dataset as a stream of arriving files.
 
-        Plain text files carry no line numbers in a stream: their ``line_id`` is null.
+        Lines of plain text come as ``located_lines``, which ``run_stream`` numbers.
         """
-        location = self.locate(data)
         reader = spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        pattern = _as_pattern(location)
-        if _is_table(location):
+        pattern = _as_pattern(self.locate(data))
+        if not self.is_text(spark, data):
             return reader.schema(self.schema).parquet(pattern)
-        if not self.holds_lines:
-            return self._whole_rows(reader.options(**CSV_DIALECT).csv(pattern, self._csv_schema))
-        lines = reader.text(pattern).select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("value").alias("line"),
-        )
-        return lines.select(*self.columns)
+        if self.holds_lines:
+            return located_lines(reader.text(pattern))
+        return reader.options(**CSV_DIALECT).csv(pattern, self.schema)
+
+    def existing_location(self, spark: SparkSession, data: Locations) -> str:
+        """Like ``locate``, but fails if nothing is there."""
+        location = self.locate(data)
+        if not filesystem.exists(spark, location):
+            raise MissingInputError(f"{self.name} is not at {location}")
+        return location
 
-    @property
-    def _csv_schema(self) -> str:
-        return f"{self.schema}, _surplus string"
 
-    def _whole_rows(self, parsed: DataFrame) -> DataFrame:
-        """Fail on text rows wider than the schema, which Spark would cut short in silence."""
-        message = f"{self.name} has a row with more than {len(self.columns)} fields"
-        check = F.assert_true(F.col("_surplus").isNull(), message)
-        return parsed.where(check.isNull()).drop("_surplus")
+def read_split(spark: SparkSession, data: Locations) -> tuple[DataFrame, DataFrame]:
+    """The whole train and test rows. If only one is text, the other is given a ``WHOLE_ROW``."""
+    sides = TRAIN_ROWS.read_whole(spark, data), TEST_ROWS.read_whole(spark, data)
+    if sides[0].columns == sides[1].columns:
+        return sides
+    line = F.to_csv(F.struct(*TRAIN_ROWS.columns), {**CSV_DIALECT, "emptyValue": ""})
+    return tuple(s if WHOLE_ROW in s.columns else s.withColumn(WHOLE_ROW, line) for s in sides)
 
 
-def _is_table(location: str) -> bool:
-    return location.endswith(".parquet")
+def parse_split_lines(text: DataFrame) -> DataFrame:
+    """The first three fields and the ``WHOLE_ROW`` of each line that is not blank."""
+    lines = text.toDF(WHOLE_ROW).where(F.trim(WHOLE_ROW) != "")
+    fields = F.from_csv(WHOLE_ROW, SPLIT_SCHEMA, CSV_DIALECT)
+    return lines.select(F.inline(F.array(fields)), WHOLE_ROW)
 
 
 def _as_pattern(location: str) -> str:

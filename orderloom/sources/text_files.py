@@ -1,11 +1,17 @@
 """Readers for plain text files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.plans.sizing import estimated_bytes
 from orderloom.sinks.files import CSV_DIALECT
 
+# At some hundred bytes per path, the table of this many splits is a broadcast of a few megabytes.
+MAX_BROADCAST_SPLITS = 20_000
+
 
 def read_csv(
     spark: SparkSession, location: str, schema: StructType | str, multiline: bool = False
@@ -20,31 +26,55 @@ def read_csv(
     return reader.csv(location)
 
 
-def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name``, which is the whole path, and ``line``.
-
-    ``line_id`` counts from 1 through all files in the order of their paths. Files stay
-    splittable: a first pass counts the lines of each split. Only that table is put in order and
-    broadcast, and it is no longer than the list of splits that Spark holds to plan the scan.
-    Spark drops the pass from plans that ignore ``line_id``.
-    """
-    lines = spark.read.text(location).select(
+def located_lines(text: DataFrame) -> DataFrame:
+    """What Spark's text source gives, as ``file_name``, ``split_start`` and ``line``."""
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_id"),
         F.col("value").alias("line"),
     )
-    splits = lines.groupBy("file_name", "split_start").agg(
-        F.min("scan_id").alias("first_scan_id"), F.count("*").alias("n_lines")
+
+
+def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read text files as ``line_id``, ``file_name``, which is the whole path, and ``line``."""
+    text = spark.read.text(location)
+    return number_lines(located_lines(text), text.inputFiles())
+
+
+def number_lines(located: DataFrame, files: list[str]) -> DataFrame:
+    """Give ``located_lines`` a ``line_id`` that counts from 1 through the files, in name order.
+
+    Files stay splittable: a first pass counts the lines of each split. Those counts are added up
+    within bands of files, and each band hands its total to the later ones. Spark drops the pass
+    from plans that ignore ``line_id``.
+    """
+    split = ["file_name", "split_start"]
+    lines = located.withColumn("scan_id", F.monotonically_increasing_id())
+    band_starts = sorted(files)[:: math.isqrt(len(files)) + 1]
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("n_lines"))
+        .withColumn("band", _n_up_to(band_starts, F.col("file_name")))
+    )
+    handed_on = (
+        splits.groupBy("band")
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_scan_id").alias("first_scan_id"))
+        .withColumn("band", F.explode(F.sequence(F.col("band") + 1, F.lit(len(band_starts) + 1))))
     )
-    in_file_order = Window.orderBy("file_name", "split_start")
-    lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
+    # The totals handed on have no file name, and so come first in their band.
+    up_to_here = F.sum("n_lines").over(Window.partitionBy("band").orderBy(*split))
     shifts = (
-        splits.withColumn("shift", lines_before + 1 - F.col("first_scan_id"))
-        .groupBy("file_name", "split_start")
+        splits.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("shift", up_to_here - F.col("n_lines") + 1 - F.col("first_scan_id"))
+        .groupBy(*split)
         .agg(F.min("shift").alias("shift"))
     )
-    numbered = lines.join(F.broadcast(shifts), ["file_name", "split_start"], "left")
-    return numbered.select(
-        (F.col("scan_id") + F.col("shift")).alias("line_id"), "file_name", "line"
-    )
+    split_bytes = located.sparkSession._jconf.filesMaxPartitionBytes()
+    if len(files) + estimated_bytes(located) // split_bytes <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    line_id = (F.col("scan_id") + F.col("shift")).alias("line_id")
+    return lines.join(shifts, split, "left").select(line_id, "file_name", "line")
+
+
+def _n_up_to(names: list[str], name: Column) -> Column:
+    return F.size(F.filter(F.lit(names).cast("array<string>"), lambda other: other <= name))

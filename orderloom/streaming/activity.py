@@ -1,6 +1,7 @@
 """Streams that act on the moment a user becomes active.
 
-Each micro-batch is first reduced and stored; then only the users it touched are looked at again.
+Their state is stored in buckets by user. A micro-batch opens only the buckets of the users that it
+holds, so its cost follows its own size and not that of the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from orderloom.operators.history import (
 from orderloom.operators.users import (
     MIN_ACTIVE_ROWS,
     distinct_users,
+    drop_users,
     keep_users,
     rows_per_user,
     sides_of,
@@ -24,9 +26,9 @@ from orderloom.operators.users import (
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.ordering import top_per_group
-from orderloom.plans.shapes import stack
-from orderloom.plans.sizing import measured
-from orderloom.sinks.batches import AppendTable, KeyedTable
+from orderloom.plans.scratch import frees_scratch, materialize
+from orderloom.plans.shapes import repeated, stack
+from orderloom.sinks.batches import AppendTable, BucketedTable, KeyedTable, touched_buckets
 from orderloom.sources.datasets import (
     ORDER_RECORDS,
     SPLIT_SCHEMA,
@@ -49,6 +51,13 @@ def released_rows_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, folder, SPLIT_SCHEMA)
 
 
+def waiting_rows_table(spark: SparkSession, folder: str) -> BucketedTable:
+    """The stored test rows that still wait, with their ``n_rows``. A release counts them down."""
+    schema, merge = f"{SPLIT_SCHEMA}, n_rows bigint", {"n_rows": F.sum("n_rows")}
+    return BucketedTable(spark, folder, schema, merge, keep=F.col("n_rows") != 0)
+
+
+@frees_scratch
 def stream_user_activation(
     spark: SparkSession,
     data: Locations,
@@ -63,7 +72,7 @@ def stream_user_activation(
     """
     out = Output(spark, output)
     active = active_users_table(spark, out.path("active_users"))
-    first_seen = KeyedTable(
+    first_seen = BucketedTable(
         spark,
         out.path("first_seen"),
         "user_no string, product_code string, loaded_at timestamp_ntz",
@@ -71,18 +80,19 @@ def stream_user_activation(
     )
 
     def on_batch(orders: DataFrame, batch: int) -> None:
-        first_seen.add(orders, batch)
+        first_seen.store(materialize(first_seen.merged(orders)), batch)
         pairs = first_seen.read_batch(batch)
         if batch > 0:
-            earlier = keep_users(first_seen.read_unmerged(before=batch), distinct_users(pairs))
-            pairs = first_seen.merged(pairs.unionByName(earlier))
-        active.add(_activations(pairs, min_products), batch)
+            nearby = first_seen.read_buckets(touched_buckets(pairs, "user_no"), before=batch)
+            pairs = first_seen.merged(pairs.unionByName(keep_users(nearby, distinct_users(pairs))))
+        active.store(_activations(pairs, min_products), batch)
 
     orders = identified(ORDER_RECORDS.stream(spark, data, pace.files_per_batch))
-    run_stream(orders.select(*PAIR_KEY, "loaded_at"), on_batch, out, pace)
+    run_stream(orders.select(*PAIR_KEY, "loaded_at"), on_batch, out, pace, [first_seen, active])
     return active.read()
 
 
+@frees_scratch
 def stream_active_test_rows(
     spark: SparkSession,
     data: Locations,
@@ -98,8 +108,8 @@ def stream_active_test_rows(
     """
     out = Output(spark, output)
     released = released_rows_table(spark, out.path("released"))
-    test_rows = AppendTable(spark, out.path("test_rows"), SPLIT_SCHEMA)
-    train_counts = KeyedTable(
+    waiting = waiting_rows_table(spark, out.path("waiting"))
+    train_counts = BucketedTable(
         spark,
         out.path("train_counts"),
         "user_no string, n_rows bigint",
@@ -108,24 +118,33 @@ def stream_active_test_rows(
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         sides = sides_of(rows)
+        new_counts, new_tests = run_together(
+            spark,
+            train=lambda: materialize(rows_per_user(sides["train"])),
+            test=lambda: materialize(waiting.merged(sides["test"].withColumn("n_rows", F.lit(1)))),
+        ).values()
+        users = distinct_users(new_counts.unionByName(new_tests, allowMissingColumns=True))
+        buckets = touched_buckets(users, "user_no") if batch else set()
+
+        old_counts = keep_users(train_counts.read_buckets(buckets, before=batch), users)
+        totals = train_counts.merged(old_counts.unionByName(new_counts))
+        active = materialize(totals.where(F.col("n_rows") >= min_rows))
+        woken = waiting.merged(keep_users(waiting.read_buckets(buckets, before=batch), active))
+        due = keep_users(new_tests, active).unionByName(woken)
+        changes = drop_users(new_tests, active).union(woken.withColumn("n_rows", -F.col("n_rows")))
         run_together(
             spark,
-            train=lambda: train_counts.add(rows_per_user(sides["train"]), batch),
-            test=lambda: test_rows.add(sides["test"], batch),
+            counts=lambda: train_counts.store(new_counts, batch),
+            released=lambda: released.store(repeated(due, "n_rows"), batch),
+            waiting=lambda: waiting.store(materialize(changes), batch),
         )
-        new_counts, new_tests = train_counts.read_batch(batch), test_rows.read_batch(batch)
-
-        touched = distinct_users(new_counts.unionByName(new_tests, allowMissingColumns=True))
-        old_counts = keep_users(train_counts.read_unmerged(before=batch), touched)
-        active = measured(_active_after(old_counts, new_counts, min_rows))
-        woken = keep_users(test_rows.read(before=batch), active.where(~F.col("was_active")))
-        released.add(keep_users(new_tests, active).unionByName(woken), batch)
 
     sides = {
         "train": TRAIN_ROWS.stream(spark, data, pace.files_per_batch),
         "test": TEST_ROWS.stream(spark, data, pace.files_per_batch),
     }
-    run_stream(stack("side", sides).where(is_present("user_no")), on_batch, out, pace)
+    arrivals = stack("side", sides).where(is_present("user_no"))
+    run_stream(arrivals, on_batch, out, pace, [train_counts, waiting])
     return released.read()
 
 
@@ -135,14 +154,3 @@ def _activations(pairs: DataFrame, min_products: int) -> DataFrame:
         "user_no", F.col("loaded_at").alias("activated_at")
     )
     return moments.join(products_per_user(pairs), "user_no")
-
-
-def _active_after(old_counts: DataFrame, new_counts: DataFrame, min_rows: int) -> DataFrame:
-    """The users who are active with the new counts, and whether each ``was_active`` without."""
-    old_rows = F.when(F.col("age") == "old", F.col("n_rows")).otherwise(0)
-    return (
-        stack("age", {"old": old_counts, "new": new_counts})
-        .groupBy("user_no")
-        .agg(F.sum("n_rows").alias("n_rows"), (F.sum(old_rows) >= min_rows).alias("was_active"))
-        .where(F.col("n_rows") >= min_rows)
-    )

@@ -7,7 +7,7 @@ from orderloom.filesystem import Location
 from orderloom.operators.expansion import expand_to_numbers, unexpandable_lines
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import use_all_cores
 from orderloom.sinks.batches import AppendTable
 from orderloom.sources.candidates import candidate_lists
@@ -27,6 +27,7 @@ def set_aside_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, folder, schema)
 
 
+@frees_scratch
 def stream_candidate_vectors(
     spark: SparkSession, data: Locations, output: Location | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -46,8 +47,8 @@ def stream_candidate_vectors(
         faulty = unexpandable_lines(lines, vectors)
         run_together(
             spark,
-            expanded=lambda: expanded.add(whole, batch),
-            set_aside=lambda: set_aside.add(faulty, batch),
+            expanded=lambda: expanded.store(whole, batch),
+            set_aside=lambda: set_aside.store(faulty, batch),
         )
 
     run_stream(CANDIDATE_LINES.stream(spark, data, pace.files_per_batch), on_batch, out, pace)

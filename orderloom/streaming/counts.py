@@ -11,6 +11,7 @@ from orderloom.filesystem import Location
 from orderloom.functions.dates import parse_day
 from orderloom.functions.text import is_present
 from orderloom.output import Output
+from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import with_computed_once
 from orderloom.sinks.batches import KeyedTable
 from orderloom.sources.datasets import ORDER_LINES, ORDER_RECORDS, Locations
@@ -31,6 +32,7 @@ def daily_orders_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, schema, merge)
 
 
+@frees_scratch
 def stream_product_counts(
     spark: SparkSession,
     data: Locations,
@@ -47,6 +49,7 @@ def stream_product_counts(
     return table.read()
 
 
+@frees_scratch
 def stream_daily_orders(
     spark: SparkSession,
     data: Locations,
@@ -71,5 +74,5 @@ def stream_daily_orders(
         (~is_late).cast("bigint").alias("n_on_time"),
         is_late.cast("bigint").alias("n_late"),
     )
-    run_stream(counts, table.add, out, pace)
+    run_stream(counts, table.store, out, pace, [table])
     return table.read()

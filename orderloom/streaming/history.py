@@ -11,6 +11,7 @@ from orderloom.functions.dates import parse_day
 from orderloom.jobs.upserts import last_orders_table
 from orderloom.operators.history import PAIR_KEY, identified, keep_listed, latest_order, with_day
 from orderloom.output import Output
+from orderloom.plans.scratch import frees_scratch
 from orderloom.sinks.batches import AppendTable, KeyedTable
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
@@ -31,6 +32,7 @@ def last_products_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, "user_no string, last_product string, last_date date", merge)
 
 
+@frees_scratch
 def stream_catalog_orders(
     spark: SparkSession,
     data: Locations,
@@ -42,13 +44,18 @@ def stream_catalog_orders(
     """Append each arriving order for a catalogue product to ``catalog_orders``, exactly once."""
     out = Output(spark, output)
     table = catalog_orders_table(spark, out.path("catalog_orders"))
-    parsed = parse_orders(ORDER_LINES.stream(spark, data, pace.files_per_batch), layout)
-    orders = parsed.select("line_id", *PAIR_KEY, parse_day("order_date").alias("order_date"))
     codes = listed_codes(CATALOG_LINES.read(spark, data))
-    run_stream(orders, lambda rows, batch: table.add(keep_listed(rows, codes), batch), out, pace)
+
+    def on_batch(lines: DataFrame, batch: int) -> None:
+        day = parse_day("order_date").alias("order_date")
+        orders = parse_orders(lines, layout).select("line_id", *PAIR_KEY, day)
+        table.store(keep_listed(orders, codes), batch)
+
+    run_stream(ORDER_LINES.stream(spark, data, pace.files_per_batch), on_batch, out, pace)
     return table.read()
 
 
+@frees_scratch
 def stream_last_order_per_pair(
     spark: SparkSession, data: Locations, output: Location | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -56,10 +63,11 @@ def stream_last_order_per_pair(
     out = Output(spark, output)
     table = last_orders_table(spark, out.path("last_orders"))
     orders = identified(ORDER_RECORDS.stream(spark, data, pace.files_per_batch))
-    run_stream(with_day(orders), table.add, out, pace)
+    run_stream(with_day(orders), table.store, out, pace, [table])
     return table.read()
 
 
+@frees_scratch
 def stream_last_product(
     spark: SparkSession, data: Locations, output: Location | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -73,8 +81,8 @@ def stream_last_product(
 
     def on_batch(orders: DataFrame, batch: int) -> None:
         listed = keep_listed(orders, codes)
-        table.add(listed.withColumnRenamed("product_code", "last_product"), batch)
+        table.store(listed.withColumnRenamed("product_code", "last_product"), batch)
 
     orders = identified(ORDER_RECORDS.stream(spark, data, pace.files_per_batch))
-    run_stream(with_day(orders), on_batch, out, pace)
+    run_stream(with_day(orders), on_batch, out, pace, [table])
     return table.read()

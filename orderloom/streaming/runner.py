@@ -1,15 +1,17 @@
 """Starting and pacing the streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom import filesystem
 from orderloom.errors import ConfigurationError
 from orderloom.output import Output
-from orderloom.plans.scratch import temporary_scratch
+from orderloom.plans.scratch import materialize, temporary_scratch
 from orderloom.sinks.batches import KeyedTable
+from orderloom.sources.text_files import number_lines
 
 CHECKPOINT_FOLDER = "checkpoint"
 
@@ -34,14 +36,25 @@ def run_stream(
     on_batch: Callable[[DataFrame, int], object],
     out: Output,
     pace: Pace,
+    tables: Sequence[KeyedTable] = (),
     output_mode: str = "append",
 ) -> None:
-    """Pass each micro-batch with its number to ``on_batch``, and return when the stream ends."""
+    """Pass each micro-batch with its number to ``on_batch``, and return when the stream ends.
+
+    Lines of plain text are given their ``line_id`` first. After each batch the ``tables`` give up
+    the folders that this run has written and merged since.
+    """
     _check_own_folder(out)
+    merge = {"n_lines": F.sum("n_lines")}
+    line_totals = KeyedTable(out.spark, out.path("line_totals"), "n_lines bigint", merge)
 
     def handle(batch_rows: DataFrame, batch: int) -> None:
         with temporary_scratch(out.spark):
+            if "split_start" in batch_rows.columns:
+                batch_rows = _numbered(batch_rows, batch, line_totals)
             on_batch(batch_rows, batch)
+        for table in (*tables, line_totals):
+            table.expire()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
     if pace.poll_seconds:
@@ -63,9 +76,19 @@ def run_aggregation(totals: DataFrame, table: KeyedTable, out: Output, pace: Pac
             # Spark commits a batch's state only when its rows are read, also in a replay.
             changed.write.format("noop").mode("overwrite").save()
         else:
-            table.add(changed, batch)
+            table.store(changed, batch)
+
+    run_stream(totals, upsert, out, pace, [table], output_mode="update")
+
 
-    run_stream(totals, upsert, out, pace, output_mode="update")
+def _numbered(located: DataFrame, batch: int, totals: KeyedTable) -> DataFrame:
+    """A batch's lines, counted on from all earlier ones. A replay gives the same numbers."""
+    lines_per_file = dict(located.groupBy("file_name").count().collect())
+    n_lines = F.lit(sum(lines_per_file.values())).cast("bigint")
+    totals.store(located.sparkSession.range(1).select(n_lines.alias("n_lines")), batch)
+    n_before = sum(row.n_lines for row in totals.read(before=batch).collect())
+    lines = number_lines(located, list(lines_per_file))
+    return materialize(lines.withColumn("line_id", F.col("line_id") + n_before))
 
 
 def _check_own_folder(out: Output) -> None:
