@@ -2,6 +2,8 @@
 
 import json
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -128,6 +130,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the rows that its Spark jobs ``read`` and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "counted work")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

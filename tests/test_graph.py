@@ -6,12 +6,22 @@ from collections import Counter
 import pytest
 
 from orderloom.graph.components import order_graph_components
-from orderloom.graph.peeling import active_core_pairs, stable_aligned_users
+from orderloom.graph.peeling import active_core_pairs, peel, stable_aligned_users
 from orderloom.graph.walk import product_walk_scores
+from orderloom.plans.scratch import materialize
+from orderloom.sinks.batches import BUCKET_BYTES_SETTING
 from tests import brute_force
 from tests.brute_force import orders_in
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, rows_of, text_lines, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    settings,
+    text_lines,
+    work_done,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +68,18 @@ def test_active_core(spark, data, either_plan, minimum):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_peeling_a_long_chain_does_not_rescan_the_stable_core(spark):
+    core = [(f"u{n}", f"p{(n + step) % 20_000}") for n in range(20_000) for step in (0, 1, 2)]
+    chain = [(f"link{n}", f"joint{n + step}") for n in range(12) for step in (0, 1)]
+    pairs = materialize(frame(spark, core + chain, "user_no string, product_code string"))
+    with settings(spark, {BUCKET_BYTES_SETTING: 8000}), work_done(spark) as work:
+        dropped = peel(pairs, pairs, min_products=2, min_users=2)
+
+    assert_same_rows(rows_of(dropped.remove_from(pairs)), brute_force.core(core + chain, 2, 2))
+    # Setting up reads the pairs six times; the thirteen steps together read less than one more.
+    assert work["read"] < 7.5 * len(core)
+
+
 def test_stable_users(spark, data, either_plan, tmp_path):
     expected = brute_force.stable_users(orders_in(data, "train_rows"), orders_in(data, "test_rows"))
     assert ("loner", 2, 1) in expected

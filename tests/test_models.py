@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.jobs.splits import last_product_holdout
 from orderloom.kernels import network
+from orderloom.models.end_to_end import orders_to_ranked_candidates
 from orderloom.models.factors import FactorModel, FactorSettings, factor_model_recommendations
 from orderloom.models.importance import label_importance_ranking
 from orderloom.models.neural import NeuralScorer, NeuralSettings, neural_candidate_ranking
@@ -16,6 +18,8 @@ from orderloom.models.propensity import PropensityModel, label_propensity_scores
 from orderloom.models.segments import user_segments
 from orderloom.operators.history import distinct_pairs
 from orderloom.plans.scratch import materialize
+from orderloom.plans.sizing import HOT_KEY_ROWS_SETTING
+from orderloom.registry import plain_sql
 from orderloom.sources.datasets import TRAIN_ROWS, VECTOR_LINES
 from orderloom.sources.vectors import usable_vectors
 from tests.brute_force import (
@@ -29,7 +33,16 @@ from tests.brute_force import (
     select,
 )
 from tests.odd_rows import label_line
-from tests.support import failures_of, frame, numbered, report, rows_of, write_tables
+from tests.support import (
+    failures_of,
+    frame,
+    numbered,
+    query,
+    report,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -48,9 +61,7 @@ def n_hits(shortlists: dict, wanted: dict[str, set[str]]) -> int:
 
 
 def test_factor_model(spark, data, has_signal, tmp_path):
-    # On the odd rows, the hot user and the hot product are trained as several stand-ins.
-    settings = FactorSettings() if has_signal else FactorSettings(max_links=10)
-    result = factor_model_recommendations(spark, data, tmp_path, settings=settings)
+    result = factor_model_recommendations(spark, data, tmp_path)
     lists = ranked_lists(result.collect())
     pairs = orders_in(data, "train_rows")
     owned, best_sellers = baskets(pairs), chart(popularity(pairs))
@@ -79,10 +90,28 @@ def test_a_dominant_best_seller_is_offered_to_the_users_who_lack_it(spark):
     assert all("best seller" in lists[f"u{n}"] for n in range(500))
 
 
+def test_splitting_a_best_seller_changes_neither_the_factors_nor_the_hits(spark, medium_data):
+    # A made-up best seller that holds a third of all pairs: most users have it, and many only it.
+    pairs = set(orders_in(medium_data, "train_rows"))
+    fans = [user for n, user in enumerate(sorted(baskets(pairs))) if n % 4]
+    fans += [f"fan{n}" for n in range(len(pairs) // 2 - len(fans))]
+    pairs = sorted(pairs) + [(fan, "best seller") for fan in fans]
+    stored = materialize(frame(spark, pairs, "user_no string, product_code string"))
+    whole = FactorModel.fit(stored)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 100}):
+        split = FactorModel.fit(stored)
+    vectors = ([row.vector for row in sorted(model.products.collect())] for model in (whole, split))
+    assert np.allclose(*vectors, atol=1e-7)
+
+    owned, best_sellers = baskets(pairs), chart(popularity(pairs))
+    wanted = baskets(pair for pair in orders_in(medium_data, "test_rows") if pair[0] in owned)
+    unseen = {user: [p for p in best_sellers if p not in owned[user]] for user in wanted}
+    lists = ranked_lists(split.recommend(stored, k=10).collect())
+    assert n_hits(lists, wanted) >= 1.1 * n_hits(unseen, wanted)
+
+
 def test_neural_ranking(spark, data, has_signal, tmp_path):
-    # On the odd rows, most products have to share an embedding.
-    settings = NeuralSettings() if has_signal else NeuralSettings(n_own_slots=8, n_shared_slots=4)
-    result = neural_candidate_ranking(spark, data, tmp_path, settings=settings)
+    result = neural_candidate_ranking(spark, data, tmp_path)
     lists = ranked_lists(result.collect())
     pairs = orders_in(data, "train_rows")
     owned, n_users = baskets(pairs), popularity(pairs)
@@ -106,11 +135,30 @@ def test_neural_ranking(spark, data, has_signal, tmp_path):
     assert {row.user_no: row.score for row in again} == pytest.approx(best, abs=1e-5)
 
 
-def test_a_network_trained_in_portions_serves_users_it_has_not_seen(spark, monkeypatch):
-    monkeypatch.setattr("orderloom.models.neural._USERS_PER_PORTION", 100)
+def test_every_product_of_a_large_catalogue_gets_an_embedding_that_beats_popularity(spark):
+    # Made-up users, who each order four of the five products of one of 4,000 families.
+    rng, schema = random.Random(0), "user_no string, product_code string"
+    families = {f"u{n}": [f"{n // 5}-{(n + i) % 5}" for i in range(5)] for n in range(20_000)}
+    pairs = [(user, code) for user, codes in families.items() for code in codes[1:]]
+    stored, n_users = materialize(frame(spark, pairs, schema)), popularity(pairs)
+    scorer = NeuralScorer.fit(stored)
+    assert scorer.vectors.select("vector").distinct().count() == len(n_users) == 20_000
+
+    wanted, codes = {user: {families[user][0]} for user in list(families)[::40]}, list(n_users)
+    offered = {user: own | set(rng.sample(codes, 99)) for user, own in wanted.items()}
+    offers = frame(spark, [(user, code) for user in offered for code in offered[user]], schema)
+    scores = defaultdict(dict)
+    for row in scorer.score(offers, stored).collect():
+        scores[row.user_no][row.product_code] = row.score
+    baseline = {user: chart({code: n_users[code] for code in offered[user]}) for user in wanted}
+    lists = {user: chart(scores[user]) for user in wanted}
+    assert n_hits(lists, wanted) > 2 * n_hits(baseline, wanted)
+
+
+def test_a_network_trained_in_shards_serves_users_it_has_not_seen(spark):
     # Made-up users, who each order both products of one of five families.
     pairs = spark.range(8000).selectExpr("string(id DIV 2) user_no", "string(id % 10) product_code")
-    scorer = NeuralScorer.fit(pairs)
+    scorer = NeuralScorer.fit(pairs, NeuralSettings(pairs_per_shard=2000))
 
     schema = "user_no string, product_code string"
     newcomers = frame(spark, [(f"new{n}", str(2 * n)) for n in range(5)], schema)
@@ -119,8 +167,30 @@ def test_a_network_trained_in_portions_serves_users_it_has_not_seen(spark, monke
     assert dict(rows_of(best)) == {f"new{n}": str(2 * n + 1) for n in range(5)}
 
 
+def test_from_orders_to_a_ranking(spark, data, has_signal, tmp_path):
+    rows = orders_to_ranked_candidates(spark, data, tmp_path).collect()
+    split = rows_of(query(data, plain_sql(last_product_holdout)))
+    train = [row[:2] for row in split if row[-1] == "train"]
+    wanted = baskets(row[:2] for row in split if row[-1] == "test")
+    lists, owned, n_users = ranked_lists(rows), baskets(train), popularity(train)
+    assert baskets((row.user_no, row.product_code) for row in rows if row.is_test) == wanted
+    for user, scores in lists.items():
+        eligible = n_users.keys() - owned[user] - wanted[user]
+        assert len(scores) == min(100, len(eligible) + 1) and set(scores) <= eligible | wanted[user]
+        assert list(scores) == chart(scores)
+
+    baseline = {user: chart({code: n_users.get(code, 0) for code in lists[user]}) for user in lists}
+    assert report(tmp_path)["model"]["n_hits"] == n_hits(lists, wanted)
+    assert report(tmp_path)["baseline"]["n_hits"] == n_hits(baseline, wanted)
+    n_unknown = sum(not products <= n_users.keys() for products in wanted.values())
+    assert report(tmp_path / "candidates")["n_set_aside"] == n_unknown
+    if has_signal:
+        assert n_hits(lists, wanted) >= n_hits(baseline, wanted)
+
+
 def test_network_gradients_match_finite_differences():
-    weights = {name: np.float64(v) for name, v in network.initial_weights(6, 3, 4, seed=1).items()}
+    layers = {name: np.float64(v) for name, v in network.initial_layers(3, 4, seed=1).items()}
+    weights = network.with_products(layers, np.random.default_rng(1).normal(0, 0.3, (6, 4)))
     batch = np.array([0, 1, 2, 3, 0, 4]), np.array([3, 1, 2]), np.arange(12).reshape(6, 2) % 6
     gradients = network.loss_gradients(weights, *batch)[1]
     for name, values in weights.items():
@@ -140,6 +210,7 @@ def test_product_vectors(spark, data, has_signal, tmp_path):
     assert sorted(row[:2] for row in rows) == sorted(popularity(pairs).items())
     matrix = np.array([direction(vector) for _, _, vector in rows])
     assert matrix.shape[1] == 16 and np.isfinite(matrix).all()
+    assert report(tmp_path)["n_products"] == len(rows) and report(tmp_path)["n_arbitrary"] == 0
     if not has_signal:
         return
 
@@ -201,7 +272,7 @@ def test_importance_finds_the_planted_labels_and_ignores_an_identifier(spark, tm
         labels.append(label_line(f"u{n}", {7: "xy"[n % 2], 9: str(len(products)), 11: f"id{n}"}))
     data = write_tables(tmp_path, label_lines=numbered(labels), order_records=orders)
 
-    ranking = label_importance_ranking(spark, data, n_best_sellers=2)
+    ranking = label_importance_ranking(spark, data)
     fields = {row.field_no: row for row in ranking.collect()}
     assert set(fields) == set(range(260)) - {0, 50}
     assert {fields[7].rank, fields[9].rank} == {1, 2}
@@ -209,6 +280,20 @@ def test_importance_finds_the_planted_labels_and_ignores_an_identifier(spark, tm
     assert fields[11].importance == pytest.approx(0, abs=1e-9)
 
 
+def test_importance_finds_a_label_that_tells_only_about_the_long_tail(spark, tmp_path):
+    # Made-up users, who order 20 of 70 best sellers at random, and the rare product of field 7.
+    rng, labels, orders = random.Random(0), [], []
+    for n in range(400):
+        products = [f"rare{n % 20}", *(f"top{p}" for p in rng.sample(range(70), 20))]
+        orders += [(f"u{n}", product, "", None) for product in products]
+        labels.append(label_line(f"u{n}", {7: f"area {n % 20}", 9: rng.choice("abc")}))
+    assert all(code.startswith("top") for code in chart(popularity(o[:2] for o in orders))[:70])
+    data = write_tables(tmp_path, label_lines=numbered(labels), order_records=orders)
+
+    first, second, *_ = sorted(label_importance_ranking(spark, data).collect())
+    assert first.field_no == 7 and first.product_gain > 0.03 and second.product_gain < 0.005
+
+
 def test_importance_ranks_every_field_of_odd_lines(spark, odd_data):
     rows = sorted(label_importance_ranking(spark, odd_data).collect())
     assert [row.rank for row in rows] == list(range(1, 261))
@@ -223,6 +308,7 @@ def test_models_of_no_data_give_no_rows(spark, empty_data):
         label_propensity_scores,
         label_importance_ranking,
         user_segments,
+        orders_to_ranked_candidates,
     )
     by_name = {job.__name__: job for job in models}
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,15 +15,9 @@ from orderloom.jobs.history import catalog_orders, last_order_per_pair
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.list_lookup import look_up_each
-from orderloom.plans.ordering import (
-    MAX_WINDOW_ROWS,
-    rank_globally,
-    rank_in_group,
-    sort_globally,
-    top_per_group,
-)
-from orderloom.plans.scratch import materialize, shared_folder, temporary_scratch
-from orderloom.plans.sizing import DEFAULT_HOT_KEY_ROWS
+from orderloom.plans.ordering import rank_globally, rank_in_group, sort_globally, top_per_group
+from orderloom.plans.scratch import frees_scratch, materialize, shared_folder, temporary_scratch
+from orderloom.plans.sizing import DEFAULT_HOT_KEY_ROWS, fits_broadcast, looks_small
 from orderloom.plans.totals import with_group_totals
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
@@ -59,6 +54,30 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, skewed
         assert largest_share(join_lookup(skewed, lookup, "key", "left")) < 1 / 4
 
 
+def test_chained_joins_compute_a_costly_left_side_once(spark, as_if_large, skewed, lookup):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    once = join_lookup(skewed.coalesce(2).mapInArrow(counted, skewed.schema), lookup, "key", "left")
+    twice = join_lookup(once, lookup.toDF("value", "other"), "value", "left")
+    assert len(twice.collect()) == n_computed.value == 6000
+
+
+def test_a_stored_left_side_is_not_copied(spark, as_if_large, skewed, lookup):
+    stored = materialize(skewed)
+    assert set(stored.inputFiles()) < set(join_lookup(stored, lookup, "key").inputFiles())
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    compressed = materialize(spark.range(0, 2_000_000, 1, 1).select(F.col("id") % 2000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000_000}):
+        assert looks_small(compressed) and not fits_broadcast(compressed)
+
+
 def test_equal_rows_are_spread_over_the_tasks_of_a_sort(small_tasks, skewed):
     ordered = sort_globally(skewed, ["key"])
     assert rows_of(ordered) == rows_of(skewed.orderBy("key"))
@@ -100,7 +119,7 @@ def test_a_global_rank_has_no_gaps_and_no_single_task(spark):
         assert largest_share(ranked) < 1 / 4
 
 
-@pytest.mark.parametrize("max_group_rows", [100, MAX_WINDOW_ROWS + 1])
+@pytest.mark.parametrize("max_group_rows", [100, DEFAULT_HOT_KEY_ROWS + 1])
 def test_ranks_within_groups_of_any_size(spark, max_group_rows):
     rows = spark.range(100).withColumn("group", F.col("id") % 3)
     with settings(spark, KEEP_PARTITIONS):
@@ -144,6 +163,19 @@ def test_scratch_is_in_the_shared_folder_and_only_its_own_part_is_removed(spark)
     assert lasting.count() == 3
 
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    files = {}
+
+    @frees_scratch
+    def job():
+        tables = {name: materialize(spark.range(1)) for name in ("unused", "read", "in_subquery")}
+        files.update({name: urlparse(rows.inputFiles()[0]).path for name, rows in tables.items()})
+        return tables["read"].select(tables["in_subquery"].scalar())
+
+    assert rows_of(job()) == [(0,)]
+    assert [name for name, path in files.items() if Path(path).exists()] == ["read", "in_subquery"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -11,6 +11,7 @@ import pytest
 from orderloom.errors import DataCheckError
 from orderloom.jobs.activity import active_split_build, train_user_activity
 from orderloom.jobs.alignment import aligned_split_build, train_without_excluded
+from orderloom.jobs.any_layout import any_width_split_build, user_file_sort
 from orderloom.jobs.candidates import candidate_vector_export
 from orderloom.jobs.exports import (
     catalog_product_codes,
@@ -26,6 +27,7 @@ from orderloom.jobs.model_inputs import model_inputs_build
 from orderloom.jobs.publishing import split_sorted_export
 from orderloom.jobs.splits import last_product_holdout, orders_to_aligned_split
 from orderloom.operators.users import verify_aligned
+from orderloom.sources.datasets import ALL_DATASETS, WHOLE_ROW
 from orderloom.sources.labels import LabelLayout
 from tests.odd_rows import label_line, order_line
 from tests.support import (
@@ -191,6 +193,58 @@ def test_the_summary_of_the_model_inputs_describes_the_files(spark, data, tmp_pa
     assert written("user_features") == ["7,x" + "," * 34]
 
 
+WIDE_TRAIN = ["u,A,20180101,,5", "u,item,4.5,1514764800", 'u,"a,b",5" tall,,', "u"]
+WIDE_TEST = ['"u",B,,,,x']
+
+
+@pytest.mark.parametrize(
+    "job, datasets",
+    [
+        (active_split_build, ["active_train", "active_test"]),
+        (aligned_split_build, ["repeat_train_without_excluded", "common_test_sorted"]),
+        (split_sorted_export, ["train", "test"]),
+        (train_without_excluded, ["train"]),
+        (model_inputs_build, ["active_train", "sorted_test"]),
+    ],
+)
+def test_rows_of_any_width_are_written_unchanged(spark, data, tmp_path, written, job, datasets):
+    inputs = {dataset.name: dataset.locate(data) for dataset in ALL_DATASETS}
+    for name, lines in (("train_rows", WIDE_TRAIN), ("test_rows", WIDE_TEST)):
+        inputs[name] = tmp_path / f"{name}.csv"
+        inputs[name].write_text("\n".join(lines))
+
+    assert WHOLE_ROW not in job(spark, inputs, tmp_path).columns
+    for dataset, lines in zip(datasets, (WIDE_TRAIN, WIDE_TEST)):
+        assert written(dataset) == sorted(lines)
+
+
+def test_one_side_may_be_text_and_the_other_a_table(spark, data, tmp_path, written):
+    (tmp_path / "train.csv").write_text(WIDE_TRAIN[0])
+    inputs = {"train_rows": tmp_path / "train.csv", "test_rows": f"{data}/test_rows.parquet"}
+    split_sorted_export(spark, inputs, tmp_path)
+    assert written("all") == sorted([WIDE_TRAIN[0], *map(",".join, TEST)])
+
+
+def test_files_of_any_layout_are_filtered_by_their_user_field(spark, data, tmp_path, written):
+    train = ['x,7,"a,b",,', "y,7", "z,12,1,2,3,4,5", "x,3124", "no user", ",,"]
+    (tmp_path / "a.txt").write_text("\n".join(train))
+    (tmp_path / "b.txt").write_text("7,\n12\n8,1\n")
+    files = {"train_file": str(tmp_path / "a.txt"), "test_file": str(tmp_path / "b.txt")}
+    any_width_split_build(spark, data, tmp_path, **files, train_user_field=1, min_active_rows=2)
+
+    assert written("active_train") == written("repeat_train") == train[:2]
+    assert (written("common_train"), written("common_test")) == (train[:3], ["12", "7,"])
+    assert written("repeat_train_without_excluded") == []
+    assert report(tmp_path)["common_train"] == {"n_rows": 3, "n_users": 2}
+
+
+def test_a_file_of_any_layout_is_sorted_by_its_user_field(spark, tmp_path, small_tasks):
+    lines = ['a,2,"x",,', "", "b,10", "c,2", "d,1,,,,,"]
+    (tmp_path / "file").write_text("\n".join(lines))
+    user_file_sort(spark, {}, tmp_path, file=str(tmp_path / "file"), user_field=1)
+    assert text_lines(tmp_path / "sorted") == [lines[n] for n in (1, 4, 2, 0, 3)]
+
+
 def test_candidate_export(spark, data, tmp_path):
     candidate_vector_export(spark, data, tmp_path)
     assert text_lines(tmp_path / "sorted_candidates") == [",A", "10,A", "2,A,lost", "9,B,A,B"]

@@ -8,13 +8,13 @@ import pytest
 
 from orderloom.kernels.search import top_matches
 from orderloom.plans.scratch import materialize
-from orderloom.recommend.cooccurrence import MAX_MASKED_BASKETS, top_neighbours, wide_baskets
+from orderloom.recommend.cooccurrence import top_neighbours, wide_baskets
 from orderloom.recommend.popularity import most_popular_unseen
 from orderloom.recommend.retrieval import SearchLimits, best_new_products
 from orderloom.recommend.similarity import approx_nearest_products
 from tests import brute_force
 from tests.brute_force import baskets, direction, orders_in, ranked_lists, select
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, work_done
 
 PAIR_SCHEMA = "user_no string, product_code string"
 
@@ -34,7 +34,7 @@ def share_of_right_picks(lists: dict, users: dict, products: dict, owned: dict,
     return float(np.mean(verdicts))
 
 
-@pytest.mark.parametrize("n_wide", [0, 1, 6, MAX_MASKED_BASKETS + 10])
+@pytest.mark.parametrize("n_wide", [0, 1, 6, 72])
 def test_neighbours_are_exact_with_any_number_of_wide_baskets(spark, n_wide):
     rng = random.Random(n_wide)
     sizes = [rng.randint(1, 5) for _ in range(60)] + [rng.randint(6, 70) for _ in range(n_wide)]
@@ -46,8 +46,8 @@ def test_neighbours_are_exact_with_any_number_of_wide_baskets(spark, n_wide):
     assert_same_rows(rows_of(found), brute_force.neighbours(pairs, k=4))
 
 
-def test_neighbours_are_exact_when_every_bit_of_the_masks_is_used(spark):
-    rng, n_users = random.Random(0), MAX_MASKED_BASKETS + 3
+def test_neighbours_are_exact_when_the_masks_take_several_words(spark):
+    rng, n_users = random.Random(0), 70
     pairs = [(f"u{n}", f"p{p}") for n in range(n_users) for p in rng.sample(range(200), 66)]
     stored = materialize(frame(spark, pairs, PAIR_SCHEMA))
 
@@ -55,6 +55,27 @@ def test_neighbours_are_exact_when_every_bit_of_the_masks_is_used(spark):
     assert_same_rows(rows_of(found), brute_force.neighbours(pairs, k=4))
 
 
+@pytest.mark.parametrize("n_wide", [30, 100])
+def test_overlapping_wide_baskets_make_few_rows_per_pair(spark, n_wide):
+    rng, n_products, k = np.random.default_rng(n_wide), 1200, 3
+    sizes = [400] * n_wide + [3] * 1000
+    owns = np.array([rng.permutation(n_products) < size for size in sizes], np.float32)
+    pairs = [(f"u{user}", f"{product:04d}") for user, product in np.argwhere(owns)]
+    stored = materialize(frame(spark, pairs, PAIR_SCHEMA))
+    with work_done(spark) as work:
+        found = rows_of(top_neighbours(stored, wide_baskets(stored), k))
+
+    shared = (owns.T @ owns * (1 - np.eye(n_products))).astype(int)
+    expected = [
+        (f"{product:04d}", f"{other:04d}", int(shared[product, other]), rank)
+        for product, order in enumerate(np.argsort(-shared, axis=1, kind="stable"))
+        for rank, other in enumerate(order[:k], 1)
+    ]
+    assert_same_rows(found, expected)
+    # Pairing the wide baskets up would make 400 rows per pair.
+    assert work["shuffled"] < 25 * len(pairs)
+
+
 def test_a_basket_with_a_billion_pairs_is_not_paired_up(spark):
     pairs = materialize(
         spark.range(50_000).selectExpr("'reseller' AS user_no", "lpad(id, 5, '0') AS product_code")
@@ -110,7 +131,7 @@ def test_no_vectors_give_no_nearest_products(spark, empty_data):
     assert rows_of(approx_nearest_products(spark, empty_data)) == []
 
 
-def test_the_search_by_cells_fills_every_list_and_finds_most_of_the_best(spark):
+def test_the_search_by_cells_fills_every_list_with_the_best(spark):
     rng = np.random.default_rng(0)
     families = rng.normal(size=(12, 16))
 
@@ -129,7 +150,23 @@ def test_the_search_by_cells_fills_every_list_and_finds_most_of_the_best(spark):
         frame(spark, list(products.items()), "product_code string, vector array<double>"),
         frame(spark, pairs, PAIR_SCHEMA),
         k=10,
-        limits=SearchLimits(matrix_rows=150, users_per_task=50),
+        limits=SearchLimits(products_per_cell=50, matrix_rows=150, users_per_task=50),
     )
     lists = ranked_lists(found.collect())
-    assert share_of_right_picks(lists, users, products, baskets(pairs), k=10) >= 0.95
+    assert share_of_right_picks(lists, users, products, baskets(pairs), k=10) == 1
+
+
+@pytest.mark.parametrize("n_products", [300, 40_000])
+def test_the_search_is_exact_even_among_vectors_without_any_clusters(spark, n_products):
+    rng = np.random.default_rng(0)
+    users, products = rng.normal(size=(40, 16)), rng.normal(size=(n_products, 16))
+    products /= np.linalg.norm(products, axis=1, keepdims=True)
+
+    def table(key: str, vectors: np.ndarray):
+        rows = [(str(n), vector) for n, vector in enumerate(vectors)]
+        return frame(spark, rows, f"{key} string, vector array<double>")
+
+    no_pairs = frame(spark, [], PAIR_SCHEMA)
+    found = best_new_products(table("user_no", users), table("product_code", products), no_pairs, 10)
+    lists = {int(user): [*map(int, picks)] for user, picks in ranked_lists(found.collect()).items()}
+    assert lists == dict(enumerate(np.argsort(-users @ products.T, axis=1)[:, :10].tolist()))

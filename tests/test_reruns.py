@@ -69,7 +69,32 @@ def test_only_new_files_are_loaded(spark, tmp_path):
     orders = orders_table(spark, str(out / "orders")).read()
     assert sorted(row.line_id for row in orders.collect()) == [1, 2, 4]
     quarantine = order_quarantine_table(spark, str(out / "quarantine")).read()
-    assert rows_of(quarantine) == [(3, "january", bad, "bad_date")]
+    assert rows_of(quarantine.drop("line_key")) == [(3, "january", bad, "bad_date")]
+
+
+def test_a_grown_or_replaced_text_file_adds_its_new_lines(spark, tmp_path):
+    def users_after(**files: str) -> str:
+        for name, users in files.items():
+            lines = (order_line(user, "A", "20180101") + "\n" for user in users)
+            (tmp_path / f"{name}.csv").write_text("".join(lines))
+        order_table_load(spark, {"order_lines": tmp_path / "*.csv"}, tmp_path / "out")
+        stored = orders_table(spark, str(tmp_path / "out" / "orders")).read()
+        return "".join(sorted(row.user_no for row in stored.collect()))
+
+    assert users_after(a="u", b="x") == "ux"
+    assert users_after(a="uuv") == "uuvx"
+    assert users_after(b="y") == "uuvxy"
+
+
+def test_a_later_label_file_wins_and_an_earlier_one_sent_again_does_not(spark, tmp_path):
+    def feature_after(name: str) -> str:
+        data = {"label_lines": tmp_path / name}
+        table = user_features_upsert(spark, data, tmp_path / "out", n_batches=1)
+        return table.where("device_no = 'd'").first().features[0]
+
+    (tmp_path / "first").write_text(f"{label_line('e')}\n{label_line('d', {229: 'old'})}\n")
+    (tmp_path / "second").write_text(f"{label_line('d', {229: 'new'})}\n")
+    assert list(map(feature_after, ("first", "second", "first"))) == ["old", "new", "new"]
 
 
 def test_merging_the_same_export_again_changes_nothing(spark, tmp_path):

@@ -4,6 +4,8 @@ from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from orderloom.output import Output
@@ -15,7 +17,7 @@ SCHEMA = "key string, n bigint"
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, {"n": F.sum("n")}, batches_per_snapshot=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, {"n": F.sum("n")}, folders_per_merge=2)
 
 
 def test_any_text_survives_the_csv_form(spark, tmp_path):
@@ -24,14 +26,15 @@ def test_any_text_survives_the_csv_form(spark, tmp_path):
     rows = [(value, value[::-1]) for value in values] + [(None, None), ("x" * 100_000, None)]
     out, schema = Output(spark, str(tmp_path)), "a string, b string"
 
-    assert out.write_csv("text", frame(spark, rows, schema)) == len(rows)
-    assert_same_rows(rows_of(out.read_csv("text", schema)), rows)
+    stored = out.write_csv("text", frame(spark, rows, schema))
+    assert stored.count() == len(rows)
+    assert_same_rows(rows_of(stored), rows)
 
 
 def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
     out = Output(spark, str(tmp_path))
-    out.write_csv("text", frame(spark, [("\ufeffa", 1)], SCHEMA))
-    assert rows_of(out.read_csv("text", SCHEMA)) == [("\ufeffa", 1)]
+    stored = out.write_csv("text", frame(spark, [("\ufeffa", 1)], SCHEMA))
+    assert rows_of(stored) == [("\ufeffa", "1")]
 
 
 def test_writing_again_leaves_no_stale_files_or_subfolders(spark, tmp_path):
@@ -69,13 +72,32 @@ def test_a_batch_without_its_end_marker_does_not_count(spark, totals, tmp_path):
     assert rows_of(totals.read()) == [("a", 1)]
 
 
-def test_snapshots_bound_a_read_and_count_nothing_twice(spark, totals):
-    for n in (1, 10, 100, 1000):
+def test_merges_bound_a_read_and_count_nothing_twice(spark, totals, tmp_path):
+    for n in (1, 10, 100, 1000, 10_000, 100_000, 1_000_000):
         totals.add(frame(spark, [("a", n), ("a", n), (f"only {n}", 1)], SCHEMA))
 
-    assert dict(rows_of(totals.read()))["a"] == 2222
-    assert totals.read().count() == 5
     assert dict(rows_of(totals.read(before=2))) == {"a": 22, "only 1": 1, "only 10": 1}
     live = {path.split("/")[-2] for path in totals.read().inputFiles()}
-    assert live == {"snapshot-00000002", "batch-00000003"}
+    assert live == {"merged-00000000-00000003", "merged-00000004-00000005", "batch-00000006"}
     assert live.isdisjoint(path.split("/")[-1] for path in totals.superseded_folders())
+
+    totals.expire()
+    assert {path.name for path in tmp_path.iterdir()} == live
+    assert totals.add(frame(spark, [("a", 5)], SCHEMA), batch=1) == 0
+    assert dict(rows_of(totals.read()))["a"] == 2_222_222
+    assert totals.read().count() == 8
+
+
+def test_a_table_expires_only_the_folders_that_it_wrote_itself(spark, totals, tmp_path):
+    for n in range(3):
+        totals.add(frame(spark, [("a", n)], SCHEMA))
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, {"n": F.sum("n")})
+    reopened.expire()
+    assert len(reopened.superseded_folders()) == 2
+
+
+def test_a_callers_classifier_still_works_after_a_write(spark, tmp_path):
+    Output(spark, tmp_path).store("table", spark.range(3))
+    examples = spark.range(4).select(F.col("id") % 2, array_to_vector(F.array(F.col("id") * 1.0)))
+    examples = examples.toDF("label", "features")
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4

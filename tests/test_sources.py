@@ -6,7 +6,6 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from orderloom.errors import ConfigurationError, MissingInputError
 from orderloom.jobs.candidates import candidate_vector_export
@@ -15,7 +14,13 @@ from orderloom.jobs.loads import order_table_load
 from orderloom.jobs.upserts import user_features_upsert
 from orderloom.operators.users import active_users, keep_users, sort_by_user
 from orderloom.sources.candidates import with_user
-from orderloom.sources.datasets import ALL_DATASETS, LINE_SCHEMA, ORDER_LINES, TRAIN_ROWS
+from orderloom.sources.datasets import (
+    ALL_DATASETS,
+    CATALOG_LINES,
+    LINE_SCHEMA,
+    ORDER_LINES,
+    TRAIN_ROWS,
+)
 from orderloom.sources.labels import LabelLayout, parse_labels
 from orderloom.sources.orders import OrderLayout, parse_orders, validate_orders
 from tests.odd_rows import odd_tables
@@ -48,14 +53,21 @@ def test_text_files_give_the_same_result_as_tables(spark, tmp_path, job):
     assert_matches_sql(job(spark, texts), job, write_tables(tmp_path / "tables", **tables))
 
 
-def test_rows_as_text_may_be_short_but_never_lose_fields(spark, tmp_path):
+def test_rows_as_text_may_be_short_or_wide(spark, tmp_path):
     (tmp_path / "short").write_text('007,"a,b",20180101\n 8 ,c\n9,,,\n')
     short = TRAIN_ROWS.read(spark, {"train_rows": tmp_path / "short"})
     assert rows_of(short) == [("007", "a,b", "20180101"), (" 8 ", "c", None), ("9", None, None)]
 
-    (tmp_path / "long").write_text("007,a,20180101,surplus\n")
-    with pytest.raises(SparkRuntimeException, match="train_rows has a row with more than 3 fields"):
-        TRAIN_ROWS.read(spark, {"train_rows": tmp_path / "long"}).collect()
+    (tmp_path / "long").write_text("007,a,20180101,,surplus\n")
+    wide = TRAIN_ROWS.read_whole(spark, {"train_rows": tmp_path / "long"})
+    assert rows_of(wide) == [("007", "a", "20180101", "007,a,20180101,,surplus")]
+
+
+def test_a_parquet_folder_of_any_name_is_read_as_a_table(spark, tmp_path):
+    lines = numbered(["A,first", "B,second"])
+    frame(spark, lines, LINE_SCHEMA).write.parquet(str(tmp_path / "catalogue"))
+    for location in (tmp_path / "catalogue", tmp_path / "catalogue" / "*"):
+        assert sorted(rows_of(CATALOG_LINES.read(spark, {"catalog_lines": location}))) == lines
 
 
 def test_lines_of_any_layout_are_filtered_and_sorted_unchanged(spark, tmp_path):

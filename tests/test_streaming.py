@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, the batching and the restarts."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,18 @@ import pytest
 from orderloom.errors import ConfigurationError
 from orderloom.jobs.upserts import last_orders_upsert
 from orderloom.registry import all_jobs
+from orderloom.sinks.batches import BUCKET_BYTES_SETTING, BucketedTable
 from orderloom.sources.datasets import ALL_DATASETS, CATALOG_LINES, VECTOR_LINES
-from orderloom.streaming.activity import stream_active_test_rows
-from orderloom.streaming.history import stream_last_order_per_pair
+from orderloom.streaming.activity import (
+    stream_active_test_rows,
+    stream_user_activation,
+    waiting_rows_table,
+)
+from orderloom.streaming.candidates import stream_candidate_vectors
+from orderloom.streaming.history import stream_catalog_orders, stream_last_order_per_pair
 from orderloom.streaming.runner import Pace
-from tests.odd_rows import odd_tables
-from tests.support import arrow_table, assert_matches_sql, failures_of, rows_of
+from tests.odd_rows import odd_tables, order_line
+from tests.support import arrow_table, assert_matches_sql, failures_of, numbered, rows_of, settings
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 N_DELIVERIES = 3
@@ -78,10 +85,62 @@ def test_a_test_row_waits_for_the_fourth_training_row_and_is_released_once(spark
 
     order, test_row = ("u", "A", "20180101"), ("u", "B", "20181201")
     assert released_after(0, train_rows=[order] * 3, test_rows=[test_row]) == []
+    waiting = waiting_rows_table(spark, str(tmp_path / "output" / "waiting"))
+    assert rows_of(waiting.read()) == [(*test_row, 1)]
     assert released_after(1, train_rows=[order]) == [test_row]
+    assert rows_of(waiting.read()) == []
     assert released_after(2, train_rows=[order]) == [test_row]
 
 
+@pytest.mark.parametrize("job", [stream_user_activation, stream_active_test_rows])
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, monkeypatch, job):
+    def rows_after(delivery: int, orders: list[tuple], tests: list[tuple]) -> list[tuple]:
+        records = [(*order, datetime(2018, 1, 1)) for order in orders]
+        train = [order for order in orders if order[1] != "A"]
+        deliver(tmp_path / "in", delivery, order_records=records, train_rows=train, test_rows=tests)
+        with settings(spark, {BUCKET_BYTES_SETTING: 2000}):
+            return rows_of(job(spark, tmp_path / "in", tmp_path / "out"))
+
+    def counting(table, *args, **kwargs):
+        rows = read_buckets(table, *args, **kwargs)
+        n_read.append(rows.count())
+        return rows
+
+    users = [f"user {n}" for n in range(10_000)]
+    orders = [(user, code, "") for user in users for code in "ABCD"]
+    assert rows_after(0, orders, tests=[(user, "Z", "") for user in users]) == []
+
+    n_read, read_buckets = [], BucketedTable.read_buckets
+    monkeypatch.setattr(BucketedTable, "read_buckets", counting)
+    assert [row[0] for row in rows_after(1, [("user 7", "E", "")], tests=[])] == ["user 7"]
+    assert 0 < sum(n_read) < len(users) / 5
+
+
+def test_streamed_text_gets_line_ids_that_survive_a_crash(spark, tmp_path):
+    def ids_after(**files: str) -> list[tuple]:
+        for name, users in files.items():
+            lines = (order_line(user, "A", "20180101") + "\n" for user in users)
+            (tmp_path / "inbox" / name).write_text("".join(lines))
+        orders = stream_catalog_orders(spark, data, tmp_path / "out")
+        return sorted(rows_of(orders.select("line_id", "user_no")))
+
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "catalogue").write_text("A\n")
+    data = {"order_lines": tmp_path / "inbox", "catalog_lines": tmp_path / "catalogue"}
+    assert ids_after(y="ab", z="c") == numbered("abc")
+    assert ids_after(x="de") == numbered("abcde")
+    forget_commit(tmp_path / "out", 1)
+    (tmp_path / "out" / "catalog_orders" / "batch-00000001" / "_SUCCESS").unlink()
+    assert ids_after(w="f") == numbered("abcdef")
+
+
+def test_streamed_candidate_text_gets_line_ids(spark, tmp_path):
+    (tmp_path / "lists").write_text("u\nv\n")
+    (tmp_path / "vectors").write_text("")
+    data = {"candidate_lines": tmp_path / "lists", "vector_lines": tmp_path / "vectors"}
+    assert sorted(rows_of(stream_candidate_vectors(spark, data))) == [(1, "u", []), (2, "v", [])]
+
+
 def test_a_new_stream_refuses_tables_that_it_did_not_fill(spark, odd_data, tmp_path):
     last_orders_upsert(spark, odd_data, tmp_path)
     with pytest.raises(ConfigurationError, match="no checkpoint"):
