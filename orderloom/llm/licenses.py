@@ -48,7 +48,8 @@ _LINE_NOISE = (
     r"(?:copyright *+(?:\(c\)|©|[\d\[<])|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
     r"|(?:\d{1,2}\.|(?:\d{1,2}|[a-z])\))[ \t])"
 )
-_INSIGNIFICANT = r"[^\p{L}\p{N}&\n]+"
+# Everything but letters, digits, ampersands and line ends.
+_INSIGNIFICANT = r"[\P{LD}&&[^&\n]]+"
 _BEFORE_BLANK_LINE = r"\n(?=[ \t\r]*\n)"
 _RESERVATION = "allrightsreserved"
 

@@ -5,13 +5,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom import filesystem
 from orderloom.errors import ConfigurationError
 from orderloom.llm.corpus import ROW_KEY, document_operator, join_by_row, with_row_key, with_text
 from orderloom.llm.expressions import ascii_lower, let, text_or_empty
 from orderloom.llm.line_runs import LINE_HASH, LineRuns
 from orderloom.plans.joins import for_shuffle_join
-from orderloom.plans.scratch import frees_scratch, materialize, new_scratch_path
+from orderloom.plans.scratch import frees_scratch, materialize, scratch_folder
 
 MIN_KEY_CHARS = 10
 N_BATCHES = 4
@@ -46,11 +45,8 @@ def dedup_lines(
     if runs:
         dropped = _dropped_lines(lines, runs, first_batch, n_batches)
     else:
-        folder = new_scratch_path(docs.sparkSession, "line-runs")
-        try:
+        with scratch_folder(docs.sparkSession, "line-runs") as folder:
             dropped = _dropped_lines(lines, LineRuns(docs.sparkSession, folder), 0, n_batches)
-        finally:
-            filesystem.remove(docs.sparkSession, folder)
 
     counted = join_by_row(docs, dropped, "left").withColumns(
         {
