@@ -1,3 +1,3 @@
-"""Order-history preparation for recommenders, on PySpark."""
+"""Training data for recommenders and language models, on PySpark."""
 
 __version__ = "0.1.0"

@@ -32,9 +32,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job in a session of its own and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"orderloom {arguments.job.__name__}")
@@ -60,18 +60,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publishes = "output" in inspect.signature(job).parameters
     if publishes:
         options["output"] = arguments.output
-    rows = job(spark, data, **options)
+    rows = job(spark, data if arguments.input else arguments.data or {}, **options)
     if arguments.save_result or not publishes:
         Output(spark, arguments.output).store(RESULT_TABLE, rows)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser(
-        prog="orderloom", description="Prepare order histories for recommenders."
-    )
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each of the given jobs, or of all order jobs."""
+    parser = argparse.ArgumentParser(prog="orderloom", description="Prepare training data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         manual = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -11,6 +11,8 @@ Location = str | PathLike[str]
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -39,6 +41,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders into which a Spark write ran to its end."""
+    filesystem, _ = _resolve(spark, folder)
+    _, pattern = _resolve(spark, join(_GLOB_SIGNS.sub(r"\\\g<0>", folder), "*", SUCCESS_MARKER))
+    markers = (status.getPath().toString() for status in filesystem.globStatus(pattern) or [])
+    return sorted(marker.split("/")[-2] for marker in markers)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     filesystem, path = _resolve(spark, folder)
@@ -82,5 +92,5 @@ def remove(spark: SparkSession, folder: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

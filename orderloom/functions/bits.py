@@ -7,3 +7,9 @@ from pyspark.sql import functions as F
 def bit_at(position: Column) -> Column:
     """The word with only one bit set, counted modulo 64. ``F.shiftleft`` takes no such column."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
+def bits_up_to(position: Column) -> Column:
+    """The word with the given bit and all lower ones set."""
+    all_bits = F.lit(-1).cast("bigint")
+    return F.call_function("shiftrightunsigned", all_bits, (63 - position).cast("int"))

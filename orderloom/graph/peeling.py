@@ -31,7 +31,7 @@ from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import frees_scratch, materialize, scratch_folder
 from orderloom.plans.shapes import stack
 from orderloom.plans.sizing import measured
-from orderloom.sinks.batches import BucketedTable, touched_buckets
+from orderloom.sinks.batches import BucketedTable
 from orderloom.sources.datasets import ORDER_RECORDS, TEST_ROWS, TRAIN_ROWS, Locations
 
 
@@ -147,16 +147,16 @@ class _Side:
             return None
         changed = reduce(DataFrame.union, map(self._degrees.read_batch, self._untold))
         dropped, self._untold = changed.where(self._is_gone).select(self._key), []
-        if not (buckets := touched_buckets(dropped, self._key)):
+        if dropped.isEmpty():
             return None
-        return join_lookup(self._links.read_buckets(buckets), dropped, self._key, "left_semi")
+        return join_lookup(self._links.read_near(dropped), dropped, self._key, "left_semi")
 
     def weaken(self, lost_links: DataFrame | None) -> None:
         """Store the new degrees of the remaining keys that lose some links."""
         if lost_links is None:
             return
-        losses = materialize(lost_links.groupBy(self._key).agg(F.sum("n_links").alias("n_lost")))
-        before = self._degrees.read_buckets(touched_buckets(losses, self._key))
+        losses = measured(lost_links.select(self._key, F.col("n_links").alias("n_lost")))
+        before = self._degrees.read_near(losses)
         changed = (
             before.unionByName(losses, allowMissingColumns=True)
             .groupBy(self._key)
@@ -166,6 +166,7 @@ class _Side:
         )
         self._untold.append(self._degrees.next_batch())
         self._degrees.store(changed, self._untold[-1])
+        self._degrees.expire()
 
     def gone(self) -> DataFrame:
         """All dropped keys, as a stored table."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
 from orderloom.filesystem import Location
+from orderloom.jobs.alignment import VARIANTS
 from orderloom.operators.users import (
     MIN_ACTIVE_ROWS,
     MIN_REPEAT_ROWS,
@@ -67,8 +68,9 @@ def any_width_split_build(
         is_common.alias("is_common"),
         (is_common & (n_train >= min_repeat_rows)).alias("is_repeat_user"),
     )
+    wanted = measured(users.where("is_active OR is_common"))
     lines = stack("side", {"train": train, "test": test})
-    kept = materialize(join_lookup(lines, measured(users.where("is_active OR is_common")), "user_no"))
+    kept = materialize(join_lookup(lines, wanted, "user_no"))
 
     datasets = {
         f"{variant}_{side}": rows
@@ -76,12 +78,13 @@ def any_width_split_build(
         for side, rows in sides_of(kept.where(flag)).items()
     }
     datasets["repeat_train_without_excluded"] = drop_users(datasets["repeat_train"], excluded)
-    aligned = {name: [datasets[f"{name}_{side}"] for side in SIDES] for name in ("common", "repeat")}
+    aligned = {name: [datasets[f"{name}_{side}"] for side in SIDES] for name in VARIANTS}
+    texts = {name: rows.select("line") for name, rows in datasets.items()}
     results = run_together(
         spark,
         verified=lambda: verify_all_aligned(aligned),
         profile=profile_datasets(datasets).select("dataset", F.struct("n_rows", "n_users")).collect,
-        **{name: partial(out.write_lines, name, datasets[name].select("line")) for name in datasets},
+        **{name: partial(out.write_lines, name, text) for name, text in texts.items()},
     )
     out.report(**{name: figures.asDict() for name, figures in results["profile"]})
     return kept
@@ -117,4 +120,5 @@ def user_file_sort(
 
     numbered = run_together(spark, **{name: partial(publish, name) for name in datasets})
     out.report(**numbered)
-    return stack("dataset", numbered).select("dataset", "row_position", "user_no", "line_id", "line")
+    lines = stack("dataset", numbered)
+    return lines.select("dataset", "row_position", "user_no", "line_id", "line")

@@ -14,7 +14,6 @@ from orderloom.operators.history import (
     last_listed_products,
     last_products,
     listed_pairs,
-    with_day,
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together

@@ -109,16 +109,16 @@ def _gains(
     weight = n_users - 1 + _PRIOR_USERS
     if_no, pull = (n_yes + _PRIOR_USERS * rate) / weight, _PRIOR_USERS / weight
     error = n_yes * (1 - if_no + 1 / weight) ** 2 + (n_users - n_yes) * if_no**2
-    corrections = join_lookup(counts, sizes, _LEVEL).select(
+    errors = join_lookup(counts, sizes, _LEVEL).select(
         "field_no",
         "on_volume",
         (n_yes * (1 - 2 * rate)).alias("guessing"),
         (error - n_users * (pull * rate) ** 2).alias("predicting"),
     )
-    errors = corrections
     for on_volume, squares in questions.groupBy("on_volume").agg(F.sum(rate * rate)).collect():
         guessing = n_users * squares
-        errors = errors.union(sizes.select("field_no", F.lit(on_volume), guessing, guessing * pull**2))
+        if_all_no = sizes.select("field_no", F.lit(on_volume), guessing, guessing * pull**2)
+        errors = errors.union(if_all_no)
 
     def gain(is_asked: Column) -> Column:
         left, before = (F.sum(F.when(is_asked, F.col(name))) for name in ("predicting", "guessing"))

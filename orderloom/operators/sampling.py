@@ -72,7 +72,8 @@ def _distinct_draws(n_sampled: int, seed: int) -> Column:
 
     def draw(drawn: Column, limit: Column) -> Column:
         number = F.pmod(_lot(limit, seed), limit) + 1
-        return F.array_append(drawn, F.when(F.array_contains(drawn, number), limit).otherwise(number))
+        is_taken = F.array_contains(drawn, number)
+        return F.array_append(drawn, F.when(is_taken, limit).otherwise(number))
 
     limits = F.sequence(n_eligible - n_draws + 1, n_eligible)
     return F.when(n_draws > 0, F.aggregate(limits, F.array().cast("array<bigint>"), draw))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderloom.functions.bits import bit_at
+from orderloom.functions.bits import bit_at, bits_up_to
 from orderloom.kernels.overlaps import top_overlaps
 from orderloom.operators.history import products_per_user
 from orderloom.operators.users import drop_users
@@ -67,7 +67,7 @@ def top_neighbours(pairs: DataFrame, wide: DataFrame, k: int) -> DataFrame:
     met = met.withColumn("n_shared", F.col("n_shared") + F.zeroifnull(_shared_bits()))
     counted = materialize(_strongest(_both_ways(met), k))
 
-    floors = counted.where(F.col("rank") == k).select("product_code", F.col("n_shared").alias("floor"))
+    floors = counted.where(F.col("rank") == k).selectExpr("product_code", "n_shared AS floor")
     products = masks.join(floors, "product_code", "left").fillna(1, "floor")
     members = products.select("*", F.explode("baskets").alias("basket")).drop("baskets")
     by_mask = _links_by_mask(materialize(members.withColumn("prefix", _prefix())), k)
@@ -128,8 +128,8 @@ def _masks(members: DataFrame, n_words: int) -> DataFrame:
 def _prefix() -> Column:
     """The ``mask`` up to and including the bit of ``basket``."""
     last_word, bit = F.floor(F.col("basket") / _WORD_BITS).cast("int"), F.col("basket") % _WORD_BITS
-    low_bits = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), (63 - bit).cast("int"))
-    return F.array_append(F.slice("mask", 1, last_word), F.get("mask", last_word).bitwiseAND(low_bits))
+    cut_word = F.get("mask", last_word).bitwiseAND(bits_up_to(bit))
+    return F.array_append(F.slice("mask", 1, last_word), cut_word)
 
 
 def _bit_count(words: Column | str) -> Column:
@@ -137,7 +137,7 @@ def _bit_count(words: Column | str) -> Column:
 
 
 def _shared_bits() -> Column:
-    return _bit_count(F.zip_with("mask", "neighbour_mask", lambda own, other: own.bitwiseAND(other)))
+    return _bit_count(F.zip_with("mask", "neighbour_mask", lambda a, b: a.bitwiseAND(b)))
 
 
 def _links_by_mask(members: DataFrame, k: int) -> DataFrame:
@@ -155,14 +155,16 @@ def _links_by_mask(members: DataFrame, k: int) -> DataFrame:
     def search_tile(some_queries: pa.Table, some_rivals: pa.Table) -> pa.Table:
         return top_overlaps(some_queries, some_rivals, k + 1)
 
-    query_tiles = _tiles(queries, layout, own_part("prefix", "n_shards"), every_part("n_parts"))
-    rival_tiles = _tiles(rivals, layout, every_part("n_shards"), own_part("neighbour_code", "n_parts"))
+    shard, part = own_part("prefix", "n_shards"), own_part("neighbour_code", "n_parts")
+    query_tiles = _tiles(queries, layout, shard, every_part("n_parts"))
+    rival_tiles = _tiles(rivals, layout, every_part("n_shards"), part)
     found = query_tiles.cogroup(rival_tiles).applyInArrow(
         search_tile,
         "neighbour_code string, neighbour_mask array<long>, prefix array<long>, overlap long",
     )
     best = top_per_group(found, ["prefix"], [F.desc("overlap"), "neighbour_code"], k + 1)
-    lists = best.groupBy("prefix").agg(F.collect_list(F.struct(*_AS_NEIGHBOUR.values())).alias("best"))
+    neighbour = F.struct(*_AS_NEIGHBOUR.values())
+    lists = best.groupBy("prefix").agg(F.collect_list(neighbour).alias("best"))
     return (
         join_lookup(hopeful, measured(lists), "prefix")
         .select("product_code", "mask", F.inline("best"))

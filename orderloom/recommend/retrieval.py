@@ -91,7 +91,8 @@ class _CellIndex:
         n_parts = F.ceil(F.count("*") / limits.matrix_rows).alias("n_parts")
         centres = clustered.groupBy("cell").agg(mean_of("vector", size).alias("centre"), n_parts)
         members = join_lookup(clustered, measured(centres), "cell")
-        self._products = materialize(members.withColumn("part", own_part("product_code", "n_parts")))
+        part = own_part("product_code", "n_parts")
+        self._products = materialize(members.withColumn("part", part))
 
         cells = self._products.groupBy("cell", "centre", "n_parts").agg(
             F.count("*").alias("n_members"),
@@ -99,7 +100,8 @@ class _CellIndex:
             F.sqrt(F.max(dot("vector", "vector", size))).alias("longest"),
         )
         placed = join_lookup(pairs, self._products.select("product_code", *_BLOCK), "product_code")
-        owned = placed.groupBy("user_no", *_BLOCK).agg(F.collect_list("product_code").alias("owned"))
+        codes = F.collect_list("product_code").alias("owned")
+        owned = placed.groupBy("user_no", *_BLOCK).agg(codes)
         stored = run_together(spark, cells=cells.toArrow, owned=lambda: materialize(owned))
         self._cells, self.owned = stored.values()
         self._parts = spark.createDataFrame(self._cells.select(["cell", "n_parts"]))

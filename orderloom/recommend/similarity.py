@@ -50,7 +50,7 @@ def candidate_vector_ranking(spark: SparkSession, data: Locations, *, k: int = 1
 def approx_nearest_products(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
     """Retrieve for each training user the new products closest to their history, by cosine.
 
-    Searches the whole vector file: exactly while it is small, and by clusters beyond that.
+    Searches the whole vector file by clusters, and skips only those that cannot hold a better one.
     """
     pairs = materialize(distinct_pairs(TRAIN_ROWS.read(spark, data)))
     vectors = usable_vectors(VECTOR_LINES.read(spark, data))

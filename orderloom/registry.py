@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +20,16 @@ def all_jobs() -> dict[str, Job]:
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"orderloom.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(found.name), _is_job)
-            jobs.update((name, job) for name, job in members if job.__module__ == found.name)
+            jobs.update(jobs_of(importlib.import_module(found.name)))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
+    members = inspect.getmembers(module, _is_job)
+    return {name: job for name, job in members if job.__module__ == module.__name__}
+
+
 def plain_sql(job: Job) -> str | None:
     """A DuckDB query for what the job returns with its default options; None if there is none.
 

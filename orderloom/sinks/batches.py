@@ -8,6 +8,7 @@ again under its number is ignored. One writer at a time.
 import math
 import re
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class AppendTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is stored in full."""
-        return any(batch in span and self._is_finished(span) for span in self._spans())
+        return any(batch in span for span in self._finished_spans())
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Store rows as the given batch, unless that is there already."""
@@ -72,19 +73,13 @@ class AppendTable:
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         write_parquet(rows, folder)
 
-    def _spans(self) -> list[range]:
+    def _finished_spans(self) -> list[range]:
         """The range of batches in each subfolder; wider ones come before those they replace."""
-        names = filesystem.list_names(self._spark, self._folder)
+        names = filesystem.complete_subfolders(self._spark, self._folder)
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         spans = (range(int(match[1] or match[2]), int(match[2]) + 1) for match in matches)
         return sorted(spans, key=lambda span: (span.start, -span.stop))
 
-    def _is_finished(self, span: range) -> bool:
-        return filesystem.is_complete(self._spark, self._path(span))
-
-    def _finished_spans(self) -> list[range]:
-        return list(filter(self._is_finished, self._spans()))
-
     def _live_spans(self, before: int | None = None) -> list[range]:
         live: list[range] = []
         for span in self._finished_spans():
@@ -175,31 +170,27 @@ class BucketedTable(KeyedTable):
     number comes from Spark's size estimate, so store the result of a join before adding it.
     """
 
-    def read_buckets(self, touched: set[int], before: int | None = None) -> DataFrame:
-        """Like ``read_unmerged``, but only the part that ``touched_buckets`` has named."""
+    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read_unmerged``, but only the buckets of the first column's values in ``rows``."""
+        touched = cache(rows.select(self._bucket(MAX_BUCKETS)).distinct().collect)
         folders = []
         for folder in map(self._path, self._live_spans(before)):
             names = filesystem.list_names(self._spark, folder)
             stored = {int(name.partition("=")[2]) for name in names if name.startswith("bucket=")}
-            n_buckets = 1 << max(stored, default=1).bit_length() - 1
-            wanted = stored.intersection(n_buckets + bucket % n_buckets for bucket in touched)
-            folders += (filesystem.join(folder, f"bucket={number}") for number in sorted(wanted))
+            if len(stored) > 1:
+                n_buckets = 1 << max(stored).bit_length() - 1
+                stored &= {n_buckets + bucket % n_buckets for (bucket,) in touched()}
+            folders += (filesystem.join(folder, f"bucket={number}") for number in sorted(stored))
         return self._read_folders(folders)
 
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._schema.names[0]), F.lit(n_buckets))
+
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, None) or DEFAULT_BUCKET_BYTES)
         n_needed = min(estimated_bytes(rows) // limit + 1, MAX_BUCKETS)
         n_buckets = 1 << math.ceil(math.log2(n_needed))
-        placed = rows.withColumn("bucket", n_buckets + _bucket_of(rows.columns[0], n_buckets))
+        placed = rows.withColumn("bucket", n_buckets + self._bucket(n_buckets))
         if n_buckets > 1:
             placed = placed.hint("rebalance", "bucket")
         write_folder(placed, folder, "parquet", partition_by="bucket")
-
-
-def touched_buckets(rows: DataFrame, key: str) -> set[int]:
-    """Where any ``BucketedTable`` keeps the rows for the values of a column."""
-    return {row[0] for row in rows.select(_bucket_of(key, MAX_BUCKETS)).distinct().collect()}
-
-
-def _bucket_of(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets))

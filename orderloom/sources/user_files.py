@@ -33,7 +33,7 @@ class UserFile:
             raise ConfigurationError("fields are counted from 0")
 
     def read(self, spark: SparkSession, data: Locations) -> DataFrame:
-        """``line_id``, ``user_no``, which is null if empty or absent, and the unchanged ``line``."""
+        """``line_id``, ``user_no`` (null if empty or absent) and the unchanged ``line``."""
         field = single_field(F.col("line"), self.user_field)
         user = empty_to_null(without_quotes(field) if self.strip_quotes else field)
         lines = with_computed_once(self.dataset.read(spark, data), "user_no", user)

@@ -28,7 +28,7 @@ from orderloom.plans.concurrency import run_together
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import repeated, stack
-from orderloom.sinks.batches import AppendTable, BucketedTable, KeyedTable, touched_buckets
+from orderloom.sinks.batches import AppendTable, BucketedTable, KeyedTable
 from orderloom.sources.datasets import (
     ORDER_RECORDS,
     SPLIT_SCHEMA,
@@ -83,7 +83,7 @@ def stream_user_activation(
         first_seen.store(materialize(first_seen.merged(orders)), batch)
         pairs = first_seen.read_batch(batch)
         if batch > 0:
-            nearby = first_seen.read_buckets(touched_buckets(pairs, "user_no"), before=batch)
+            nearby = first_seen.read_near(pairs, before=batch)
             pairs = first_seen.merged(pairs.unionByName(keep_users(nearby, distinct_users(pairs))))
         active.store(_activations(pairs, min_products), batch)
 
@@ -124,12 +124,11 @@ def stream_active_test_rows(
             test=lambda: materialize(waiting.merged(sides["test"].withColumn("n_rows", F.lit(1)))),
         ).values()
         users = distinct_users(new_counts.unionByName(new_tests, allowMissingColumns=True))
-        buckets = touched_buckets(users, "user_no") if batch else set()
 
-        old_counts = keep_users(train_counts.read_buckets(buckets, before=batch), users)
+        old_counts = keep_users(train_counts.read_near(users, before=batch), users)
         totals = train_counts.merged(old_counts.unionByName(new_counts))
         active = materialize(totals.where(F.col("n_rows") >= min_rows))
-        woken = waiting.merged(keep_users(waiting.read_buckets(buckets, before=batch), active))
+        woken = waiting.merged(keep_users(waiting.read_near(users, before=batch), active))
         due = keep_users(new_tests, active).unionByName(woken)
         changes = drop_users(new_tests, active).union(woken.withColumn("n_rows", -F.col("n_rows")))
         run_together(

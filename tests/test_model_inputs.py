@@ -55,7 +55,8 @@ def test_indexes_are_dense_and_last_through_later_deliveries(spark, tmp_path):
         data = write_tables(tmp_path / name, train_rows=train, test_rows=test)
         return rows_of(indexed_split_build(spark, data, tmp_path))
 
-    train = [("7", "B", "soon"), ("7", "B", "soon"), ("07", "A", None), ("", "Z", ""), ("9", None, "")]
+    train = [("7", "B", "soon"), ("7", "B", "soon"), ("07", "A", None)]
+    train += [("", "Z", ""), ("9", None, "")]
     assert_same_rows(
         deliver("first", train, test=[("0", "A", "")]),
         [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs.splits import last_product_holdout
 from orderloom.kernels import network
 from orderloom.models.end_to_end import orders_to_ranked_candidates
-from orderloom.models.factors import FactorModel, FactorSettings, factor_model_recommendations
+from orderloom.models.factors import FactorModel, factor_model_recommendations
 from orderloom.models.importance import label_importance_ranking
 from orderloom.models.neural import NeuralScorer, NeuralSettings, neural_candidate_ranking
 from orderloom.models.product_vectors import product_vectors_learn

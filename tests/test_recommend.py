@@ -166,7 +166,7 @@ def test_the_search_is_exact_even_among_vectors_without_any_clusters(spark, n_pr
         rows = [(str(n), vector) for n, vector in enumerate(vectors)]
         return frame(spark, rows, f"{key} string, vector array<double>")
 
-    no_pairs = frame(spark, [], PAIR_SCHEMA)
-    found = best_new_products(table("user_no", users), table("product_code", products), no_pairs, 10)
+    tables = table("user_no", users), table("product_code", products), frame(spark, [], PAIR_SCHEMA)
+    found = best_new_products(*tables, k=10)
     lists = {int(user): [*map(int, picks)] for user, picks in ranked_lists(found.collect()).items()}
     assert lists == dict(enumerate(np.argsort(-users @ products.T, axis=1)[:, :10].tolist()))

@@ -102,7 +102,7 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, monk
             return rows_of(job(spark, tmp_path / "in", tmp_path / "out"))
 
     def counting(table, *args, **kwargs):
-        rows = read_buckets(table, *args, **kwargs)
+        rows = read_near(table, *args, **kwargs)
         n_read.append(rows.count())
         return rows
 
@@ -110,8 +110,8 @@ def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, monk
     orders = [(user, code, "") for user in users for code in "ABCD"]
     assert rows_after(0, orders, tests=[(user, "Z", "") for user in users]) == []
 
-    n_read, read_buckets = [], BucketedTable.read_buckets
-    monkeypatch.setattr(BucketedTable, "read_buckets", counting)
+    n_read, read_near = [], BucketedTable.read_near
+    monkeypatch.setattr(BucketedTable, "read_near", counting)
     assert [row[0] for row in rows_after(1, [("user 7", "E", "")], tests=[])] == ["user 7"]
     assert 0 < sum(n_read) < len(users) / 5
 
