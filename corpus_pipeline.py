@@ -4,8 +4,11 @@ Junk goes first, so that it cannot own a line or stand for a group of copies. Sh
 the search for near copies, so that common boilerplate does not make different texts look alike.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cli import main
 from orderloom.llm import stages
 
 STAGES = [
@@ -23,3 +26,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     With an ``output`` folder, each stage's table is kept there and a second run resumes.
     """
     return stages.run_in_order(spark, sf_dir, STAGES, output)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

@@ -120,10 +120,9 @@ class LineRuns:
 
     def _finished_runs(self) -> list[Run]:
         pattern = _RUN_NAME.replace("{}", "([0-9]+)")
-        names = filesystem.list_names(self._spark, self._folder)
+        names = filesystem.complete_subfolders(self._spark, self._folder)
         matches = filter(None, (re.fullmatch(pattern, name) for name in names))
-        runs = (Run(*map(int, match.groups())) for match in matches)
-        return [run for run in runs if filesystem.is_complete(self._spark, self._path(run))]
+        return [Run(*map(int, match.groups())) for match in matches]
 
     def _read(self, run: Run) -> DataFrame:
         schema = StructType.fromDDL(_SCHEMA)

@@ -90,8 +90,8 @@ def test_either_table_may_be_empty(spark, benchmark):
 
 
 def test_the_query_matches_the_sql(spark, small_data, tmp_path):
-    long_item = prose(1, 1100)
-    made = write_corpus(tmp_path, [*ROWS, (6, f"x {long_item}")], benchmark=[*ITEMS, (7, long_item)])
+    long = prose(1, 1100)
+    made = write_corpus(tmp_path, [*ROWS, (6, f"x {long}")], benchmark=[*ITEMS, (7, long)])
     for data in (small_data, made):
         expected = sql_rows(data, BENCHMARK_OVERLAP_SQL)
         assert any(row[-1] for row in expected)

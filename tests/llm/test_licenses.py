@@ -29,12 +29,13 @@ def test_formatting_does_not_matter_but_wording_does(spark):
     respelled = mit.replace("sublicense", "sub-licence").replace("HOLDERS", "owners")
     comment = textwrap.indent(textwrap.fill(BODIES["Apache-2.0"], 50), " * ")
     bulleted = bsd.replace("1.", "*").replace("2.", "(b)").replace("3.", "-")
+    two_notices = "# SPDX-License-Identifier: MIT\nLicensed under GPLv2"
     cases = [
         (f"The MIT Licence\r\n\r\nCopyright (c) 2020 Some One\r\n\r\n{mit}", ["MIT"], "permissive"),
         (respelled.replace('"', "”").replace(" and ", " & ").swapcase(), ["MIT"], "permissive"),
         (f"© Some One. All rights reserved.\n{bulleted}", ["BSD-3-Clause"], "permissive"),
         (f"/* Copyright 2019 X\n{comment}\n */\n\nint main() {{}}", ["Apache-2.0"], "permissive"),
-        ("# SPDX-License-Identifier: MIT\nLicensed under GPLv2", ["GPL-2.0-only", "MIT"], "copyleft"),
+        (two_notices, ["GPL-2.0-only", "MIT"], "copyleft"),
         ("A story.\nCopyright 1999 X. All Rights Reserved.", [ALL_RIGHTS_RESERVED], "proprietary"),
         (mit.replace("hereby granted", "hereby not granted"), [], None),
         (f"{mit} The Software shall be used for Good.", [], None),

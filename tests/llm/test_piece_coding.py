@@ -98,7 +98,8 @@ def test_ids_that_stand_for_no_text(spark, model, encoder):
     cases = [([1, word, 2], "the"), ([word, lone_byte], "the�")]
     cases += [([word, bad], "the ⁇ ") for bad in (0, -1, 10**6, None)]
     ids = F.array(*(F.lit(ids).cast("array<int>") for ids, _ in cases))
-    assert rows_of(decode_pieces(spark.range(1).select(F.explode(ids)).toDF("token_ids"), model)) == cases
+    rows = spark.range(1).select(F.explode(ids).alias("token_ids"))
+    assert rows_of(decode_pieces(rows, model)) == cases
 
 
 def test_an_empty_table_stays_empty(spark, model):

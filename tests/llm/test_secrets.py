@@ -32,7 +32,11 @@ TRICKY_TEXTS = [
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = {"assign": (assign, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    rules = {
+        "assign": (assign, 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16),
+        "hex": ("[0-9a-f]+", 0, 32),
+    }
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, n_chars) in rules.items()

@@ -37,7 +37,8 @@ def flipped(value: int, bits) -> int:
 
 
 def links_without_spark(values: set[int], max_distance: int = 4) -> list[tuple]:
-    members = pa.Table.from_batches(bucket_members([pa.record_batch({"fingerprint": list(values)})]))
+    batch = pa.record_batch({"fingerprint": list(values)})
+    members = pa.Table.from_batches(bucket_members([batch]))
     tiles = members.append_column("tile", pa.repeat(0, len(members))).sort_by("bucket")
     return rows_of(pa.Table.from_batches(spanning_links(tiles.to_batches(10_000), max_distance)))
 
