@@ -56,10 +56,10 @@ class WordCutter:
 
 
 def count_words(batches: Iterator[pa.RecordBatch], cutter: WordCutter) -> Iterator[pa.RecordBatch]:
-    """Per batch, each ``word`` with its number ``n``."""
+    """For each slice of the texts, each ``word`` with its number ``n``."""
     for batch in batches:
-        words = pa.chunked_array([lists.values for lists in cutter.cut(batch["text"])])
-        yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
+        for lists in cutter.cut(batch["text"]):
+            yield pa.record_batch(lists.values.value_counts().flatten(), ["word", "n"])
 
 
 def code_words(
@@ -72,13 +72,11 @@ def code_words(
     """
     for batch_number, batch in enumerate(batches):
         block = TaskContext.get().partitionId() << 32 | batch_number
-        parts = list(cutter.cut(batch["text"]))
-        places = pc.index_in(pa.chunked_array([lists.values for lists in parts]), frequent_words)
-        n_rows = n_words = n_slots = 0
-        for lists in parts:
+        n_rows = n_slots = 0
+        for lists in cutter.cut(batch["text"]):
             rows, offsets = batch.slice(n_rows, len(lists)), lists.offsets.to_numpy()
-            own_places = places.slice(n_words, len(lists.values))
-            codes = (own_places.fill_null(_RARE - 1).to_numpy() + 1).astype(_CODE_TYPE)
+            places = pc.index_in(lists.values, frequent_words)
+            codes = (places.fill_null(_RARE - 1).to_numpy() + 1).astype(_CODE_TYPE)
             packed = cut_bytes(codes, offsets * _CODE_TYPE.itemsize, pa.binary())
             rare = np.flatnonzero(codes == _RARE)
             rare_offsets = np.searchsorted(rare, offsets)
@@ -90,7 +88,7 @@ def code_words(
             }
             carried = {name: rows[name] for name in rows.column_names if name != "text"}
             yield pa.record_batch(carried | coded)
-            n_rows, n_words, n_slots = n_rows + len(rows), n_words + len(codes), n_slots + len(rare)
+            n_rows, n_slots = n_rows + len(rows), n_slots + len(rare)
 
 
 def expand_codes(block: pa.Table, rare: pa.Table, frequent_ids: pa.ListArray) -> pa.Table:

@@ -16,8 +16,48 @@ from pyspark.sql import functions as F
 from orderloom.llm.expressions import all_matches, array_literal
 from orderloom.llm.piece_model import PieceModel
 
-# Ends every list of merges, so that a path with one more merge comes first.
-_NO_FURTHER_MERGE = 2**63 - 1
+# Viterbi over edges sorted by end and length. Every position has an edge of length 1, which comes
+# first and opens it; the longer ones try to do better. ``settled`` holds the best paths to the
+# positions before, the latest first, as far back as a piece can reach.
+_VITERBI = """
+    aggregate(
+        edges,
+        cast(struct(struct({no_cost}, array()), array())
+             AS struct<best: {path}, settled: array<{path}>>),
+        (state, edge) -> if(
+            edge.length = 1,
+            struct(
+                struct({cost_by_character} AS cost, array_append(state.best.ids, edge.id) AS ids)
+                    AS best,
+                concat(array(state.best), slice(state.settled, 1, {reach})) AS settled),
+            struct(
+                least(
+                    state.best,
+                    struct({cost_by_piece} AS cost,
+                           array_append(state.settled[edge.length - 1].ids, edge.id) AS ids))
+                    AS best,
+                state.settled AS settled)),
+        state -> state.best.ids)
+"""
+
+_UNIGRAM_COSTS = {
+    "path": "struct<cost: double, ids: array<int>>",
+    "no_cost": "0",
+    "cost_by_character": "state.best.cost + edge.cost",
+    "cost_by_piece": "state.settled[edge.length - 1].cost + edge.cost",
+}
+
+# The greatest number ends every list of merges, so that a path with one more merge comes first.
+_BPE_COSTS = {
+    "path": "struct<cost: array<bigint>, ids: array<int>>",
+    "no_cost": f"array({2**63 - 1})",
+    "cost_by_character": "state.best.cost",
+    "cost_by_piece": """aggregate(
+        edge.cost,
+        state.settled[edge.length - 1].cost,
+        (merges, merge) -> array_append(merges, merge + edge.end - edge.length),
+        merges -> sort_array(merges))""",
+}
 
 # What a unigram model adds to its greatest cost for a character without a piece.
 _UNKNOWN_PENALTY = 10.0
@@ -29,13 +69,15 @@ def segment_words(words: DataFrame, model: PieceModel, n_tasks: int) -> DataFram
     Only the words are shuffled. Their edges, some twenty times as many, stay within the task.
     """
     distinct = words.select("word").where(F.col("word") != "").repartition(n_tasks, "word")
-    edge = F.struct("end", "length", "id", "cost")
+    edge = F.expr("struct(end, length, id, cost)")
     lattices = (
         lattice_edges(distinct.distinct(), model)
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
-    paths = lattices.select("word", _cheapest_path(F.col("edges"), model).alias("path"))
+    costs = _BPE_COSTS if model.is_bpe else _UNIGRAM_COSTS
+    viterbi = F.expr(_VITERBI.format(reach=model.longest_piece, **costs))
+    paths = lattices.select("word", viterbi.alias("path"))
     return paths.select("word", _with_unknowns_spelled(F.col("path"), model).alias("ids"))
 
 
@@ -45,14 +87,14 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     A character without a piece is an edge too, whose id is the negated ``end``.
     """
     pieces = words.sparkSession.createDataFrame(model.piece_table)
-    end, length = F.col("end"), F.col("length")
+    end, length, longest = F.col("end"), F.col("length"), F.lit(model.longest_piece)
     if model.is_bpe:
         unknown_cost = F.array()
     else:
         unknown_cost = F.lit(max(model.piece_table["cost"].to_pylist()) + _UNKNOWN_PENALTY)
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, _longest_piece(model)))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, longest))))
         .withColumn("piece", F.substr("word", end - length + 1, length))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.isnotnull("id") | (length == 1))
@@ -60,36 +102,6 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _cheapest_path(edges: Column, model: PieceModel) -> Column:
-    """Viterbi over edges sorted by end and length.
-
-    The state holds the best path to each of the last positions, the latest first. Every position
-    has an edge of length 1, which comes first and opens it; the longer ones try to do better.
-    """
-    reach = _longest_piece(model)
-
-    def extended(path: Column, edge: Column) -> Column:
-        if model.is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["end"] - edge["length"])
-            merged = F.sort_array(F.concat(path["cost"], merges))
-            cost = F.when(edge["length"] == 1, path["cost"]).otherwise(merged)
-        else:
-            cost = path["cost"] + edge["cost"]
-        return F.struct(cost.alias("cost"), F.concat(path["ids"], F.array(edge["id"])).alias("ids"))
-
-    def relax(paths: Column, edge: Column) -> Column:
-        opened = F.concat(F.array(extended(paths[0], edge)), F.slice(paths, 1, reach))
-        better = F.least(paths[0], extended(paths[edge["length"]], edge))
-        improved = F.concat(F.array(better), F.slice(paths, 2, reach))
-        return F.when(edge["length"] == 1, opened).otherwise(improved)
-
-    no_cost = F.array(F.lit(_NO_FURTHER_MERGE)) if model.is_bpe else F.lit(0.0)
-    cost_type = "array<bigint>" if model.is_bpe else "double"
-    start = F.array(F.struct(no_cost, F.array()))
-    start = start.cast(f"array<struct<cost: {cost_type}, ids: array<int>>>")
-    return F.aggregate(edges, start, relax, lambda paths: paths[0]["ids"])
-
-
 def _with_unknowns_spelled(path: Column, model: PieceModel) -> Column:
     def spelled(position: Column) -> Column:
         if not model.byte_ids:
@@ -100,7 +112,3 @@ def _with_unknowns_spelled(path: Column, model: PieceModel) -> Column:
 
     each = F.transform(path, lambda step: F.when(step < 0, spelled(-step)).otherwise(F.array(step)))
     return F.when(F.array_min(path) < 0, F.flatten(each)).otherwise(path)
-
-
-def _longest_piece(model: PieceModel) -> Column:
-    return F.lit(max(map(len, model.piece_ids)))

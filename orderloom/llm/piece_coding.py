@@ -30,7 +30,7 @@ from orderloom.llm.kernels.word_codes import (
 )
 from orderloom.llm.lattice import segment_words
 from orderloom.llm.piece_model import PieceModel
-from orderloom.plans.scratch import ScratchTable, materialize
+from orderloom.plans.scratch import ScratchTable, materialize, without_leftover_shuffles
 from orderloom.plans.sizing import estimated_bytes, shuffle_partitions
 from orderloom.sinks.buckets import Buckets
 
@@ -63,7 +63,8 @@ def encode_pieces(
     whatever its id and however often it is repeated.
     """
     cutter = WordCutter(model.serialized, model.piece_ids, max_word_chars)
-    frequent = _frequent_words(docs, model, cutter, n_frequent_words)
+    with without_leftover_shuffles(docs.sparkSession):
+        frequent = _frequent_words(docs, model, cutter, n_frequent_words)
     words, ids = frequent["word"].combine_chunks(), frequent["ids"].combine_chunks()
     carried = docs.drop("text").schema
 
@@ -92,11 +93,9 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     UTF-8 give U+FFFD.
     """
     encoded = [base64.b64encode(surface).decode() for surface in model.surfaces]
-    surfaces, unknown = array_literal(encoded, "binary"), F.lit(model.surfaces[model.unknown_id])
-    pieces = F.transform(
-        "token_ids", lambda token: F.coalesce(F.get(surfaces, token), unknown).cast("string")
-    )
-    text = F.make_valid_utf8(F.array_join(pieces, ""))
+    surfaces = array_literal(encoded, "binary").cast("array<string>")
+    pieces = F.transform("token_ids", lambda token: F.get(surfaces, token))
+    text = F.make_valid_utf8(F.array_join(pieces, "", model.surfaces[model.unknown_id].decode()))
     if model.adds_space:
         text = let(text, lambda whole: F.substr(whole, whole.startswith(" ").cast("int") + 1))
     return rows.withColumn("text", text)

@@ -49,6 +49,11 @@ class PieceModel:
         ids = (i for i in range(len(pieces)) if not any(is_kind(i) for is_kind in special))
         return {pieces.id_to_piece(i).replace(SPACE_MARK, " "): i for i in ids}
 
+    @property
+    def longest_piece(self) -> int:
+        """The most characters in a piece."""
+        return max(map(len, self.piece_ids))
+
     @cached_property
     def byte_ids(self) -> list[int]:
         """The ids of the 256 bytes, which spell characters without a piece; or none."""
@@ -75,7 +80,7 @@ class PieceModel:
 
     @cached_property
     def piece_table(self) -> pa.Table:
-        """``piece``, ``id`` and ``cost``: the negated score, or for BPE the merges that build it."""
+        """``piece``, ``id`` and ``cost``: the negated score, or for BPE its merges."""
         costs = {piece: -self._processor.get_score(i) for piece, i in self.piece_ids.items()}
         if self.is_bpe:
             rank_of_cost = {cost: rank for rank, cost in enumerate(sorted(set(costs.values())))}
