@@ -20,7 +20,8 @@ from orderloom.operators.history import distinct_pairs
 from orderloom.operators.sampling import N_SAMPLED, as_candidate_lines, draw_candidates
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import cached, frees_scratch, materialize
+from orderloom.plans.scratch import frees_scratch, materialize
+from orderloom.plans.shapes import count_rows
 from orderloom.plans.sizing import use_all_cores
 from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.datasets import (
@@ -85,10 +86,9 @@ def candidate_vectors_skip_missing(
 def publish_expansion(
     lines: DataFrame, vector_lines: DataFrame, out: Output, strict: bool = False
 ) -> DataFrame:
-    """Write ``sorted_candidates``, ``expanded`` and ``set_aside`` from a single lookup.
+    """Write ``sorted_candidates``, ``expanded`` and ``set_aside``; return the expanded lines.
 
-    Returns the expanded lines in user order. They are many times the size of the sorted lines, so
-    a caller who reads them has them made anew from those.
+    All branch from one lookup, which is joined and sorted only once if the vectors are many.
     """
     lines, texts = run_together(
         out.spark,
@@ -96,15 +96,15 @@ def publish_expansion(
         texts=lambda: materialize(vector_texts(vector_lines)),
     ).values()
     judged = expand_or_set_aside(lines, texts, sorted_by=USER_ORDER)
-    with cached(judged):
-        set_aside, expanded = set_aside_lines(judged), expanded_lines(judged)
-        if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
-            raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
-        run_together(
-            out.spark,
-            lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),
-            expanded=lambda: out.write_lines("expanded", expanded.select("expanded")),
-            set_aside=lambda: out.store("set_aside", set_aside),
-            report=lambda: out.report(n_lines=lines, n_expanded=expanded, n_set_aside=set_aside),
-        )
-    return expanded_lines(judged)
+    set_aside, expanded = set_aside_lines(judged), expanded_lines(judged)
+    if strict and (fault := set_aside.where(F.col("reason") == MISSING_VECTOR).first()):
+        raise DataCheckError(f"no vector for {fault.missing_codes} in line {fault.line_id}")
+
+    counts = run_together(
+        out.spark,
+        lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),
+        expanded=lambda: out.write_lines("expanded", expanded.select("expanded")),
+        counts=lambda: count_rows(n_lines=lines, n_set_aside=out.store("set_aside", set_aside)),
+    )["counts"]
+    out.report(**counts, n_expanded=counts["n_lines"] - counts["n_set_aside"])
+    return expanded

@@ -64,12 +64,13 @@ def product_order_counts(
         F.zeroifnull(F.sum(F.when(too_short, F.col("n_lines")))).alias("n_short_lines"),
         F.count_if(too_short).alias("n_distinct_short_lines"),
     )
-    run_together(
+    results = run_together(
         spark,
         counts=lambda: out.write_lines("product_counts", as_text),
         set_aside=lambda: out.store("set_aside", set_aside),
-        report=lambda: out.report(**figures.first().asDict()),
+        figures=figures.first,
     )
+    out.report(**results["figures"].asDict())
     return counts
 
 

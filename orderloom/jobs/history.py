@@ -18,6 +18,7 @@ from orderloom.operators.history import (
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import frees_scratch, materialize
+from orderloom.plans.shapes import count_rows
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
@@ -81,10 +82,10 @@ def order_history_build(
     pairs = collapse_repeats(orders).select(*PAIR_COLUMNS)
     pairs = publish_and_store("catalog_orders", orders, pairs)
     users = publish_and_store("pairs", pairs, last_products(pairs, min_products))
-    run_together(
+    results = run_together(
         spark,
         text=lambda: out.write_csv("last_products", users.select("user_no", "last_product")),
-        report=lambda: out.report(
+        counts=lambda: count_rows(
             n_lines=lines,
             n_kept_orders=orders,
             n_pairs=pairs,
@@ -92,4 +93,5 @@ def order_history_build(
             n_active_users=users.where("is_active"),
         ),
     )
+    out.report(**results["counts"])
     return users

@@ -12,7 +12,7 @@ from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.ordering import with_position
 from orderloom.plans.scratch import frees_scratch
-from orderloom.plans.shapes import differences, stack
+from orderloom.plans.shapes import count_rows, differences, stack
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations, read_split
 
 
@@ -33,9 +33,10 @@ def split_sorted_export(
     results = run_together(
         spark,
         written=lambda: out.write_all_csv(datasets),
-        reported=lambda: out.report(**datasets),
+        counts=lambda: count_rows(**datasets),
         **numbering,
     )
+    out.report(**results["counts"])
     numbered = stack("dataset", {name: results[name] for name in datasets})
     return numbered.select("dataset", "row_position", *TRAIN_ROWS.columns)
 

@@ -6,13 +6,12 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom import filesystem
 from orderloom.filesystem import Location
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import new_scratch_path
-from orderloom.plans.shapes import stack
+from orderloom.plans.shapes import count_rows
 from orderloom.sinks import files
 from orderloom.sources.datasets import WHOLE_ROW, parse_split_lines
 from orderloom.sources.text_files import read_csv
@@ -69,10 +68,8 @@ class Output:
 
         A DataFrame stands for its number of rows. All of those are counted in one pass.
         """
-        tables = {name: v.select() for name, v in figures.items() if isinstance(v, DataFrame)}
-        if tables:
-            counts = (F.count_if(F.col("figure") == name) for name in tables)
-            figures.update(zip(tables, stack("figure", tables).agg(*counts).first()))
+        tables = {name: value for name, value in figures.items() if isinstance(value, DataFrame)}
+        figures.update(count_rows(**tables))
         logger.info("%s: %s", self.folder, figures)
         text = json.dumps(figures, indent=2, default=str) + "\n"
         filesystem.write_note(self.spark, self.path(REPORT_FILE), text)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.scratch import materialize
+from orderloom.plans.scratch import materialize, pin_order
 from orderloom.plans.shapes import with_computed_once
 from orderloom.plans.sizing import fits_broadcast
 
@@ -24,13 +24,13 @@ def look_up_each(
     """Add ``found``: for each element of the array ``keys``, its value in ``lookup`` or null.
 
     ``lookup`` has two columns, a unique key and its value. Rows that come ``sorted_by`` some
-    columns stay so.
+    columns stay so, and can be read many times without another shuffle.
     """
     lookup = lookup.toDF("_key", "_value")
     if fits_broadcast(lookup):
         return _probe(rows, keys, lookup)
     joined = _explode_and_join(rows, keys, lookup)
-    return joined.orderBy(*sorted_by) if sorted_by else joined
+    return pin_order(joined.orderBy(*sorted_by)) if sorted_by else joined
 
 
 def _probe(rows: DataFrame, keys: str, small_lookup: DataFrame) -> DataFrame:

@@ -30,6 +30,15 @@ def part_of(stacked: DataFrame, label: str, name: str) -> DataFrame:
     return stacked.where(F.col(label) == name).drop(label)
 
 
+def count_rows(**tables: DataFrame) -> dict[str, int]:
+    """The number of rows of each table, all from one Spark job."""
+    if not tables:
+        return {}
+    counts = (F.count_if(F.col("table") == name) for name in tables)
+    labels = stack("table", {name: rows.select() for name, rows in tables.items()})
+    return dict(zip(tables, labels.agg(*counts).first()))
+
+
 def differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """The distinct rows that two tables do not hold equally often."""
     balance = F.sum(F.when(F.col("_copy") == "expected", 1).otherwise(-1))
