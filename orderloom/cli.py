@@ -25,10 +25,13 @@ RESULT_TABLE = "result"
 
 # Unless --conf says otherwise, a job opens no web page, leaves no checkpoint files behind, and
 # does not record the Python call site of every column, which slows the building of wide plans.
+# Its session is the only one, so generated code needs no class loader of its own and can be reused.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -42,7 +42,8 @@ def train_user_activity(
         }
     )
     active = activity.where("is_active").select("user_no")
-    out.report(n_active_users=out.write_lines("active_users", active))
+    out.write_lines("active_users", active)
+    out.report(n_active_users=active)
     return activity
 
 

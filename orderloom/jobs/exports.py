@@ -9,6 +9,7 @@ from orderloom.operators.history import ORDER_COLUMNS
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import frees_scratch, materialize
+from orderloom.plans.sizing import gathered_if_tiny
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, Locations
 from orderloom.sources.orders import (
@@ -59,7 +60,7 @@ def product_order_counts(
     set_aside = tally.where(too_short).select("line", "n_lines")
 
     as_text = counts.select(F.concat_ws(" ", "product_code", "n_orders"))
-    figures = tally.agg(
+    figures = gathered_if_tiny(tally).agg(
         F.count_if(~too_short).alias("n_codes"),
         F.zeroifnull(F.sum(F.when(too_short, F.col("n_lines")))).alias("n_short_lines"),
         F.count_if(too_short).alias("n_distinct_short_lines"),

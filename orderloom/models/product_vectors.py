@@ -44,8 +44,9 @@ def product_vectors_learn(
     marked = materialize(marked)
     vectors = marked.drop("is_arbitrary")
 
+    out.write_lines("vector_lines", as_vector_lines(vectors))
     out.report(
-        n_products=out.write_lines("vector_lines", as_vector_lines(vectors)),
+        n_products=vectors,
         n_arbitrary=marked.where("is_arbitrary"),
         **_closeness(vectors, pairs, distinct_pairs(TEST_ROWS.read(spark, data)), size),
     )

@@ -15,7 +15,7 @@ from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import sort_globally
 from orderloom.plans.scratch import pin_order
 from orderloom.plans.shapes import part_of, stack, summarize
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import gathered_if_tiny, measured
 
 SIDES = ("train", "test")
 
@@ -111,7 +111,7 @@ def verify_all_aligned(splits: Mapping[str, Sequence[DataFrame]]) -> dict[str, d
         for name, sides in splits.items()
     }
     per_user = (
-        stack("split", users)
+        gathered_if_tiny(stack("split", users))
         .where(is_present("user_no"))
         .groupBy("split", "user_no")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))

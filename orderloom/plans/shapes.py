@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from orderloom.plans.sizing import gathered_if_tiny
+
 _N_BUNDLES = 1024
 _COPIES_PER_ARRAY = 100_000
 
@@ -36,7 +38,7 @@ def count_rows(**tables: DataFrame) -> dict[str, int]:
         return {}
     counts = (F.count_if(F.col("table") == name) for name in tables)
     labels = stack("table", {name: rows.select() for name, rows in tables.items()})
-    return dict(zip(tables, labels.agg(*counts).first()))
+    return dict(zip(tables, gathered_if_tiny(labels).agg(*counts).first()))
 
 
 def differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -94,4 +96,4 @@ def summarize(
         )
         for value, figures in lines.items()
     ]
-    return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
+    return gathered_if_tiny(rows).agg(F.array(*structs).alias("lines")).select(F.inline("lines"))

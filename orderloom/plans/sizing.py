@@ -10,6 +10,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MOST_BYTES_PER_TASK = 64 * 1024 * 1024
 LEAST_BYTES_PER_TASK = 128 * 1024
 
+# One task is through this much before a shuffle would even be set up.
+_TINY_BYTES = 1024 * 1024
+
 # How much smaller than its hash table the Parquet file of a table with distinct keys can be.
 _MOST_COMPRESSION = 32
 _ROW_OVERHEAD_BYTES = 24
@@ -90,3 +93,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
         return rows
     n_tasks = task_count(rows)
     return rows.repartition(n_tasks) if len(rows.inputFiles()) < n_tasks else rows
+
+
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """Tiny input as one partition, which is grouped without a shuffle; any other as it is."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= _TINY_BYTES else rows

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import first_field, without_quotes
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import gathered_if_tiny, measured
 
 
 def listed_codes(lines: DataFrame) -> DataFrame:
     """The distinct non-empty codes of the catalogue, as ``product_code``."""
     codes = lines.select(without_quotes(first_field("line")).alias("product_code"))
-    return measured(codes.where(F.col("product_code") != "").distinct())
+    return measured(gathered_if_tiny(codes).where(F.col("product_code") != "").distinct())

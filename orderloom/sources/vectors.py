@@ -16,7 +16,7 @@ from orderloom.functions.text import (
 from orderloom.functions.vectors import VECTOR_SIZE
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.shapes import with_computed_once
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import gathered_if_tiny, measured
 from orderloom.sources import LOADED
 
 SUPERSEDED = "superseded"
@@ -33,7 +33,7 @@ def vector_codes(lines: DataFrame) -> DataFrame:
 def vector_texts(lines: DataFrame) -> DataFrame:
     """Per ``product_code``, its ``elements`` as unchecked text with a comma before each one."""
     return (
-        _split_lines(lines)
+        _split_lines(gathered_if_tiny(lines))
         .where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(F.max_by("elements", "line_id").alias("elements"))
