@@ -49,7 +49,7 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "\n".join(" ".join(words[i : i + 12]).capitalize() + "." for i in range(0, n_words, 12))
 
 
-# Nulls, empty and very long texts, repeated rows, and ids that tie.
+# Made up for the tests: nulls, empty and very long texts, repeated rows, and ids that tie.
 ODD_ROWS = [
     (1, None),
     (2, ""),

@@ -15,7 +15,10 @@ from tests.llm.support import (
 )
 from tests.support import rows_of
 
-LABELLED = [(n, prose(n) if n % 2 else prose(n).upper()) for n in range(100, 160)]
+# Like the planted junk, the labelled junk shouts in all lines but the last.
+LABELLED = [
+    (n, prose(n) if n % 2 else f"{prose(n).upper()}\n{prose(n + 100, 12)}") for n in range(100, 160)
+]
 LABELS = [(n, n % 2, 0) for n, _ in LABELLED]
 FOOTER, TEST_ITEM = prose(50, 12), prose(51, 24)
 PLANTED = {

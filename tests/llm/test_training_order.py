@@ -97,6 +97,7 @@ def test_both_readers_resume_at_a_slot(spark, written, first_slot):
 def test_a_cut_file_is_noticed_and_an_empty_table_replaces_it(spark, tmp_path):
     write(documents(spark, [(1, prose(1))]), tmp_path)
     (path,) = tmp_path.glob("shards/*/part-*")
+    # The damage is made up for the test.
     path.write_bytes(path.read_bytes()[2:])
     with pytest.raises(DataCheckError):
         list(iterate_sequences(tmp_path))
