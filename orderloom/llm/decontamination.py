@@ -24,8 +24,9 @@ WINDOW_WORDS = 10
 # several passes over the corpus, which is still far cheaper than shuffling the corpus's windows.
 HASHES_PER_PASS = 2_000_000
 
-# A run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and any characters beyond ASCII. The separators are listed one by
+# one, because Java looks those up in a table but tests ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _WINDOWS_PER_STRETCH = 512
 
