@@ -4,8 +4,10 @@ There are two families of n-grams: over the words, and over their *shapes*, such
 capitalised word before a comma. Shapes carry over to words and languages that no label has seen.
 """
 
+import math
 import string
 import zlib
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,8 @@ from orderloom.llm.kernels.batches import bytes_and_offsets, cut_bytes, split_wo
 
 WORD_ORDER, SHAPE_ORDER = 2, 3
 FAMILY_BITS = 18
-N_FAMILIES = 2
-N_FEATURES = N_FAMILIES << FAMILY_BITS
+N_FEATURES = 2 << FAMILY_BITS
+FEATURE_TYPE = np.dtype("<i4")
 
 # Characters beyond ASCII are left out of a shape, and a run of one kind counts once.
 _ALPHANUMERIC = (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode()
@@ -34,13 +36,13 @@ class LinearModel(NamedTuple):
     slope: float = 1.0
     shift: float = 0.0
 
-    def margins(self, ngrams: pa.ListArray) -> np.ndarray:
+    def margins(self, ngrams: list[np.ndarray]) -> np.ndarray:
         """Signed distances from the separating plane."""
-        rows, features, values = scaled(ngrams, self.ratios)
-        return np.bincount(rows, values * self.weights[features], len(ngrams)) + self.bias
+        products = (self.weights[features] @ scaled(features, self.ratios) for features in ngrams)
+        return np.fromiter(products, float) + self.bias
 
 
-def ngram_sets(texts: pa.Array) -> pa.ListArray:
+def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct features of each text, in ascending order."""
     rows, numbers, distinct = split_words(texts)
     shapes = _checksums(_shapes(distinct))[numbers]
@@ -58,19 +60,24 @@ def ngram_sets(texts: pa.Array) -> pa.ListArray:
     cells = np.sort(np.concat(cells))
     cells = cells[np.diff(cells, prepend=-1) != 0]
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * N_FEATURES)
-    return pa.ListArray.from_arrays(offsets, (cells & N_FEATURES - 1).astype(np.int32))
+    features = (cells % N_FEATURES).astype(FEATURE_TYPE)
+    return [features[start:stop] for start, stop in pairwise(offsets)]
 
 
-def scaled(ngrams: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, features and values: indicators times their ratios, each family at unit length.
+def packed_ngram_sets(texts: pa.Array) -> pa.Array:
+    """``ngram_sets`` as bytes."""
+    return pa.array([features.tobytes() for features in ngram_sets(texts)], pa.binary())
+
+
+def scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """A text's indicators times their ratios, with each family cut down to unit length.
 
     So neither the length of a text nor its many words drown its few shapes.
     """
-    features = ngrams.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(ngrams)), np.diff(ngrams.offsets))
-    values, vectors = ratios[features], rows * N_FAMILIES + (features >> FAMILY_BITS)
-    lengths = np.sqrt(np.bincount(vectors, values * values)).clip(min=1).astype(np.float32)
-    return rows, features, values / lengths[vectors]
+    values, first_shape = ratios[features], features.searchsorted(1 << FAMILY_BITS)
+    for family in (values[:first_shape], values[first_shape:]):
+        family /= max(1.0, math.sqrt(family @ family))
+    return values
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import document_operator, from_text
-from orderloom.llm.kernels.ngrams import LinearModel, ngram_sets, scores
+from orderloom.llm.kernels.ngrams import FEATURE_TYPE, LinearModel, packed_ngram_sets, scores
 from orderloom.llm.svm import fit_calibrated
 from orderloom.plans.scratch import ScratchTable
 from orderloom.plans.shapes import with_computed_once
@@ -36,31 +36,33 @@ def train_classifier(
     count once, and a null text is empty. With fewer than two classes every text gets the smoothed
     share of ones as its score: 0.5 if there are no labels at all.
     """
-    verdicts = (
+    usable = (
         labels.where(F.isnotnull("doc_id") & F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
     )
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     examples = ScratchTable(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(
             F.xxhash64("doc_id", "text").alias("lot"),
             "label",
-            from_text(ngram_sets, "array<int>").alias("ngrams"),
+            from_text(packed_ngram_sets, "binary").alias("ngrams"),
         )
-        .withColumn("n_ngrams", F.size("ngrams"))
+        .withColumn("n_ngrams", F.length("ngrams") / FEATURE_TYPE.itemsize)
     )
     try:
         sizes = examples.rows.select("lot", "n_ngrams").distinct().orderBy("lot").take(max_docs)
         n_docs = np.searchsorted(np.cumsum([row.n_ngrams for row in sizes]), max_ngrams, "right")
         is_in_sample = F.col("lot") <= sizes[n_docs - 1].lot if n_docs else F.lit(False)
-        sample = examples.rows.where(is_in_sample).dropDuplicates(["lot"]).toArrow().sort_by("lot")
+        # Fetched partition by partition, so that Spark never holds the sample a second time.
+        sample = sorted(examples.rows.where(is_in_sample).distinct().toLocalIterator())
     finally:
         examples.drop()
-    return fit_calibrated(sample["ngrams"].combine_chunks(), sample["label"].to_numpy() == 1, cost)
+    ngrams = [np.frombuffer(row.ngrams, FEATURE_TYPE) for row in sample]
+    return fit_calibrated(ngrams, np.array([row.label == 1 for row in sample], bool), cost)
 
 
 @document_operator

@@ -1,26 +1,22 @@
 """Fitting a naive Bayes support vector machine (Wang and Manning, 2012) to a bounded sample."""
 
-from itertools import pairwise
+from itertools import compress
 
 import numpy as np
-import pyarrow as pa
 
-from orderloom.llm.kernels.batches import ranges_of_size
 from orderloom.llm.kernels.ngrams import N_FEATURES, LinearModel, logistic, scaled
 
 N_CALIBRATION_FOLDS = 3
 MAX_EPOCHS = 100
 TOLERANCE = 0.05
 
-_FEATURES_PER_CHUNK = 1_000_000
-
 # The curve that calibration starts from and falls back to where labels are too few: slope, shift.
 _PRIOR_CURVE = np.array([2.0, 0.0])
 _PRIOR_WEIGHT = 0.5
 _CALIBRATION_STEPS = 500
 
 
-def fit_calibrated(ngrams: pa.ListArray, labels: np.ndarray, cost: float) -> LinearModel:
+def fit_calibrated(ngrams: list[np.ndarray], labels: np.ndarray, cost: float) -> LinearModel:
     """The model of all rows, with a logistic curve fitted to cross-validated margins."""
     if len(np.unique(labels)) < 2:
         nothing = np.zeros(N_FEATURES, np.float32)
@@ -31,35 +27,31 @@ def fit_calibrated(ngrams: pa.ListArray, labels: np.ndarray, cost: float) -> Lin
 
     by_label, margins = np.argsort(labels, kind="stable"), np.zeros(len(labels))
     for fold in range(N_CALIBRATION_FOLDS):
-        held = by_label[fold::N_CALIBRATION_FOLDS]
-        rest = np.setdiff1d(by_label, held)
-        judge = fit_nbsvm(ngrams.take(rest), labels[rest], cost)
-        margins[held] = np.concat([judge.margins(chunk) for chunk in _chunks(ngrams.take(held))])
+        is_held = np.isin(np.arange(len(labels)), by_label[fold::N_CALIBRATION_FOLDS])
+        judge = fit_nbsvm(list(compress(ngrams, ~is_held)), labels[~is_held], cost)
+        margins[is_held] = judge.margins(list(compress(ngrams, is_held)))
     slope, shift = _platt_curve(margins, labels)
     return model._replace(slope=slope, shift=shift)
 
 
-def fit_nbsvm(ngrams: pa.ListArray, labels: np.ndarray, cost: float) -> LinearModel:
+def fit_nbsvm(ngrams: list[np.ndarray], labels: np.ndarray, cost: float) -> LinearModel:
     """Scale the indicators by their log-count ratios and separate the classes."""
-    ratios, vectors = log_count_ratios(ngrams, labels), []
-    for chunk in _chunks(ngrams):
-        _, features, values = scaled(chunk, ratios)
-        offsets = chunk.offsets.to_numpy()
-        vectors += [(features[a:b], values[a:b]) for a, b in pairwise(offsets - offsets[0])]
+    ratios = log_count_ratios(ngrams, labels)
+    vectors = [(features, scaled(features, ratios)) for features in ngrams]
     weights, bias = dual_coordinate_descent(vectors, np.where(labels, 1, -1).tolist(), cost)
     return LinearModel(ratios, weights, bias)
 
 
-def log_count_ratios(ngrams: pa.ListArray, labels: np.ndarray) -> np.ndarray:
+def log_count_ratios(ngrams: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Per feature, the log of the ratio of the shares of texts that hold it in the two classes.
 
     Two pseudo-texts, split like the classes, draw rare features to zero whichever class is larger.
     """
     log_shares = []
     for in_class in (labels, ~labels):
-        counts = np.zeros(N_FEATURES)
-        for chunk in _chunks(ngrams.filter(in_class)):
-            counts += np.bincount(chunk.flatten().to_numpy(), minlength=N_FEATURES)
+        counts = np.zeros(N_FEATURES, np.int32)
+        for features in compress(ngrams, in_class):
+            counts[features] += 1
         log_shares.append(np.log(counts / in_class.sum() + 2 / len(labels)))
     return (log_shares[0] - log_shares[1]).astype(np.float32)
 
@@ -106,8 +98,3 @@ def _platt_curve(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
         gradient = (logistic(log_odds) - targets) @ inputs + _PRIOR_WEIGHT * (curve - _PRIOR_CURVE)
         curve = curve - np.linalg.solve(curvature, gradient)
     return curve
-
-
-def _chunks(ngrams: pa.ListArray) -> list[pa.ListArray]:
-    ranges = ranges_of_size(np.diff(ngrams.offsets), _FEATURES_PER_CHUNK)
-    return [ngrams[start:stop] for start, stop in ranges]

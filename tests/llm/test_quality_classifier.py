@@ -3,7 +3,6 @@
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from orderloom.llm.quality_classifier import drop_rejected, score_documents, train_classifier
@@ -55,7 +54,7 @@ def test_coordinate_descent_is_as_good_as_a_grid_search():
 
 
 def test_ratios_point_to_the_class_that_holds_a_feature():
-    ngrams = pa.array([[0, 2], [0, 2], [0, 2], [1, 2]], pa.list_(pa.int32()))
+    ngrams = list(np.array([[0, 2], [0, 2], [0, 2], [1, 2]]))
     ratios = log_count_ratios(ngrams, np.array([True, True, True, False]))
     assert ratios[:4] == pytest.approx([np.log(3), -np.log(3), 0, 0])
 
