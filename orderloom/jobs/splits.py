@@ -8,7 +8,6 @@ from orderloom.errors import ConfigurationError
 from orderloom.filesystem import Location
 from orderloom.operators.history import (
     MIN_ACTIVE_PRODUCTS,
-    PAIR_COLUMNS,
     PAIR_KEY,
     hold_out_last,
     listed_pairs,
@@ -17,7 +16,7 @@ from orderloom.operators.history import (
 from orderloom.operators.users import sides_of, verify_aligned
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.scratch import frees_scratch, materialize
+from orderloom.plans.scratch import frees_scratch, materialize, pin_order
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_LINES, ORDER_RECORDS, Locations
 from orderloom.sources.orders import STANDARD_ORDER_LAYOUT, OrderLayout, parse_orders
@@ -42,7 +41,7 @@ def orders_to_aligned_split(
     """
     codes = listed_codes(CATALOG_LINES.read(spark, data))
     pairs = materialize(listed_pairs(parse_orders(ORDER_LINES.read(spark, data), layout), codes))
-    return publish_split(split_at_day(pairs, cut_date, codes), Output(spark, output))
+    return _publish_split(split_at_day(pairs, cut_date, codes), Output(spark, output))
 
 
 @frees_scratch
@@ -62,19 +61,19 @@ def last_product_holdout(
         raise ConfigurationError("a user needs at least two products to have one held out")
     codes = listed_codes(CATALOG_LINES.read(spark, data))
     pairs = materialize(listed_pairs(ORDER_RECORDS.read(spark, data), codes))
-    return publish_split(hold_out_last(pairs, min_products, codes), Output(spark, output))
+    return _publish_split(hold_out_last(pairs, min_products, codes), Output(spark, output))
 
 
-def publish_split(in_user_ranges: DataFrame, out: Output) -> DataFrame:
+def _publish_split(in_user_ranges: DataFrame, out: Output) -> DataFrame:
     """Write both sides in one pass and verify that the texts share their users.
 
     Returns the same rows from a typed table.
     """
+    pinned = pin_order(in_user_ranges)
 
     def publish() -> None:
-        ordered = in_user_ranges.sortWithinPartitions("side", *PAIR_KEY)
+        ordered = pinned.sortWithinPartitions("side", *PAIR_KEY)
         stored = out.write_csv("split", ordered, partition_by="side")
         out.report(**verify_aligned(**sides_of(stored)))
 
-    typed = in_user_ranges.select(*PAIR_COLUMNS, "side")
-    return run_together(out.spark, text=publish, typed=lambda: materialize(typed))["typed"]
+    return run_together(out.spark, text=publish, typed=lambda: materialize(pinned))["typed"]
