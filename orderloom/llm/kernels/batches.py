@@ -1,6 +1,6 @@
 """Arrow batches in portions of bounded size, and views of their buffers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -62,12 +62,15 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def cut_into_words(
-    texts: pa.Array, is_boundary: Callable[[np.ndarray, np.ndarray], np.ndarray], max_chars: int
+    texts: pa.Array,
+    is_boundary: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    max_chars: int,
+    seams: Callable[[str], Iterable[int]],
 ) -> pa.ListArray:
     """Each text as a list of words that add up to it.
 
-    ``is_boundary`` gets the code points to the left and to the right of every gap. A word is also
-    cut after every ``max_chars`` characters.
+    ``is_boundary`` gets the code points to the left and to the right of every gap. A word of more
+    than ``max_chars`` characters is also cut at the places that ``seams`` names for it.
     """
     data, text_offsets = bytes_and_offsets(texts)
     points = code_points(data)
@@ -77,7 +80,9 @@ def cut_into_words(
     is_cut[np.searchsorted(char_offsets, text_offsets)] = True
     cuts = np.flatnonzero(is_cut)
     for word in np.flatnonzero(np.diff(cuts) > max_chars):
-        is_cut[cuts[word] : cuts[word + 1] : max_chars] = True
+        start, stop = cuts[word : word + 2]
+        long_word = str(data[char_offsets[start] : char_offsets[stop]], "utf-8")
+        is_cut[start + np.fromiter(seams(long_word), np.int64)] = True
     word_offsets = char_offsets[is_cut]
     words = cut_bytes(data, word_offsets, pa.string())
     return pa.ListArray.from_arrays(np.searchsorted(word_offsets, text_offsets), words)

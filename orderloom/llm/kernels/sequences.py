@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,9 @@ SEQUENCE_COLUMNS = "part int, number bigint, n_tokens int, doc_ids array<bigint>
 
 # The split pattern of the byte-level vocabularies of the GPT-2 family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_WORD_CHARS = 16_384
+
+# The encoder's pattern matcher runs out of stack on a million characters of white space.
+MAX_SPACE_RUN = 500_000
 
 _SLICE_BYTES = 8 * 1024 * 1024
 _WHITE_SPACE = [point for point in range(0x3001) if chr(point).isspace()]
@@ -124,7 +127,7 @@ def tokenize(
     The split pattern never matches from other text into a space, so each distinct word between such
     places is encoded only once.
     """
-    lists = cut_into_words(texts, _is_space_after_text, MAX_WORD_CHARS)
+    lists = cut_into_words(texts, _is_space_after_text, MAX_SPACE_RUN, _seams)
     words = lists.values.dictionary_encode()
     distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
     joined = pc.binary_join(distinct, _WORD_SEPARATOR)[0].as_py() + _WORD_SEPARATOR
@@ -137,6 +140,12 @@ def tokenize(
     return tokens, text_ends + np.arange(1, len(texts) + 1)
 
 
+def _seams(word: str) -> Iterator[int]:
+    """Where to cut the runs of white space that the encoder cannot take whole."""
+    for run in re.finditer(r"\s+", word):
+        yield from range(run.start() + MAX_SPACE_RUN, run.end(), MAX_SPACE_RUN)
+
+
 def _is_space_after_text(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     is_space = right == ord(" ")
     places = np.flatnonzero(is_space)

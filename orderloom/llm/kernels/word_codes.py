@@ -1,10 +1,12 @@
 """Texts as numbered words, and back from numbered words to piece ids.
 
 A *word* here is a stretch of normalised text that no piece can reach out of: it ends wherever two
-characters meet that stand side by side in no piece. So words can be segmented one by one.
+characters meet that stand side by side in no piece. So words can be segmented one by one. The rare
+stretch that is too long for one lattice is cut further, at places where its best path passes.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +32,10 @@ _RARE = 0
 _CODE_TYPE = np.dtype("<i4")
 _PAIR_BITS = 22
 
+# Appended to a model file, these protocol buffer fields turn off its character map, its leading
+# space and its trimming of white space.
+_WITHOUT_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
 
 class WordCutter:
     """Applies a model's normalisation and cuts the result into words."""
@@ -46,12 +52,19 @@ class WordCutter:
         # Pairs whose hashes collide only leave a word longer than it need be.
         is_boundary = np.ones(1 << _PAIR_BITS, bool)
         is_boundary[self._joinable] = False
+
+        @cache
+        def verbatim() -> SentencePieceProcessor:
+            model = self._serialized_model + _WITHOUT_NORMALIZATION
+            return SentencePieceProcessor(model_proto=model)
+
         for part in text_slices(texts):
             plain = [normalize(text).replace(SPACE_MARK, " ") for text in part.to_pylist()]
             yield cut_into_words(
                 pa.array(plain, pa.string()),
                 lambda left, right: is_boundary[_pair_hashes(left, right)],
                 self._max_word_chars,
+                lambda word: _seams(word, verbatim(), self._max_word_chars),
             )
 
 
@@ -114,5 +127,22 @@ def expand_codes(block: pa.Table, rare: pa.Table, frequent_ids: pa.ListArray) ->
     return carried.append_column("token_ids", pa.chunked_array(token_ids))
 
 
+def _seams(word: str, model: SentencePieceProcessor, max_chars: int) -> np.ndarray:
+    """Places some ``max_chars`` apart at which the model ends a piece of a normalised word.
+
+    Any section of a best path is the best path of its own text, so cutting there changes no id.
+    """
+    pieces = model.encode(word, out_type=str)
+    n_bytes = {
+        piece: 1 if model.is_byte(model.piece_to_id(piece)) else len(piece.encode())
+        for piece in set(pieces)
+    }
+    data = np.frombuffer(word.replace(" ", SPACE_MARK).encode(), np.uint8)
+    starts_piece = np.zeros(len(data), bool)
+    starts_piece[np.cumsum([0, *map(n_bytes.get, pieces[:-1])])] = True
+    places = np.flatnonzero(starts_piece[data & 0xC0 != 0x80])
+    return places[np.searchsorted(places, np.arange(0, len(word), max_chars), "right") - 1]
+
+
 def _pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * np.uint32(2053) + right) & np.uint32((1 << _PAIR_BITS) - 1)

@@ -55,9 +55,9 @@ def encode_pieces(
 ) -> DataFrame:
     """The documents with ``token_ids`` in place of their text, without start or end ids.
 
-    The ids are those of the model's own encoder, except in a stretch of more than
-    ``max_word_chars`` characters in which any two neighbours could share a piece. That is encoded
-    in parts of this length: nothing is lost, but no piece spans a seam.
+    The ids are those of the model's own encoder. A stretch of more than ``max_word_chars``
+    characters in which any two neighbours could share a piece enters the lattice in parts of about
+    that length. The model is asked where a piece ends in it, so the seams change no id.
 
     A null text gives null and an empty one no ids. Each row is encoded by its own whole text,
     whatever its id and however often it is repeated.

@@ -75,7 +75,7 @@ def write_training_order(
 
     Documents are packed in the order of the input, and only the last sequence of each input
     partition is padded. The same partitions and key give the same files. Null and empty texts add
-    nothing. Long texts span sequences; a stretch of over 16,384 characters without a space is
+    nothing. Long texts span sequences. Only a run of over 500,000 characters of white space is
     tokenised in parts of that length. Repeated rows are written as often as they come, a null id is
     listed as null, and other columns are ignored.
     """

@@ -93,6 +93,17 @@ def test_endless_words_and_odd_texts_make_the_round_trip(spark, model):
     assert_same_rows(rows_of(decoded.select("doc_id", "text")), rows)
 
 
+@pytest.mark.parametrize("max_word_chars", [5, 512])
+def test_endless_words_get_the_encoders_ids(spark, model, encoder, max_word_chars):
+    draw = random.Random(0)
+    texts = ["the" * 2000, "x" + " " * 2001 + "y", "=" * 1537, "ст" * 700 + "𒀀" + "ré" * 700]
+    texts += ["".join(draw.choices("eatinors", k=3000)) for _ in range(5)]
+    docs = documents(spark, list(enumerate(texts)))
+    encoded = encode_pieces(docs, model, max_word_chars=max_word_chars)
+    expected = list(enumerate(encoder.encode(texts)))
+    assert sorted(rows_of(encoded.select("doc_id", "token_ids"))) == expected
+
+
 def test_ids_that_stand_for_no_text(spark, model, encoder):
     word, lone_byte = encoder.piece_to_id(["▁the", "<0xC3>"])
     cases = [([1, word, 2], "the"), ([word, lone_byte], "the�")]

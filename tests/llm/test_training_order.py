@@ -67,6 +67,19 @@ def test_encoding_distinct_words_once_changes_no_token(vocabulary, tokens_of):
     check()
 
 
+def test_long_texts_without_a_space_get_the_encoders_tokens(vocabulary, tokens_of):
+    texts = ["天地玄黄，宇宙洪荒。" * 5000, "there\n" * 100_000, "the" * 10_000]
+    arguments = vocabulary.encoding(), vocabulary.end_id, vocabulary.token_type
+    tokens, _ = tokenize(pa.array(texts), *arguments)
+    assert tokens.tolist() == [token for text in texts for token in tokens_of(text)]
+
+
+def test_a_run_that_the_encoder_cannot_take_whole_makes_the_round_trip(vocabulary):
+    text, encoding = "é" + " " * 1_200_000 + "x", vocabulary.encoding()
+    tokens, _ = tokenize(pa.array([text]), encoding, vocabulary.end_id, vocabulary.token_type)
+    assert encoding.decode(tokens[:-1].tolist()) == text
+
+
 def test_odd_rows_are_in_the_shards_token_for_token(written, tokens_of, vocabulary):
     folder, index = written
     records = list(iterate_sequences(folder))
