@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import filesystem
-from orderloom.errors import ConfigurationError
+from orderloom.errors import ConfigurationError, DataCheckError
 from orderloom.filesystem import Location
 from orderloom.plans.sizing import shuffle_partitions
 from orderloom.sinks.buckets import Buckets, read_buckets, write_buckets
@@ -90,9 +90,12 @@ class LineRuns:
     def add(self, lines: DataFrame, batch: int) -> None:
         """Store the ``unseen`` hashes as a new run.
 
-        A batch that is already stored is ignored, so that an interrupted job can be repeated.
+        A batch that is already stored is ignored, so that an interrupted job can be repeated. It is
+        refused if it now brings new lines, which no document would own.
         """
         if batch < self.next_batch():
+            if not self.unseen(lines).isEmpty():
+                raise DataCheckError(f"batch {batch} of {self._folder} was stored with other lines")
             return
         self.compact()
         run = Run(0, batch, batch, self._buckets.count)

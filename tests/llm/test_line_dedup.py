@@ -2,6 +2,7 @@
 
 import pytest
 
+from orderloom.errors import DataCheckError
 from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.line_runs import LineRuns
 from orderloom.llm.queries import REPEATED_LINES_SQL, repeated_lines
@@ -75,6 +76,13 @@ def test_a_later_delivery_loses_to_an_earlier_one_and_can_be_repeated(spark, tmp
     assert deliver(late) == deliver(late, batch=1) == [("and a late one",)]
 
 
+def test_new_lines_under_a_used_batch_number_are_refused(spark, tmp_path):
+    runs = LineRuns(spark, tmp_path)
+    dedup_lines(documents(spark, [(1, "an early line")]), runs, first_batch=0, n_batches=1)
+    with pytest.raises(DataCheckError):
+        dedup_lines(documents(spark, [(2, "a different line")]), runs, first_batch=0, n_batches=1)
+
+
 @pytest.mark.parametrize("is_reopened", [False, True])
 def test_full_levels_are_compacted(spark, tmp_path, is_reopened):
     runs = LineRuns(spark, tmp_path, runs_per_level=2, n_buckets=2)
