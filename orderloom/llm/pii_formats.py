@@ -141,17 +141,32 @@ def _rewrite_ipv4(value: Column, permute: Permutation) -> Column:
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _N_PERIODS, _DAYS_PER_PERIOD = 17, 4297
 
+# Three steps in five land after the 12th. Fewer than one key in 10^20 has a date that needs more.
+_LONGEST_WALK = 64
+
+
+def _moved_day(day: Column, permute: Permutation) -> Column:
+    number = F.datediff(day, F.lit(_FIRST_DAY))
+    halves = F.array(F.floor(number / _DAYS_PER_PERIOD), number % _DAYS_PER_PERIOD)
+    permuted = permute(halves, F.lit([_N_PERIODS, _DAYS_PER_PERIOD]), F.lit("date"))
+    new_number = let(permuted, lambda new: new[0] * _DAYS_PER_PERIOD + new[1])
+    return F.date_add(F.lit(_FIRST_DAY), new_number)
+
+
+def _date_format(pattern: str, notation: str, from_day: int = 1) -> Format:
+    """Dates from a day of the month on. One that lands earlier walks on along its cycle."""
 
-def _date_format(pattern: str, notation: str) -> Format:
     def is_valid(value: Column) -> Column:
-        return F.try_to_date(value, notation).between(_FIRST_DAY, _LAST_DAY)
+        day = F.try_to_date(value, notation)
+        return day.between(_FIRST_DAY, _LAST_DAY) & (F.dayofmonth(day) >= from_day)
 
     def rewrite(value: Column, permute: Permutation) -> Column:
-        day = F.datediff(F.try_to_date(value, notation), F.lit(_FIRST_DAY))
-        halves = F.array(F.floor(day / _DAYS_PER_PERIOD), day % _DAYS_PER_PERIOD)
-        permuted = permute(halves, F.lit([_N_PERIODS, _DAYS_PER_PERIOD]), F.lit("date"))
-        new_day = let(permuted, lambda new: new[0] * _DAYS_PER_PERIOD + new[1])
-        return F.date_format(F.date_add(F.lit(_FIRST_DAY), new_day), notation)
+        def walk(day: Column, step: Column) -> Column:
+            has_landed = (step > 1) & (F.dayofmonth(day) >= from_day)
+            return F.when(has_landed, day).otherwise(_moved_day(day, permute))
+
+        steps = F.sequence(F.lit(1), F.lit(_LONGEST_WALK))
+        return F.date_format(F.aggregate(steps, F.try_to_date(value, notation), walk), notation)
 
     return Format("date", pattern, rewrite, is_valid)
 
@@ -217,4 +232,6 @@ FORMATS = (
     _date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     _date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     _date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    # Only a number above twelve shows that the day comes first, so the pseudonym has one too.
+    _date_format(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy", from_day=13),
 )

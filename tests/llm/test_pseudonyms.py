@@ -98,6 +98,16 @@ def test_different_days_stay_different_days_of_the_same_centuries(rewritten):
     assert len(days) == len(DAYS) and all(1900 <= day.year <= 2099 for day in days)
 
 
+def test_dates_with_the_day_first_stay_such_dates_and_come_back(spark):
+    days = [day for day in map(date.fromisoformat, DAYS) if day.day > 12]
+    text = " ".join(f"{day:%d/%m/%Y}" for day in days)
+    hidden = pseudonymize(documents(spark, [(1, text)]), KEY).first().text
+    moved = [datetime.strptime(value, "%d/%m/%Y").date() for value in hidden.split()]
+    assert len(set(moved)) == len(days) and all(day.day > 12 for day in moved)
+    assert sum(old == now for old, now in zip(days, moved)) < 3
+    assert restore(documents(spark, [(1, hidden)]), KEY).first().text == text
+
+
 def test_each_key_gives_its_own_permutation_of_a_mixed_radix_domain(spark):
     symbols = F.array(*(F.col("id") % radix for radix in (3, 7, 10)))
     images = (feistel(symbols, F.lit([3, 7, 10]), F.lit(""), key, undo=False) for key in "ab")
