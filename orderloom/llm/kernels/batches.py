@@ -24,6 +24,12 @@ def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, stop in ranges_of_size(sizes, n_bytes):
         yield texts[start:stop].fill_null("").cast(pa.string())
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Arrow keeps what it has freed, which a process would carry through all later stages."""
+    pa.default_memory_pool().release_unused()
 
 
 def ranges_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -21,6 +21,7 @@ from orderloom.llm.kernels.batches import (
     cut_bytes,
     cut_into_words,
     ranges_of_size,
+    release_freed_memory,
     text_slices,
 )
 
@@ -123,6 +124,7 @@ def expand_codes(block: pa.Table, rare: pa.Table, frequent_ids: pa.ListArray) ->
         ids = ids_of_word.take(words)
         token_offsets = ids.offsets.take(offsets)
         token_ids.append(pa.ListArray.from_arrays(token_offsets, ids.values, mask=packed.is_null()))
+    release_freed_memory()
     carried = block.drop_columns(["block", "codes", "first_slot"])
     return carried.append_column("token_ids", pa.chunked_array(token_ids))
 

@@ -15,12 +15,14 @@ import math
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.corpus import document_operator
 from orderloom.llm.expressions import array_literal, let
+from orderloom.llm.kernels.batches import release_freed_memory
 from orderloom.llm.kernels.word_codes import (
     CODED_COLUMNS,
     WordCutter,
@@ -64,8 +66,8 @@ def encode_pieces(
     """
     cutter = WordCutter(model.serialized, model.piece_ids, max_word_chars)
     with without_leftover_shuffles(docs.sparkSession):
-        frequent = _frequent_words(docs, model, cutter, n_frequent_words)
-    words, ids = frequent["word"].combine_chunks(), frequent["ids"].combine_chunks()
+        words, ids = _frequent_words(docs, model, cutter, n_frequent_words)
+    release_freed_memory()
     carried = docs.drop("text").schema
 
     coder = partial(code_words, cutter=cutter, frequent_words=words)
@@ -101,8 +103,10 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("text", text)
 
 
-def _frequent_words(docs: DataFrame, model: PieceModel, cutter: WordCutter, n: int) -> pa.Table:
-    """At most ``n`` short words with their ``ids``, the commonest first."""
+def _frequent_words(
+    docs: DataFrame, model: PieceModel, cutter: WordCutter, n: int
+) -> tuple[pa.Array, pa.ListArray]:
+    """At most ``n`` short words, the commonest first, and their ids."""
     fraction = min(1.0, _SAMPLE_BYTES / max(1, estimated_bytes(docs)))
     counts = materialize(
         docs.select("text")
@@ -116,7 +120,9 @@ def _frequent_words(docs: DataFrame, model: PieceModel, cutter: WordCutter, n: i
         .limit(n)
     )
     segmented = counts.join(_segmented(counts, model).hint("shuffle_hash"), "word")
-    return segmented.toArrow().sort_by([("n", "descending")])
+    table = segmented.toArrow()
+    order = pc.sort_indices(table, [("n", "descending")])
+    return table["word"].combine_chunks().take(order), table["ids"].combine_chunks().take(order)
 
 
 def _segmented(words: DataFrame, model: PieceModel) -> DataFrame:

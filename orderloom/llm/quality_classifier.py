@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import document_operator, from_text
 from orderloom.llm.kernels.ngrams import FEATURE_TYPE, LinearModel, packed_ngram_sets, scores
-from orderloom.llm.svm import fit_calibrated
+from orderloom.llm.svm import empty_rows, fit_calibrated
 from orderloom.plans.scratch import ScratchTable
 from orderloom.plans.shapes import with_computed_once
 
@@ -51,18 +51,13 @@ def train_classifier(
             "label",
             from_text(packed_ngram_sets, "binary").alias("ngrams"),
         )
-        .withColumn("n_ngrams", F.length("ngrams") / FEATURE_TYPE.itemsize)
+        .withColumn("n_ngrams", (F.length("ngrams") / FEATURE_TYPE.itemsize).cast("int"))
     )
     try:
-        sizes = examples.rows.select("lot", "n_ngrams").distinct().orderBy("lot").take(max_docs)
-        n_docs = np.searchsorted(np.cumsum([row.n_ngrams for row in sizes]), max_ngrams, "right")
-        is_in_sample = F.col("lot") <= sizes[n_docs - 1].lot if n_docs else F.lit(False)
-        # Fetched partition by partition, so that Spark never holds the sample a second time.
-        sample = sorted(examples.rows.where(is_in_sample).distinct().toLocalIterator())
+        ngrams, is_one = _fetch_sample(examples.rows, max_docs, max_ngrams)
     finally:
         examples.drop()
-    ngrams = [np.frombuffer(row.ngrams, FEATURE_TYPE) for row in sample]
-    return fit_calibrated(ngrams, np.array([row.label == 1 for row in sample], bool), cost)
+    return fit_calibrated(ngrams, is_one, cost)
 
 
 @document_operator
@@ -80,3 +75,18 @@ def score_documents(docs: DataFrame, model: LinearModel, threshold: float = THRE
 def drop_rejected(docs: DataFrame, model: LinearModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents for which ``score_documents`` predicts 1."""
     return score_documents(docs, model, threshold).where("predicted = 1").select(*docs.columns)
+
+
+def _fetch_sample(
+    examples: DataFrame, max_docs: int, max_ngrams: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-grams and labels of the distinct examples with the lowest lots, within both bounds."""
+    key = ["lot", "label", "n_ngrams"]
+    keys = examples.select(key).distinct().orderBy(key).take(max_docs)
+    keys = keys[: np.searchsorted(np.cumsum([row.n_ngrams for row in keys]), max_ngrams, "right")]
+    ngrams = dict(zip(keys, empty_rows([row.n_ngrams for row in keys], FEATURE_TYPE)))
+    sample = examples.where(F.col("lot") <= keys[-1].lot if keys else F.lit(False)).distinct()
+    # Fetched partition by partition, so that Spark never holds the sample a second time.
+    for *own_key, packed in sample.select(*key, "ngrams").toLocalIterator():
+        ngrams[tuple(own_key)][:] = np.frombuffer(packed, FEATURE_TYPE)
+    return list(ngrams.values()), np.array([row.label == 1 for row in keys], bool)

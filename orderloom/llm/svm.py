@@ -16,6 +16,14 @@ _PRIOR_WEIGHT = 0.5
 _CALIBRATION_STEPS = 500
 
 
+def empty_rows(lengths: list[int], dtype: np.dtype) -> list[np.ndarray]:
+    """Arrays of these lengths in one allocation.
+
+    That goes back to the system when it is freed, whereas many small ones stay with the process.
+    """
+    return np.split(np.empty(sum(lengths), dtype), np.cumsum(lengths, dtype=int))[:-1]
+
+
 def fit_calibrated(ngrams: list[np.ndarray], labels: np.ndarray, cost: float) -> LinearModel:
     """The model of all rows, with a logistic curve fitted to cross-validated margins."""
     if len(np.unique(labels)) < 2:
@@ -37,7 +45,9 @@ def fit_calibrated(ngrams: list[np.ndarray], labels: np.ndarray, cost: float) ->
 def fit_nbsvm(ngrams: list[np.ndarray], labels: np.ndarray, cost: float) -> LinearModel:
     """Scale the indicators by their log-count ratios and separate the classes."""
     ratios = log_count_ratios(ngrams, labels)
-    vectors = [(features, scaled(features, ratios)) for features in ngrams]
+    vectors = list(zip(ngrams, empty_rows(list(map(len, ngrams)), ratios.dtype)))
+    for features, values in vectors:
+        values[:] = scaled(features, ratios)
     weights, bias = dual_coordinate_descent(vectors, np.where(labels, 1, -1).tolist(), cost)
     return LinearModel(ratios, weights, bias)
 
