@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .appName("orderloom tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Once it has this many, Spark forgets stages that ``work_done`` still has to count.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "6g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

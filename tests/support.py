@@ -132,7 +132,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the rows that its Spark jobs ``read`` and ``shuffled``."""
+    """Once the block has ended, the rows that its Spark jobs ``read`` and ``shuffled``.
+
+    ``bytes`` is all that they wrote to shuffles and tables.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "counted work")
     try:
@@ -144,6 +147,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work.update(bytes=stage.shuffleWriteBytes() + stage.outputBytes())
 
 
 @contextmanager
