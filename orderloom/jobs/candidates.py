@@ -1,5 +1,7 @@
 """Jobs that expand candidate lists into the product vectors that a ranking model reads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from orderloom.plans.concurrency import run_together
 from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import count_rows
 from orderloom.plans.sizing import use_all_cores
+from orderloom.sinks.files import REPETITIVE_TEXT
 from orderloom.sources.candidates import candidate_lists
 from orderloom.sources.datasets import (
     CANDIDATE_LINES,
@@ -84,12 +87,18 @@ def candidate_vectors_skip_missing(
 
 
 def publish_expansion(
-    lines: DataFrame, vector_lines: DataFrame, out: Output, strict: bool = False
+    lines: DataFrame,
+    vector_lines: DataFrame,
+    out: Output,
+    strict: bool = False,
+    compressed: bool = False,
 ) -> DataFrame:
     """Write ``sorted_candidates``, ``expanded`` and ``set_aside``; return the expanded lines.
 
-    All branch from one lookup, which is joined and sorted only once if the vectors are many.
+    All branch from one lookup, which is joined and sorted only once if the vectors are many. With
+    ``compressed``, the expanded lines are the one column of a Parquet table instead of plain text.
     """
+    write_expanded = partial(out.store, **REPETITIVE_TEXT) if compressed else out.write_lines
     lines, texts = run_together(
         out.spark,
         lines=lambda: sort_lines_by_user(lines),
@@ -103,7 +112,7 @@ def publish_expansion(
     counts = run_together(
         out.spark,
         lines=lambda: out.write_lines("sorted_candidates", lines.select("line")),
-        expanded=lambda: out.write_lines("expanded", expanded.select("expanded")),
+        expanded=lambda: write_expanded("expanded", expanded.select("expanded")),
         counts=lambda: count_rows(n_lines=lines, n_set_aside=out.store("set_aside", set_aside)),
     )["counts"]
     out.report(**counts, n_expanded=counts["n_lines"] - counts["n_set_aside"])

@@ -5,8 +5,11 @@ history. As in neural collaborative filtering (He et al., 2017), the score adds
 product of the two to the output of a hidden layer over both.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderloom.kernels.arrays import as_lists, as_matrix
 
@@ -15,6 +18,7 @@ Weights = dict[str, np.ndarray]
 NEGATIVES_PER_PAIR = 4
 
 _USERS_PER_STEP = 256
+_CANDIDATES_PER_STEP = 8192
 _LEARNING_RATE = 0.04
 _EMBEDDING_DECAY = 0.02
 
@@ -54,6 +58,32 @@ def probabilities(layers: Weights, users: np.ndarray, products: np.ndarray) -> n
     return _sigmoid(logits.astype(np.float64))
 
 
+def rank_lists(
+    batches: Iterator[pa.RecordBatch], products: pa.Table, layers: Weights, keep_unknown: bool
+) -> Iterator[pa.RecordBatch]:
+    """A scored and ranked row for each of the sorted ``codes`` beside a user's ``vector``."""
+    for batch in batches:
+        rows, popularity = as_matrix(products["row"]), products["n_users"].to_numpy()
+        users, lists = as_matrix(batch["vector"]), batch.drop_columns(["vector", "codes"])
+        codes, owners = batch["codes"].flatten(), batch["codes"].value_parent_indices()
+        slots = pc.index_in(codes, products["product_code"].combine_chunks())
+        members = pa.record_batch({"owner": owners, "code": codes, "slot": slots.fill_null(-1)})
+        for some in _whole_lists(members if keep_unknown else members.filter(slots.is_valid())):
+            owner, slot = some["owner"].to_numpy(), some["slot"].to_numpy()
+            scores = np.where(slot < 0, 0.0, probabilities(layers, users[owner], rows[slot]))
+            n_users = np.where(slot < 0, 0, popularity[slot])
+            yield pa.record_batch(
+                {
+                    **dict(zip(lists.column_names, lists.take(owner).columns)),
+                    "product_code": some["code"],
+                    "score": scores,
+                    "n_users": n_users,
+                    "rank": _ranks(owner, scores),
+                    "baseline_rank": _ranks(owner, n_users),
+                }
+            )
+
+
 def train_shard(histories: pa.Table, products: pa.Table, layers: Weights, seed: int) -> pa.Table:
     """Train a copy on one shard, given the ``row`` of each ``slot`` that it needs.
 
@@ -139,6 +169,20 @@ def _forward(weights: Weights, users: np.ndarray, slots: np.ndarray) -> tuple[np
     return logits + weights["slot_bias"][slots], products, inputs, hidden
 
 
+def _whole_lists(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices that are small enough to score at once, and keep each ``owner`` together."""
+    owners = members["owner"].to_numpy()
+    starts = np.unique(np.searchsorted(owners, owners[::_CANDIDATES_PER_STEP])).tolist()
+    return (members[start:end] for start, end in zip(starts, [*starts[1:], len(owners)]))
+
+
+def _ranks(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places from 1 by falling value within each of the sorted owners; ties keep their order."""
+    ranks = np.empty(len(owners), np.int32)
+    ranks[np.lexsort((-values, owners))] = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    return ranks + 1
+
+
 def _flatten(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return histories.flatten().to_numpy(), histories.value_lengths().to_numpy()
 

@@ -15,8 +15,6 @@ from orderloom.operators.sampling import N_SAMPLED, as_candidate_lines, draw_can
 from orderloom.operators.users import sides_of
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import rank_in_group
 from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.recommend.evaluation import ranking_hit_rates
 from orderloom.sources.datasets import Locations
@@ -36,9 +34,9 @@ def orders_to_ranked_candidates(
     """Hold out each active user's last product, train on the rest, and rank it among samples.
 
     Writes ``holdout`` as ``last_product_holdout`` does; the learnt ``vector_lines``; the lists and
-    their expansion in ``candidates``, as ``candidate_vector_export`` does; and the ``ranking``.
-    Reports how often the neural model and the popularity baseline put the held-out product within
-    the first ``k``.
+    their expansion in ``candidates``, as ``candidate_vector_export`` does, but with the expanded
+    lines in a compressed table; and the ``ranking``. Reports how often the neural model and the
+    popularity baseline put the held-out product within the first ``k``.
     """
     out = Output(spark, output)
     split = last_product_holdout(spark, data, out.path("holdout"), min_products=min_products)
@@ -55,18 +53,17 @@ def orders_to_ranked_candidates(
         vector_lines, lines = as_vector_lines(scorer.vectors), as_candidate_lines(lists)
         out.write_lines("vector_lines", vector_lines)
         numbered = (text.select(line_id, "line") for text in (lines, vector_lines))
-        publish_expansion(*numbered, Output(spark, out.path("candidates")))
+        publish_expansion(*numbered, Output(spark, out.path("candidates")), compressed=True)
 
     def rank() -> DataFrame:
-        members = lists.withColumn("product_code", F.explode("candidates"))
-        is_test = (F.col("product_code") == F.col("test_product")).alias("is_test")
         # A test product that nobody has in training cannot be scored, and comes last.
-        unknown = join_lookup(test, scorer.products, "product_code", "left_anti")
-        unknown = unknown.select(*PAIR_KEY, F.lit(True), F.lit(0.0), F.lit(0))
-        scored = scorer.score(members.select(*PAIR_KEY, is_test), train).union(unknown)
-        by_score = [F.desc("score"), "product_code"]
-        ranking = out.store("ranking", rank_in_group(scored, "user_no", by_score, n_sampled + 1))
-        out.report(**ranking_hit_rates(ranking, test, k))
-        return ranking.drop("n_users")
+        ranked = scorer.rank_lists(
+            lists.withColumnRenamed("candidates", "codes"), train, keep_unknown=True
+        )
+        is_test = (F.col("product_code") == F.col("test_product")).alias("is_test")
+        marked = ranked.select(*PAIR_KEY, is_test, "score", "n_users", "rank", "baseline_rank")
+        ranking = out.store("ranking", marked)
+        out.report(**ranking_hit_rates(ranking.where("is_test"), test, k))
+        return ranking.drop("n_users", "baseline_rank")
 
     return run_together(spark, inputs=publish_inputs, ranking=rank)["ranking"]

@@ -8,11 +8,13 @@ al., 2017).
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom import filesystem
 from orderloom.filesystem import Location
@@ -20,18 +22,25 @@ from orderloom.functions.vectors import mean_of
 from orderloom.kernels import network
 from orderloom.kernels.arrays import as_matrix
 from orderloom.operators.history import distinct_pairs, products_per_user, users_per_product
-from orderloom.operators.users import keep_users
+from orderloom.operators.users import drop_users, keep_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import join_lookup, join_vectors
 from orderloom.plans.ordering import rank_globally, rank_in_group
 from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
 from orderloom.plans.shapes import own_part
-from orderloom.plans.sizing import measured, shuffle_partitions, use_all_cores
+from orderloom.plans.sizing import (
+    bounded_task_count,
+    fits_every_task,
+    hot_key_rows,
+    measured,
+    shuffle_partitions,
+    use_all_cores,
+)
 from orderloom.recommend.evaluation import ranking_hit_rates
 from orderloom.recommend.popularity import by_popularity
 from orderloom.sinks.files import write_parquet
-from orderloom.sources.candidates import candidate_lists, candidate_pairs, candidate_users
+from orderloom.sources.candidates import candidate_lists, candidate_pairs, merged_lists
 from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
 
@@ -57,6 +66,11 @@ _PRODUCTS_PER_EXAMPLE = 256
 
 _INITIAL_SPREAD = 0.1
 
+# A usual candidate list takes the room of about this many narrow rows.
+_ROWS_PER_LIST = 32
+
+_RANKED_SCHEMA = "product_code string, score double, n_users bigint, rank int, baseline_rank int"
+
 
 @dataclass(frozen=True)
 class NeuralScorer:
@@ -119,13 +133,58 @@ class NeuralScorer:
         def probability(users: pa.Array, rows: pa.Array) -> pa.Array:
             return pa.array(network.probabilities(layers, as_matrix(users), as_matrix(rows)))
 
-        vector = mean_of("row", len(layers["factor_out"])).cast("array<float>").alias("vector")
-        users = join_lookup(pairs, self.products, "product_code").groupBy("user_no").agg(vector)
-        known = join_lookup(candidates, measured(users), "user_no")
-        return join_lookup(known, self.products, "product_code").select(
+        known = join_lookup(candidates, measured(self._users(pairs)), "user_no")
+        return join_vectors(known, self.products, "product_code").select(
             *candidates.columns, probability("vector", "row").alias("score"), "n_users"
         )
 
+    def rank_lists(
+        self, lists: DataFrame, pairs: DataFrame, keep_unknown: bool = False
+    ) -> DataFrame:
+        """``rank_pairs`` for a stored table with one list of distinct ``codes`` per user.
+
+        If the products fit every task, a list is scored and ranked before it becomes rows, and
+        those are never shuffled.
+        """
+        others = lists.drop("codes")
+        if not fits_every_task(self.products):
+            members = lists.select(*others.columns, F.explode("codes").alias("product_code"))
+            longest = lists.agg(F.zeroifnull(F.max(F.size("codes")))).first()[0]
+            return self.rank_pairs(members, pairs, longest, keep_unknown)
+        n_tasks = bounded_task_count(lists, _ROWS_PER_LIST)
+        known = join_lookup(lists, self._users(pairs), "user_no", n_tasks=n_tasks)
+        rank = partial(
+            network.rank_lists,
+            products=self.products.toArrow().combine_chunks(),
+            layers=self.weights,
+            keep_unknown=keep_unknown,
+        )
+        schema = StructType([*others.schema, *StructType.fromDDL(_RANKED_SCHEMA)])
+        return known.withColumn("codes", F.sort_array("codes")).mapInArrow(rank, schema)
+
+    def rank_pairs(
+        self, candidates: DataFrame, pairs: DataFrame, max_per_user: int, keep_unknown: bool = False
+    ) -> DataFrame:
+        """``score`` distinct candidate pairs, and add their ``rank`` within the user.
+
+        ``baseline_rank`` goes by popularity instead. Ties go to the smallest code. With
+        ``keep_unknown``, products that the model has not seen stay, with a score of 0.
+        """
+        scored = self.score(candidates, pairs)
+        if keep_unknown:
+            unknown = join_lookup(candidates, self.products, "product_code", "left_anti")
+            unknown = keep_users(unknown, self._users(pairs))
+            scored = scored.union(unknown.select("*", F.lit(0.0), F.lit(0)))
+        baseline = rank_in_group(scored, "user_no", by_popularity(), max_per_user)
+        baseline = baseline.withColumnRenamed("rank", "baseline_rank")
+        ranked = rank_in_group(baseline, "user_no", [F.desc("score"), "product_code"], max_per_user)
+        return ranked.select(*scored.columns, "rank", "baseline_rank")
+
+    def _users(self, pairs: DataFrame) -> DataFrame:
+        vector = mean_of("row", len(self.weights["factor_out"])).cast("array<float>")
+        histories = join_vectors(pairs, self.products, "product_code").groupBy("user_no")
+        return histories.agg(vector.alias("vector"))
+
 
 @frees_scratch
 def neural_candidate_ranking(
@@ -146,16 +205,21 @@ def neural_candidate_ranking(
     scorer = NeuralScorer.fit(pairs, settings)
 
     def rank() -> DataFrame:
-        lines = CANDIDATE_LINES.read(spark, data)
-        candidates = candidate_pairs(candidate_lists(use_all_cores(lines)))
-        scored = scorer.score(candidates, keep_users(pairs, measured(candidate_users(lines))))
-        by_score = [F.desc("score"), "product_code"]
-        ranked = rank_in_group(scored, "user_no", by_score, max_group_rows=scorer.products.count())
+        lists = candidate_lists(use_all_cores(CANDIDATE_LINES.read(spark, data)))
+        users = materialize(lists.groupBy("user_no").agg(F.sum(F.size("codes")).alias("n_codes")))
+        # The lists of a user with very many codes are not merged into one row.
+        hot = ScratchTable(users.where(F.col("n_codes") > hot_key_rows(spark)))
+        merged = materialize(merged_lists(drop_users(lists, hot.rows) if hot.n_rows else lists))
+        ranked = scorer.rank_lists(merged, keep_users(pairs, users))
+        if hot.n_rows:
+            candidates = candidate_pairs(keep_users(lists, hot.rows))
+            histories, n_products = keep_users(pairs, hot.rows), scorer.products.count()
+            ranked = ranked.union(scorer.rank_pairs(candidates, histories, n_products))
         return out.store("ranking", ranked)
 
     results = run_together(spark, ranking=rank, saved=lambda: scorer.save(out.path("model")))
     out.report(**ranking_hit_rates(results["ranking"], TEST_ROWS.read(spark, data), k))
-    return results["ranking"].drop("n_users")
+    return results["ranking"].drop("n_users", "baseline_rank")
 
 
 def _examples(pairs: DataFrame, chart: DataFrame, settings: NeuralSettings) -> DataFrame:

@@ -4,6 +4,8 @@ The pool is numbered from 1. A user who owns m of its P products has E = P - m e
 list draws distinct numbers up to E. Any of those that is owned stands for a free number above E,
 of which there are just as many. Nothing is ever rejected and drawn again, and the work is linear in
 the lists and the orders however much of the pool a user owns.
+
+A list stays one row throughout, unless its user's history is too long to be carried beside it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +14,18 @@ from pyspark.sql import functions as F
 from orderloom.errors import ConfigurationError
 from orderloom.functions.text import SEPARATOR
 from orderloom.operators.history import PAIR_KEY, distinct_pairs
-from orderloom.operators.users import distinct_users, keep_users
+from orderloom.operators.users import distinct_users, drop_users, keep_users
 from orderloom.plans.joins import join_lookup
+from orderloom.plans.list_lookup import look_up_each
 from orderloom.plans.ordering import rank_globally, rank_in_group
 from orderloom.plans.scratch import ScratchTable, materialize
+from orderloom.plans.shapes import with_computed_once
 from orderloom.plans.sizing import measured, task_count
 
 N_SAMPLED = 99
 
 _LIST = ("user_no", "test_product")
+_LONG_HISTORY = 256
 
 
 def draw_candidates(
@@ -38,20 +43,21 @@ def draw_candidates(
     numbered = ScratchTable(rank_globally(pool.select("product_code"), ["product_code"], "number"))
     own_pairs = distinct_pairs(keep_users(orders, measured(distinct_users(lists))))
     owned = materialize(join_lookup(own_pairs, numbered.rows, "product_code").drop("product_code"))
-    n_eligible = (numbered.n_rows - F.count("*")).alias("n_eligible")
-    sizes = materialize(owned.groupBy("user_no").agg(n_eligible))
-
-    sized = join_lookup(lists, sizes, "user_no", "left").fillna(numbered.n_rows, "n_eligible")
-    spread = sized.repartition(task_count(lists, n_sampled + 1), *_LIST)
-    draws = spread.select(*_LIST, F.explode_outer(_distinct_draws(n_sampled, seed)).alias("number"))
-    stand_ins = materialize(_stand_ins(owned, sizes, numbered.n_rows))
-    draws = join_lookup(draws, stand_ins, ["user_no", "number"], "left")
-    picks = draws.select(*_LIST, F.coalesce("free_number", "number").alias("number"))
-
-    codes = F.array_append(F.collect_list("product_code"), F.col("test_product"))
+    n_pool, n_tasks = numbered.n_rows, task_count(lists, n_sampled + 1)
+    sizes = owned.groupBy("user_no").agg((n_pool - F.count("*")).alias("n_eligible"))
+    long = ScratchTable(sizes.where(F.col("n_eligible") < n_pool - _LONG_HISTORY))
+
+    draws = _distinct_draws(n_sampled, seed)
+    short = (drop_users(rows, long.rows) if long.n_rows else rows for rows in (lists, owned))
+    picks = _pick_within_rows(*short, draws, n_pool, n_tasks)
+    if long.n_rows:
+        picks = picks.union(_pick_by_join(lists, owned, long.rows, draws, n_pool, n_tasks))
+    picks = with_computed_once(picks, "numbers", F.col("numbers"))
+    picked = look_up_each(picks, "numbers", numbered.rows.select("number", "product_code"))
+
+    codes = F.array_append("found", F.col("test_product"))
     lots = F.transform(codes, lambda code: F.struct(_lot(code, seed), code.alias("code")))
-    grouped = join_lookup(picks, numbered.rows, "number", "left").groupBy(*_LIST)
-    return grouped.agg(F.sort_array(lots)["code"].alias("candidates"))
+    return picked.select(*_LIST, F.sort_array(lots)["code"].alias("candidates"))
 
 
 def as_candidate_lines(lists: DataFrame) -> DataFrame:
@@ -76,7 +82,39 @@ def _distinct_draws(n_sampled: int, seed: int) -> Column:
         return F.array_append(drawn, F.when(is_taken, limit).otherwise(number))
 
     limits = F.sequence(n_eligible - n_draws + 1, n_eligible)
-    return F.when(n_draws > 0, F.aggregate(limits, F.array().cast("array<bigint>"), draw))
+    none = F.array().cast("array<bigint>")
+    return F.when(n_draws > 0, F.aggregate(limits, none, draw)).otherwise(none)
+
+
+def _pick_within_rows(
+    lists: DataFrame, owned: DataFrame, draws: Column, n_pool: int, n_tasks: int
+) -> DataFrame:
+    """Each list's free ``numbers``, worked out beside an array of all that its user owns."""
+    histories = owned.groupBy("user_no").agg(F.sort_array(F.collect_list("number")).alias("owned"))
+    spread = join_lookup(lists, histories, "user_no", "left").repartition(n_tasks, *_LIST)
+    sized = spread.withColumn(
+        "n_eligible", n_pool - F.zeroifnull(F.array_size("owned")).cast("bigint")
+    )
+    above = F.transform("owned", lambda _, place: F.col("n_eligible") + place + 1)
+
+    def pick(number: Column) -> Column:
+        place = F.array_position("owned", number).cast("int")
+        stand_in = F.element_at(F.array_except(above, "owned"), place)
+        return F.when(place > 0, stand_in).otherwise(number)
+
+    return sized.select(*_LIST, F.transform(draws, pick).alias("numbers"))
+
+
+def _pick_by_join(
+    lists: DataFrame, owned: DataFrame, sizes: DataFrame, draws: Column, n_pool: int, n_tasks: int
+) -> DataFrame:
+    """The same for the users in ``sizes``, with a row for each draw and each owned number."""
+    spread = join_lookup(lists, sizes, "user_no").repartition(n_tasks, *_LIST)
+    drawn = spread.select(*_LIST, F.explode_outer(draws).alias("number"))
+    stand_ins = materialize(_stand_ins(owned, sizes, n_pool))
+    picks = join_lookup(drawn, stand_ins, ["user_no", "number"], "left")
+    numbers = F.collect_list(F.coalesce("free_number", "number"))
+    return picks.groupBy(*_LIST).agg(numbers.alias("numbers"))
 
 
 def _stand_ins(owned: DataFrame, sizes: DataFrame, n_pool: int) -> DataFrame:

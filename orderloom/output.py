@@ -58,9 +58,9 @@ class Output:
         writes = {name: partial(self.write_csv, name, rows) for name, rows in datasets.items()}
         return run_together(self.spark, **writes)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Publish a typed table."""
-        files.write_parquet(rows, self.path(name))
+        files.write_parquet(rows, self.path(name), **options)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, **figures) -> None:

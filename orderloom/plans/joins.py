@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from orderloom.plans.inspection import is_plain_scan
 from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.shapes import every_part, row_lot
-from orderloom.plans.sizing import fits_broadcast, hot_key_rows, looks_small, shuffle_partitions
+from orderloom.plans.sizing import (
+    fits_broadcast,
+    fits_every_task,
+    hot_key_rows,
+    looks_small,
+    shuffle_partitions,
+)
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted; it holds
 # at most 1 / MAX_HOT_KEYS of the rows.
@@ -34,24 +40,28 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 class LookupJoiner:
-    """Joins one table with any number of lookup tables, finding its hot keys at most once."""
+    """Joins one table with any number of lookup tables, finding its hot keys at most once.
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
-        self._rows = rows
+    A shuffle join runs in ``n_tasks`` if that is given, and else as the session is set up.
+    """
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], n_tasks: int | None = None):
+        self._rows, self._n_tasks = rows, n_tasks
         self._keys = [on] if isinstance(on, str) else list(on)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a table that has one row, or a few, per key. The own columns come first."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
+        strategy = _shuffle_strategy(lookup)
         if fits_broadcast(lookup):
             joined = self._rows.join(F.broadcast(lookup), self._keys, how)
         elif looks_small(self._rows):
-            joined = self._rows.join(for_shuffle_join(lookup), self._keys, how)
+            joined = self._shuffle_join(self._rows, lookup, self._keys, how, strategy)
         elif self._hot_keys.n_rows:
-            joined = self._salted_join(lookup, how)
+            joined = self._salted_join(lookup, how, strategy)
         else:
-            joined = self._stored_rows.join(for_shuffle_join(lookup), self._keys, how)
+            joined = self._shuffle_join(self._stored_rows, lookup, self._keys, how, strategy)
         own = self._rows.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
@@ -83,22 +93,41 @@ class LookupJoiner:
         marked = side.join(F.broadcast(hot_keys), same_key, "left")
         return marked.withColumn("_salts", salts).drop(*aliases)
 
-    def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, lookup: DataFrame, how: str, strategy: str) -> DataFrame:
         # In a stored copy, the place of a row tells even identical ones apart, also on a retry.
         place = 0 if self._stored_rows is self._rows else F.col("_metadata.row_index")
         rows = self._stored_rows.withColumn("_salt", row_lot(self._rows).bitwiseXOR(place))
         rows = self._with_salt_count(rows).withColumn("_salt", F.pmod("_salt", "_salts"))
         every_salt = every_part("_salts")
         copies = self._with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
-        joined = rows.join(copies.hint(_shuffle_strategy(lookup)), [*self._keys, "_salt"], how)
+        joined = self._shuffle_join(rows, copies, [*self._keys, "_salt"], how, strategy)
         return joined.drop("_salt", "_salts")
 
+    def _shuffle_join(
+        self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, strategy: str
+    ) -> DataFrame:
+        if self._n_tasks:
+            rows, lookup = (side.repartition(self._n_tasks, *keys) for side in (rows, lookup))
+        return rows.join(lookup.hint(strategy), keys, how)
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, safe against hot keys in ``rows``."""
-    return LookupJoiner(rows, on).join(lookup, how)
+    return LookupJoiner(rows, on, n_tasks).join(lookup, how)
+
+
+def join_vectors(rows: DataFrame, vectors: DataFrame, on: str | list[str]) -> DataFrame:
+    """An inner ``join_lookup`` that leaves the rows in place if the vectors fit every task."""
+    if not fits_every_task(vectors):
+        return join_lookup(rows, vectors, on)
+    added = (name for name in vectors.columns if name not in rows.columns)
+    return rows.join(F.broadcast(vectors), on).select(*rows.columns, *added)
 
 
 def for_shuffle_join(lookup: DataFrame) -> DataFrame:

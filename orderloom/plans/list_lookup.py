@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.scratch import materialize, pin_order
 from orderloom.plans.shapes import with_computed_once
-from orderloom.plans.sizing import fits_broadcast
+from orderloom.plans.sizing import fits_broadcast, fits_every_task
 
 _N_BUCKETS = 4096
 
+# The single value is copied several times while it is built.
+_N_COPIES = 4
+
 
 def look_up_each(
     rows: DataFrame, keys: str, lookup: DataFrame, sorted_by: Sequence[str] = ()
@@ -27,7 +30,7 @@ def look_up_each(
     columns stay so, and can be read many times without another shuffle.
     """
     lookup = lookup.toDF("_key", "_value")
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) or fits_every_task(lookup, _N_COPIES):
         return _probe(rows, keys, lookup)
     joined = _explode_and_join(rows, keys, lookup)
     return pin_order(joined.orderBy(*sorted_by)) if sorted_by else joined

@@ -1,12 +1,20 @@
 """Size checks that choose between plans."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from orderloom.plans.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+VECTOR_BROADCAST_SETTING = "spark.orderloom.vectorBroadcastBytes"
+DEFAULT_VECTOR_BROADCAST_BYTES = 64 * 1024 * 1024
+
+MOST_ROWS_PER_TASK = 1_000_000
 MOST_BYTES_PER_TASK = 64 * 1024 * 1024
 LEAST_BYTES_PER_TASK = 128 * 1024
 
@@ -16,6 +24,7 @@ _TINY_BYTES = 1024 * 1024
 # How much smaller than its hash table the Parquet file of a table with distinct keys can be.
 _MOST_COMPRESSION = 32
 _ROW_OVERHEAD_BYTES = 24
+_FIELD_BYTES = 8
 
 # A file is read by one task per block. With less than this for each core, most cores stay idle.
 _BYTES_TO_FILL_A_CORE = 16 * 1024 * 1024
@@ -42,6 +51,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return looks_small(rows) and rows.count() * row_bytes <= _broadcast_limit(rows)
 
 
+def fits_every_task(vectors: DataFrame, n_copies: int = 1) -> bool:
+    """Whether each task may hold ``n_copies`` of a table of vectors or other wide values.
+
+    A shuffle join moves such a value once per matching row. So these tables have a higher limit
+    of their own, unless the session has turned broadcasts off.
+    """
+    setting = vectors.sparkSession.conf.get(VECTOR_BROADCAST_SETTING, None)
+    limit = int(setting or DEFAULT_VECTOR_BROADCAST_BYTES) / n_copies
+    if _broadcast_limit(vectors) < 0 or estimated_bytes(vectors) > limit:
+        return False
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in vectors.schema)
+    total = F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
+    return gathered_if_tiny(vectors).agg(total).first()[0] <= limit
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda n, item: n + _bytes_of(item, kind.elementType))
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -86,6 +121,15 @@ def task_count(rows: DataFrame, growth: int = 1) -> int:
     return max(for_speed, for_memory)
 
 
+def bounded_task_count(stored: DataFrame, growth: int = 1) -> int:
+    """Like ``task_count``, for a step that holds its rows in memory to sort or group them.
+
+    It counts the rows, which their compressed size understates, and goes beyond the session's
+    width of shuffle if it must. So more input makes more tasks, not larger ones.
+    """
+    return max(task_count(stored, growth), math.ceil(stored.count() * growth / MOST_ROWS_PER_TASK))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal input rows out over the cores before costly work, unless their scan fills them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

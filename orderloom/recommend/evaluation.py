@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.expansion import list_members
 from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_product
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import for_shuffle_join, join_lookup
 from orderloom.plans.scratch import frees_scratch
 from orderloom.plans.shapes import summarize
 from orderloom.plans.sizing import measured
@@ -54,21 +54,14 @@ def hit_rate(recommendations: DataFrame, test: DataFrame) -> dict:
 def ranking_hit_rates(ranking: DataFrame, test: DataFrame, k: int) -> dict[str, dict]:
     """How often a ``model`` ranking and the popularity ``baseline`` have a test product in ``k``.
 
-    ``ranking`` holds pairs with the model's ``rank`` and the product's ``n_users``. Users are
-    judged if it holds one of their test pairs. The baseline's place is a count, so nothing is
-    sorted again.
+    ``ranking`` holds pairs with the model's ``rank`` and the ``baseline_rank``. Users are judged
+    if it holds one of their test pairs, and only those rows count.
     """
-    standing = F.struct((-F.col("n_users")).alias("rarity"), "product_code")
-    judged = measured(
-        _mark_test_pairs(ranking, test)
-        .where("is_test_pair")
-        .groupBy("user_no")
-        .agg(F.min("rank").alias("model"), F.min(standing).alias("best_standing"))
-    )
+    test_pairs = measured(distinct_pairs(test))
     places = (
-        join_lookup(ranking, judged, "user_no")
-        .groupBy("user_no", "model")
-        .agg(F.count_if(standing <= F.col("best_standing")).alias("baseline"))
+        ranking.join(for_shuffle_join(test_pairs), list(PAIR_KEY), "left_semi")
+        .groupBy("user_no")
+        .agg(F.min("rank").alias("model"), F.min("baseline_rank").alias("baseline"))
     )
     rivals = {name: _as_struct(_hit_figures(F.col(name) <= k)) for name in ("model", "baseline")}
     return places.agg(_as_struct(rivals)).first()[0].asDict(recursive=True)

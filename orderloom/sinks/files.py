@@ -24,6 +24,15 @@ WHOLE_FOLDER = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# Parquet options for long lines made of the same passages. Pages are compressed one by one, so
+# only large ones, and a codec that looks far back, find the repeats.
+REPETITIVE_TEXT = {
+    "compression": "zstd",
+    "parquet.page.size": str(16 * 1024 * 1024),
+    "parquet.block.size": str(64 * 1024 * 1024),
+    "parquet.enable.dictionary": "false",
+}
+
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a single text column, one value per line."""

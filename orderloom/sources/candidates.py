@@ -30,6 +30,12 @@ def candidate_users(lines: DataFrame) -> DataFrame:
     return with_user(lines).where(F.col("user_no") != "").select("user_no").distinct()
 
 
+def merged_lists(lists: DataFrame) -> DataFrame:
+    """One row per ``user_no``, with the distinct ``codes`` of all their lists."""
+    codes = F.array_distinct(F.flatten(F.collect_list("codes")))
+    return lists.groupBy("user_no").agg(codes.alias("codes"))
+
+
 def candidate_pairs(lists: DataFrame) -> DataFrame:
     """The distinct ``user_no`` and ``product_code`` over all lists of each user."""
     return lists.select("user_no", F.explode("codes").alias("product_code")).distinct()
