@@ -1,8 +1,9 @@
 """The normal equations of implicit-feedback ALS, summed and solved batch by batch.
 
-A key's *moments* are the sum of the outer products of its partners' vectors, each extended by a 1.
-That one matrix holds the sums of the squares, of the vectors and of the links, and moments of parts
-of the links simply add up.
+A *term* is a partner's vector extended by a 1, and a key's *moments* are the sum of the outer
+products of its terms. That one matrix holds the sums of the squares, of the vectors and of the
+links, and moments of parts of the links simply add up. The triangular factor of a QR decomposition
+of any number of terms has the same moments, so its few rows can stand in for them all.
 """
 
 from collections.abc import Iterator
@@ -13,16 +14,36 @@ import pyarrow.compute as pc
 
 from orderloom.kernels.arrays import as_lists, as_matrix
 
+_TERMS_PER_STEP = 1 << 18
+
+
+def condensed_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From partners' ``vector`` and ``keys``: few rows of ``key`` and ``term`` with their moments.
+
+    A key never gets more rows than it has links.
+    """
+    held = []
+    for batch in batches:
+        terms = np.pad(as_matrix(batch["vector"]), ((0, 0), (0, 1)), constant_values=1)
+        keys, owners = batch["keys"].flatten(), batch["keys"].value_parent_indices().to_numpy()
+        for start in range(0, len(keys), _TERMS_PER_STEP):
+            some = slice(start, start + _TERMS_PER_STEP)
+            held.append(pa.record_batch({"key": keys[some], "term": as_lists(terms[owners[some]])}))
+            if sum(map(len, held)) >= _TERMS_PER_STEP:
+                held = [_condense(pa.concat_batches(held))]
+                if len(held[0]) > _TERMS_PER_STEP // 2:
+                    yield held.pop()
+    if held:
+        yield _condense(pa.concat_batches(held))
+
 
 def solve_sorted(
     batches: Iterator[pa.RecordBatch], gram: np.ndarray, confidence: float, regularization: float
 ) -> Iterator[pa.RecordBatch]:
-    """From partners' vectors sorted by ``key``: each key's own vector, or its moments if split."""
+    """The first row of each run of one ``key``, with the key's ``vector`` in place of ``term``."""
     for keys, moments in _moments_by_key(batches):
-        is_split = keys["is_split"].to_numpy(zero_copy_only=False)
-        vectors = solve(moments[~is_split], gram, confidence, regularization)
-        for chosen, values in ((~is_split, vectors), (is_split, moments[is_split])):
-            yield keys.filter(chosen).append_column("values", as_lists(values))
+        vectors = solve(moments, gram, confidence, regularization)
+        yield keys.append_column("vector", as_lists(vectors))
 
 
 def solve(
@@ -42,18 +63,40 @@ def gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
 
+def _condense(links: pa.RecordBatch) -> pa.RecordBatch:
+    keys = links["key"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    order, lengths = np.argsort(keys, kind="stable"), np.bincount(keys)
+    terms, starts = as_matrix(links["term"])[order], np.cumsum(lengths) - lengths
+    width = terms.shape[1]
+    for start, length in zip(starts[lengths > width], lengths[lengths > width]):
+        terms[start : start + width] = np.linalg.qr(terms[start : start + length], mode="r")
+    kept = np.arange(len(keys)) - np.repeat(starts, lengths) < width
+    return pa.record_batch({"key": links["key"].take(order[kept]), "term": as_lists(terms[kept])})
+
+
 def _moments_by_key(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The last key of a batch is held back, as its links may go on in the next."""
-    keys = moments = None
+    last_key = last_moments = None
     for batch in batches:
-        vectors = np.pad(as_matrix(batch["vector"]), ((0, 0), (0, 1)), constant_values=1)
-        rows, outer = batch.drop_columns("vector"), vectors[:, :, None] * vectors[:, None, :]
-        if keys is not None:
-            yield keys[:-1], moments[:-1]
-            rows, outer = pa.concat_batches([keys[-1:], rows]), np.concat([moments[-1:], outer])
+        rows, terms = batch.drop_columns("term"), as_matrix(batch["term"])
+        if last_key is not None:
+            rows, terms = pa.concat_batches([last_key, rows]), np.pad(terms, ((1, 0), (0, 0)))
         starts = np.append(0, pc.run_end_encode(rows["key"]).run_ends.to_numpy()[:-1])
-        keys, moments = rows.take(starts), np.add.reduceat(outer, starts)
-    if keys is not None:
-        yield keys, moments
+        keys, moments = rows.take(starts), _moments_of_runs(terms, starts)
+        if last_key is not None:
+            moments[:1] += last_moments
+        yield keys[:-1], moments[:-1]
+        last_key, last_moments = keys[-1:], moments[-1:]
+    if last_key is not None:
+        yield last_key, last_moments
+
+
+def _moments_of_runs(terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    lengths, width = np.diff(starts, append=len(terms)), terms.shape[1]
+    moments = np.empty((len(starts), width, width))
+    for length in np.unique(lengths):
+        runs = terms[starts[lengths == length, None] + np.arange(length)]
+        moments[lengths == length] = runs.mT @ runs
+    return moments

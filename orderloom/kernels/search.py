@@ -23,24 +23,35 @@ def top_matches(users: pa.Table, products: pa.Table, k: int) -> pa.Table:
     """For each user, the ``k`` best products outside their list ``owned``, which may be null."""
     if not users.num_rows or not products.num_rows:
         return MATCH_SCHEMA.empty_table()
-    lengths = pa.array(np.linalg.norm(as_matrix(products["vector"]), axis=1))
-    products = products.append_column("length", lengths).sort_by(
-        [("length", "descending"), ("product_code", "ascending")]
-    )
-    owned = users["owned"].combine_chunks()
-    owned_columns = pc.index_in(owned.values, products["product_code"].combine_chunks())
-    excluded = pa.ListArray.from_arrays(owned.offsets, owned_columns)
-
+    products = _longest_first(products)
+    excluded = _owned_columns(users["owned"].combine_chunks(), products)
     matrices = as_matrix(users["vector"]), as_matrix(products["vector"])
-    columns, scores = _search(*matrices, excluded, min(k, len(products)))
-    rows, places = np.nonzero(scores > -np.inf)
-    matches = [
-        users["user_no"].take(rows),
-        products["product_code"].take(columns[rows, places]),
-        scores[rows, places],
-        places + 1,
-    ]
-    return pa.table(matches, schema=MATCH_SCHEMA)
+    return _matches(users, products, *_search(*matrices, excluded, min(k, len(products))))
+
+
+def search_cells(
+    batches: Iterator[pa.RecordBatch], products: pa.Table, cells: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
+    """``top_matches`` among all products, opening only the cells that could hold a better one."""
+    cells = cells.sort_by([("longest", "descending"), ("cell", "ascending")])
+    products = _longest_first(products).sort_by("cell")
+    vectors, sizes = as_matrix(products["vector"]), cells["n_members"].to_numpy()
+    starts = np.searchsorted(products["cell"].to_numpy(), cells["cell"].to_numpy())
+    code_order = pc.rank(products["product_code"]).to_numpy()
+    for batch in batches:
+        users, owned = as_matrix(batch["vector"]), _owned_columns(batch["owned"], products)
+        columns, scores = np.zeros((len(users), k), np.int64), np.full((len(users), k), -np.inf)
+        for cell, rows in _probes(batch["vector"], scores, cells):
+            start, theirs = starts[cell], owned.take(rows)
+            excluded = pa.ListArray.from_arrays(theirs.offsets, theirs.values.to_numpy() - start)
+            members = vectors[start : start + sizes[cell]]
+            found, found_scores = _search(users[rows], members, excluded, min(k, len(members)))
+            both = np.hstack([columns[rows], found + start])
+            both_scores = np.hstack([scores[rows], found_scores])
+            best = np.lexsort((code_order[both], -both_scores))[:, :k]
+            columns[rows] = np.take_along_axis(both, best, 1)
+            scores[rows] = np.take_along_axis(both_scores, best, 1)
+        yield from _matches(batch, products, columns, scores).to_batches()
 
 
 def likeliest_cells(users: pa.Array, n_wanted: pa.Array, cells: pa.Table) -> pa.ListArray:
@@ -68,6 +79,56 @@ def possible_cells(users: pa.Array, floors: pa.Array, cells: pa.Table) -> pa.Lis
     return pa.concat_arrays(lists)
 
 
+def _longest_first(products: pa.Table) -> pa.Table:
+    lengths = pa.array(np.linalg.norm(as_matrix(products["vector"]), axis=1))
+    return products.append_column("length", lengths).sort_by(
+        [("length", "descending"), ("product_code", "ascending")]
+    )
+
+
+def _owned_columns(owned: pa.ListArray, products: pa.Table) -> pa.ListArray:
+    columns = pc.index_in(owned.values, products["product_code"].combine_chunks())
+    return pa.ListArray.from_arrays(owned.offsets, columns)
+
+
+def _matches(
+    users: pa.Table | pa.RecordBatch, products: pa.Table, columns: np.ndarray, scores: np.ndarray
+) -> pa.Table:
+    rows, places = np.nonzero(scores > -np.inf)
+    matches = [
+        users["user_no"].take(rows),
+        products["product_code"].take(columns[rows, places]),
+        scores[rows, places],
+        places + 1,
+    ]
+    return pa.table(matches, schema=MATCH_SCHEMA)
+
+
+def _probes(
+    users: pa.Array, scores: np.ndarray, cells: pa.Table
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Cells, which come longest first, with the users to search them for: the likeliest first.
+
+    The caller updates the best ``scores`` in between, which rules out more of the later cells.
+    """
+    if not scores.size:
+        return
+    vectors, floors = as_matrix(users), scores[:, -1]
+    steps = _central_scores(users, pa.array(floors), cells)
+    likeliest = np.concat([central.argmax(axis=1) for _, central, _ in steps])
+    for cell in np.unique(likeliest):
+        yield cell, np.flatnonzero(likeliest == cell)
+
+    lengths, unsettled = np.linalg.norm(vectors, axis=1), np.arange(len(vectors))
+    shapes = as_matrix(cells["centre"]), cells["radius"].to_numpy(), cells["longest"].to_numpy()
+    for cell, (centre, radius, longest) in enumerate(zip(*shapes)):
+        unsettled = unsettled[lengths[unsettled] * longest > floors[unsettled]]
+        bounds = vectors[unsettled] @ centre + lengths[unsettled] * radius
+        rows = unsettled[(bounds > floors[unsettled]) & (likeliest[unsettled] != cell)]
+        if len(rows):
+            yield cell, rows
+
+
 def _central_scores(
     users: pa.Array, values: pa.Array, cells: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -110,7 +171,7 @@ def _search(
 
 def _largest(scores: np.ndarray, excluded: pa.ListArray, k: int) -> tuple[np.ndarray, np.ndarray]:
     owners, owned = excluded.value_parent_indices().to_numpy(), excluded.flatten().to_numpy()
-    is_scored = owned < scores.shape[1]
+    is_scored = (owned >= 0) & (owned < scores.shape[1])
     scores[owners[is_scored], owned[is_scored]] = -np.inf
     columns = np.argpartition(scores, -k, axis=1)[:, -k:]
     best_first = np.lexsort((columns, -np.take_along_axis(scores, columns, 1)))

@@ -1,16 +1,16 @@
 """Collaborative filtering by matrix factorisation of who ordered what.
 
-Alternating least squares needs only sums over the links of each user or product. So the links of a
-hot one are summed in parts by many tasks, and its single vector is solved from the total. How the
-work is split has no effect on the model.
+Alternating least squares needs only sums over the links of each user or product. A user's vector is
+solved where their basket lies and goes straight into the sums of their products, so only those are
+stored and shuffled. The links of a hot user or product are summed in parts by many tasks, and its
+single vector is solved from the total. How the work is split has no effect on the model.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
@@ -18,20 +18,18 @@ from orderloom.errors import ConfigurationError
 from orderloom.filesystem import Location
 from orderloom.functions.vectors import VECTOR_SIZE, unit
 from orderloom.kernels import least_squares
-from orderloom.kernels.arrays import as_lists, as_matrix
 from orderloom.operators.history import (
     distinct_pairs,
     identified,
     products_per_user,
     users_per_product,
 )
-from orderloom.operators.users import common_users, distinct_users, keep_users
+from orderloom.operators.users import common_users, distinct_users, drop_users, keep_users
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import LookupJoiner, join_lookup
+from orderloom.plans.joins import LookupJoiner, join_lookup, join_vectors
 from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
-from orderloom.plans.shapes import own_part
-from orderloom.plans.sizing import hot_key_rows, task_count
+from orderloom.plans.sizing import bounded_task_count, fits_every_task, hot_key_rows, task_count
 from orderloom.recommend.evaluation import hit_rate
 from orderloom.recommend.popularity import most_popular_unseen
 from orderloom.recommend.retrieval import best_new_products
@@ -59,6 +57,9 @@ DEFAULT_FACTORS = FactorSettings()
 # The share enters the search as one more element. A small unit keeps the users' vectors short.
 _SHARE_UNIT = 0.125
 
+# A link with its partner's vector takes the room of about this many narrow rows.
+_ROWS_PER_LINK = 3
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -69,17 +70,19 @@ class FactorModel:
 
     @classmethod
     def fit(cls, pairs: DataFrame, settings: FactorSettings = DEFAULT_FACTORS) -> "FactorModel":
-        """Learn from distinct pairs, which are read several times."""
-        users, products = run_together(
-            pairs.sparkSession,
-            users=lambda: _Side(pairs, products_per_user(pairs), "product_code", settings),
-            products=lambda: _Side(pairs, users_per_product(pairs), "user_no", settings),
-        ).values()
-        user_vectors = users.random_vectors()
+        """Learn from distinct pairs, which are read several times.
+
+        The users' vectors follow from those of the products, and are solved when they are read.
+        """
+        baskets = _Baskets(pairs, settings)
+        users = baskets.with_random_vectors()
         for _ in range(settings.n_iterations):
-            product_vectors = products.solve(user_vectors)
-            user_vectors = users.solve(product_vectors)
-        return cls(users.with_degree(user_vectors), products.with_degree(product_vectors))
+            products = baskets.solve_products(users)
+            users = baskets.solve_users(products)
+        return cls(
+            users.where(F.isnotnull("n_products")).drop("keys"),
+            materialize(users_per_product(pairs)).join(products, "product_code"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
@@ -141,74 +144,94 @@ def factor_model_recommendations(
     return results["recommendations"]
 
 
-class _Side:
-    """The users or the products, with their links cut into parts of a size that suits a task."""
-
-    def __init__(self, pairs: DataFrame, degrees: DataFrame, other: str, settings: FactorSettings):
-        self._key, degree = degrees.columns
-        self._degrees, self._settings = materialize(degrees), settings
-        n_parts = F.ceil(F.col(degree) / hot_key_rows(pairs.sparkSession)).alias("n_parts")
-        hot = self._degrees.select(self._key, n_parts).where(F.col("n_parts") > 1)
-        self._has_hot_keys = not hot.isEmpty()
-        links = pairs.withColumn("part", F.lit(None).cast("bigint"))
-        if self._has_hot_keys:
-            sized = join_lookup(pairs, materialize(hot), self._key, "left")
-            links = materialize(sized.withColumn("part", own_part(other, "n_parts")))
-        self._links = LookupJoiner(links, other)
-        self._n_tasks = task_count(pairs, settings.n_factors)
-        self._tables: list[ScratchTable] = []
+class _Baskets:
+    """Each ``user_no`` with ``n_products`` and the ``keys`` of the sums that their vector enters.
+
+    Those are their products, and null for the sum over all users. A hot user has a row for each
+    key, and ``n_products`` only beside the null.
+    """
 
-    def random_vectors(self) -> DataFrame:
-        """A unit vector per key that depends only on the key and the seed."""
+    def __init__(self, pairs: DataFrame, settings: FactorSettings):
+        self._settings, self._n_tasks = settings, bounded_task_count(pairs, _ROWS_PER_LINK)
+        self._tables: list[ScratchTable] = []
+        self._hot: DataFrame | None = None
+        everyone = F.array(F.lit(None).cast("string"))
+        is_hot = F.col("n_products") > hot_key_rows(pairs.sparkSession)
+        hot = ScratchTable(products_per_user(pairs).where(is_hot))
+        if hot.n_rows:
+            links = keep_users(pairs, hot.rows)
+            links = links.select("user_no", F.lit(None), F.array("product_code"))
+            self._hot = materialize(hot.rows.withColumn("keys", everyone).union(links))
+            pairs = drop_users(pairs, hot.rows)
+        keys = F.concat(F.sort_array(F.collect_list("product_code")), everyone).alias("keys")
+        by_user = pairs.repartition(self._n_tasks, "user_no").groupBy("user_no")
+        self._ordinary = materialize(by_user.agg(F.count("*").alias("n_products"), keys))
+
+        # Only the first link of a basket carries its keys.
+        each = F.inline(F.arrays_zip("keys", F.array("keys"))).alias("product_code", "keys")
+        self._links = self._ordinary.select(F.col("user_no").alias("key"), "n_products", each)
+        self._joiner = LookupJoiner(self._links, "product_code")
+
+    def with_random_vectors(self) -> DataFrame:
+        """The baskets with a unit ``vector`` that depends only on the user and the seed."""
         seed, places = F.lit(self._settings.seed), range(self._settings.n_factors)
-        draws = F.array(*(F.hash(self._key, seed, F.lit(place)) + 0.5 for place in places))
-        return materialize(self._degrees.select(self._key, unit(draws).alias("vector")))
-
-    def solve(self, partners: DataFrame) -> DataFrame:
-        """The best vectors given those of the other side. They replace those of the last call."""
-        terms = {
-            "gram": _gram_matrix(partners, self._settings.n_factors),
-            "confidence": self._settings.confidence,
-            "regularization": self._settings.regularization,
-        }
-        solved = ScratchTable(
-            self._links.join(partners)
-            .repartition(self._n_tasks, self._key, "part")
-            .sortWithinPartitions(self._key)
-            .select(F.col(self._key).alias("key"), F.isnotnull("part").alias("is_split"), "vector")
-            .mapInArrow(
-                partial(least_squares.solve_sorted, **terms),
-                "key string, is_split boolean, values array<double>",
-            )
-        )
-        tables, vectors = [solved], solved.rows.where("NOT is_split").select("key", "values")
-        if self._has_hot_keys:
-            tables.append(ScratchTable(_solve_parts(solved.rows.where("is_split"), terms)))
-            vectors = vectors.union(tables[-1].rows)
-        for table in self._tables:
+        draws = F.array(*(F.hash("user_no", seed, F.lit(place)) + 0.5 for place in places))
+        baskets = self._ordinary if self._hot is None else self._ordinary.union(self._hot)
+        return baskets.withColumn("vector", unit(draws))
+
+    def solve_users(self, products: DataFrame) -> DataFrame:
+        """The baskets with each user's best ``vector``, given those of the products."""
+        gram = _gram_matrix(products, self._settings.n_factors)
+        terms = products.select("product_code", F.array_append("vector", 1.0).alias("term"))
+        if fits_every_task(products):
+            # A broadcast join leaves the links of a basket next to each other.
+            links = self._links.join(F.broadcast(terms), "product_code")
+        else:
+            links = self._joiner.join(terms).repartition(self._n_tasks, "key")
+            links = links.sortWithinPartitions("key", "product_code")
+        users = self._solve(links.select("key", "n_products", "keys", "term"), gram, "user_no")
+        if self._hot is None:
+            return users
+        links = self._hot.select(F.get("keys", 0).alias("product_code"), "user_no").dropna()
+        partners = join_vectors(links, products, "product_code")
+        hot = self._solve_parts(_condense(partners, F.array("user_no")), gram, "user_no")
+        return users.union(join_lookup(self._hot, hot, "user_no"))
+
+    def solve_products(self, users: DataFrame) -> DataFrame:
+        """The products' best vectors, given baskets with theirs. They replace all earlier ones."""
+        size, terms = self._settings.n_factors, ScratchTable(_condense(users, F.col("keys")))
+        of_all = terms.rows.where(F.isnull("key")).select(F.slice("term", 1, size).alias("vector"))
+        spent, self._tables = [*self._tables, terms], []
+        of_products = terms.rows.where(F.isnotnull("key"))
+        products = self._solve_parts(of_products, _gram_matrix(of_all, size), "product_code")
+        for table in spent:
             table.drop()
-        self._tables = tables
-        return vectors.toDF(self._key, "vector")
+        return products
+
+    def _solve_parts(self, terms: DataFrame, gram: np.ndarray, key: str) -> DataFrame:
+        gathered = terms.repartition(self._n_tasks, "key").sortWithinPartitions("key")
+        self._tables.append(ScratchTable(self._solve(gathered, gram, key)))
+        return self._tables[-1].rows
+
+    def _solve(self, terms: DataFrame, gram: np.ndarray, key: str) -> DataFrame:
+        solve = partial(
+            least_squares.solve_sorted,
+            gram=gram,
+            confidence=self._settings.confidence,
+            regularization=self._settings.regularization,
+        )
+        others = "".join(f"{name} {kind}, " for name, kind in terms.drop("term").dtypes)
+        solved = terms.mapInArrow(solve, f"{others}vector array<double>")
+        return solved.withColumnRenamed("key", key)
 
-    def with_degree(self, vectors: DataFrame) -> DataFrame:
-        """The vectors with the number of links of their key."""
-        return self._degrees.join(vectors, self._key)
+
+def _condense(partners: DataFrame, keys: Column) -> DataFrame:
+    return partners.select("vector", keys.alias("keys")).mapInArrow(
+        least_squares.condensed_terms, "key string, term array<double>"
+    )
 
 
 def _gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
     parts = vectors.select("vector").mapInArrow(least_squares.gram_cells, "cell long, value double")
     sums = dict(parts.groupBy("cell").sum("value").collect())
     return np.reshape([sums.get(cell, 0.0) for cell in range(size * size)], (size, size))
-
-
-def _solve_parts(parts: DataFrame, terms: dict) -> DataFrame:
-    """Add up the moments of each key's parts, cell by cell, and solve once."""
-
-    @F.arrow_udf("array<double>")
-    def solve(moments: pa.Array) -> pa.Array:
-        return as_lists(least_squares.solve(as_matrix(moments), **terms))
-
-    cells = parts.select("key", F.posexplode("values").alias("cell", "value"))
-    sums = cells.groupBy("key", "cell").agg(F.sum("value").alias("value"))
-    moments = F.sort_array(F.collect_list(F.struct("cell", "value")))["value"]
-    return sums.groupBy("key").agg(moments.alias("moments")).select("key", solve("moments"))

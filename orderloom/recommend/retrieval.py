@@ -4,11 +4,15 @@ The products are clustered into cells. A user first searches the likeliest cells
 floor: their k-th best score so far. They then search every other cell whose bound on the score is
 above that floor. No skipped product could have entered the list, so the result is exact at any
 size. How much is skipped depends on how well the products cluster.
+
+Cells that together pass the size check are sent to the users, who are then shuffled only once.
+Otherwise each user is sent to the cells that they search.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,12 +22,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.vectors import dot, mean_of, squared_distance
 from orderloom.kernels import search
 from orderloom.operators.clustering import with_cluster
-from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import for_shuffle_join, join_lookup, join_vectors
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import ScratchTable, materialize
 from orderloom.plans.shapes import every_part, own_part
-from orderloom.plans.sizing import measured, shuffle_partitions
+from orderloom.plans.sizing import fits_every_task, measured, shuffle_partitions
 
 _MATCH_SCHEMA = "user_no string, product_code string, score double"
 _BLOCK = ("cell", "part")
@@ -67,6 +70,8 @@ def best_new_products(
     if not catalogue.n_rows:
         return best(users.sparkSession.createDataFrame([], _MATCH_SCHEMA))
     index = _CellIndex(catalogue, pairs, limits)
+    if fits_every_task(catalogue.rows):
+        return index.search_by_broadcast(users, k)
     n_owned = index.owned.groupBy("user_no").agg(F.sum(F.size("owned")).alias("n_owned"))
     likeliest = index.cells_by(search.likeliest_cells, F.zeroifnull("n_owned") + k)
     sized = users.select("user_no", "vector").join(n_owned, "user_no", "left")
@@ -84,7 +89,7 @@ class _CellIndex:
     """The products in cells, a large cell in parts, and what each user owns in each part."""
 
     def __init__(self, catalogue: ScratchTable, pairs: DataFrame, limits: SearchLimits):
-        self._limits, spark = limits, pairs.sparkSession
+        self._limits, self._pairs = limits, pairs
         n_cells = min(math.ceil(catalogue.n_rows / limits.products_per_cell), limits.max_cells)
         clustered = with_cluster(catalogue.rows, "vector", n_cells, "cell", _CLUSTERING_ITERATIONS)
         clustered, size = materialize(clustered), len(catalogue.rows.first().vector)
@@ -99,12 +104,24 @@ class _CellIndex:
             F.sqrt(F.max(squared_distance("vector", "centre"))).alias("radius"),
             F.sqrt(F.max(dot("vector", "vector", size))).alias("longest"),
         )
-        placed = join_lookup(pairs, self._products.select("product_code", *_BLOCK), "product_code")
-        codes = F.collect_list("product_code").alias("owned")
-        owned = placed.groupBy("user_no", *_BLOCK).agg(codes)
-        stored = run_together(spark, cells=cells.toArrow, owned=lambda: materialize(owned))
-        self._cells, self.owned = stored.values()
-        self._parts = spark.createDataFrame(self._cells.select(["cell", "n_parts"]))
+        self._cells = cells.toArrow()
+        self._parts = pairs.sparkSession.createDataFrame(self._cells.select(["cell", "n_parts"]))
+
+    @cached_property
+    def owned(self) -> DataFrame:
+        """Each user's ``owned`` codes in each part of a cell."""
+        places = self._products.select("product_code", *_BLOCK)
+        placed = join_lookup(self._pairs, places, "product_code").groupBy("user_no", *_BLOCK)
+        return materialize(placed.agg(F.collect_list("product_code").alias("owned")))
+
+    def search_by_broadcast(self, users: DataFrame, k: int) -> DataFrame:
+        """Each user's ``k`` best new products, ranked. The products must fit every task."""
+        listed = join_vectors(self._pairs, self._products.select("product_code"), "product_code")
+        owned = listed.groupBy("user_no").agg(F.collect_list("product_code").alias("owned"))
+        queries = users.select("user_no", "vector").join(for_shuffle_join(owned), "user_no", "left")
+        products = self._products.select("product_code", "vector", "cell").toArrow()
+        find = partial(search.search_cells, products=products, cells=self._cells, k=k)
+        return queries.mapInArrow(find, f"{_MATCH_SCHEMA}, rank int")
 
     def cells_by(self, rule: Callable[..., pa.Array], value: Column) -> Column:
         """The cells that a rule of the search kernel picks for ``vector`` and a value."""
