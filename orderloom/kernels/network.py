@@ -84,6 +84,12 @@ def rank_lists(
             )
 
 
+def needed_products(histories: pa.Table, products: pa.Table) -> pa.Table:
+    """Of all products, in the order of their slots from 1, those that a shard trains."""
+    slots = [pc.list_flatten(histories[name]).to_numpy() for name in ("slots", "decoys")]
+    return products.take(np.unique(np.concat(slots)) - 1)
+
+
 def train_shard(histories: pa.Table, products: pa.Table, layers: Weights, seed: int) -> pa.Table:
     """Train a copy on one shard, given the ``row`` of each ``slot`` that it needs.
 

@@ -1,9 +1,9 @@
 """Neural collaborative filtering, trained across the cluster.
 
-Every product has an embedding of its own, kept in a table; only the few dense layers are sent to
-all tasks. The users are cut into shards of a fixed size. In each epoch every shard is joined to the
-embeddings it needs and trains a copy, and Spark averages the copies product by product (McMahan et
-al., 2017).
+Every product has an embedding of its own, kept in a table. The users are cut into shards of a fixed
+size. In each epoch every shard trains a copy of the embeddings it needs, and Spark averages the
+copies product by product (McMahan et al., 2017). The shards take their embeddings from a broadcast
+if the table passes the size check, and are joined to them otherwise.
 """
 
 import math
@@ -35,6 +35,7 @@ from orderloom.plans.sizing import (
     hot_key_rows,
     measured,
     shuffle_partitions,
+    task_count,
     use_all_cores,
 )
 from orderloom.recommend.evaluation import ranking_hit_rates
@@ -69,6 +70,10 @@ _INITIAL_SPREAD = 0.1
 # A usual candidate list takes the room of about this many narrow rows.
 _ROWS_PER_LIST = 32
 
+# About how much larger the examples are in a task than in their files.
+_EXAMPLE_GROWTH = 4
+
+_COPY_SCHEMA = "slot bigint, row array<float>"
 _RANKED_SCHEMA = "product_code string, score double, n_users bigint, rank int, baseline_rank int"
 
 
@@ -88,8 +93,8 @@ class NeuralScorer:
         layers = network.initial_layers(settings.n_factors, settings.n_hidden, settings.seed)
         for epoch in range(settings.n_epochs if chart.n_rows else 0):
             seed = settings.seed * settings.n_epochs + epoch
-            drawn = examples.withColumn("decoys", _decoys(chart.n_rows, seed))
-            earlier, rows = rows, ScratchTable(_train_epoch(drawn, rows.rows, layers, seed))
+            trained = _train_epoch(examples, _decoys(chart.n_rows, seed), rows.rows, layers, seed)
+            earlier, rows = rows, ScratchTable(trained)
             earlier.drop()
             packed = rows.rows.where(F.col("slot") < 0).toArrow().sort_by("slot")
             layers = network.unpack(as_matrix(packed["row"]), like=layers)
@@ -253,17 +258,37 @@ def _decoys(n_slots: int, seed: int) -> Column:
 
 
 def _train_epoch(
-    examples: DataFrame, rows: DataFrame, layers: network.Weights, seed: int
+    examples: DataFrame, decoys: Column, rows: DataFrame, layers: network.Weights, seed: int
 ) -> DataFrame:
     """Each slot's ``row``, averaged over the shards that trained it. Every slot is in some."""
-    n_tasks = shuffle_partitions(examples.sparkSession)
+    train = _train_by_broadcast if fits_every_task(rows) else _train_by_join
+    mean = mean_of("row", len(layers["factor_out"]) + 1).cast("array<float>")
+    return train(examples, decoys, rows, layers, seed).groupBy("slot").agg(mean.alias("row"))
+
+
+def _train_by_broadcast(
+    examples: DataFrame, decoys: Column, rows: DataFrame, layers: network.Weights, seed: int
+) -> DataFrame:
+    """A task trains many shards, so their copies are summed before they are shuffled."""
+    products = rows.where(F.col("slot") > 0).toArrow().sort_by("slot").combine_chunks()
+
+    def train(histories: pa.Table) -> pa.Table:
+        needed = network.needed_products(histories, products)
+        return network.train_shard(histories, needed, layers, seed)
+
+    shards = examples.repartition(task_count(examples, _EXAMPLE_GROWTH), "shard")
+    return shards.withColumn("decoys", decoys).groupBy("shard").applyInArrow(train, _COPY_SCHEMA)
+
+
+def _train_by_join(
+    examples: DataFrame, decoys: Column, rows: DataFrame, layers: network.Weights, seed: int
+) -> DataFrame:
+    n_tasks, drawn = shuffle_partitions(rows.sparkSession), examples.withColumn("decoys", decoys)
     slots = F.explode(F.concat("slots", "decoys")).alias("slot")
-    needs = examples.select(F.col("shard").alias("needed_by"), slots).distinct()
+    needs = drawn.select(F.col("shard").alias("needed_by"), slots).distinct()
     supplies = join_lookup(needs, rows, "slot").repartition(n_tasks, "needed_by")
-    shards = examples.repartition(n_tasks, "shard").groupBy("shard")
-    copies = shards.cogroup(supplies.groupBy("needed_by")).applyInArrow(
+    shards = drawn.repartition(n_tasks, "shard").groupBy("shard")
+    return shards.cogroup(supplies.groupBy("needed_by")).applyInArrow(
         lambda histories, products: network.train_shard(histories, products, layers, seed),
-        "slot bigint, row array<float>",
+        _COPY_SCHEMA,
     )
-    mean = mean_of("row", len(layers["factor_out"]) + 1).cast("array<float>")
-    return copies.groupBy("slot").agg(mean.alias("row"))
