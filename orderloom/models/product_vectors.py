@@ -11,7 +11,7 @@ from orderloom.operators.features import user_profiles
 from orderloom.operators.history import PAIR_KEY, distinct_pairs
 from orderloom.operators.users import distinct_users, keep_users
 from orderloom.output import Output
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import join_lookup, join_vectors
 from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.sizing import measured
 from orderloom.sources.datasets import TEST_ROWS, TRAIN_ROWS, Locations
@@ -65,7 +65,7 @@ def _closeness(vectors: DataFrame, pairs: DataFrame, test_pairs: DataFrame, size
     histories = keep_users(pairs, distinct_users(test_pairs))
     new_pairs = test_pairs.join(histories, list(PAIR_KEY), "left_anti")
     judged = join_lookup(new_pairs, measured(user_profiles(histories, vectors, size)), "user_no")
-    figures = join_lookup(judged, vectors, "product_code").agg(
+    figures = join_vectors(judged, vectors, "product_code").agg(
         F.count("*").alias("n_judged"),
         F.avg(dot("mean_vector", "vector", size)).alias("cosine_with_test_product"),
         F.avg(dot("mean_vector", centre, size)).alias("cosine_with_any_product"),
