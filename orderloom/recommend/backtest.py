@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.history import PAIR_KEY, identified, keep_listed, with_day
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import join_lookup, join_vectors
 from orderloom.plans.ordering import rank_globally, rank_in_group
 from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import bounded_task_count, measured
 from orderloom.recommend.popularity import by_popularity, first_free_places
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, ORDER_RECORDS, Locations
 
+# About how much larger a pair gets with its user's later months, or with the offers made to them.
+_GROWTH = 4
+
 
 @frees_scratch
 def monthly_backtest(spark: SparkSession, data: Locations, *, k: int = 10) -> DataFrame:
@@ -31,18 +34,22 @@ def monthly_backtest(spark: SparkSession, data: Locations, *, k: int = 10) -> Da
     pairs = materialize(join_lookup(dated, months.rows, "order_month"))
     charts = materialize(_charts(pairs, months.n_rows, codes.n_rows))
 
+    visit, n_tasks = ["user_no", "month"], bounded_task_count(pairs, _GROWTH)
+    visits = materialize(pairs.select(*visit).distinct())
     # The calendar bounds a user's list of months.
-    visits = pairs.select("user_no", "month").distinct()
     own_months = measured(visits.groupBy("user_no").agg(F.collect_list("month").alias("months")))
     later = F.explode(F.filter("months", lambda other: other > F.col("month")))
-    histories = join_lookup(pairs, own_months, "user_no").select(*PAIR_KEY, later.alias("month"))
-    offers = first_free_places(visits, join_lookup(histories, charts, ["month", "product_code"]), k)
+    histories = join_lookup(pairs, own_months, "user_no", n_tasks=n_tasks)
+    histories = histories.select(*PAIR_KEY, later.alias("month"))
+    owned = join_vectors(histories, charts, ["month", "product_code"])
+    offers = first_free_places(visits, owned, k)
 
-    placed = join_lookup(pairs, charts, ["month", "product_code"], "left")
+    placed = join_lookup(pairs, charts, ["month", "product_code"], "left").drop("product_code")
+    is_offered = F.array_contains("places", F.col("place"))
     per_visit = (
-        join_lookup(placed, offers, ["user_no", "month", "place"], "left")
-        .groupBy("order_month", "user_no")
-        .agg(F.count("*").alias("n_new_pairs"), F.count("rank").alias("n_hits"))
+        join_lookup(placed, offers, visit, n_tasks=n_tasks)
+        .groupBy(*visit, "order_month")
+        .agg(F.count("*").alias("n_new_pairs"), F.count_if(is_offered).alias("n_hits"))
     )
     is_hit = F.col("n_hits") > 0
     return per_visit.groupBy("order_month").agg(

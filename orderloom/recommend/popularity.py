@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.history import distinct_pairs, keep_listed, users_per_product
 from orderloom.operators.users import distinct_users, keep_users
 from orderloom.plans.joins import join_lookup
-from orderloom.plans.ordering import rank_globally, top_per_group
+from orderloom.plans.ordering import rank_globally
 from orderloom.plans.scratch import frees_scratch, materialize
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import bounded_task_count, measured
 from orderloom.sources.catalog import listed_codes
 from orderloom.sources.datasets import CATALOG_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
@@ -38,31 +38,38 @@ def most_popular_unseen(users: DataFrame, pairs: DataFrame, k: int) -> DataFrame
     users = measured(users)
     chart = measured(rank_globally(users_per_product(pairs), by_popularity(), "place"))
     owned = join_lookup(keep_users(pairs, users), chart, "product_code")
-    picks = join_lookup(first_free_places(users, owned, k), chart, "place")
-    return picks.select("user_no", "rank", "product_code", "n_users")
+    offers = first_free_places(users, owned, k)
+    offers = offers.select("user_no", F.posexplode("places").alias("n_before", "place"))
+    rank = (F.col("n_before") + 1).alias("rank")
+    return join_lookup(offers, chart, "place").select("user_no", rank, "product_code", "n_users")
 
 
 def first_free_places(users: DataFrame, owned: DataFrame, k: int) -> DataFrame:
-    """For each row of ``users`` the first ``k`` numbers that are no ``place`` of it in ``owned``.
+    """Give ``users`` their ``places``: the first ``k`` numbers that are no ``place`` in ``owned``.
 
     A user who has m products finds the answer within the first k + m places of a chart. Only those
     are tried, so the work is linear in users and pairs. They are tried page by page, which spreads
     a very long history over many tasks.
     """
-    key = users.columns
+    key, n_tasks = users.columns, bounded_task_count(users, k)
     taken = owned.groupBy(*key, _page_of("place").alias("page"))
     taken = materialize(taken.agg(F.collect_list("place").alias("taken")))
     pages = (
         users.unionByName(taken, allowMissingColumns=True)
+        .select(*key, F.array_size("taken").alias("n_taken"))
+        .repartition(n_tasks, *key)
         .groupBy(*key)
-        .agg((F.zeroifnull(F.sum(F.array_size("taken"))) + k).alias("depth"))
+        .agg((F.zeroifnull(F.sum("n_taken")) + k).alias("depth"))
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
-        .join(taken, [*key, "page"], "left")
+        .repartition(n_tasks, *key, "page")
+        .join(taken.repartition(n_tasks, *key, "page").hint("merge"), [*key, "page"], "left")
     )
     before_page = F.col("page") * _PLACES_PER_PAGE
     tried = F.sequence(before_page + 1, F.least("depth", before_page + _PLACES_PER_PAGE))
     free = F.slice(F.array_except(tried, F.coalesce("taken", F.array())), 1, k)
-    return top_per_group(pages.select(*key, F.explode(free).alias("place")), key, ["place"], k)
+    by_user = pages.select(*key, free.alias("free")).repartition(n_tasks, *key).groupBy(*key)
+    places = F.slice(F.sort_array(F.flatten(F.collect_list("free"))), 1, k)
+    return by_user.agg(places.alias("places"))
 
 
 def _page_of(place: str) -> Column:
