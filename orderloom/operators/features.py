@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import SEPARATOR
 from orderloom.functions.vectors import VECTOR_SIZE, is_nonzero, mean_of, unit
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import join_vectors
 
 _QUANTITY = r"\A-?(0|[1-9][0-9]{0,17})(\.[0-9]+)?\z"
 
@@ -43,7 +43,7 @@ def label_level(value: Column) -> Column:
 def user_profiles(pairs: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Per user, the ``mean_vector`` of their ``n_products`` products that have a vector."""
     return (
-        join_lookup(pairs, vectors, "product_code")
+        join_vectors(pairs, vectors, "product_code")
         .groupBy("user_no")
         .agg(F.count("*").alias("n_products"), mean_of("vector", size).alias("mean_vector"))
     )
