@@ -8,7 +8,7 @@ from orderloom.operators.users import drop_users, keep_users
 from orderloom.plans.joins import join_lookup
 from orderloom.plans.ordering import top_per_group
 from orderloom.plans.scratch import frees_scratch, materialize
-from orderloom.plans.sizing import measured, task_count
+from orderloom.plans.sizing import bounded_task_count, fits_every_task, measured
 from orderloom.recommend.cooccurrence import top_neighbours, wide_baskets
 from orderloom.sources.datasets import TRAIN_ROWS, Locations
 
@@ -49,9 +49,13 @@ def neighbour_recommendations(
 
     # An ordinary user's pairs are brought together before they multiply into votes, so the votes
     # need no shuffle. Those of a wide basket stay spread out.
-    ordinary = drop_users(pairs, wide).repartition(task_count(pairs, n_neighbours), "user_no")
-    best = _most_voted(ordinary, ballots, k)
-    return best.unionByName(_most_voted(keep_users(pairs, wide), ballots, k))
+    ordinary, n_tasks = drop_users(pairs, wide), bounded_task_count(pairs, n_neighbours + 1)
+    if fits_every_task(ballots):
+        voters = ordinary.repartition(n_tasks, "user_no").join(F.broadcast(ballots), "product_code")
+    else:
+        voters = join_lookup(ordinary, ballots, "product_code").repartition(n_tasks, "user_no")
+    wide_voters = join_lookup(keep_users(pairs, wide), ballots, "product_code")
+    return _most_voted(voters, k).unionByName(_most_voted(wide_voters, k))
 
 
 def _ballots(neighbours: DataFrame) -> DataFrame:
@@ -61,10 +65,9 @@ def _ballots(neighbours: DataFrame) -> DataFrame:
     return neighbours.groupBy("product_code").agg(F.array_append(votes, blank).alias("votes"))
 
 
-def _most_voted(pairs: DataFrame, ballots: DataFrame, k: int) -> DataFrame:
+def _most_voted(voters: DataFrame, k: int) -> DataFrame:
     scores = (
-        join_lookup(pairs, ballots, "product_code")
-        .select("user_no", F.inline("votes").alias("product_code", "n_shared"))
+        voters.select("user_no", F.inline("votes").alias("product_code", "n_shared"))
         .groupBy("user_no", "product_code")
         .agg(F.sum("n_shared").alias("score"), (F.min("n_shared") > 0).alias("is_new"))
     )
