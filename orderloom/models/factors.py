@@ -29,7 +29,7 @@ from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
 from orderloom.plans.joins import LookupJoiner, join_lookup, join_vectors
 from orderloom.plans.scratch import ScratchTable, frees_scratch, materialize
-from orderloom.plans.sizing import bounded_task_count, fits_every_task, hot_key_rows, task_count
+from orderloom.plans.sizing import bounded_task_count, fits_every_task, hot_key_rows
 from orderloom.recommend.evaluation import hit_rate
 from orderloom.recommend.popularity import most_popular_unseen
 from orderloom.recommend.retrieval import best_new_products
