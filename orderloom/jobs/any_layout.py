Stop rereading every line in any_width_split_build

Symptom: any_width_split_build read 21.1 million rows to split 1.26 million lines.
Evidence: Its plans held 38 scans. All lines were copied and sampled to find hot users that had just been counted, and each written set, its profile and the alignment test scanned one table of both sides again.
Fix: Answer per-user questions from per-user tables: hot users come from the existing counts, exclusion is a flag on the user, and one count of the kept lines serves both report and alignment test. Train and test are stored apart, so a set reads only its own side.
Effect: at 1 GB of input CPU 529 -> 418 s, shuffle 1.08 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1785 -> 1394 s, shuffle 7.25 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 32.62 -> 18.73 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 483 -> 441 s, shuffle 1.08 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.10 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,16 +21,23 @@ from orderloom.operators.users import (
 )
 from orderloom.output import Output
 from orderloom.plans.concurrency import run_together
-from orderloom.plans.joins import join_lookup
+from orderloom.plans.joins import for_shuffle_join, join_lookup
 from orderloom.plans.ordering import sort_globally, with_position
 from orderloom.plans.scratch import frees_scratch, materialize, pin_order
 from orderloom.plans.shapes import stack
-from orderloom.plans.sizing import measured
+from orderloom.plans.sizing import hot_key_rows, measured
 from orderloom.sources.datasets import EXCLUDED_USERS, Locations
 from orderloom.sources.user_files import CANDIDATE_FILE, LABEL_FILE, ORDER_FILE, read_user_file
 
 _FLAG_OF_VARIANT = {"active": "is_active", "common": "is_common", "repeat": "is_repeat_user"}
 
+# Each written set holds the lines of one side whose user has one flag.
+_DATASETS = {
+    f"{variant}_{side}": (side, flag)
+    for variant, flag in _FLAG_OF_VARIANT.items()
+    for side in SIDES
+} | {"repeat_train_without_excluded": ("train", "is_allowed")}
+
 
 @frees_scratch
 def any_width_split_build(
@@ -61,33 +68,41 @@ def any_width_split_build(
         train, test = ORDER_FILE.read(spark, data), CANDIDATE_FILE.read(spark, data)
     out, excluded = Output(spark, output), distinct_users(EXCLUDED_USERS.read(spark, data))
 
+    row_counts = "n_train_rows", "n_test_rows"
     n_train, is_common = F.col("n_train_rows"), F.col("membership") == "both"
     users = user_overlap(train, test).select(
         "user_no",
         (n_train >= min_active_rows).alias("is_active"),
         is_common.alias("is_common"),
         (is_common & (n_train >= min_repeat_rows)).alias("is_repeat_user"),
+        *row_counts,
     )
-    wanted = measured(users.where("is_active OR is_common"))
-    lines = stack("side", {"train": train, "test": test})
-    kept = materialize(join_lookup(lines, wanted, "user_no"))
-
-    datasets = {
-        f"{variant}_{side}": rows
-        for variant, flag in _FLAG_OF_VARIANT.items()
-        for side, rows in sides_of(kept.where(flag)).items()
+    # A hot user's lines have to be spread over the join's tasks even if none of them is kept.
+    is_wanted = F.col("is_active") | F.col("is_common")
+    users = measured(users.where(is_wanted | (F.greatest(*row_counts) > hot_key_rows(spark))))
+    wanted = measured(_mark_allowed(users.where(is_wanted).drop(*row_counts), excluded))
+
+    def keep(lines: DataFrame, row_count: str) -> DataFrame:
+        counts = users.select("user_no", F.col(row_count).alias("n_rows"))
+        return materialize(join_lookup(lines, wanted, "user_no", key_counts=counts))
+
+    # The sides are stored apart, so that writing a set reads none of the other side's lines.
+    sides = run_together(
+        spark, train=partial(keep, train, "n_train_rows"), test=partial(keep, test, "n_test_rows")
+    )
+    kept = stack("side", sides)
+
+    texts = {
+        name: sides_of(kept.where(flag))[side].select("line")
+        for name, (side, flag) in _DATASETS.items()
     }
-    datasets["repeat_train_without_excluded"] = drop_users(datasets["repeat_train"], excluded)
-    aligned = {name: [datasets[f"{name}_{side}"] for side in SIDES] for name in VARIANTS}
-    texts = {name: rows.select("line") for name, rows in datasets.items()}
     results = run_together(
         spark,
-        verified=lambda: verify_all_aligned(aligned),
-        profile=profile_datasets(datasets).select("dataset", F.struct("n_rows", "n_users")).collect,
+        profile=partial(_verify_and_profile, kept),
         **{name: partial(out.write_lines, name, text) for name, text in texts.items()},
     )
-    out.report(**{name: figures.asDict() for name, figures in results["profile"]})
-    return kept
+    out.report(**results["profile"])
+    return kept.drop("is_allowed")
 
 
 @frees_scratch
@@ -122,3 +137,25 @@ def user_file_sort(
     out.report(**numbered)
     lines = stack("dataset", numbered)
     return lines.select("dataset", "row_position", "user_no", "line_id", "line")
+
+
+def _mark_allowed(users: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Add ``is_allowed``: true for the repeat users who are not excluded, and else null."""
+    allowed = drop_users(users.where("is_repeat_user").select("user_no"), excluded)
+    flags = allowed.withColumn("is_allowed", F.lit(True))
+    return users.join(for_shuffle_join(flags), "user_no", "left")
+
+
+def _verify_and_profile(kept: DataFrame) -> dict[str, dict[str, int]]:
+    """Verify the aligned variants and give each set's lines and users, from one pass over them."""
+    per_user = materialize(
+        kept.groupBy("user_no", *_FLAG_OF_VARIANT.values(), "is_allowed").agg(
+            *(F.count_if(F.col("side") == side).alias(side) for side in SIDES)
+        )
+    )
+    n_lines = {name: F.when(F.col(flag), F.col(side)) for name, (side, flag) in _DATASETS.items()}
+    aligned = {name: [n_lines[f"{name}_{side}"] for side in SIDES] for name in VARIANTS}
+    verify_all_aligned(aligned, per_user=per_user)
+    profile = profile_datasets(n_lines, per_user=per_user)
+    figures = profile.select("dataset", F.struct("n_rows", "n_users")).collect()
+    return {name: counts.asDict() for name, counts in figures}

@@ -104,48 +104,64 @@ def verify_aligned(train: DataFrame, test: DataFrame) -> dict[str, int]:
     return verify_all_aligned({"split": (train, test)})["split"]
 
 
-def verify_all_aligned(splits: Mapping[str, Sequence[DataFrame]]) -> dict[str, dict[str, int]]:
-    """``verify_aligned`` for several named pairs of train and test, in one shuffle."""
-    users = {
-        name: stack("side", {side: rows.select("user_no") for side, rows in zip(SIDES, sides)})
-        for name, sides in splits.items()
-    }
-    per_user = (
-        gathered_if_tiny(stack("split", users))
-        .where(is_present("user_no"))
-        .groupBy("split", "user_no")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
-    )
+def verify_all_aligned(
+    splits: Mapping[str, Sequence[DataFrame | Column]], per_user: DataFrame | None = None
+) -> dict[str, dict[str, int]]:
+    """``verify_aligned`` for several named pairs of train and test, in one shuffle.
+
+    If their rows are already counted in a table ``per_user``, a side is its count in that table.
+    """
+    if per_user is None:
+        users = {
+            name: stack("side", {side: rows.select("user_no") for side, rows in zip(SIDES, sides)})
+            for name, sides in splits.items()
+        }
+        per_user = (
+            gathered_if_tiny(stack("split", users))
+            .groupBy("split", "user_no")
+            .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
+        )
+        splits = {
+            name: [F.when(F.col("split") == name, F.col(side)) for side in SIDES] for name in splits
+        }
 
     def totals(name: str) -> Column:
-        train, test = (F.when(F.col("split") == name, F.col(side)) for side in SIDES)
+        train, test = map(F.zeroifnull, splits[name])
         return F.struct(
             F.zeroifnull(F.sum(train)).alias("n_train_rows"),
             F.count_if(train > 0).alias("n_train_users"),
             F.zeroifnull(F.sum(test)).alias("n_test_rows"),
             F.count_if(test > 0).alias("n_test_users"),
-            F.count_if((train == 0) | (test == 0)).alias("n_one_sided_users"),
+            F.count_if((train > 0) != (test > 0)).alias("n_one_sided_users"),
         ).alias(name)
 
-    figures = per_user.agg(*map(totals, splits)).first().asDict(recursive=True)
+    present = per_user.where(is_present("user_no"))
+    figures = present.agg(*map(totals, splits)).first().asDict(recursive=True)
     if any(split["n_one_sided_users"] for split in figures.values()):
         raise DataCheckError(f"train and test do not have the same users: {figures}")
     return figures
 
 
 def profile_datasets(
-    datasets: Mapping[str, DataFrame], min_rows: int = MIN_ACTIVE_ROWS
+    datasets: Mapping[str, DataFrame | Column],
+    min_rows: int = MIN_ACTIVE_ROWS,
+    per_user: DataFrame | None = None,
 ) -> DataFrame:
-    """Per ``dataset``: its rows, its users, and how many of them reach and miss ``min_rows``."""
-    users = {name: rows.select("user_no") for name, rows in datasets.items()}
-    per_user = stack("dataset", users).groupBy("dataset", "user_no").count()
-    is_user = is_present("user_no")
+    """Per ``dataset``: its rows, its users, and how many of them reach and miss ``min_rows``.
+
+    If the rows are already counted in a table ``per_user``, a dataset is its count in that table.
+    """
+    if per_user is None:
+        users = {name: rows.select("user_no") for name, rows in datasets.items()}
+        per_user = stack("dataset", users).groupBy("dataset", "user_no").count()
+        datasets = {name: F.when(F.col("dataset") == name, F.col("count")) for name in datasets}
 
     def figures(name: str) -> dict[str, Column]:
-        n_rows = F.when(F.col("dataset") == name, F.col("count"))
+        n_rows = datasets[name]
+        is_user = is_present("user_no") & (n_rows > 0)
         return {
             "n_rows": F.zeroifnull(F.sum(n_rows)),
-            "n_users": F.count_if(is_user & n_rows.isNotNull()),
+            "n_users": F.count_if(is_user),
             f"n_users_{min_rows}_plus": F.count_if(is_user & (n_rows >= min_rows)),
             f"n_users_under_{min_rows}": F.count_if(is_user & (n_rows < min_rows)),
         }

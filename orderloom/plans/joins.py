@@ -9,8 +9,9 @@ join is an aggregate on the join key, which is the usual case here. So the strat
   their lookup rows are repeated once per salt.
 
 The sample decides only how rows are spread, never which rows come out. It reads just the key
-column of a stored table, so a large table that is costly to compute is stored first. A stream
-cannot be sampled; join its micro-batches instead.
+column of a stored table, so a large table that is costly to compute is stored first. A caller that
+has counted the rows per key can hand in those counts, which spares both the copy and the sample. A
+stream cannot be sampled; join its micro-batches instead.
 """
 
 from collections.abc import Sequence
@@ -43,10 +44,17 @@ class LookupJoiner:
     """Joins one table with any number of lookup tables, finding its hot keys at most once.
 
     A shuffle join runs in ``n_tasks`` if that is given, and else as the session is set up.
+    ``key_counts`` holds keys with their ``n_rows``; it may leave out those that are not hot.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], n_tasks: int | None = None):
-        self._rows, self._n_tasks = rows, n_tasks
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        n_tasks: int | None = None,
+        key_counts: DataFrame | None = None,
+    ):
+        self._rows, self._n_tasks, self._key_counts = rows, n_tasks, key_counts
         self._keys = [on] if isinstance(on, str) else list(on)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -67,21 +75,26 @@ class LookupJoiner:
 
     @cached_property
     def _stored_rows(self) -> DataFrame:
-        return self._rows if is_plain_scan(self._rows) else materialize(self._rows)
+        needs_copy = self._key_counts is None and not is_plain_scan(self._rows)
+        return materialize(self._rows) if needs_copy else self._rows
 
     @cached_property
     def _hot_keys(self) -> ScratchTable:
         """Salts per hot key. Stored, so that both sides and every retry see the same sample."""
         rows_per_salt = hot_key_rows(self._rows.sparkSession)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        if self._key_counts is None:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+            salts = (
+                self._stored_rows.select(*self._keys)
+                .sample(fraction=fraction, seed=0)
+                .groupBy(*self._keys)
+                .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
+            )
+        else:
+            n_salts = F.ceil(F.col("n_rows") / rows_per_salt)
+            salts = self._key_counts.select(*self._keys, n_salts.alias("_salts"))
         return ScratchTable(
-            self._stored_rows.select(*self._keys)
-            .sample(fraction=fraction, seed=0)
-            .groupBy(*self._keys)
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(MAX_HOT_KEYS)
+            salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
         )
 
     def _with_salt_count(self, side: DataFrame) -> DataFrame:
@@ -117,9 +130,10 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     n_tasks: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, safe against hot keys in ``rows``."""
-    return LookupJoiner(rows, on, n_tasks).join(lookup, how)
+    return LookupJoiner(rows, on, n_tasks, key_counts).join(lookup, how)
 
 
 def join_vectors(rows: DataFrame, vectors: DataFrame, on: str | list[str]) -> DataFrame:

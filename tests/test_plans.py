@@ -72,6 +72,17 @@ def test_a_stored_left_side_is_not_copied(spark, as_if_large, skewed, lookup):
     assert set(stored.inputFiles()) < set(join_lookup(stored, lookup, "key").inputFiles())
 
 
+def test_counted_hot_keys_are_spread_without_a_copy(spark, as_if_large, skewed, lookup):
+    stored = materialize(skewed.withColumn("id", F.monotonically_increasing_id()))
+    computed = stored.withColumn("key", F.abs(F.col("key") * -1))
+    counts = skewed.groupBy("key").agg(F.count("*").alias("n_rows"))
+    with settings(spark, KEEP_PARTITIONS):
+        joined = join_lookup(computed, lookup, "key", "left", key_counts=counts)
+        assert largest_share(joined) < 1 / 4
+    assert set(stored.inputFiles()) < set(joined.inputFiles())
+    assert_same_rows(rows_of(joined), rows_of(computed.join(lookup, "key", "left")))
+
+
 def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
     compressed = materialize(spark.range(0, 2_000_000, 1, 1).select(F.col("id") % 2000))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000_000}):
