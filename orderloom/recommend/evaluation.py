Shuffle only the close contenders in candidate_hit_rate

Symptom: candidate_hit_rate wrote and read 202 MB of shuffle for 21 MB of input.
Evidence: All 4.2 million list members went through three shuffles: to meet the test pairs, to get their popularity, and back to their list to be ranked.
Fix: Compare members with their user's test products in place, through a broadcast chart of at most 10,000 best sellers. Members surely behind are left out, those surely ahead are counted, and only the rest take the exact joins and the ranking, so products off the chart keep their true place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 389 s, shuffle 2.15 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 405 -> 134 MB; at 6 GB of input CPU 2537 -> 996 s, shuffle 14.60 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 2.53 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 472 -> 369 MB; with hot keys, at 1 GB of input CPU 603 -> 384 s, shuffle 2.13 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.42 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 404 -> 134 MB.

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.expansion import list_members
-from orderloom.operators.history import PAIR_KEY, distinct_pairs, users_per_product
+from orderloom.operators.history import PAIR_KEY, distinct_pairs, identified, users_per_product
 from orderloom.plans.joins import for_shuffle_join, join_lookup
-from orderloom.plans.scratch import frees_scratch
+from orderloom.plans.scratch import frees_scratch, materialize
 from orderloom.plans.shapes import summarize
 from orderloom.plans.sizing import measured
 from orderloom.recommend.popularity import by_popularity
+from orderloom.sources.candidates import with_user
 from orderloom.sources.datasets import CANDIDATE_LINES, TEST_ROWS, TRAIN_ROWS, Locations
 
+# Bounds the broadcast chart of best sellers. It decides which rows are shuffled, never a place.
+MAX_CHART_PRODUCTS = 10_000
+
 
 @frees_scratch
 def candidate_hit_rate(
@@ -24,16 +28,21 @@ def candidate_hit_rate(
     Only lists that hold a test product of their user are judged, by the best place of one.
     """
     popularity = measured(users_per_product(distinct_pairs(TRAIN_ROWS.read(spark, data))))
-    members = list_members(CANDIDATE_LINES.read(spark, data))
-    members = _mark_test_pairs(members, TEST_ROWS.read(spark, data))
+    lines, test = CANDIDATE_LINES.read(spark, data), TEST_ROWS.read(spark, data)
+    contenders = materialize(_contenders(lines, test, popularity))
+
+    # Members that are sure to be ahead are only counted. The others are joined and ranked.
+    members = _mark_test_pairs(contenders.where("NOT is_ahead").drop("is_ahead"), test)
     members = join_lookup(members, popularity, "product_code", "left")
 
     in_list = Window.partitionBy("line_id").orderBy(*by_popularity())
     judged = (
         members.withColumn("place", F.row_number().over(in_list))
         .where("is_test_pair")
+        .unionByName(contenders.where("is_ahead"), allowMissingColumns=True)
         .groupBy("line_id")
-        .agg(F.min("place").alias("place"))
+        .agg((F.count_if("is_ahead") + F.min("place")).alias("place"))
+        .where(F.isnotnull("place"))
     )
 
     def figures(k: int) -> dict[str, Column]:
@@ -67,6 +76,38 @@ def ranking_hit_rates(ranking: DataFrame, test: DataFrame, k: int) -> dict[str,
     return places.agg(_as_struct(rivals)).first()[0].asDict(recursive=True)
 
 
+def _contenders(lines: DataFrame, test: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The list members that may be a test product of their user, or come before one.
+
+    A product's level is its popularity if it is on the chart of best sellers, and else 0. A higher
+    level always comes first. So a member below all of its user's test products changes no place
+    and is left out, and one above all of them ``is_ahead``.
+    """
+    chart = F.broadcast(popularity.orderBy(*by_popularity()).limit(MAX_CHART_PRODUCTS))
+    level = F.zeroifnull("n_users")
+    user_levels = (
+        identified(test)
+        .join(chart, "product_code", "left")
+        .groupBy("user_no")
+        .agg(F.min(level).alias("lowest"), F.max(level).alias("highest"))
+    )
+    list_levels = (
+        join_lookup(with_user(lines).select("line_id", "user_no"), measured(user_levels), "user_no")
+        .groupBy("line_id")
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    )
+    is_ahead = F.coalesce(level > F.col("highest"), F.lit(False))
+    # Members are placed by list already, so a task hashes one row for each of its own lists and
+    # neither shuffles nor sorts their members. Lines without an id find no levels and stay whole.
+    return (
+        list_members(lines)
+        .join(measured(list_levels).hint("shuffle_hash"), "line_id", "left")
+        .join(chart, "product_code", "left")
+        .where((level >= F.col("lowest")) | F.isnull("line_id"))
+        .select("line_id", *PAIR_KEY, is_ahead.alias("is_ahead"))
+    )
+
+
 def _hit_figures(is_hit: Column) -> dict[str, Column]:
     return {
         "n_judged": F.count("*"),
